@@ -57,6 +57,10 @@ class Location:
             self._system.delete(draft, False)
             raise FileExistsError(self.uri())
 
+    def delete(self) -> None:
+        """Remove a folder that the caller has just made itself."""
+        self._system.delete(self._path, True)
+
     def new_temporary_folder(self, prefix: str) -> str:
         """Make a uniquely named folder inside this one that goes away when the application ends."""
         folder = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")

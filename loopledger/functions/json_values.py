@@ -15,8 +15,13 @@ OBJECT = "map<string,variant>"
 ARRAY = "array<variant>"
 
 _END_MARK = "loopledger: end of text"
-# Splits compact JSON into its numbers and the stretches between them; digits in strings are no numbers.
-_NUMBER_OR_OTHER = r'[-0-9][-+.0-9eE]*+|(?:"(?:[^"\\]++|\\.)*+"|[^-"0-9]++)++'
+_NUMBER_MARK = "loopledger: number "
+
+# JSON text outside numbers; digits within strings are no numbers.
+_NO_NUMBER = r'"(?:[^"\\]++|\\.)*+"|[^-"0-9]++'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+# A variant holds up to 38 plain digits exactly, and rounds any other number to a double.
+_EXACT_NUMBER = "-?[.0-9]{1,38}+(?![.0-9eE])"
 
 
 def parse(text: Column, as_type: str = "variant") -> Column:
@@ -39,6 +44,17 @@ def render(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
+def protect_numbers(text: Column) -> Column:
+    """Wrap in marked strings those numbers of a JSON text that a variant would round."""
+    up_to_next = rf"\G((?:{_NO_NUMBER}|{_EXACT_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])"
+    return F.regexp_replace(text, up_to_next, f'$1"{_NUMBER_MARK}$2"')
+
+
+def restore_numbers(text: Column) -> Column:
+    """Undo ``protect_numbers`` in rendered JSON."""
+    return F.regexp_replace(text, f'"{_NUMBER_MARK}({_NUMBER})"', "$1")
+
+
 def with_members(object_text: Column, members_text: Column) -> Column:
     """Add rendered ``"name":value`` members to a compact JSON object without parsing either."""
     return bind(
@@ -103,7 +119,7 @@ def canonical(value: Column) -> Column:
 
     Rendering a variant already sorts members and settles escapes and white space.
     """
-    pieces = F.regexp_extract_all(F.to_json(value), F.lit(_NUMBER_OR_OTHER), 0)
+    pieces = F.regexp_extract_all(F.to_json(value), F.lit(f"{_NUMBER}|(?:{_NO_NUMBER})++"), 0)
 
     def respell(piece: Column) -> Column:
         is_number = F.lit("-0123456789").contains(F.substring(piece, 1, 1))

@@ -47,7 +47,7 @@ def impute_lengths(source: SourceTables, folder: str) -> DataFrame:
         }
     )
     forest = RandomForestRegressor(
-        numTrees=12, maxDepth=7, minInstancesPerNode=5, featureSubsetStrategy="0.6", seed=1
+        numTrees=12, maxDepth=7, minInstancesPerNode=5, featureSubsetStrategy="0.5", bootstrap=False, seed=1
     )
     model = train(forest, examples, ["id"], folder)
     if model is None:

@@ -33,7 +33,7 @@ def merge_fetched(fetched: DataFrame) -> DataFrame:
       ``new_year``, ``filled`` (it had no properties) or ``replaced``.
     """
     years, members, status = F.col("years"), F.col("members"), F.col("status")
-    opened = fetched.withColumn("members", J.parse(F.col("doc"), J.OBJECT)).withColumn(
+    opened = fetched.withColumn("members", J.parse(J.protect_numbers(F.col("doc")), J.OBJECT)).withColumn(
         "stored_years", F.transform_values(years, lambda year, _: members[year].try_cast(J.OBJECT))
     )
     has_foreign_year = F.exists(
@@ -61,13 +61,13 @@ def _merged_text(years: Column, members: Column, stored_years: Column) -> Column
     """The untouched members, then each incoming year: its stored annotations and its new properties."""
 
     def incoming_year(year: Column) -> Column:
-        kept = F.coalesce(J.render(annotations(stored_years[year["key"]])), F.lit("{}"))
+        kept = F.coalesce(J.restore_numbers(J.render(annotations(stored_years[year["key"]]))), F.lit("{}"))
         properties = F.concat(F.lit(f'"{PROPERTIES}":'), year["value"][PROPERTIES])
         return F.concat(F.lit('"'), year["key"], F.lit('":'), J.with_members(kept, properties))
 
     untouched = F.map_filter(members, lambda name, _: ~F.array_contains(F.map_keys(years), name))
     incoming = F.array_join(F.transform(F.map_entries(years), incoming_year), ",")
-    return J.with_members(J.render(untouched), incoming)
+    return J.with_members(J.restore_numbers(J.render(untouched)), incoming)
 
 
 def _changes(years: Column, stored_years: Column, status: Column) -> Column:

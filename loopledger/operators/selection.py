@@ -15,6 +15,9 @@ from loopledger.sources.tables import SourceTables
 DetectorId = int | str | None
 Years = int | Iterable[int] | None
 
+_IDS = range(-(2**63), 2**63)
+_YEARS = range(10_000)
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -34,12 +37,12 @@ class Selection:
         if isinstance(detector_id, str) and re.fullmatch("-?[0-9]+", detector_id):
             detector_id = int(detector_id)
         if detector_id is not None:
-            detector_id = _whole(detector_id, "a detector id")
+            detector_id = _whole(detector_id, "a detector id", _IDS)
         if years is None:
             return cls(detector_id)
         if isinstance(years, Iterable) and not isinstance(years, str | bytes):
-            return cls(detector_id, listed_years=tuple(sorted({_whole(year, "a year") for year in years})))
-        return cls(detector_id, first_year=_whole(years, "a year"))
+            return cls(detector_id, listed_years=tuple(sorted({_whole(year, "a year", _YEARS) for year in years})))
+        return cls(detector_id, first_year=_whole(years, "a year", _YEARS))
 
     @property
     def limits_years(self) -> bool:
@@ -83,9 +86,11 @@ def busiest_detector(detectors: DataFrame, versions: DataFrame) -> int | None:
     return busiest.id if busiest else None
 
 
-def _whole(value: object, meaning: str) -> int:
+def _whole(value: object, meaning: str, allowed: range) -> int:
     if isinstance(value, bool) or not isinstance(value, Integral):
         raise ValueError(f"{meaning} must be a whole number, not {value!r}")
+    if int(value) not in allowed:
+        raise ValueError(f"{meaning} must be from {allowed[0]} to {allowed[-1]}, not {value}")
     return int(value)
 
 

@@ -88,16 +88,17 @@ class OrderedGroups:
         piece = [*self.group, "block"]
 
         totals = blocks.groupBy(*piece).agg(*[run.aggregate(run.value).alias(name) for name, run, _ in scans])
+        in_turn = Window.partitionBy(*self.group).orderBy("block")
         carried = totals.select(
             *piece,
-            F.count("*").over(Window.partitionBy(*self.group)).alias("pieces"),
+            F.coalesce(F.lag("block").over(in_turn), F.lead("block").over(in_turn)).alias("adjoining"),
             *[
                 run.aggregate(F.col(name)).over(_up_to(self.group, ["block"], way)).alias(f"carried_{name}")
                 for name, run, way in scans
             ],
         )
         # Only the first and the last group of a range can continue in another: two rows per range at most.
-        carried = F.broadcast(carried.where("pieces > 1"))
+        carried = F.broadcast(carried.where("adjoining is not null"))
         return blocks.join(carried, piece, "left").select(
             *blocks.columns,
             *[

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loopledger.filesystem import Location
 from loopledger.functions import json_values as J
 from loopledger.sources.document_store import DocumentStore
 from loopledger.sources.publishing import current_folder, publish_table, replacing
@@ -16,9 +17,12 @@ def publish_lines(rows: DataFrame, path: str, folder_per: str | None = None) ->
 
     ``rows`` has one text column, and the column ``folder_per`` if each of its values is to get a folder.
     """
-    with replacing(rows.sparkSession, path) as folder:
+    spark = rows.sparkSession
+    with replacing(spark, path) as folder:
         rows.write.save(folder, format="text", partitionBy=folder_per)
-    return rows.sparkSession.read.schema(rows.schema).text(folder)
+    if folder_per and not Location(spark, folder).count(f"{folder_per}=*"):
+        return rows.where(F.lit(False))
+    return spark.read.schema(rows.schema).text(folder)
 
 
 def read_document_files(spark: SparkSession, path: str, one_per_file: bool = False) -> DataFrame:

@@ -67,11 +67,14 @@ class KeyedTable:
         number = after.number + 1
         patch = self._write(rows.withColumn(COMMIT, F.lit(number)), after)
         written = self._scan([patch])
-        if marks or not written.isEmpty():
-            patches = [*after.patches, patch]
-            if len(patches) > MAX_PATCHES:
-                patches = [self._write(self._newest(patches), after)]
-            self.log.add(Commit(number, after.base, patches, {**after.marks, **(marks or {})}))
+        if not marks and written.isEmpty():
+            # This call made the folder a moment ago, and no commit names it.
+            Location(self.spark, self.log.folder(patch)).delete()
+            return self._scan([]).drop(COMMIT)
+        patches = [*after.patches, patch]
+        if len(patches) > MAX_PATCHES:
+            patches = [self._write(self._newest(patches), after)]
+        self.log.add(Commit(number, after.base, patches, {**after.marks, **(marks or {})}))
         return written.drop(COMMIT)
 
     def replace(self, rows: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""The command line: ``python -m loopledger sync | run | jobs``."""
+"""The command line: ``python -m loopledger sync | run | jobs | compact | superseded``."""
 
 from __future__ import annotations
 
@@ -30,6 +30,7 @@ from loopledger.session import build_session
 from loopledger.sources.database import HttpDatabase
 from loopledger.sources.document_store import DocumentStore
 from loopledger.sources.live_store import LiveStore
+from loopledger.sources.publishing import CommitLog
 from loopledger.sources.tables import DatabaseSource
 from loopledger.sync import sync
 
@@ -110,6 +111,14 @@ def _prepare_job(options: argparse.Namespace) -> Callable[[], None]:
     return run
 
 
+def _prepare_compaction(options: argparse.Namespace) -> Callable[[], None]:
+    return lambda: DocumentStore(build_session(options.master), options.path).table.compact()
+
+
+def _prepare_superseded(options: argparse.Namespace) -> Callable[[], None]:
+    return lambda: print(*CommitLog(build_session(options.master), options.path).superseded(), sep="\n")
+
+
 def _list_jobs() -> None:
     for name, job in jobs().items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
@@ -120,8 +129,9 @@ def _given(options: argparse.Namespace, *names: str) -> dict:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    cluster = argparse.ArgumentParser(add_help=False)
+    cluster.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    shared = argparse.ArgumentParser(add_help=False, parents=[cluster])
     shared.add_argument("--id", dest="detector_id", help="only this detector")
     years = shared.add_mutually_exclusive_group()
     years.add_argument("--since", dest="years", type=int, metavar="YEAR", help="this year and all later ones")
@@ -147,5 +157,13 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--strict", action="store_true", default=None, help="fail on an unreadable postmile")
     running.set_defaults(prepare=_prepare_job)
 
+    for name, prepare, purpose in (
+        ("compact", _prepare_compaction, "rewrite a folder store as one table of its own"),
+        ("superseded", _prepare_superseded, "list the data folders of an output that are no longer in force"),
+    ):
+        upkeep = commands.add_parser(name, parents=[cluster], help=purpose)
+        upkeep.add_argument("path")
+        upkeep.set_defaults(prepare=prepare)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(prepare=lambda _: _list_jobs)
     return parser

@@ -18,9 +18,6 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._system.isDirectory(self._path)
-
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -29,9 +26,9 @@ class Location:
         """The absolute form of the path, with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
-    def count(self, pattern: str) -> int:
-        """How many entries of this folder match a glob pattern."""
-        return len(self._matches(pattern))
+    def names(self, pattern: str) -> list[str]:
+        """The names of this folder's entries that match a glob pattern, in order."""
+        return [match.getPath().getName() for match in self._matches(pattern)]
 
     def last(self, pattern: str) -> str | None:
         """The path of the matching entry whose name sorts last."""
@@ -57,16 +54,22 @@ class Location:
             self._system.delete(draft, False)
             raise FileExistsError(self.uri())
 
-    def delete(self) -> None:
-        """Remove a folder that the caller has just made itself."""
-        self._system.delete(self._path, True)
-
-    def new_temporary_folder(self, prefix: str) -> str:
-        """Make a uniquely named folder inside this one that goes away when the application ends."""
-        folder = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
-        self._system.mkdirs(folder)
-        self._system.deleteOnExit(folder)
-        return folder.toString()
-
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
+
+
+class NewFolder(Location):
+    """A folder under a name that this run has just made up. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        super().__init__(spark, self.path)
+
+    def discard(self) -> None:
+        self._system.delete(self._path, True)
+
+    def discard_on_exit(self) -> None:
+        """Create the folder now and remove it when the application ends."""
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)

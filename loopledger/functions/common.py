@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -23,6 +24,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
+def ascii_upper(text: Column | str) -> Column:
+    """A text with its ASCII letters, and no others, in upper case."""
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
 def array_sum(numbers: Column) -> Column:
     """The sum of an array of whole numbers, skipping nulls; null only for a null array."""
     return F.aggregate(F.array_compact(numbers), F.lit(0).cast("bigint"), lambda total, n: total + n)

@@ -35,7 +35,7 @@ RECORD_MEMBERS = (
 
 # Types for reading properties, and a whole year, only to count: they keep the names of a year's
 # members and the lengths of the record and date arrays, and copy none of the content.
-RECORD_SIZES = "array<struct<versions:array<struct<unused:int>>>>"
+RECORD_SIZES = f"array<struct<versions:array<{J.EMPTY_SHELL}>>>"
 SIZES_ONLY = f"map<string,{RECORD_SIZES}>"
 
 

@@ -13,6 +13,8 @@ from loopledger.functions.common import bind
 
 OBJECT = "map<string,variant>"
 ARRAY = "array<variant>"
+# Reading an object as this type shows that it is one, and copies nothing of it.
+EMPTY_SHELL = "struct<unused:int>"
 
 _END_MARK = "loopledger: end of text"
 _NUMBER_MARK = "loopledger: number "
@@ -75,9 +77,15 @@ def at(value: Column, path: str) -> Column:
 
 def kind(value: Column) -> Column:
     """A variant's JSON type: string, number, boolean, null, array or object."""
-    openers = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
-    kinds = F.create_map(*[F.lit(text) for pair in openers.items() for text in pair])
-    return F.when(value.isNotNull(), F.coalesce(kinds[F.substring(F.to_json(value), 1, 1)], F.lit("number")))
+    scalar_type = F.schema_of_variant(value)
+    return (
+        F.when(value.try_cast(EMPTY_SHELL).isNotNull(), "object")
+        .when(value.try_cast(f"array<{EMPTY_SHELL}>").isNotNull(), "array")
+        .when(F.is_variant_null(value), "null")
+        .when(scalar_type == "STRING", "string")
+        .when(scalar_type == "BOOLEAN", "boolean")
+        .when(value.isNotNull(), "number")
+    )
 
 
 def is_given(value: Column) -> Column:
@@ -114,34 +122,39 @@ def as_strings(value: Column) -> Column:
     )
 
 
-def canonical(value: Column) -> Column:
-    """A text that two variants share exactly if they are equal as JSON, numbers compared as doubles.
+def equal(left: Column, right: Column) -> Column:
+    """Whether two variants are the same JSON value, with numbers compared as doubles.
 
-    Rendering a variant already sorts members and settles escapes and white space.
+    An absent value equals only another absent one.
     """
-    pieces = F.regexp_extract_all(F.to_json(value), F.lit(f"{_NUMBER}|(?:{_NO_NUMBER})++"), 0)
+    return _same_texts(F.array(F.to_json(left)), F.array(F.to_json(right)))
 
-    def respell(piece: Column) -> Column:
-        is_number = F.lit("-0123456789").contains(F.substring(piece, 1, 1))
-        # Adding zero turns -0.0 into 0.0.
-        return F.when(is_number, (piece.cast("double") + 0.0).cast("string")).otherwise(piece)
 
-    return F.array_join(F.transform(pieces, respell), "")
+def equal_in_any_order(left: Column, right: Column) -> Column:
+    """Like ``equal``, except that two arrays may hold their elements in different orders."""
+    elements = [F.transform(side.try_cast(ARRAY), lambda element: F.to_json(element)) for side in (left, right)]
+    return F.coalesce(_same_texts(*elements), equal(left, right))
 
 
-def equal(left: Column, right: Column) -> Column:
-    """Whether two variants are the same JSON value; an absent value equals only another absent one."""
-    return F.to_json(left).eqNullSafe(F.to_json(right)) | canonical(left).eqNullSafe(canonical(right))
+def _same_texts(left: Column, right: Column) -> Column:
+    """Whether two arrays hold the same rendered variants in any order; null if either array is null.
 
+    Rendering has sorted the members and settled escapes and white space. Only numbers may still be
+    spelt differently, and they are respelt only if the texts differ.
+    """
 
-def equal_in_any_order(left: Column, right: Column) -> Column:
-    """Like ``equal``, except that two arrays may hold their elements in different orders."""
+    def compare(sides: Column) -> Column:
+        respelt = [F.sort_array(F.transform(sides[side], _with_numbers_as_doubles)) for side in (0, 1)]
+        return (F.sort_array(sides[0]) == F.sort_array(sides[1])) | (respelt[0] == respelt[1])
 
-    def elements(value: Column, spelling) -> Column:
-        return F.sort_array(F.transform(value.try_cast(ARRAY), lambda element: spelling(element)))
+    return bind(F.array(left, right), compare)
 
-    same_elements = (F.array_size(left.try_cast(ARRAY)) == F.array_size(right.try_cast(ARRAY))) & (
-        (elements(left, F.to_json) == elements(right, F.to_json))
-        | (elements(left, canonical) == elements(right, canonical))
-    )
-    return F.coalesce(same_elements, equal(left, right))
+
+def _with_numbers_as_doubles(text: Column) -> Column:
+    def respell(piece: Column) -> Column:
+        is_number = F.lit("-0123456789").contains(F.substring(piece, 1, 1))
+        # Adding zero turns -0.0 into 0.0.
+        return F.when(is_number, (piece.cast("double") + 0.0).cast("string")).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(f"{_NUMBER}|(?:{_NO_NUMBER})++"), 0)
+    return F.array_join(F.transform(pieces, respell), "")

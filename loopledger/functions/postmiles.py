@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 # What a postmile label loses before it is read as a number: all but ASCII digits, '.' and '^'.
 LABEL_NOISE = "[^0-9.^]"
+
+# Beyond these, a postmile and a segment length are taken to be errors.
 LONGEST_ROAD_MILES = 1e9
+LONGEST_SEGMENT_MILES = 10
 
 
 def label_number(label: Column, strict: bool = False) -> Column:

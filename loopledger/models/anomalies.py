@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loopledger.functions.common import ascii_upper
 from loopledger.functions.geo import distance_m, is_usable
-from loopledger.functions.postmiles import exact_postmile, label_number
+from loopledger.functions.postmiles import LONGEST_SEGMENT_MILES, exact_postmile, label_number
+from loopledger.operators.corridors import MAINLINE
 from loopledger.operators.lineage import lowest_values
 from loopledger.operators.releases import one_per_release
 from loopledger.operators.skew import OrderedGroups, Running, with_group_totals
@@ -18,7 +20,6 @@ from loopledger.sources.tables import SourceTables
 from loopledger.workspace import materialize
 
 MOST_LANES = 12
-LONGEST_SEGMENT_MILES = 10
 NEIGHBOURHOOD_MILES = 2
 MIN_NEIGHBOURS = 3
 METRES_PER_MILE = 1609.344
@@ -30,9 +31,9 @@ ORDINARY_LENGTH_CHANGE_FACTOR = 2.0
 ORDINARY_LENGTH_SPREAD_FACTOR = 5.0
 ORDINARY_POINT_METRES = 500
 
-# The signal given to a value that cannot be true at all, and to one that is merely unreadable.
+# The signal given to a current value that cannot be true at all, and to a lesser fault.
 IMPOSSIBLE = 8.0
-UNREADABLE = 2.0
+DOUBTFUL = 2.0
 
 
 def score_anomalies(source: SourceTables) -> DataFrame:
@@ -56,45 +57,57 @@ def score_anomalies(source: SourceTables) -> DataFrame:
     )
 
 
-def _profiles(source: SourceTables) -> DataFrame:
-    """One row per detector: where it is, its latest lanes and length, and their usual values."""
+def _own_past(versions: DataFrame) -> DataFrame:
+    """Per id, its latest lanes and length, their usual values, and when it first had an impossible one."""
     lanes, length = F.col("configuration.lanes"), F.col("configuration.segment_length").cast("double")
-    rows = source.detectors.join(
-        one_per_release(source.detector_versions)
+    is_impossible = ~_possible_lanes(lanes) | ~_possible_length(length)
+    return (
+        one_per_release(versions)
         .groupBy("id")
         .agg(
+            F.max("version").alias("latest"),
             F.max_by(lanes, "version").cast("double").alias("lanes"),
             F.max_by(length, "version").alias("length"),
             F.median(F.when(_possible_lanes(lanes), lanes)).alias("usual_lanes"),
             F.median(F.when(_possible_length(length), length)).alias("usual_length"),
-        ),
-        "id",
-        "left",
+            F.min(F.when(is_impossible, F.col("version"))).alias("first_impossible"),
+        )
     )
+
+
+def _profiles(source: SourceTables) -> DataFrame:
+    """One row per detector, with its past, its lookups, its own position and that of its map point."""
+    rows = source.detectors.drop("name").join(_own_past(source.detector_versions), "id", "left")
     for lookup in (source.detector_types, source.detector_districts, source.detector_freeways, source.point_links):
         rows = rows.join(lowest_values(lookup), "id", "left")
     points = source.geo_points.where(is_usable(F.col("x"), F.col("y"))).toDF("gid", "point_x", "point_y")
     has_position = is_usable(F.col("longitude"), F.col("latitude"))
-    return materialize(
-        rows.join(points, "gid", "left")
-        .withColumns(
-            {
-                "x": F.when(has_position, F.col("longitude").cast("double")),
-                "y": F.when(has_position, F.col("latitude").cast("double")),
-                "piece": F.floor(exact_postmile(F.col("abs_pm")) / NEIGHBOURHOOD_MILES),
-            }
-        )
-        .drop("name")
-    )
+    whereabouts = {
+        "x": F.when(has_position, F.col("longitude").cast("double")),
+        "y": F.when(has_position, F.col("latitude").cast("double")),
+        "piece": F.floor(exact_postmile(F.col("abs_pm")) / NEIGHBOURHOOD_MILES),
+    }
+    return materialize(rows.join(points, "gid", "left").withColumns(whereabouts))
 
 
 def _beside_neighbours(profiles: DataFrame) -> DataFrame:
-    """Add the medians of the detectors of the same type on the same piece of freeway, if there are enough."""
-    medians = {
-        f"nearby_{name}": F.when(F.count(name) >= MIN_NEIGHBOURS, F.percentile_approx(name, 0.5))
-        for name in ("lanes", "length", "x", "y")
-    }
-    return with_group_totals(profiles, ["freeway_id", "piece", "type_id"], ["id"], **medians)
+    """Add the medians of the detectors on the same piece of freeway, where there are enough of them.
+
+    In lanes and length, mainlines are compared with mainlines and the others with the others.
+    """
+
+    def median(value: Column) -> Column:
+        return F.when(F.count(value) >= MIN_NEIGHBOURS, F.percentile_approx(value, 0.5))
+
+    is_mainline = ascii_upper(F.trim("type_id")) == MAINLINE
+    medians = {f"nearby_{axis}": median(F.col(axis)) for axis in ("x", "y")}
+    own_kind = {}
+    for name in ("lanes", "length"):
+        medians[f"mainline_{name}"] = median(F.when(is_mainline, F.col(name)))
+        medians[f"other_{name}"] = median(F.when(~is_mainline, F.col(name)))
+        mainline, other = F.col(f"mainline_{name}"), F.col(f"other_{name}")
+        own_kind[f"nearby_{name}"] = F.when(is_mainline, mainline).when(~is_mainline, other)
+    return with_group_totals(profiles, ["freeway_id", "piece"], ["id"], **medians).withColumns(own_kind)
 
 
 def _signals() -> dict[str, Column]:
@@ -117,8 +130,9 @@ def _signals() -> dict[str, Column]:
         "impossible_postmile": F.when(
             (F.col("abs_pm") < 0) | (F.col("abs_pm").isNotNull() & F.col("piece").isNull()), IMPOSSIBLE
         ),
+        "impossible_earlier_release": F.when(F.col("first_impossible") < F.col("latest"), DOUBTFUL),
         "unreadable_postmile_label": F.when(
-            F.col("cal_pm").isNotNull() & label_number(F.col("cal_pm")).isNull(), UNREADABLE
+            F.col("cal_pm").isNotNull() & label_number(F.col("cal_pm")).isNull(), DOUBTFUL
         ),
         "lanes_unlike_own_past": lanes_off("usual_lanes", ORDINARY_LANE_CHANGE),
         "length_unlike_own_past": length_off("usual_length", ORDINARY_LENGTH_CHANGE_FACTOR),

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopledger.functions.postmiles import exact_postmile
+from loopledger.functions.common import ascii_upper
+from loopledger.functions.postmiles import LONGEST_SEGMENT_MILES, exact_postmile
 from loopledger.models.training import report, split_by_id, train
 from loopledger.operators.corridors import CORRIDOR, MAINLINE
 from loopledger.sources.tables import SourceTables
 from loopledger.workspace import materialize
 
-LONGEST_SEGMENT_MILES = 10
 # Predicted where there is nothing to learn from.
 TYPICAL_SEGMENT_MILES = 0.5
 
@@ -82,7 +82,7 @@ def _spacing(source: SourceTables) -> DataFrame:
     roads = (
         source.detector_freeways.dropna(subset="freeway_id")
         .groupBy(F.col("vds_id").alias("id"))
-        .agg(F.min(F.struct("freeway_id", F.upper(F.trim("freeway_dir")).alias("freeway_dir"))).alias("road"))
+        .agg(F.min(F.struct("freeway_id", ascii_upper(F.trim("freeway_dir")).alias("freeway_dir"))).alias("road"))
     )
     stations = materialize(
         source.detectors.join(mainlines.distinct(), "id", "left")
@@ -90,27 +90,35 @@ def _spacing(source: SourceTables) -> DataFrame:
         .withColumn("mark", (exact_postmile(F.col("abs_pm")) * 100).cast("bigint"))
         .select("id", "is_mainline", "road.*", "mark", F.floor(F.col("mark") / _HORIZON).alias("piece"))
     )
-    # A piece of road sees the marks on it and on the two next to it: at most 900 different ones.
-    piece, mainline_mark = F.col("piece"), F.when(F.col("is_mainline"), F.col("mark"))
-    seen = stations.dropna(subset="mark").withColumn("piece", F.explode(F.array(piece - 1, piece, piece + 1)))
-    one_way = seen.groupBy(*CORRIDOR, "piece").agg(F.collect_set(mainline_mark).alias("own_way"))
-    both_ways = seen.groupBy("freeway_id", "piece").agg(
-        F.collect_set(mainline_mark).alias("mainlines"), F.collect_set("mark").alias("anything")
-    )
-    gaps = F.concat(
-        _gaps("own_way", _SAME_STATION), _gaps("mainlines", _SAME_STATION), _gaps("anything", _SAME_INTERCHANGE)
+    # A piece of road is searched together with the two next to it: at most 900 marks per direction.
+    piece, mark = F.col("piece"), F.col("mark")
+    marks = (
+        stations.dropna(subset=[*CORRIDOR, "mark"])
+        .groupBy(*CORRIDOR, "mark", "piece")
+        .agg(F.max(F.when(F.col("is_mainline"), mark)).alias("mainline_mark"))
+        .withColumn("around", F.explode(F.array(piece - 1, piece, piece + 1)))
     )
+    both_ways, one_way = ["freeway_id", "around"], ["freeway_id", "around", "freeway_dir"]
+    gaps = [
+        *_gaps("mainline_mark", both_ways, _SAME_STATION),
+        *_gaps("mark", both_ways, _SAME_INTERCHANGE),
+        *_gaps("mainline_mark", one_way, _SAME_STATION),
+    ]
+    spaced = marks.withColumn("spacing", F.array(*gaps)).where("around = piece")
+    alone = F.lit([_HORIZON, _HORIZON, 2 * _HORIZON] * 3)
     return (
         stations.where("is_mainline")
-        .join(one_way, [*CORRIDOR, "piece"], "left")
-        .join(both_ways, ["freeway_id", "piece"], "left")
-        .select("id", gaps.cast("array<double>").alias("spacing"))
+        .join(spaced, [*CORRIDOR, "mark"], "left")
+        .select("id", F.coalesce("spacing", alone).cast("array<double>").alias("spacing"))
     )
 
 
-def _gaps(marks: str, beyond: int) -> Column:
-    """The shorter, the longer and the sum of the gaps to the next mark on either side."""
-    offsets = F.transform(marks, lambda mark: mark - F.col("mark"))
-    behind = F.least(-F.array_max(F.filter(offsets, lambda offset: offset < -beyond)), F.lit(_HORIZON))
-    ahead = F.least(F.array_min(F.filter(offsets, lambda offset: offset > beyond)), F.lit(_HORIZON))
-    return F.array(F.least(behind, ahead), F.greatest(behind, ahead), behind + ahead)
+def _gaps(neighbours: str, road: list[str], beyond: int) -> list[Column]:
+    """The shorter, the longer and the sum of the gaps to the next neighbour on either side."""
+
+    def gap(order: Column) -> Column:
+        passed = Window.partitionBy(*road).orderBy(order).rangeBetween(Window.unboundedPreceding, -beyond - 1)
+        return F.least(F.abs(F.last(neighbours, ignorenulls=True).over(passed) - F.col("mark")), F.lit(_HORIZON))
+
+    behind, ahead = gap(F.asc("mark")), gap(F.desc("mark"))
+    return [F.least(behind, ahead), F.greatest(behind, ahead), behind + ahead]

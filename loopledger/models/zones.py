@@ -79,7 +79,8 @@ def _measure_zones(places: DataFrame, centres: list[Centre]) -> list[Row]:
 def _assign(positions: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add the ``zone`` and coordinates of the nearest centre, and the squared distance to it as ``cost``."""
     xs, ys = (F.lit([centre[axis] for centre in centres]).cast("array<double>") for axis in (0, 1))
-    costs = F.zip_with(xs, ys, lambda x, y: (F.col("x") - x) ** 2 + (F.col("y") - y) ** 2)
+    offsets = [(positions["x"] - x, positions["y"] - y) for x, y in centres]
+    costs = F.array(*[east * east + north * north for east, north in offsets]).cast("array<double>")
     return (
         positions.withColumn("costs", costs)
         .withColumn("cost", F.array_min("costs"))

@@ -22,8 +22,10 @@ PARSED_FILES = "csv_parse_2cdb"
 CHAIN_LENGTHS = ("vdsraw_chain_lengths", "truckimputation_chain_lengths")
 
 
-def lookup(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` occurs in ``wanted``."""
+def lookup(documents: DataFrame, wanted: str | DataFrame) -> DataFrame:
+    """The document with one id, or those whose ``doc_id`` occurs in a table."""
+    if isinstance(wanted, str):
+        return documents.where(F.col("doc_id") == wanted)
     return documents.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
 
 

@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loopledger.functions.common import ascii_upper
 from loopledger.functions.postmiles import exact_postmile
 from loopledger.operators.timeline import release_dates
 from loopledger.sources.tables import SourceTables
@@ -44,7 +45,7 @@ def _entries(source: SourceTables) -> DataFrame:
     """Each comparable detector once per block, with its exact postmile and its name's letters and digits."""
     detectors = source.detectors.select(
         "id",
-        F.lower(F.regexp_replace("name", "[^A-Za-z0-9]+", "")).alias("name"),
+        ascii_upper(F.regexp_replace("name", "[^A-Za-z0-9]+", "")).alias("name"),
         exact_postmile(F.col("abs_pm")).alias("postmile"),
     ).where((F.col("name") != "") & F.col("postmile").isNotNull())
     for lookup in (source.detector_types, source.detector_freeways):

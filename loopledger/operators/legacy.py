@@ -9,7 +9,7 @@ from loopledger.functions import json_values as J
 from loopledger.functions.common import or_zero
 from loopledger.functions.dates import dates_in_list
 from loopledger.functions.geo import read_geojson
-from loopledger.operators.nesting import updates_from_history
+from loopledger.operators.nesting import by_document, updates_from_history
 
 
 def parse_rows(archive: DataFrame) -> DataFrame:
@@ -36,9 +36,8 @@ def split_by_year(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def archive_updates(dated_rows: DataFrame) -> DataFrame:
     """One update per id, in which every archived row is a record."""
-    by_document = dated_rows.withColumn("id", F.col("id").cast("string")).repartition("id")
     return updates_from_history(
-        by_document.withColumns(
+        by_document(dated_rows).withColumns(
             {"versions": dates_in_list(F.col("versions")), "geojson": J.parse(F.col("geojson"), J.OBJECT)}
         )
     )

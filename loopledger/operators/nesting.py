@@ -17,6 +17,7 @@ from loopledger.functions.documents import PROPERTIES, RECORD_MEMBERS, year_key
 from loopledger.operators.history import describe_detectors, group_configurations, project_history
 from loopledger.operators.selection import Selection
 from loopledger.operators.skew import tally
+from loopledger.session import fixed_partitions
 from loopledger.sources.tables import SourceTables
 from loopledger.workspace import materialize
 
@@ -68,22 +69,33 @@ def updates_from_history(history: DataFrame) -> DataFrame:
     return nest_years(nest_properties(pack_records(history)))
 
 
-def history_by_document(source: SourceTables, counted_releases: DataFrame | None = None) -> DataFrame:
-    """History rows of the source's releases, or of other tallied ones, partitioned by document id.
+def document_ids(rows: DataFrame) -> DataFrame:
+    """The ``doc_id`` that belongs to each row's detector ``id``."""
+    return rows.select(F.col("id").cast("string").alias("doc_id"))
 
-    The narrow release rows are shuffled by the id as text. Grouping, nesting and the join with the
-    store all reuse that partitioning, so the JSON, many times larger, is never shuffled.
+
+def by_document(rows: DataFrame) -> DataFrame:
+    """Partition rows by their ``id`` as text, while they are still narrow.
+
+    Grouping, nesting and the join with the store all reuse this partitioning, so the JSON, many times
+    larger, is never shuffled. For the same reason the number of partitions is fixed: Spark would
+    otherwise size them by the narrow rows.
     """
-    if counted_releases is None:
-        counted_releases = tally(source.detector_versions)
-    id_as_text = F.col("id").cast("string")
-    configurations = group_configurations(counted_releases.withColumn("id", id_as_text).repartition("id"))
-    return project_history(configurations.join(describe_detectors(source).withColumn("id", id_as_text), "id"))
+    return rows.withColumn("id", F.col("id").cast("string")).repartition(fixed_partitions(rows.sparkSession), "id")
+
+
+def history_by_document(described: DataFrame, counted_releases: DataFrame) -> DataFrame:
+    """The history rows of described detectors and tallied release rows, partitioned by document."""
+    configurations = group_configurations(by_document(counted_releases))
+    detectors = described.withColumn("id", F.col("id").cast("string"))
+    # Broadcasting the configurations, were they few, would throw their partitioning away.
+    return project_history(configurations.hint("merge").join(detectors, "id"))
 
 
 def extract_updates(source: SourceTables, selection: Selection = Selection()) -> DataFrame:
     """One update per registered detector that has a selected release."""
-    return updates_from_history(history_by_document(selection.narrow(source)))
+    source = selection.narrow(source)
+    return updates_from_history(history_by_document(describe_detectors(source), tally(source.detector_versions)))
 
 
 def new_document(doc_id: Column, years: Column) -> Column:

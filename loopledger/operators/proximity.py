@@ -76,8 +76,13 @@ def suggest_point_links(
     found = _search(
         unserved.select("x", "y").distinct(), _places(usable.withColumnRenamed("gid", "id")), metres, thin_box
     )
-    nearest = F.min(F.struct("meters", "gid"))
-    answers = found.groupBy("x", "y").agg(nearest.alias("nearest"), F.sum("weight").alias("candidates"))
+    # Plain numbers aggregate by hashing, which thins the finds out before the structs need a sort.
+    answers = (
+        found.groupBy("x", "y", "meters")
+        .agg(F.min("gid").alias("gid"), F.sum("weight").alias("weight"))
+        .groupBy("x", "y")
+        .agg(F.min(F.struct("meters", "gid")).alias("nearest"), F.sum("weight").alias("candidates"))
+    )
     return unserved.join(materialize(answers), ["x", "y"], "left").select(
         "id", "nearest.gid", "nearest.meters", or_zero("candidates").alias("candidates")
     )
@@ -136,10 +141,12 @@ def _search(spots: DataFrame, places: DataFrame, metres: int, thin_box: int) ->
         F.explode(_parents_around(_box_of(side))).alias("parent"),
         F.lit(False).alias("counted"),
     )
-    is_inside = _greatest_metres(spot, target) < reach - _MARGIN_M
-    # Whole metres can tie for places up to a metre apart.
     best_sample = F.min(_metres_between(spot, target)).over(Window.partitionBy("spot.x", "spot.y"))
-    may_hold_nearest = _least_metres(spot, target) <= best_sample + 1 + _MARGIN_M
+    judgement = {
+        "inside": _greatest_metres(spot, target) < reach - _MARGIN_M,
+        # Whole metres can tie for places up to a metre apart.
+        "may_be_nearest": _least_metres(spot, target) <= best_sample + 1 + _MARGIN_M,
+    }
     find = [
         "spot.x",
         "spot.y",
@@ -150,19 +157,17 @@ def _search(spots: DataFrame, places: DataFrame, metres: int, thin_box: int) ->
     finds = []
     while True:
         boxes = _boxes(places, side).select("parent", F.struct("*").alias("target"))
-        met = materialize(frontier.join(boxes, "parent").where(_least_metres(spot, target) <= reach + _MARGIN_M))
+        reached = frontier.join(boxes, "parent").where(_least_metres(spot, target) <= reach + _MARGIN_M)
+        judged = materialize(reached.withColumns(judgement))
         is_thin = (target["places"] <= thin_box) | F.lit(side < _MARGIN_M)
-        contents = places.select(_box_of(side).alias("box"), F.struct("*").alias("target"))
-        finds.append(met.where(is_thin).select(spot, "counted", "target.box").join(contents, "box").select(*find))
-        crowded = met.where(~is_thin)
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, finds).where(F.col("meters") <= metres)
-        finds.append(crowded.where(is_inside).select(*find))
-        frontier = (
-            crowded.withColumn("promising", may_hold_nearest)
-            .where(F.col("promising") | ~is_inside)
-            .select(spot, target["box"].alias("parent"), is_inside.alias("counted"))
+        in_doubt = judged.where("may_be_nearest or not inside").select(
+            spot, target["box"].alias("parent"), F.col("inside").alias("counted"), is_thin.alias("thin")
         )
+        contents = places.select(_box_of(side).alias("parent"), F.struct("*").alias("target"))
+        finds += [judged.where("inside").select(*find), in_doubt.where("thin").join(contents, "parent").select(*find)]
+        frontier = in_doubt.where("not thin").drop("thin")
+        if frontier.isEmpty():
+            return reduce(DataFrame.unionByName, finds).where(F.col("meters") <= metres)
         side /= _CUTS
 
 

@@ -58,24 +58,27 @@ def verify_sync(updates: DataFrame, before: DataFrame, after: DataFrame) -> Data
     opened = (
         updates.join(before.select("doc_id", F.col("doc").alias("old_doc")), "doc_id", "full")
         .join(after.select("doc_id", F.col("doc").alias("new_doc")), "doc_id", "left")
-        .select(
-            "doc_id",
-            "years",
-            only_years(J.parse(F.col("old_doc"), J.OBJECT)).alias("old_years"),
-            J.parse(F.col("new_doc"), J.OBJECT).alias("new_years"),
-        )
+        .withColumn("old_years", only_years(J.parse(F.col("old_doc"), J.OBJECT)))
+        .withColumn("new_years", J.parse(F.col("new_doc"), J.OBJECT))
     )
-    sides = F.transform(
-        _keys_of_either("years", "old_years"),
-        lambda year: F.struct(
+
+    def sides(year: Column) -> Column:
+        sent_text = F.col("years")[year][PROPERTIES]
+        path = F.concat(F.lit("$."), year, F.lit(f".{PROPERTIES}"))
+        return F.struct(
             year.cast("int").alias("year"),
-            F.parse_json(F.col("years")[year][PROPERTIES]).alias("sent"),
+            F.col("years").isNotNull().alias("has_update"),
+            sent_text.alias("sent"),
+            (sent_text == F.call_function("get_json_object", F.col("new_doc"), path)).alias("verbatim"),
             _taken_apart(F.col("old_years")[year]).alias("old"),
             _taken_apart(F.col("new_years")[year]).alias("new"),
-        ),
-    )
+        )
+
     sent, old, new = F.col("sent"), F.col("old"), F.col("new")
-    same_properties = J.equal_in_any_order(F.coalesce(sent, old[PROPERTIES]), new[PROPERTIES])
+    # Most properties are stored exactly as they were sent, which spares comparing them value by value.
+    is_verbatim = F.col("verbatim") & (J.kind(new[PROPERTIES]) == "array")
+    expected = F.coalesce(F.parse_json(sent), old[PROPERTIES])
+    same_properties = F.when(is_verbatim, True).otherwise(J.equal_in_any_order(expected, new[PROPERTIES]))
     same_annotations = J.equal(old["annotations"], new["annotations"])
     status = (
         F.when(~new["present"], "missing")
@@ -86,11 +89,8 @@ def verify_sync(updates: DataFrame, before: DataFrame, after: DataFrame) -> Data
         .when(F.col("has_update"), "preserved")
         .otherwise("no_source")
     )
-    return (
-        opened.withColumn("has_update", F.col("years").isNotNull())
-        .select("doc_id", "has_update", F.inline(sides))
-        .select("doc_id", "year", status.alias("status"))
-    )
+    years = opened.select("doc_id", F.inline(F.transform(_keys_of_either("years", "old_years"), sides)))
+    return years.select("doc_id", "year", status.alias("status"))
 
 
 def stale_fields(documents: DataFrame, detectors: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopledger.operators.skew import tally
+from loopledger.workspace import materialize
 
 RELEASE_KEY = ["id", "version"]
 CONFIGURATION = ["lanes", "segment_length"]
@@ -88,7 +89,7 @@ def fully_versioned_history(feed: DataFrame) -> DataFrame:
 def touched_releases(versions: DataFrame, winners: DataFrame) -> DataFrame:
     """The tallied release rows of the detector-years that ``winners`` touch, once those are loaded."""
     year = F.year("version").alias("year")
-    touched = winners.groupBy("id", year).agg(F.collect_list("version").alias("replaced"))
+    touched = materialize(winners.groupBy("id", year).agg(F.collect_set("version").alias("replaced")))
     columns = [*RELEASE_KEY, *CONFIGURATION]
     surviving = (
         versions.select(*columns, year)

@@ -44,6 +44,11 @@ class Selection:
             return cls(detector_id, listed_years=tuple(sorted({_whole(year, "a year", _YEARS) for year in years})))
         return cls(detector_id, first_year=_whole(years, "a year", _YEARS))
 
+    @property
+    def doc_id(self) -> str | None:
+        """The id of the selected detector's document."""
+        return None if self.detector_id is None else str(self.detector_id)
+
     @property
     def limits_years(self) -> bool:
         return self.first_year is not None or self.listed_years is not None

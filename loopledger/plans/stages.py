@@ -184,7 +184,9 @@ def active_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every history row as the JSON record that its document will hold."""
-    return nesting.pack_records(nesting.history_by_document(SourceTables.read(spark, data_dir)))
+    source = SourceTables.read(spark, data_dir)
+    described, releases = history.describe_detectors(source), tally(source.detector_versions)
+    return nesting.pack_records(nesting.history_by_document(described, releases))
 
 
 def properties_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,11 +144,9 @@ def sync_changed_years(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def sync_dry_run(
-    spark: SparkSession, data_dir: str, detector_id: DetectorId = None, years: Years = None
-) -> DataFrame:
-    """Which stored years a sync would add, rewrite or leave behind. Nothing is written."""
-    updates = extract_updates(SourceTables.read(spark, data_dir), Selection.of(detector_id, years))
+def sync_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored years a full sync would add, rewrite or leave behind. Nothing is written."""
+    updates = extract_updates(SourceTables.read(spark, data_dir))
     return reconcile.preview_sync(updates, read_table(spark, data_dir, "stored_docs"))
 
 

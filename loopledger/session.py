@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 TUNING = {
     # Split a hot key's join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -25,6 +27,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where Spark cannot size them: as configured, and at least one per core.
+
+    Spark's default of 200 is ignored on a single machine.
+    """
+    default = 1 if is_single_machine(spark) else 200
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or default)
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session leaves unset."""

@@ -20,7 +20,7 @@ def publish_lines(rows: DataFrame, path: str, folder_per: str | None = None) ->
     spark = rows.sparkSession
     with replacing(spark, path) as folder:
         rows.write.save(folder, format="text", partitionBy=folder_per)
-    if folder_per and not Location(spark, folder).count(f"{folder_per}=*"):
+    if folder_per and not Location(spark, folder).names(f"{folder_per}=*"):
         return rows.where(F.lit(False))
     return spark.read.schema(rows.schema).text(folder)
 

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loopledger.operators.contents import lookup
 from loopledger.operators.merge import OUTCOME_SCHEMA, merge_documents
 from loopledger.operators.puts import judge_puts, next_revision
 from loopledger.sources.keyed_table import COMMIT, KeyedTable
 from loopledger.sources.publishing import Commit, publish_table
 from loopledger.sources.schemas import SCHEMAS
 
+# One document id, a table with a column ``doc_id``, or no restriction.
+Among = str | DataFrame | None
+
 
 class DocumentStore:
     """Writes add only the documents they touch, and a failed write leaves the store as it was."""
@@ -28,9 +32,10 @@ class DocumentStore:
         """The commit now in force, by which this state can be read later on."""
         return self.table.log.latest()
 
-    def read(self, version: Commit | None = None) -> DataFrame:
-        """All documents, now or at an earlier version."""
-        return self.table.read(version).select("doc_id", "rev", "doc")
+    def read(self, version: Commit | None = None, among: Among = None) -> DataFrame:
+        """The documents now or at an earlier version: all of them, or those ``among`` some ids."""
+        documents = self.table.read(version).select("doc_id", "rev", "doc")
+        return documents if among is None else lookup(documents, among)
 
     def read_with_status(self, since: Commit) -> DataFrame:
         """All documents, with the outcome of their last write after a version, or status ``untouched``."""
@@ -43,10 +48,14 @@ class DocumentStore:
             F.when(is_recent, F.col("changes")).alias("changes"),
         )
 
-    def merge(self, updates: DataFrame) -> DataFrame:
-        """Merge updates in, and return the outcome of each (see ``merge_fetched``) as read back."""
+    def merge(self, updates: DataFrame, among: Among = None) -> DataFrame:
+        """Merge updates in, and return the outcome of each (see ``merge_fetched``) as read back.
+
+        ``among`` names ids that are known to include those of all updates. If they are few, the other
+        documents are dropped where they are read instead of being shuffled.
+        """
         before = self.version()
-        return self.table.upsert(merge_documents(self.read(before), updates), after=before)
+        return self.table.upsert(merge_documents(self.read(before, among), updates), after=before)
 
     def load(self, documents: DataFrame) -> DataFrame:
         """Store whole documents, one per ``doc_id``, under the revisions they bring."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loopledger.filesystem import Location
+from loopledger.filesystem import Location, NewFolder
 from loopledger.sources.publishing import Commit, CommitLog
 
 COMMIT = "commit"
@@ -66,14 +66,13 @@ class KeyedTable:
         after = after or self.log.latest()
         number = after.number + 1
         patch = self._write(rows.withColumn(COMMIT, F.lit(number)), after)
-        written = self._scan([patch])
+        written = self._scan([patch.name])
         if not marks and written.isEmpty():
-            # This call made the folder a moment ago, and no commit names it.
-            Location(self.spark, self.log.folder(patch)).delete()
+            patch.discard()
             return self._scan([]).drop(COMMIT)
-        patches = [*after.patches, patch]
+        patches = [*after.patches, patch.name]
         if len(patches) > MAX_PATCHES:
-            patches = [self._write(self._newest(patches), after)]
+            patches = [self._write(self._newest(patches), after).name]
         self.log.add(Commit(number, after.base, patches, {**after.marks, **(marks or {})}))
         return written.drop(COMMIT)
 
@@ -88,12 +87,12 @@ class KeyedTable:
         self._rebase(self.read_with_commits(before), before)
 
     def _rebase(self, rows: DataFrame, after: Commit) -> None:
-        self.log.add(Commit(after.number + 1, self._write(rows, after), marks=after.marks))
+        self.log.add(Commit(after.number + 1, self._write(rows, after).name, marks=after.marks))
 
-    def _write(self, rows: DataFrame, after: Commit) -> str:
-        name = self.log.new_name(after)
-        rows.to(self._schema).write.parquet(self.log.folder(name))
-        return name
+    def _write(self, rows: DataFrame, after: Commit) -> NewFolder:
+        folder = self.log.new_folder(after)
+        rows.to(self._schema).write.parquet(folder.path)
+        return folder
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         if not names:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from loopledger.operators.merge import merge_fetched
 from loopledger.operators.nesting import BATCH_SIZE
 from loopledger.sources.database import Document, DocumentDatabase, WriteFailed
+from loopledger.sources.document_store import Among
 from loopledger.sources.schemas import SCHEMAS
 from loopledger.workspace import materialize
 
@@ -63,11 +64,12 @@ class LiveStore:
         outgoing = documents.select("doc_id", "rev", "doc", F.lit("written").alias("status"))
         return self._send(outgoing.repartition(self.connections, "doc_id"))
 
-    def merge(self, updates: DataFrame) -> DataFrame:
+    def merge(self, updates: DataFrame, among: Among = None) -> DataFrame:
         """Merge updates in; a document that changed between read and write is read and merged again.
 
         Returns the outcome of each update (see ``merge_fetched``) with its new ``rev`` and the
-        ``attempt`` that settled it. Raises WriteFailed if conflicts outlast the attempts.
+        ``attempt`` that settled it. Raises WriteFailed if conflicts outlast the attempts. Documents are
+        fetched by key, so the ``among`` that helps a folder store is not needed.
         """
         pending = updates = materialize(updates)
         settled = []

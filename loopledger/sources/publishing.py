@@ -13,14 +13,13 @@ Readers follow the last commit. Superseded folders stay, since a running job may
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loopledger.filesystem import Location
+from loopledger.filesystem import Location, NewFolder
 
 
 class ConcurrentWrite(RuntimeError):
@@ -53,9 +52,9 @@ class CommitLog:
         """An earlier commit."""
         return self._load(self._file(number)) if number else Commit()
 
-    def new_name(self, after: Commit) -> str:
-        """A name for a data folder that no other write, finished or failed, has used."""
-        return f"data-{after.number + 1:08d}-{uuid.uuid4().hex[:12]}"
+    def new_folder(self, after: Commit) -> NewFolder:
+        """A data folder that no other write, finished or failed, has used."""
+        return NewFolder(self._spark, self._path, f"data-{after.number + 1:08d}")
 
     def folder(self, name: str) -> str:
         """The path of a data folder. A commit may also name files elsewhere, by their full URI."""
@@ -68,6 +67,15 @@ class CommitLog:
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self._path} changed while this job ran; run it again") from error
 
+    def superseded(self) -> list[str]:
+        """The data folders that are not in force and that no write still under way can commit."""
+        commit = self.latest()
+        return [
+            self.folder(name)
+            for name in Location(self._spark, self._path).names("data-*-*")
+            if int(name.split("-")[1]) <= commit.number and name not in (commit.base, *commit.patches)
+        ]
+
     def _file(self, number: int) -> str:
         return f"{self._path}/_commits/{number:08d}.json"
 
@@ -80,9 +88,9 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new folder to write to; it replaces the content of ``path`` if the block succeeds."""
     log = CommitLog(spark, path)
     before = log.latest()
-    name = log.new_name(before)
-    yield log.folder(name)
-    log.add(Commit(before.number + 1, base=name))
+    folder = log.new_folder(before)
+    yield folder.path
+    log.add(Commit(before.number + 1, base=folder.name))
 
 
 def is_published(spark: SparkSession, path: str) -> bool:

@@ -40,4 +40,4 @@ def replay(
                 rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
         folder = current_folder(spark, staging)
     files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
-    return arriving_files(spark, folder, table, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
+    return arriving_files(spark, folder, table, min(round(files / batches) or 1, MAX_FILES_PER_BATCH))

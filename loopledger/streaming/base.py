@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loopledger.session import default_settings
+from loopledger.session import SHUFFLE_PARTITIONS, default_settings, fixed_partitions
 from loopledger.sources.keyed_table import KeyedTable
 
 STATE_SETTINGS = {
@@ -42,7 +42,8 @@ class StreamingJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Process arrivals ``every`` interval, such as "1 minute"; without one, only those there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with default_settings(self.spark, STATE_SETTINGS):
+        settings = STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(fixed_partitions(self.spark))}
+        with default_settings(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
                 for name, writer in self.writers(*streams).items()

@@ -10,6 +10,7 @@ from loopledger.operators.releases import DETECTOR_ATTRIBUTES, split_by_key
 from loopledger.operators.service import district_spans, with_latest_update
 from loopledger.sources.schemas import SCHEMAS
 from loopledger.streaming.base import StreamingJob
+from loopledger.workspace import materialize, short_lived_scratch
 
 
 def with_problems(lines: DataFrame) -> DataFrame:
@@ -106,9 +107,11 @@ class ServiceStatus(StreamingJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @short_lived_scratch()
     def _apply(self, listings: DataFrame, _: int) -> None:
         """Judge the touched districts afresh and write the rows that came out different."""
-        held = self.table.read().join(listings.select("district").distinct(), "district", "left_semi")
+        touched = materialize(listings.select("district").distinct())
+        held = self.table.read().join(touched, "district", "left_semi")
         combined = (
             held.withColumn("held_latest", F.col("latest"))
             .unionByName(listings, allowMissingColumns=True)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loopledger.filesystem import Location
+from loopledger.operators.history import describe_detectors
 from loopledger.operators.merge import merge_documents
-from loopledger.operators.nesting import history_by_document, updates_from_history
+from loopledger.operators.nesting import document_ids, history_by_document, updates_from_history
 from loopledger.operators.releases import CONFIGURATION, RELEASE_KEY
 from loopledger.operators.selection import Selection
 from loopledger.operators.skew import tally
@@ -17,6 +18,7 @@ from loopledger.sources.publishing import Commit
 from loopledger.sources.schemas import SCHEMAS
 from loopledger.sources.tables import SourceTables
 from loopledger.streaming.base import StreamingJob
+from loopledger.workspace import materialize
 
 
 class YearlyConfigurations(StreamingJob):
@@ -37,22 +39,17 @@ class YearlyConfigurations(StreamingJob):
         self.table = self.open_table("configurations", self.SCHEMA, self.KEY)
 
     def writers(self, releases: DataFrame) -> dict[str, DataStreamWriter]:
-        changed = (
-            releases.join(self.detectors, "id")
-            .withColumn("year", F.year("version"))
-            .groupBy(*self.KEY)
-            .agg(
-                F.last("name").alias("name"),
-                F.last("abs_pm").alias("abs_pm"),
-                F.sort_array(F.collect_list("version")).cast("array<string>").alias("versions"),
-            )
+        changed = releases.withColumn("year", F.year("version")).groupBy(*self.KEY).agg(
+            F.sort_array(F.collect_list("version")).cast("array<string>").alias("versions")
         )
-        writer = changed.writeStream.outputMode("update").foreachBatch(lambda rows, _: self.table.upsert(rows))
-        return {"configurations": writer}
+        return {"configurations": changed.writeStream.outputMode("update").foreachBatch(self._apply)}
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _apply(self, changed: DataFrame, _: int) -> None:
+        self.table.upsert(changed.join(self.detectors, "id"))
+
 
 class ContinuousSync(StreamingJob):
     """Merges each batch of a stream of release rows into the documents it touches.
@@ -73,7 +70,8 @@ class ContinuousSync(StreamingJob):
     ):
         """``source`` describes the detectors; its own release table is not read."""
         super().__init__(spark, folder)
-        self.source, self.store, self.selection = selection.narrow(source), store, selection
+        self.store, self.selection = store, selection
+        self.described = materialize(describe_detectors(selection.narrow(source)))
         ledger_schema = f"{SCHEMAS['detector_versions']}, copies bigint, batch bigint"
         self.ledger = self.open_table("ledger", ledger_schema, [*self.RELEASE, "batch"])
         self.starting_version = self._starting_version()
@@ -87,23 +85,27 @@ class ContinuousSync(StreamingJob):
 
     def _apply(self, releases: DataFrame, batch: int) -> None:
         arrived = self.ledger.upsert(tally(releases).withColumn("batch", F.lit(batch)))
+        if arrived.isEmpty():
+            return
         so_far = (
             self.ledger.read()
             .join(arrived.select("id").distinct(), "id", "left_semi")
             .groupBy(*self.RELEASE)
             .agg(F.sum("copies").alias("copies"))
         )
-        updates = updates_from_history(history_by_document(self.source, so_far))
-        before = self.store.version()
-        merged = merge_documents(self.store.read(before), updates)
-        self.store.table.upsert(self._judged_against_start(merged), after=before)
-
-    def _judged_against_start(self, merged: DataFrame) -> DataFrame:
+        updates = updates_from_history(history_by_document(self.described, so_far))
+        before, touched = self.store.version(), document_ids(arrived)
+        merged = merge_documents(self.store.read(before, touched), updates)
+        judged = self._judged_against(self.store.read(self.starting_version, touched), merged)
+        self.store.table.upsert(judged, after=before)
+
+    @staticmethod
+    def _judged_against(originals: DataFrame, merged: DataFrame) -> DataFrame:
         """Report against the store at the start, and undo earlier batches' merges of a rejected document.
 
         A document that another job has written since, and so has a new revision, is left as it is.
         """
-        original = self.store.read(self.starting_version).toDF("doc_id", "original_rev", "original_doc")
+        original = originals.toDF("doc_id", "original_rev", "original_doc")
         is_rejected, is_new = F.col("status") == "rejected", F.col("original_doc").isNull()
         restore = is_rejected & ~is_new & F.col("rev").eqNullSafe(F.col("original_rev"))
         return merged.join(original, "doc_id", "left").withColumns(

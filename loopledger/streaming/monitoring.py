@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from loopledger.functions.common import or_zero
 from loopledger.functions.dates import time_slot, utc_day
 from loopledger.streaming.base import StreamingJob
-from loopledger.workspace import materialize
+from loopledger.workspace import materialize, short_lived_scratch
 
 OVERDUE_DAYS = 30
 QUIET_SECONDS = 30 * 60
@@ -140,6 +140,7 @@ class RacingPuts(StreamingJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @short_lived_scratch()
     def _apply(self, batch: DataFrame, _: int) -> None:
         arrived = self.events.upsert(batch.distinct())
         touched = arrived.select("doc_id", self._hours_affected().alias("hour")).distinct()

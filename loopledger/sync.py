@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loopledger.operators.history import describe_detectors
 from loopledger.operators.merge import merge_documents
 from loopledger.operators.nesting import (
     UPDATE_SCHEMA,
+    document_ids,
     extract_updates,
     history_by_document,
     updates_from_history,
@@ -53,13 +55,14 @@ def sync(
             raise ValueError(f"the {role} is not named")
     selection = Selection.of(detector_id, years)
     tables = source if isinstance(source, SourceTables) else SourceTables.read(spark, source)
-    return open_store(spark, store).merge(extract_updates(tables, selection))
+    return open_store(spark, store).merge(extract_updates(tables, selection), among=selection.doc_id)
 
 
 def sync_feed(source: SourceTables, feed: DataFrame, store: Store) -> DataFrame:
     """Rewrite only the detector-years that new release lines touch, however old those years are."""
-    releases = touched_releases(source.detector_versions, materialize(last_lines(feed)))
-    return store.merge(updates_from_history(history_by_document(source, releases)))
+    winners = materialize(last_lines(feed))
+    history = history_by_document(describe_detectors(source), touched_releases(source.detector_versions, winners))
+    return store.merge(updates_from_history(history), among=document_ids(winners))
 
 
 @dataclass(frozen=True)

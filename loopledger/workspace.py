@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loopledger.filesystem import Location
+from loopledger.filesystem import NewFolder
+from loopledger.session import is_single_machine
+
+_short_lived: ContextVar[list[NewFolder] | None] = ContextVar("short_lived_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="loopledger-"))
     return context.getCheckpointDir()
@@ -29,7 +35,25 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder for intermediate data, kept until the application ends."""
-    return Location(spark, f"{shared_folder(spark)}/loopledger").new_temporary_folder("scratch")
+    folder = NewFolder(spark, f"{shared_folder(spark)}/loopledger", "scratch")
+    if (folders := _short_lived.get()) is None:
+        folder.discard_on_exit()
+    else:
+        folders.append(folder)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends, so that a stream piles none up."""
+    folders: list[NewFolder] = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

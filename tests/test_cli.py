@@ -38,6 +38,18 @@ def test_settings_come_from_a_private_file_and_arguments_override_them(spark, da
     assert stored_members(spark, out_dir) == {"1": ["_id", "2013"]}
 
 
+def test_a_compacted_store_needs_neither_its_export_nor_its_superseded_folders(spark, data, out_dir, capsys):
+    main(["sync", "--source", data, "--store", out_dir, "--export", f"{data}/stored_docs.parquet"])
+    before = stored_members(spark, out_dir)
+    main(["compact", out_dir])
+    capsys.readouterr()
+    main(["superseded", out_dir])
+    (superseded,) = capsys.readouterr().out.split()
+    assert stored_members(spark, out_dir) == before
+    in_use = DocumentStore(spark, out_dir).read().inputFiles()
+    assert not any(superseded in file or data in file for file in in_use)
+
+
 def test_run_a_job_and_keep_its_result(spark, data, out_dir):
     main(["run", "yearly_history", data, "--id", "1", "--years", "2015", "2013", "--result", out_dir])
     assert tuples_of(spark.read.parquet(out_dir), "id", "year") == [(1, 2013), (1, 2015)]

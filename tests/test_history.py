@@ -1,7 +1,6 @@
 """The rules of the yearly history and the active set, on rows small enough to check by eye."""
 
 import json
-from datetime import date
 from decimal import Decimal
 
 import pytest

@@ -16,8 +16,9 @@ from tests.support import ABSENT, assert_same, parse_json
 
 YEARS = st.sampled_from(["2013", "2014", "2015"])
 NAMES = st.one_of(YEARS, st.just("properties"), st.text(max_size=4))
+NUMBERS = st.integers(-(10**45), 10**45) | st.floats(allow_nan=False, allow_infinity=False)
 VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers(-(10**30), 10**30) | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
+    st.none() | st.booleans() | NUMBERS | st.text(),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(NAMES, inner, max_size=4),
     max_leaves=10,
 )

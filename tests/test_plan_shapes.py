@@ -5,6 +5,7 @@ import re
 import pytest
 
 from loopledger.plans import history, network, service, stages, store, syncs
+from loopledger.sync import sync
 from tests.support import plan_of
 
 
@@ -30,6 +31,12 @@ def test_a_selection_reaches_every_scan(spark, awkward):
     assert len(re.findall(r"EqualTo\((?:vds_)?id,7\)", plan)) == 6
 
 
+def test_syncing_one_detector_reads_only_its_document(spark, awkward, out_dir, monkeypatch):
+    target = syncs.seeded_store(spark, awkward, out_dir)
+    monkeypatch.setattr(target.table, "upsert", lambda rows, after: rows)
+    assert "EqualTo(doc_id,7)" in plan_of(sync(spark, awkward, target, detector_id=7))
+
+
 @pytest.mark.parametrize("job", [stages.merged_documents, syncs.sync_dry_run], ids=lambda job: job.__name__)
 def test_new_json_is_never_shuffled(spark, awkward, job):
     shuffled = shuffled_columns(job(spark, awkward))

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loopledger.filesystem import Location
 from loopledger.operators.integrity import column_manifest
 from loopledger.plans.exports import build_documents
 from loopledger.plans.history import yearly_history
@@ -20,7 +21,7 @@ from loopledger.sources.publishing import ConcurrentWrite
 from loopledger.sources.schemas import SchemaMismatch
 from loopledger.sources.snapshot import take_snapshot
 from loopledger.sources.tables import DatabaseSource, FileSource, SourceTables, read_table
-from loopledger.workspace import materialize, shared_folder
+from loopledger.workspace import materialize, shared_folder, short_lived_scratch
 from tests import naive
 from tests.support import assert_same, plan_of, rows_of, table_rows, tuples_of
 
@@ -89,8 +90,8 @@ def test_a_snapshot_holds_every_row_and_serves_as_a_source(spark, awkward, out_d
 def test_a_snapshot_is_replaced_only_by_a_complete_one(spark, tables, out_dir):
     class Unreliable(FileSource):
         def read(self, spark, table):
-            rows = super().read(spark, table)
-            return rows.withColumn("x", F.raise_error("connection lost").cast("double")) if "x" in rows.columns else rows
+            rows, failure = super().read(spark, table), F.raise_error("connection lost").cast("double")
+            return rows.withColumn("x", failure) if table == "geo_points" else rows
 
     take_snapshot(spark, tables(detectors=[(1,)]), out_dir)
     take_snapshot(spark, tables(detectors=[(2,)]), out_dir)
@@ -159,6 +160,14 @@ def test_intermediate_data_goes_to_the_shared_folder(spark):
     assert files and all(folder in file for file in files)
 
 
+def test_short_lived_scratch_removes_its_own_folders_only(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch():
+        passing = materialize(spark.range(3)).inputFiles()
+    assert lasting.count() == 3
+    assert passing and not any(Location(spark, file).exists() for file in passing)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -259,8 +259,8 @@ def test_nesting_step_by_step(spark, data_dir):
         for doc_id, nested in naive.updates(data_dir).items()
         for key, records in nested.items()
     ]
-    nested = stages.properties_per_year(spark, data_dir)
-    assert_same(nested.selectExpr("doc_id", "year", """'{"properties":' || properties || '}' AS body"""), years, ["body"])
+    body = """'{"properties":' || properties || '}' AS body"""
+    assert_same(stages.properties_per_year(spark, data_dir).selectExpr("doc_id", "year", body), years, ["body"])
     records = [row | {"body": record} for row in years for record in row["body"]["properties"]]
     assert_same(stages.records(spark, data_dir).selectExpr("doc_id", "year", "record AS body"), records, ["body"])
 

@@ -49,7 +49,9 @@ def render(value: Column) -> Column:
 def protect_numbers(text: Column) -> Column:
     """Wrap in marked strings those numbers of a JSON text that a variant would round."""
     up_to_next = rf"\G((?:{_NO_NUMBER}|{_EXACT_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])"
-    return F.regexp_replace(text, up_to_next, f'$1"{_NUMBER_MARK}$2"')
+    # Telling strings from numbers is slow, and few texts have anything that even looks like such a number.
+    may_have_one = text.rlike(r"[0-9](?:[eE][-+]?[0-9]++\s*+[,\]}]|[.0-9]{38})")
+    return F.when(may_have_one, F.regexp_replace(text, up_to_next, f'$1"{_NUMBER_MARK}$2"')).otherwise(text)
 
 
 def restore_numbers(text: Column) -> Column:

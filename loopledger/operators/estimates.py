@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopledger.operators.service import district_members
+from loopledger.operators.stacking import with_blank_row
 
 # 2^14 registers give a standard error of 0.8 %.
 SKETCH_REGISTER_BITS = 14
@@ -37,11 +38,8 @@ def detector_counts(sketches: DataFrame) -> DataFrame:
     spread = sketches
     for key in ("district", "year"):
         spread = spread.withColumn(key, F.explode(F.array(F.col(key).cast("string"), F.lit("all"))))
-    overall = sketches.sparkSession.range(1, numPartitions=1).select(
-        F.lit("all").alias("district"), F.lit("all").alias("year")
-    )
     return (
-        spread.unionByName(overall, allowMissingColumns=True)
+        with_blank_row(spread, district="all", year="all")
         .groupBy("district", "year")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("detectors"))
     )

@@ -16,6 +16,7 @@ from loopledger.functions.dates import spell_out_dates
 from loopledger.functions.geo import geojson_point, published_coordinates
 from loopledger.operators.selection import Selection
 from loopledger.operators.skew import tally
+from loopledger.operators.stacking import with_blank_row
 from loopledger.sources.tables import SourceTables
 
 
@@ -129,10 +130,5 @@ def control_totals(source: SourceTables, selection: Selection = Selection()) ->
         F.explode(F.array(F.col("id").cast("string"), F.lit("all"))).alias("doc_id"),
         *[count.alias(name) for name, count in counts.items()],
     )
-    # The overall row must be there even if no detector adds to it.
-    overall = entries.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("doc_id"))
-    return (
-        entries.unionByName(overall, allowMissingColumns=True)
-        .groupBy("doc_id")
-        .agg(*[or_zero(F.sum(name)).alias(name) for name in counts])
-    )
+    totals = [or_zero(F.sum(name)).alias(name) for name in counts]
+    return with_blank_row(entries, doc_id="all").groupBy("doc_id").agg(*totals)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from loopledger.functions.geo import distance_m, is_usable, whole_metres
 from loopledger.functions.postmiles import LABEL_NOISE, label_number
 from loopledger.operators.skew import tally
+from loopledger.operators.stacking import stack
 from loopledger.sources.tables import SourceTables
 
 FAR_METRES = 500
@@ -33,7 +33,7 @@ def column_manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
         ]
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-    return _stack(of_table(name, rows) for name, rows in tables.items())
+    return stack(of_table(name, rows) for name, rows in tables.items())
 
 
 def integrity_report(source: SourceTables) -> DataFrame:
@@ -68,7 +68,7 @@ def integrity_report(source: SourceTables) -> DataFrame:
         "dangling": F.sum(F.when(F.col("dangles"), F.col("rows"))),
     }
     return (
-        _stack([releases, expected, *[_lookup_facts(source, name) for name in LOOKUPS]])
+        stack([releases, expected, *[_lookup_facts(source, name) for name in LOOKUPS]])
         .groupBy("table_name", "id")
         .agg(*[amount.alias(problem) for problem, amount in amounts.items()])
         .unpivot(["table_name", "id"], list(amounts), "problem", "amount")
@@ -81,7 +81,7 @@ def hidden_lookups(source: SourceTables) -> DataFrame:
     linked = source.point_links.select(F.col("vds_id").alias("id")).distinct()
     unlinked = source.detectors.select("id").join(linked, "id", "left_anti")
     years = source.detector_versions.select(F.col("id").alias("vds_id"), F.year("version").alias("year"))
-    facts = _stack([source.detector_types, source.detector_districts, source.detector_freeways, years])
+    facts = stack([source.detector_types, source.detector_districts, source.detector_freeways, years])
     lists = {"type_ids": "type_id", "district_ids": "district_id", "freeway_ids": "freeway_id"}
     return (
         facts.withColumnRenamed("vds_id", "id")
@@ -148,7 +148,3 @@ def _lookup_facts(source: SourceTables, name: str) -> DataFrame:
         F.greatest(*map(F.isnull, lookup.columns)).alias("has_null"),
         dangles.alias("dangles"),
     )
-
-
-def _stack(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

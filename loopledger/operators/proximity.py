@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from loopledger.functions.common import or_zero
 from loopledger.functions.geo import EARTH_RADIUS_M, distance_m, in_space, is_usable, whole_metres
 from loopledger.operators.graph import connected_components
 from loopledger.operators.skew import with_group_totals
+from loopledger.operators.stacking import stack
 from loopledger.workspace import materialize
 
 SITE_METRES = 100
@@ -117,7 +118,7 @@ def _touching_cells(cells: DataFrame, places: DataFrame, side: float, metres: fl
         edges += [touching, opened.where(is_near).select("a", "b")]
         crowded = in_doubt.where("not thin")
         if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, edges)
+            return stack(edges)
         side /= _CUTS
         pairs = _open_both(crowded, _boxes(places, side))
 
@@ -131,7 +132,11 @@ def _open_both(pairs: DataFrame, contents: DataFrame) -> DataFrame:
 
 
 def _search(spots: DataFrame, places: DataFrame, metres: int, thin_box: int) -> DataFrame:
-    """Finds within ``metres`` of each spot: they include its nearest place, and their weights add up to all."""
+    """Places within ``metres`` of each spot, among them the nearest, with weights that add up to all in reach.
+
+    A box wholly in reach is found as its sample, with the weight of the whole box. It is opened only if it
+    may hold the nearest place, and what is found inside is then ``counted`` already and weighs nothing.
+    """
     reach = metres + 0.5
     side = (reach + _MARGIN_M) / 2
     spot, target = F.col("spot"), F.col("target")
@@ -167,7 +172,7 @@ def _search(spots: DataFrame, places: DataFrame, metres: int, thin_box: int) ->
         finds += [judged.where("inside").select(*find), in_doubt.where("thin").join(contents, "parent").select(*find)]
         frontier = in_doubt.where("not thin").drop("thin")
         if frontier.isEmpty():
-            return reduce(DataFrame.unionByName, finds).where(F.col("meters") <= metres)
+            return stack(finds).where(F.col("meters") <= metres)
         side /= _CUTS
 
 
@@ -227,7 +232,7 @@ def _greatest_metres(one: Column, other: Column) -> Column:
     )
 
 
-def _over_the_surface(offsets) -> Column:
+def _over_the_surface(offsets: Iterable[Column]) -> Column:
     """The great-circle length that belongs to a straight line with these offsets along the axes."""
     chord = F.sqrt(sum(offset * offset for offset in offsets))
     return 2 * EARTH_RADIUS_M * F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0)))

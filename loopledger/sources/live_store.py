@@ -10,7 +10,7 @@ from __future__ import annotations
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loopledger.operators.merge import merge_fetched
 from loopledger.operators.nesting import BATCH_SIZE
+from loopledger.operators.stacking import stack
 from loopledger.sources.database import Document, DocumentDatabase, WriteFailed
 from loopledger.sources.document_store import Among
 from loopledger.sources.schemas import SCHEMAS
@@ -79,7 +80,7 @@ class LiveStore:
             conflicts = outcomes.where("status = 'conflict'")
             settled.append(outcomes.where("status != 'conflict'"))
             if conflicts.isEmpty():
-                return reduce(DataFrame.unionByName, settled)
+                return stack(settled)
             pending = updates.join(conflicts, "doc_id", "left_semi")
         raise WriteFailed(
             f"{conflicts.count()} documents, such as {conflicts.first().doc_id!r}, "

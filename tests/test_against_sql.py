@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loopledger.plans import (
@@ -20,7 +22,7 @@ from loopledger.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same, sql_rows
+from tests.support import assert_same, rows_of, sql_rows
 
 STATEMENTS = {
     history.yearly_history: history_sql.YEARLY_HISTORY,
@@ -86,9 +88,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    """Each job's rows to come. Jobs on tables this small mostly wait, so they run side by side."""
+
+    def run(job):
+        return rows_of(job(spark.newSession(), data_dir))
+
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(run, job) for job in STATEMENTS}
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_agrees_with_sql(spark, data_dir, job):
-    assert_same(job(spark, data_dir), sql_rows(data_dir, STATEMENTS[job]), json_columns=["geojson"])
+def test_job_agrees_with_sql(results, data_dir, job):
+    assert_same(results[job].result(), sql_rows(data_dir, STATEMENTS[job]), json_columns=["geojson"])
 
 
 @pytest.mark.parametrize(

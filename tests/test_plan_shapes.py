@@ -58,7 +58,7 @@ def test_new_json_is_never_shuffled(spark, awkward, job):
 )
 def test_a_stored_document_is_parsed_once_and_without_python(spark, awkward, job):
     plan = plan_of(job(spark, awkward))
-    assert len(re.findall(r"concat\(\[, (?:regexp_replace\()?doc,", plan)) == 1
+    assert len(re.findall(r"concat\(\[, (?:CASE WHEN RLIKE\()?doc,", plan)) == 1
     assert "Python" not in plan
 
 

@@ -57,7 +57,20 @@ def year_objects(doc: Column, year_type: str = J.OBJECT) -> Column:
     return only_years(J.parse(doc, f"map<string,{year_type}>"))
 
 
-def annotations(members: Column) -> Column:
+def holds_verbatim(doc: Column, year: Column, properties: Column) -> Column:
+    """Whether a year of a valid document has these properties in this very order and spelling; never null.
+
+    This is much cheaper than comparing JSON values, and is true of whatever a sync has written.
+    """
+
+    def text_at(suffix: str) -> Column:
+        return F.call_function("get_json_object", doc, F.concat(F.lit("$."), year, F.lit(f".{PROPERTIES}{suffix}")))
+
+    # A string that spells the array would read the same, but has no first element.
+    return F.when(text_at("") == properties, text_at("[0]").isNotNull()).otherwise(False)
+
+
+def without_properties(members: Column) -> Column:
     """A year's members without its properties."""
     return F.map_filter(members, lambda name, _: name != PROPERTIES)
 

@@ -13,16 +13,9 @@ LONGEST_ROAD_MILES = 1e9
 LONGEST_SEGMENT_MILES = 10
 
 
-def label_number(label: Column, strict: bool = False) -> Column:
-    """The number in a postmile label: 8.25 for ``R8.25``.
-
-    A label that holds no number, or one of 10^12 or more, gives null, or fails the job if ``strict``.
-    """
-    number = F.regexp_replace(label, LABEL_NOISE, "").try_cast("decimal(18,6)")
-    if not strict:
-        return number
-    complaint = F.raise_error(F.concat(F.lit("unreadable postmile label: "), label))
-    return F.when(label.isNotNull(), F.coalesce(number, complaint))
+def label_number(label: Column) -> Column:
+    """The number in a postmile label: 8.25 for ``R8.25``; null if it holds none, or one of 10^12 or more."""
+    return F.regexp_replace(label, LABEL_NOISE, "").try_cast("decimal(18,6)")
 
 
 def exact_postmile(miles: Column) -> Column:

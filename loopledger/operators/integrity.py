@@ -97,7 +97,10 @@ def hidden_lookups(source: SourceTables) -> DataFrame:
 
 
 def clean_postmiles(detectors: DataFrame, strict: bool = False) -> DataFrame:
-    """Each postmile label's number; its ``status`` is ``missing``, ``invalid``, ``clean`` or ``stripped``."""
+    """Each postmile label's number; its ``status`` is ``missing``, ``invalid``, ``clean`` or ``stripped``.
+
+    If ``strict``, an invalid label raises ValueError before any row is returned.
+    """
     label = F.col("cal_pm")
     status = (
         F.when(label.isNull(), "missing")
@@ -105,8 +108,10 @@ def clean_postmiles(detectors: DataFrame, strict: bool = False) -> DataFrame:
         .when(label.rlike(LABEL_NOISE), "stripped")
         .otherwise("clean")
     )
-    numbered = detectors.select("id", "cal_pm", label_number(label, strict).alias("cal_pm_numeric"))
-    return numbered.withColumn("status", status)
+    cleaned = detectors.select("id", "cal_pm", label_number(label).alias("cal_pm_numeric")).withColumn("status", status)
+    if strict and (invalid := cleaned.where("status = 'invalid'").first()):
+        raise ValueError(f"detector {invalid.id} has an unreadable postmile label: {invalid.cal_pm}")
+    return cleaned
 
 
 def coordinate_mismatches(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopledger.functions import json_values as J
-from loopledger.functions.documents import PROPERTIES, annotations
+from loopledger.functions.documents import PROPERTIES, without_properties
 from loopledger.operators.nesting import new_document
 
 # What a merge reports beside each document.
@@ -24,7 +24,8 @@ def merge_fetched(fetched: DataFrame) -> DataFrame:
     """Merge updates that come with their stored ``rev`` and ``doc``, both null if there is none.
 
     Each incoming year's properties replace the stored ones, and a year that is absent or null is
-    created. Every other member keeps its value and JSON type. One row per update:
+    created. Every other member keeps its value and JSON type. One row per update, with any further
+    columns passed on:
 
     * ``status`` is ``inserted``, ``merged``, or ``rejected`` if merging would destroy something: the
       stored text is no JSON object, or holds an incoming year as neither object nor null.
@@ -54,6 +55,7 @@ def merge_fetched(fetched: DataFrame) -> DataFrame:
         .alias("doc"),
         "status",
         _changes(years, F.col("stored_years"), status).alias("changes"),
+        *[name for name in fetched.columns if name not in ("doc_id", "years", "rev", "doc")],
     )
 
 
@@ -61,7 +63,7 @@ def _merged_text(years: Column, members: Column, stored_years: Column) -> Column
     """The untouched members, then each incoming year: its stored annotations and its new properties."""
 
     def incoming_year(year: Column) -> Column:
-        kept = F.coalesce(J.restore_numbers(J.render(annotations(stored_years[year["key"]]))), F.lit("{}"))
+        kept = F.coalesce(J.restore_numbers(J.render(without_properties(stored_years[year["key"]]))), F.lit("{}"))
         properties = F.concat(F.lit(f'"{PROPERTIES}":'), year["value"][PROPERTIES])
         return F.concat(F.lit('"'), year["key"], F.lit('":'), J.with_members(kept, properties))
 

@@ -12,8 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopledger.functions import json_values as J
-from loopledger.functions.common import array_sum, is_finite
-from loopledger.functions.documents import PROPERTIES, RECORD_MEMBERS, year_key
+from loopledger.functions.common import array_sum, bind, is_finite, unless_null
+from loopledger.functions.documents import (
+    PROPERTIES,
+    RECORD_MEMBERS,
+    record_count,
+    release_date_count,
+    year_key,
+    year_objects,
+)
 from loopledger.operators.history import describe_detectors, group_configurations, project_history
 from loopledger.operators.selection import Selection
 from loopledger.operators.skew import tally
@@ -69,6 +76,27 @@ def updates_from_history(history: DataFrame) -> DataFrame:
     return nest_years(nest_properties(pack_records(history)))
 
 
+def updates_from_documents(documents: DataFrame) -> DataFrame:
+    """The updates that JSON documents hold, such as exported ones, for merging or for verifying against.
+
+    Only years with a properties array count, and a document without any is no update.
+    """
+
+    def described(_: Column, year: Column) -> Column:
+        return F.struct(
+            J.restore_numbers(J.render(year[PROPERTIES])).alias(PROPERTIES),
+            record_count(year).alias("records"),
+            release_date_count(year).alias("release_dates"),
+        )
+
+    years = F.map_filter(
+        year_objects(J.protect_numbers(F.col("doc")), f"struct<{PROPERTIES}:variant>"),
+        lambda _, year: J.kind(year[PROPERTIES]) == "array",
+    )
+    update = bind(years, lambda found: F.when(F.size(found) > 0, F.transform_values(found, described)))
+    return documents.select("doc_id", unless_null(update).alias("years"))
+
+
 def document_ids(rows: DataFrame) -> DataFrame:
     """The ``doc_id`` that belongs to each row's detector ``id``."""
     return rows.select(F.col("id").cast("string").alias("doc_id"))

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from loopledger.functions import json_values as J
 from loopledger.functions.common import bind
 from loopledger.functions.dates import exact_date
-from loopledger.functions.documents import PROPERTIES, RECORD_SIZES, annotations, only_years, year_objects
+from loopledger.functions.documents import (
+    PROPERTIES,
+    RECORD_SIZES,
+    holds_verbatim,
+    only_years,
+    without_properties,
+    year_objects,
+)
 from loopledger.operators.contents import explode_years, records_type
 
 
@@ -64,21 +71,18 @@ def verify_sync(updates: DataFrame, before: DataFrame, after: DataFrame) -> Data
 
     def sides(year: Column) -> Column:
         sent_text = F.col("years")[year][PROPERTIES]
-        path = F.concat(F.lit("$."), year, F.lit(f".{PROPERTIES}"))
         return F.struct(
             year.cast("int").alias("year"),
             F.col("years").isNotNull().alias("has_update"),
             sent_text.alias("sent"),
-            (sent_text == F.call_function("get_json_object", F.col("new_doc"), path)).alias("verbatim"),
+            (sent_text.isNotNull() & holds_verbatim(F.col("new_doc"), year, sent_text)).alias("verbatim"),
             _taken_apart(F.col("old_years")[year]).alias("old"),
             _taken_apart(F.col("new_years")[year]).alias("new"),
         )
 
     sent, old, new = F.col("sent"), F.col("old"), F.col("new")
-    # Most properties are stored exactly as they were sent, which spares comparing them value by value.
-    is_verbatim = F.col("verbatim") & (J.kind(new[PROPERTIES]) == "array")
     expected = F.coalesce(F.parse_json(sent), old[PROPERTIES])
-    same_properties = F.when(is_verbatim, True).otherwise(J.equal_in_any_order(expected, new[PROPERTIES]))
+    same_properties = F.col("verbatim") | J.equal_in_any_order(expected, new[PROPERTIES])
     same_annotations = J.equal(old["annotations"], new["annotations"])
     status = (
         F.when(~new["present"], "missing")
@@ -156,12 +160,13 @@ def _keys_of_either(left: str, right: str) -> Column:
 
 def _taken_apart(year: Column) -> Column:
     """A year's value as its properties and its annotations, or as ``non_object`` if it has no members."""
+    nothing = F.parse_json(F.lit("{}"))
     return bind(
         year.try_cast(J.OBJECT),
         lambda members: F.struct(
             year.isNotNull().alias("present"),
             members[PROPERTIES].alias(PROPERTIES),
-            F.coalesce(F.to_variant_object(annotations(members)), F.parse_json(F.lit("{}"))).alias("annotations"),
+            F.coalesce(F.to_variant_object(without_properties(members)), nothing).alias("annotations"),
             F.when(members.isNull(), year).alias("non_object"),
         ),
     )

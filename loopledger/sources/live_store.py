@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loopledger.functions.documents import PROPERTIES, holds_verbatim
 from loopledger.operators.merge import merge_fetched
 from loopledger.operators.nesting import BATCH_SIZE
 from loopledger.operators.stacking import stack
@@ -24,6 +25,8 @@ from loopledger.sources.document_store import Among
 from loopledger.sources.schemas import SCHEMAS
 from loopledger.workspace import materialize
 
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class LiveStore:
@@ -62,12 +65,13 @@ class LiveStore:
 
     def write(self, documents: DataFrame) -> DataFrame:
         """Write whole documents, one per id, under the ``rev`` read: ``written`` or ``conflict`` each."""
-        outgoing = documents.select("doc_id", "rev", "doc", F.lit("written").alias("status"))
-        return self._send(outgoing.repartition(self.connections, "doc_id"))
+        outgoing = documents.select("doc_id", "rev", "doc").repartition(self.connections, "doc_id")
+        return self._send(outgoing.withColumns({"status": F.lit("written"), "send": F.lit(True)}))
 
     def merge(self, updates: DataFrame, among: Among = None) -> DataFrame:
         """Merge updates in; a document that changed between read and write is read and merged again.
 
+        A document that already has the incoming properties is not written and keeps its revision.
         Returns the outcome of each update (see ``merge_fetched``) with its new ``rev`` and the
         ``attempt`` that settled it. Raises WriteFailed if conflicts outlast the attempts. Documents are
         fetched by key, so the ``among`` that helps a folder store is not needed.
@@ -76,7 +80,7 @@ class LiveStore:
         settled = []
         for attempt in range(1, self.attempts + 1):
             time.sleep(self.pause_seconds * (2 ** (attempt - 1) - 1))
-            outcomes = self._send(merge_fetched(self.fetch(pending))).withColumn("attempt", F.lit(attempt))
+            outcomes = self._send(_merged(self.fetch(pending))).withColumn("attempt", F.lit(attempt))
             conflicts = outcomes.where("status = 'conflict'")
             settled.append(outcomes.where("status != 'conflict'"))
             if conflicts.isEmpty():
@@ -88,12 +92,17 @@ class LiveStore:
         )
 
     def _send(self, outgoing: DataFrame) -> DataFrame:
-        """Write and keep the answers, so that reading them later sends nothing again."""
-        schema = outgoing.drop("doc").schema.toNullable()
+        """Write the rows marked ``send`` and keep the answers, so that reading them later sends nothing again."""
+        schema = outgoing.drop("doc", "send").schema.toNullable()
         return materialize(outgoing.mapInArrow(partial(_put, self.database, self.batch_size), schema))
 
 
-Batches = Iterator[pa.RecordBatch]
+def _merged(fetched: DataFrame) -> DataFrame:
+    is_current = F.forall(
+        F.map_entries("years"), lambda year: holds_verbatim(F.col("doc"), year["key"], year["value"][PROPERTIES])
+    )
+    merged = merge_fetched(fetched.withColumn("send", ~is_current))
+    return merged.withColumn("send", F.col("send") & (F.col("status") != "rejected"))
 
 
 def _requests(batches: Batches, size: int) -> Batches:
@@ -114,15 +123,15 @@ def _fetch(database: DocumentDatabase, size: int, batches: Batches) -> Batches:
 
 def _put(database: DocumentDatabase, size: int, batches: Batches) -> Batches:
     for batch in _requests(batches, size):
-        rows = batch.select(["doc_id", "rev", "doc", "status"]).to_pylist()
-        outgoing = [row for row in rows if row["status"] != "rejected"]
+        rows = batch.select(["doc_id", "rev", "doc", "status", "send"]).to_pylist()
+        outgoing = [row for row in rows if row["send"]]
         documents = [Document(row["doc_id"], row["rev"], row["doc"]) for row in outgoing]
         for row, new_rev in zip(outgoing, database.put(documents) if documents else [], strict=True):
             row.update({"status": "conflict"} if new_rev is None else {"rev": new_rev})
         for name in ("rev", "status"):
             values = pa.array([row[name] for row in rows], pa.string())
             batch = batch.set_column(batch.schema.get_field_index(name), name, values)
-        yield batch.drop_columns("doc")
+        yield batch.drop_columns(["doc", "send"])
 
 
 def _scan(database: DocumentDatabase, size: int, batches: Batches) -> Batches:

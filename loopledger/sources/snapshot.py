@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -24,15 +25,21 @@ def take_snapshot(spark: SparkSession, origin: Origin | str, path: str) -> DataF
     the same rows as its source. ``path`` then serves any job as its source.
     """
     origin = open_origin(origin)
-    names = SourceTables.names()
-    in_session = inheritable_thread_target(spark)
-    # Small tables are copied alongside the large one instead of each waiting its turn.
-    with ThreadPoolExecutor(len(names)) as pool, replacing(spark, path) as folder:
-        list(pool.map(in_session(lambda name: origin.check(spark, name)), names))
-        list(pool.map(in_session(lambda name: _copy(spark, origin, name, folder)), names))
+    _for_each_table(spark, lambda table: origin.check(spark, table))
+    with replacing(spark, path) as folder:
+        _for_each_table(spark, lambda table: _copy(spark, origin, table, folder))
     return column_manifest(SourceTables.read(spark, folder).by_name())
 
 
+def _for_each_table(spark: SparkSession, action: Callable[[str], None]) -> None:
+    """Act on all tables side by side, so that the small ones need not wait for the large one."""
+    tables = SourceTables.names()
+    with ThreadPoolExecutor(len(tables)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), table) for table in tables]
+    for finished in running:
+        finished.result()
+
+
 def _copy(spark: SparkSession, origin: Origin, table: str, folder: str) -> None:
     rows = origin.read(spark, table)
     rows.write.parquet(table_path(spark, folder, table))

@@ -109,7 +109,7 @@ class ServiceStatus(StreamingJob):
 
     @short_lived_scratch()
     def _apply(self, listings: DataFrame, _: int) -> None:
-        """Judge the touched districts afresh and write the rows that came out different."""
+        """Assess the touched districts afresh and write the rows that came out different."""
         touched = materialize(listings.select("district").distinct())
         held = self.table.read().join(touched, "district", "left_semi")
         combined = (

@@ -1,7 +1,5 @@
 """The jobs on JSON documents in plain Python, one row at a time, for the tests to compare with."""
 
-from __future__ import annotations
-
 import math
 import re
 from collections import defaultdict

@@ -164,5 +164,5 @@ def test_postmile_labels(spark, tables):
 
 def test_strict_cleaning_fails_on_an_invalid_label_but_not_on_a_missing_one(spark, tables):
     assert len(clean_postmiles(spark, tables(detectors=[(1, None, "R1"), (2,)]), strict=True).collect()) == 2
-    with pytest.raises(Exception, match="unreadable postmile label: 1.2.3"):
-        clean_postmiles(spark, tables(detectors=[(1, None, "1.2.3")]), strict=True).collect()
+    with pytest.raises(ValueError, match="unreadable postmile label: 1.2.3"):
+        clean_postmiles(spark, tables(detectors=[(1, None, "1.2.3")]), strict=True)

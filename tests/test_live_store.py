@@ -1,6 +1,8 @@
 """Syncing into a database that others write to. The address and the credentials are made up for the tests."""
 
 import base64
+import copy
+import json
 
 import pytest
 
@@ -52,6 +54,19 @@ def test_conflicts_are_read_and_merged_again_without_losing_the_other_write(spar
     }
 
 
+def test_a_repeated_sync_writes_only_what_has_changed_since(spark, source, database):
+    store = LiveStore(database, connections=2)
+    sync(spark, source, store)
+    with database.state() as state:
+        expected = copy.deepcopy(state["docs"])
+        state["docs"]["5"]["2014"]["properties"] = []
+        state["docs"]["6"]["2014"]["properties"] = json.dumps(expected["6"]["2014"]["properties"], separators=",:")
+    assert sync(spark, source, store).where("status = 'merged'").count() == 1200
+    expected["5"]["_rev"] = expected["6"]["_rev"] = "2-x"
+    with database.state() as state:
+        assert state["docs"] == expected
+
+
 def test_endless_conflicts_fail_the_job_after_the_last_attempt(spark, source, database):
     with database.state() as state:
         state["rivals"] = {"1": 100}

@@ -39,7 +39,9 @@ class Inbox:
         self.stream = arriving_files(spark, str(self.folder), table, files_per_batch=1)
 
     def deliver(self, rows):
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        draft = self.folder / "_draft"
+        pq.write_table(arrow_table(self.table, rows), draft)
+        draft.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
 
 def shuffled_parts(data_dir, table, parts):
@@ -119,6 +121,20 @@ def test_a_late_line_joins_two_deliveries(spark, tmp_path, out_dir):
     assert tuples_of(job.catch_up(inbox.stream), "lines") == [(1,), (3,)]
 
 
+def test_a_started_job_follows_its_folder_until_it_is_stopped(spark, tmp_path, out_dir):
+    job, inbox = DailyArrivals(spark, out_dir), Inbox(spark, tmp_path, "release_feed")
+    (query,) = job.start(inbox.stream, every="100 milliseconds")
+    try:
+        for redeliveries in (0, 1):
+            inbox.deliver([{"line_id": 1, "district_id": 4, "sent_at": "2016-07-01 10:00:00"}])
+            query.processAllAvailable()
+            # A look at the folder may have been under way when the file landed.
+            query.processAllAvailable()
+            assert tuples_of(job.read(), "lines", "redeliveries") == [(1, redeliveries)]
+    finally:
+        query.stop()
+
+
 def test_a_replay_comes_in_several_batches_and_a_rerun_adds_none(spark, awkward, out_dir):
     table = KeyedTable(spark, f"{out_dir}/daily_arrivals", DailyArrivals.SCHEMA, DailyArrivals.KEY)
     once = tuples_of(streams.stream_daily_arrivals(spark, awkward, out_dir))

@@ -11,13 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from loopledger.operators import reconcile
-from loopledger.operators.nesting import assign_batches, extract_updates, render_documents
+from loopledger.operators.nesting import assign_batches, extract_updates, render_documents, updates_from_documents
+from loopledger.plans.exports import build_documents
 from loopledger.plans.syncs import seeded_store, sync_changed_years
+from loopledger.sources.document_files import read_document_files
 from loopledger.sources.document_store import DocumentStore
 from loopledger.sources.schemas import SCHEMAS
 from loopledger.sources.tables import SourceTables
 from loopledger.sync import ResumableSync, sync
-from tests.support import parse_json, tuples_of
+from tests.support import assert_same, parse_json, rows_of, tuples_of
 
 RELEASES = [(1, "2014-06-01", 2, 0.7), (1, "2014-03-01", 3), (1, "2014-01-01", 2, 0.7), (1, "2015-01-01", 2)]
 
@@ -87,6 +89,20 @@ def test_syncing_twice_equals_syncing_once_to_the_letter(spark, awkward, out_dir
     assert tuples_of(store.read()) == once
 
 
+def test_merging_exported_documents_equals_a_sync_from_the_tables(spark, awkward, tmp_path):
+    direct, indirect = (seeded_store(spark, awkward, str(tmp_path / name)) for name in ("direct", "indirect"))
+    expected = rows_of(sync(spark, awkward, direct))
+    build_documents(spark, awkward, str(tmp_path / "files"))
+    outcomes = indirect.merge(updates_from_documents(read_document_files(spark, str(tmp_path / "files"))))
+    assert_same(outcomes, expected, ["doc", "changes"])
+
+
+def test_only_years_with_a_properties_array_are_updates(spark):
+    texts = ['{"2014": {"properties": []}, "2015": {"properties": "[]"}, "2016": {}}', '{"2014": null}', '{"20']
+    documents = spark.createDataFrame([(str(n), "", text) for n, text in enumerate(texts)], SCHEMAS["stored_docs"])
+    assert tuples_of(updates_from_documents(documents)) == [("0", {"2014": ("[]", 0, 0)})]
+
+
 def test_documents_do_not_depend_on_the_partitioning(spark, awkward, as_if_large, configure):
     def documents(partitions):
         configure({"spark.sql.shuffle.partitions": partitions})

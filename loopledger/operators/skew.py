@@ -12,6 +12,9 @@ from loopledger.functions.common import or_zero
 from loopledger.workspace import materialize
 
 SALTS = 1024
+# A key is worth splitting once it has more rows than this, and so many of the largest keys are split.
+ROWS_PER_SALT = 2000
+HOT_KEYS = 10_000
 
 
 def tally(rows: DataFrame, name: str = "copies") -> DataFrame:
@@ -37,6 +40,39 @@ def with_group_totals(
     return salted.join(per_salt, [*group, "salt"], "left").select(*rows.columns, *totals)
 
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+    counted_in: str | None = None,
+) -> DataFrame:
+    """An inner or left join in which the ``rows`` of a hot key are spread over many tasks.
+
+    The ``HOT_KEYS`` largest keys are broadcast. Their rows are salted by ``spread_by`` and their
+    ``lookup`` rows repeated per salt; any other key holds at most 1 / ``HOT_KEYS`` of the rows and is
+    joined as it is. ``counted_in`` names a lookup column that already holds each key's number of rows.
+    """
+    counts = lookup.select(key, F.col(counted_in).alias("count")) if counted_in else rows.groupBy(key).count()
+    hot = F.broadcast(
+        counts.where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), key)
+        .limit(HOT_KEYS)
+        .select(
+            F.col(key).alias("hot_key"), F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(SALTS)).alias("salts")
+        )
+    )
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, F.col(key).eqNullSafe(F.col("hot_key")), "left").select(*side.columns, salt.alias("salt"))
+
+    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [key, "salt"], how).drop("salt")
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate of ``value`` whose partial results ``combine`` into the whole."""

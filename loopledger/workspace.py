@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from loopledger.filesystem import NewFolder
+from loopledger.filesystem import Location, NewFolder
 from loopledger.session import is_single_machine
 
 _short_lived: ContextVar[list[NewFolder] | None] = ContextVar("short_lived_scratch", default=None)
+_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,3 +72,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per application, so that it need not be installed there."""
+    if spark.sparkContext in _supplied:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = NewFolder(spark, f"{shared_folder(spark)}/loopledger", "library")
+    folder.discard_on_exit()
+    copy = Location(spark, f"{folder.path}/{folder.name}.zip")
+    copy.create(content.getvalue())
+    spark.sparkContext.addPyFile(copy.uri())
+    _supplied.add(spark.sparkContext)

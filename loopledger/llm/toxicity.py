@@ -21,8 +21,6 @@ from loopledger.workspace import materialize, ship_library
 THRESHOLD = 0.5
 # Pairs of words are features if at most so many words stand between them.
 MAX_SKIP = 2
-# Each task trains on about this much text.
-SHARD_BYTES = 8 * 2**20
 # Features are 32-bit hashes; the bias travels under a number that is none.
 _BIAS = -1
 _STATE = "feature bigint, z double, n double"
@@ -44,20 +42,21 @@ class ToxicityModel:
         labels: DataFrame,
         max_examples: int = 50_000,
         max_weights: int = 2**18,
+        shard_bytes: int = 8 * 2**20,
         optimiser: Ftrl = Ftrl(),
     ) -> ToxicityModel:
         """Train on the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) names.
 
-        At most ``max_examples`` ids are used, chosen by a hash. Their texts are dealt into shards, each shard
-        runs FTRL, and the shards' states are averaged, which cancels what only one of them memorised. At
-        most ``max_weights`` features are collected.
+        At most ``max_examples`` ids are used, chosen by a hash. Their texts are dealt into shards of about
+        ``shard_bytes``. Each shard runs FTRL, and their states are averaged, which cancels what only one of them
+        memorised. At most ``max_weights`` features are collected.
 
         Labels with a null in them are ignored. Copies of a text are one example, with the mean of their labels,
         and so are repeated labels of an id. A null text is empty. Without examples every text scores 0.5.
         """
         examples = materialize(_examples(documents, labels, max_examples))
         (size,) = examples.agg(F.sum(F.octet_length("text"))).first()
-        shards = max(1, math.ceil((size or 0) / SHARD_BYTES))
+        shards = max(1, math.ceil((size or 0) / shard_bytes))
         ship_library(documents.sparkSession)
         state = (
             examples.withColumn("order", F.xxhash64("text"))

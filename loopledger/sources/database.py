@@ -77,19 +77,38 @@ class HttpDatabase:
         if self.user is not None:
             token = base64.b64encode(f"{self.user}:{self.password}".encode()).decode()
             request.add_unredirected_header("Authorization", f"Basic {token}")
-        return json.loads(self.send(request))
+        return _parse(self.send(request))
 
 
 def _documents(listing: dict) -> list[Document]:
     """The documents of a listing; keys that are unknown or deleted come without one."""
     bodies = [row["doc"] for row in listing["rows"] if row.get("doc")]
-    return [Document(body["_id"], body["_rev"], json.dumps(body, separators=(",", ":"))) for body in bodies]
+    return [Document(body["_id"], body["_rev"], _render(body)) for body in bodies]
 
 
 def _addressed(document: Document) -> str:
     """The document's text, rewritten only if it does not already name its id and revision."""
-    body = json.loads(document.doc)
+    body = _parse(document.doc)
     if (body.pop("_id", None), body.pop("_rev", None)) == (document.doc_id, document.rev):
         return document.doc
     revision = {} if document.rev is None else {"_rev": document.rev}
-    return json.dumps({"_id": document.doc_id, **revision, **body})
+    return _render({"_id": document.doc_id, **revision, **body})
+
+
+@dataclass(frozen=True)
+class _Number:
+    """A JSON number as it was spelt. A float would round it."""
+
+    text: str
+
+
+def _parse(text: str | bytes) -> dict | list:
+    return json.loads(text, parse_int=_Number, parse_float=_Number)
+
+
+def _render(value: object) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(name)}:{_render(member)}" for name, member in value.items()) + "}"
+    if isinstance(value, list):
+        return f"[{','.join(map(_render, value))}]"
+    return value.text if isinstance(value, _Number) else json.dumps(value)

@@ -23,10 +23,13 @@ from loopledger.operators.stacking import stack
 from loopledger.sources.database import Document, DocumentDatabase, WriteFailed
 from loopledger.sources.document_store import Among
 from loopledger.sources.schemas import SCHEMAS
-from loopledger.workspace import materialize
+from loopledger.workspace import materialize, ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
+# Most keys are decimal ids, so their first two digits cut a range into pieces.
+DECIMAL_CUTS = tuple(map(str, range(10, 100)))
+
 
 @dataclass(frozen=True)
 class LiveStore:
@@ -46,13 +49,15 @@ class LiveStore:
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Add the current ``rev`` and ``doc`` of each row's ``doc_id``, both null if there is none."""
+        ship_library(wanted.sparkSession)
         schema = f"{wanted.schema.toDDL()}, rev string, doc string"
         return wanted.repartition(self.connections, "doc_id").mapInArrow(
             partial(_fetch, self.database, self.batch_size), schema
         )
 
-    def read_range(self, spark: SparkSession, start: str, end: str, cuts: Sequence[str] = ()) -> DataFrame:
+    def read_range(self, spark: SparkSession, start: str, end: str, cuts: Sequence[str] = DECIMAL_CUTS) -> DataFrame:
         """The documents with keys from ``start`` to ``end``, read in parallel between the ``cuts``."""
+        ship_library(spark)
         borders = [start, *sorted({cut for cut in cuts if start < cut < end}), end]
         pieces = len(borders) - 1
         number, keys = F.col("id").cast("int"), F.lit(borders)
@@ -93,6 +98,7 @@ class LiveStore:
 
     def _send(self, outgoing: DataFrame) -> DataFrame:
         """Write the rows marked ``send`` and keep the answers, so that reading them later sends nothing again."""
+        ship_library(outgoing.sparkSession)
         schema = outgoing.drop("doc", "send").schema.toNullable()
         return materialize(outgoing.mapInArrow(partial(_put, self.database, self.batch_size), schema))
 

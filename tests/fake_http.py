@@ -7,6 +7,7 @@ import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
 from urllib.parse import parse_qsl, urlparse
 from urllib.request import Request
 
@@ -47,6 +48,20 @@ class FakeDatabase(HttpDatabase):
         return json.dumps(answer).encode()
 
 
+@dataclass(frozen=True)
+class OneDocument(HttpDatabase):
+    """Serves document 1 with the given ``members`` as they are spelt, and keeps the last write's text in ``file``."""
+
+    members: str = ""
+    file: str = ""
+
+    def send(self, request: Request) -> bytes:
+        if request.full_url.endswith("/_bulk_docs"):
+            Path(self.file).write_bytes(request.data)
+            return b'[{"id": "1", "rev": "2-x"}]'
+        return f'{{"rows": [{{"doc": {{"_id": "1", "_rev": "1-x", {self.members}}}}}]}}'.encode()
+
+
 def _write(state: dict, doc: dict) -> dict:
     doc_id, docs = doc["_id"], state["docs"]
     if doc_id in state["forbidden"]:

@@ -6,11 +6,11 @@ import json
 
 import pytest
 
-from loopledger.sources.database import WriteFailed
+from loopledger.sources.database import Document, WriteFailed
 from loopledger.sources.live_store import LiveStore
 from loopledger.sources.schemas import SCHEMAS
 from loopledger.sync import open_store, sync
-from tests.fake_http import FakeDatabase
+from tests.fake_http import FakeDatabase, OneDocument
 from tests.support import tuples_of
 
 
@@ -67,6 +67,15 @@ def test_a_repeated_sync_writes_only_what_has_changed_since(spark, source, datab
         assert state["docs"] == expected
 
 
+def test_numbers_pass_through_a_sync_with_every_digit(spark, source, tmp_path):
+    numbers = '"exact":0.12345678901234567891,"vast":1e400'
+    database = OneDocument("http://store.invalid/detectors", members=numbers, file=str(tmp_path / "sent"))
+    sync(spark, source, LiveStore(database, connections=1), detector_id=1)
+    assert numbers in (tmp_path / "sent").read_text()
+    database.put([Document("1", "1-x", f"{{{numbers}}}")])
+    assert (tmp_path / "sent").read_text() == f'{{"docs":[{{"_id":"1","_rev":"1-x",{numbers}}}]}}'
+
+
 def test_endless_conflicts_fail_the_job_after_the_last_attempt(spark, source, database):
     with database.state() as state:
         state["rivals"] = {"1": 100}

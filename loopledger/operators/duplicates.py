@@ -2,28 +2,33 @@
 
 Detectors are filed in *blocks*: a short piece of one road, direction and type. A detector is
 compared with those of its own and the two adjoining blocks. In a crowded block that would be all
-pairs, so there it meets only names that share a segment with its own, as in Pass-Join (Li, Deng,
-Wang and Feng, VLDB 2011): if a name is cut in k + 1 segments, k edits leave one of them intact.
+pairs. There, names are signed by a *window*: the ten places at which the block's names differ most. If
+two names are two edits apart, their windows become equal once each has lost two characters, so a name
+meets only those with which it shares such a remainder. A common beginning or ending brings none together.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
+from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopledger.functions.common import ascii_upper
 from loopledger.functions.postmiles import exact_postmile
+from loopledger.operators.skew import salted_join, with_group_totals
+from loopledger.operators.stacking import stack
 from loopledger.operators.timeline import release_dates
 from loopledger.sources.tables import SourceTables
 from loopledger.workspace import materialize
 
 MAX_MILES_APART = Decimal("0.050")
 MAX_NAME_EDITS = 2
-CROWDED_BLOCK = 16
-
-_BLOCK = ["type_id", "freeway_id", "freeway_dir", "piece"]
+CROWDED_BLOCK = 64
+WINDOW = 10
+# Names that their block's window cannot tell apart get another, so many times at most.
+MAX_WINDOWS = 4
 
 
 def duplicate_candidates(source: SourceTables, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
@@ -50,55 +55,84 @@ def _entries(source: SourceTables) -> DataFrame:
     ).where((F.col("name") != "") & F.col("postmile").isNotNull())
     for lookup in (source.detector_types, source.detector_freeways):
         detectors = detectors.join(lookup.withColumnRenamed("vds_id", "id").dropna().distinct(), "id")
-    return detectors.withColumns(
-        {"piece": F.floor(F.col("postmile") / MAX_MILES_APART).cast("bigint"), "size": F.length("name")}
-    )
+    piece = F.floor(F.col("postmile") / MAX_MILES_APART).cast("bigint").alias("piece")
+    block = F.struct("type_id", "freeway_id", "freeway_dir", piece).alias("block")
+    return detectors.select(block, "id", "name", "postmile")
 
 
 def _similar_pairs(entries: DataFrame, crowded_block: int) -> DataFrame:
-    blocks = materialize(entries.groupBy(*_BLOCK).agg((F.count("*") > crowded_block).alias("crowded")))
-
-    def signed(rows: DataFrame, signatures: list[Column], name: str) -> DataFrame:
-        chosen = F.when(F.col("crowded"), F.array_distinct(F.array(*signatures))).otherwise(F.lit([0]))
-        return rows.join(blocks, _BLOCK).select(
-            *_BLOCK, F.explode(chosen).alias("signature"), F.struct("size", "id", "name", "postmile").alias(name)
-        )
-
-    piece = F.col("piece")
-    visitors = entries.withColumn("piece", F.explode(F.array(piece - 1, piece, piece + 1)))
-    shorter, longer = F.col("shorter"), F.col("longer")
+    own, other = F.col("own"), F.col("other")
     return (
-        signed(entries, [_segment(number, 0, 0) for number in range(MAX_NAME_EDITS + 1)], "shorter")
-        .join(signed(visitors, _probes(), "longer"), [*_BLOCK, "signature"])
-        .where(shorter < longer)
+        meetings(entries, crowded_block)
         .select(
-            F.least(shorter["id"], longer["id"]).alias("id_a"),
-            F.greatest(shorter["id"], longer["id"]).alias("id_b"),
-            F.abs(shorter["postmile"] - longer["postmile"]).cast("decimal(18,3)").alias("miles_apart"),
-            F.levenshtein(shorter["name"], longer["name"], MAX_NAME_EDITS).alias("name_edits"),
+            own["id"].alias("id_a"),
+            other["id"].alias("id_b"),
+            F.abs(own["postmile"] - other["postmile"]).cast("decimal(18,3)").alias("miles_apart"),
+            F.levenshtein(own["name"], other["name"], MAX_NAME_EDITS).alias("name_edits"),
         )
         .where((F.col("miles_apart") <= MAX_MILES_APART) & (F.col("name_edits") >= 0))
         .distinct()
     )
 
 
-def _probes() -> list[Column]:
-    """The signatures under which this name finds every similar name that is no longer than itself.
-
-    Some intact segment has at most as many edits before it as there are segments before it, and
-    likewise after it, which bounds how far it can have shifted.
-    """
-    return [
-        _segment(number, shorter_by, shift)
-        for shorter_by in range(MAX_NAME_EDITS + 1)
-        for number in range(MAX_NAME_EDITS + 1)
-        for shift in range(-number, number + 1)
-        if abs(shorter_by - shift) <= MAX_NAME_EDITS - number
-    ]
+def meetings(entries: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
+    """The pairs of entries, ``own`` and ``other``, that have to be compared. Large groups are spread over tasks."""
+    hosts = _with_windows(entries, crowded_block)
+    nearby = F.array(*[F.col("block").withField("piece", F.col("block.piece") + step) for step in (-1, 0, 1)])
+    windows = hosts.select("block", "start").distinct()
+    visitors = salted_join(entries.withColumn("block", F.explode(nearby)), windows, "block", ["id"])
+    met = salted_join(_signed(hosts, "own"), _signed(visitors, "other"), "signature", ["own.id"])
+    return met.where("own.id < other.id and own.block = other.block")
+
+
+def _with_windows(entries: DataFrame, crowded_block: int) -> DataFrame:
+    """Add the ``start`` of the window by which each entry is signed; null where its block is not crowded."""
+    settled = []
+    for _ in range(MAX_WINDOWS):
+        placed = salted_join(entries, _best_windows(entries, crowded_block), "block", ["id"], "left")
+        placed = materialize(placed.withColumn("window", F.substring("name", F.col("start"), WINDOW)))
+        counted = with_group_totals(placed, ["block", "window"], ["id"], alike=F.count("*"))
+        is_heavy = (F.col("alike") > crowded_block).eqNullSafe(True)
+        heavy = materialize(counted.where(is_heavy))
+        settled.append(counted.where(~is_heavy))
+        if heavy.isEmpty():
+            break
+        entries = heavy.select(*entries.columns)
+    return materialize(stack([*settled, heavy]).select(*entries.columns, "start"))
+
+
+def _best_windows(entries: DataFrame, crowded_block: int) -> DataFrame:
+    """Per crowded block, the ``start`` of the window in which two of its names are least likely to agree."""
+    blocks = entries.groupBy("block").agg(F.count("*").alias("names")).where(F.col("names") > crowded_block)
+    share = F.col("count") / F.col("names")
+    # The last term is for the names that have ended before this place.
+    agreement = F.sum(share * share) + (1 - F.sum(share)) ** 2
+    from_here = Window.partitionBy("block").orderBy("place").rowsBetween(0, WINDOW - 1)
+    return (
+        salted_join(entries, blocks, "block", ["id"], counted_in="names")
+        .select("block", "names", F.posexplode(F.split("name", "")).alias("place", "letter"))
+        .groupBy("block", "names", "place", "letter")
+        .count()
+        .groupBy("block", "place")
+        .agg(F.log(agreement).alias("agreement"))
+        .withColumn("agreement", F.sum("agreement").over(from_here))
+        .groupBy("block")
+        .agg(F.min_by(F.col("place") + 1, "agreement").alias("start"))
+    )
 
 
-def _segment(number: int, shorter_by: int, shift: int) -> Column:
-    """The signature of one segment of a name ``shorter_by`` than this one, found here ``shift`` later."""
-    size = F.col("size") - shorter_by
-    start, end = ((size * cut / (MAX_NAME_EDITS + 1)).cast("int") for cut in (number, number + 1))
-    return F.xxhash64(size, F.lit(number), F.substring("name", start + shift + 1, end - start))
+def _signed(entries: DataFrame, name: str) -> DataFrame:
+    """Each entry under every remainder of its window, or without a window under its block alone."""
+    window = F.rpad(F.substring("name", F.col("start"), WINDOW), WINDOW, "_")
+    remainders = [
+        F.concat(*[F.substring("window", gap + 1, end - gap - 1) for gap, end in pairwise([0, *gaps, WINDOW + 1])])
+        for gaps in combinations(range(1, WINDOW + 1), MAX_NAME_EDITS)
+    ]
+    return (
+        entries.withColumn("window", window)
+        .withColumn("remainder", F.explode_outer(F.when(F.col("start") > 0, F.array_distinct(F.array(*remainders)))))
+        .select(
+            F.xxhash64("block", "start", "remainder").alias("signature"),
+            F.struct("block", "id", "name", "postmile").alias(name),
+        )
+    )

@@ -22,6 +22,14 @@ def tally(rows: DataFrame, name: str = "copies") -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
 
+def spell_out(counted: DataFrame, name: str = "copies") -> DataFrame:
+    """Undo ``tally``. Copies are made in lots, so that no number of them needs a large array."""
+    copies = F.col(name)
+    lots = counted.withColumn("made", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(ROWS_PER_SALT))))
+    lot = F.array_repeat(F.lit(0), F.least(copies - F.col("made"), F.lit(ROWS_PER_SALT)).cast("int"))
+    return lots.withColumn("copy", F.explode(lot)).drop(name, "made", "copy")
+
+
 def with_group_totals(
     rows: DataFrame, group: Sequence[str], spread_by: Sequence[str], **totals: Column
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import string
 from collections import Counter
 from datetime import date, timedelta
 
@@ -11,10 +12,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from loopledger.operators import proximity
+from loopledger.operators import duplicates, proximity
 from loopledger.operators.duplicates import duplicate_candidates
 from loopledger.operators.graph import connected_components
-from loopledger.operators.skew import OrderedGroups, Running, with_group_totals
+from loopledger.operators.skew import OrderedGroups, Running, salted_join, spell_out, tally, with_group_totals
 from loopledger.plans import quality_sql
 from loopledger.plans.network import detector_sites
 from loopledger.plans.service import replacement_lineage
@@ -112,6 +113,22 @@ def test_similar_names_in_a_crowd(spark, tables, crowded_block):
     assert_same(found, sql_rows(data, quality_sql.DUPLICATE_CANDIDATES))
 
 
+def test_names_that_share_an_ending_or_a_beginning_do_not_all_meet(spark, tables, monkeypatch):
+    random_, ids, met = random.Random(9), range(6000), []
+    forms = ["{} Memorial Parkway Avenue", "North of the crossing with {}"]
+    names = [forms[id_ % 2].format("".join(random_.choices(string.ascii_lowercase, k=7))) for id_ in ids]
+    names[2:4] = f"x{names[0][:-1]}", names[1][2:]
+    data = tables(
+        detectors=[(id_, names[id_], None, 1.0) for id_ in ids],
+        detector_types=[(id_, "ML") for id_ in ids],
+        detector_freeways=[(id_, 7, "N") for id_ in ids],
+    )
+    meetings = duplicates.meetings
+    monkeypatch.setattr(duplicates, "meetings", lambda *given: met.append(meetings(*given)) or met[0])
+    assert tuples_of(duplicate_candidates(SourceTables.read(spark, data)), "id_a", "id_b") == [(0, 2), (1, 3)]
+    assert met[0].count() < len(ids)
+
+
 def test_components_of_a_random_graph(spark):
     random_ = random.Random(6)
     edges = [(random_.randrange(-900, 900), random_.randrange(-900, 900)) for _ in range(1100)]
@@ -164,3 +181,16 @@ def test_group_totals_split_a_large_group_and_equal_a_window(lopsided, as_if_lar
     assert_same(totals, rows_of(lopsided.withColumn("total", F.sum("value").over(Window.partitionBy("group")))))
     tasks = Counter(task for task, _ in totals.select(F.spark_partition_id(), "total").collect())
     assert max(tasks.values()) < 1000
+
+
+def test_a_salted_join_splits_a_large_group_and_equals_a_plain_one(spark, lopsided, as_if_large, monkeypatch):
+    monkeypatch.setattr("loopledger.operators.skew.ROWS_PER_SALT", 50)
+    lookup = spark.createDataFrame([(7, "hot"), (7, "twice"), (5, "cold"), (None, "none")], "group long, label string")
+    joined = salted_join(lopsided, lookup, "group", ["id"], "left")
+    assert_same(joined, rows_of(lopsided.join(lookup, "group", "left")))
+    tasks = Counter(task for task, _ in joined.select(F.spark_partition_id(), "label").collect())
+    assert max(tasks.values()) < tasks.total() / 3
+
+
+def test_spelling_out_undoes_a_tally_of_any_size(lopsided):
+    assert tuples_of(spell_out(tally(lopsided.select("group")))) == tuples_of(lopsided, "group")

@@ -2,32 +2,40 @@
 
 Each shard of the corpus gets a suffix array over its words, in which every suffix of every benchmark
 item is searched. Documents stay where they are read, so no text is shuffled and no key can be hot.
+A benchmark too large for one broadcast is searched in parts, whose findings are then merged.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loopledger.functions.common import array_sum
 from loopledger.llm.arrays import bounds_of, owners, row_of, row_sums, sorted_set, true_runs
 from loopledger.llm.chunks import CHUNK_BYTES, Columns, filter_texts, lists, map_chunks, spans
-from loopledger.llm.corpus import document_text, ids_and_texts
+from loopledger.llm.corpus import KEY_TYPE, document_key, document_text, ids_and_texts, keys_and_texts, whole_row
 from loopledger.llm.suffix_array import SuffixArray
 from loopledger.llm.words import Words
+from loopledger.operators.skew import spell_out
+from loopledger.operators.stacking import stack
+from loopledger.workspace import materialize
 
-# The benchmark is broadcast, so its size is checked first.
-MAX_BENCHMARK_BYTES = 256 * 2**20
+# About this much of a benchmark is broadcast at a time.
+PART_BYTES = 8 * 2**20
 SHARD_BYTES = 2 * CHUNK_BYTES
 
-_OVERLAP = """doc_id bigint, n_words bigint, n_hit bigint, contaminated boolean, item_ids array<string>,
+_OVERLAP = f"""key {KEY_TYPE}, n_words bigint, n_hit bigint, item_ids array<string>,
     hit_spans array<struct<start: bigint, end: bigint>>,
     longest_match bigint, match_word bigint, match_item string, match_item_word bigint"""
+_MATCH = ["longest_match", "match_word", "match_item", "match_item_word"]
 
 
 @dataclass(frozen=True)
@@ -38,6 +46,10 @@ class Contamination:
     window: int = 13
     one_in: int = 20
 
+    def applies(self, n_hit, n_words):
+        """Whether documents with these counts, as arrays or as columns, are contaminated."""
+        return (n_hit > 0) & (n_hit * self.one_in >= n_words)
+
 
 @dataclass(frozen=True)
 class Benchmark:
@@ -50,16 +62,17 @@ class Benchmark:
 
     @classmethod
     def collect(cls, items: DataFrame) -> Benchmark:
-        items = items.select(F.col("item_id").cast("string").alias("item_id"), document_text().alias("text")).distinct()
-        (size,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
-        if (size or 0) > MAX_BENCHMARK_BYTES:
-            raise ValueError(f"the benchmark has {size} bytes; search for it in parts of {MAX_BENCHMARK_BYTES}")
         table = items.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
         words = Words.of(table["text"].combine_chunks())
         encoded = words.strings().dictionary_encode()
         closed = np.insert(encoded.indices.to_numpy(), words.bounds[1:], -1)
         return cls(table["item_id"].combine_chunks(), encoded.dictionary, closed, bounds_of(words.counts + 1))
 
+    @property
+    def shard_bytes(self) -> int:
+        """Every shard is searched for all these items, so the two grow together."""
+        return max(SHARD_BYTES, self.words.nbytes)
+
     def windows(self, length: int) -> np.ndarray:
         """For each suffix, how many of its words make a window; 0 inside an item that is one window."""
         sizes = np.diff(self.bounds) - 1
@@ -93,7 +106,6 @@ class Shard:
         return {
             "n_words": self.counts,
             "n_hit": n_hit,
-            "contaminated": ~none & (rule.one_in * n_hit >= self.counts),
             "item_ids": lists(self.benchmark.item_ids.take(items), rows, len(n_hit)),
             "hit_spans": lists(spans(starts - offsets, ends - offsets), span_rows, len(n_hit)),
             "longest_match": longest[best],
@@ -149,23 +161,27 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, rule: Contaminatio
     Every row gives one row, with a null or repeated id too; other columns are ignored. Items that share an id
     are listed once, and one without an id hits words but is not listed. An empty benchmark hits nothing.
     """
-    benchmark, shard_bytes = _broadcast(items)
-
-    def overlap(chunk: pa.RecordBatch) -> Columns:
-        return {"doc_id": chunk["doc_id"], **Shard(chunk["text"], benchmark.value).overlap(rule)}
-
-    overlaps = map_chunks(ids_and_texts(documents), overlap, _OVERLAP, shard_bytes)
-    return overlaps.withColumn("item_ids", F.array_distinct(F.array_compact("item_ids")))
+    return (
+        _overlap(documents, _parts(items), rule)
+        .withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
+        .select("key.doc_id", "n_words", "n_hit", "contaminated", "item_ids", "hit_spans", *_MATCH)
+    )
 
 
 def decontaminate(documents: DataFrame, items: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
     """The rows that ``benchmark_overlap`` would not call contaminated, unchanged and with all their columns."""
-    benchmark, shard_bytes = _broadcast(items)
+    parts = _parts(items)
+    if len(parts) > 1:
+        contaminated = materialize(_overlap(documents, parts, rule).where("contaminated").select("key").distinct())
+        rows = documents.select(document_key().alias("key"), whole_row())
+        return rows.join(contaminated, "key", "left_anti").select("row.*")
+    benchmark = _broadcast(parts[0])
 
     def is_clean(texts: pa.Array) -> np.ndarray:
-        return ~Shard(texts, benchmark.value).overlap(rule)["contaminated"]
+        found = Shard(texts, benchmark.value).overlap(rule)
+        return ~rule.applies(found["n_hit"], found["n_words"])
 
-    return filter_texts(documents, is_clean, shard_bytes)
+    return filter_texts(documents, is_clean, benchmark.value.shard_bytes)
 
 
 def longest_matches(documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -174,26 +190,74 @@ def longest_matches(documents: DataFrame, items: DataFrame) -> DataFrame:
     Ties go to the lowest ``item_word``, then ``doc_id`` (null first), then ``doc_word``. An item that shares
     no word with the corpus has no row.
     """
-    benchmark, shard_bytes = _broadcast(items)
 
-    def longest(chunk: pa.RecordBatch) -> Columns:
+    def longest(chunk: pa.RecordBatch, benchmark: Benchmark) -> Columns:
         chunk = chunk.sort_by("doc_id", null_placement="at_start")
-        return Shard(chunk["text"], benchmark.value).longest_per_item(chunk["doc_id"])
+        return Shard(chunk["text"], benchmark).longest_per_item(chunk["doc_id"])
 
     schema = "item_id string, length bigint, item_word bigint, doc_id bigint, doc_word bigint"
     place = ["item_word", "doc_id", "doc_word"]
     return (
-        map_chunks(ids_and_texts(documents), longest, schema, shard_bytes)
+        _search(ids_and_texts(documents), _parts(items), longest, schema)
         .groupBy("item_id")
         .agg(F.min_by(F.struct("length", *place), F.struct(-F.col("length"), *place)).alias("best"))
         .select("item_id", "best.*")
     )
 
 
-def _broadcast(items: DataFrame) -> tuple[Broadcast[Benchmark], int]:
-    """The benchmark and a shard size. Every shard is searched for all of it, so the two grow together."""
-    benchmark = Benchmark.collect(items)
-    return items.sparkSession.sparkContext.broadcast(benchmark), max(SHARD_BYTES, benchmark.words.nbytes)
+def _parts(items: DataFrame) -> list[DataFrame]:
+    items = items.select(F.col("item_id").cast("string").alias("item_id"), document_text().alias("text")).distinct()
+    (size,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
+    count = max(1, math.ceil((size or 0) / PART_BYTES))
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part) for part in range(count)]
+
+
+def _broadcast(part: DataFrame) -> Broadcast[Benchmark]:
+    return part.sparkSession.sparkContext.broadcast(Benchmark.collect(part))
+
+
+def _search(
+    texts: DataFrame, parts: list[DataFrame], work: Callable[[pa.RecordBatch, Benchmark], Columns], schema: str
+) -> DataFrame:
+    """One pass over the texts per part. All but the last are stored at once, so that their parts can be let go."""
+
+    def one_pass(benchmark: Broadcast[Benchmark]) -> DataFrame:
+        return map_chunks(texts, lambda chunk: work(chunk, benchmark.value), schema, benchmark.value.shard_bytes)
+
+    finished = []
+    for benchmark in map(_broadcast, parts[:-1]):
+        finished.append(materialize(one_pass(benchmark)))
+        benchmark.destroy()
+    return stack([*finished, one_pass(_broadcast(parts[-1]))])
+
+
+def _overlap(documents: DataFrame, parts: list[DataFrame], rule: Contamination) -> DataFrame:
+    def overlap(chunk: pa.RecordBatch, benchmark: Benchmark) -> Columns:
+        return {"key": chunk["key"], **Shard(chunk["text"], benchmark).overlap(rule)}
+
+    found = _search(keys_and_texts(documents), parts, overlap, _OVERLAP)
+    merged = _merge_parts(found, len(parts)) if len(parts) > 1 else found
+    return merged.withColumn("contaminated", rule.applies(F.col("n_hit"), F.col("n_words")))
+
+
+def _merge_parts(found: DataFrame, parts: int) -> DataFrame:
+    def add_span(merged: Column, span: Column) -> Column:
+        last, earlier = F.try_element_at(merged, F.lit(-1)), F.slice(merged, 1, F.size(merged) - 1)
+        widened = F.array_append(earlier, last.withField("end", F.greatest(last.end, span.end)))
+        return F.when(span.start <= last.end, widened).otherwise(F.array_append(merged, span))
+
+    preference = F.struct(-F.col("longest_match"), "match_word", F.isnull("match_item"), *_MATCH[2:])
+    return spell_out(
+        found.groupBy("key", "n_words")
+        .agg(
+            (F.count("*") / parts).cast("bigint").alias("copies"),
+            *[F.sort_array(F.flatten(F.collect_set(name))).alias(name) for name in ("item_ids", "hit_spans")],
+            F.min_by(F.struct(*_MATCH), preference).alias("match"),
+        )
+        .withColumn("hit_spans", F.aggregate("hit_spans", F.slice("hit_spans", 1, 1), add_span))
+        .withColumn("n_hit", array_sum(F.transform("hit_spans", lambda span: span.end - span.start)))
+        .select("*", "match.*")
+    )
 
 
 def _first_of_each(values: np.ndarray) -> np.ndarray:

@@ -4,7 +4,6 @@ import hashlib
 from collections import defaultdict
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -91,7 +90,16 @@ def test_a_document_goes_from_one_hit_word_in_twenty(spark):
     assert set(kept.collect()) == set(documents.where("doc_id is distinct from 1").collect())
 
 
-def test_a_benchmark_too_large_to_broadcast_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 10)
-    with pytest.raises(ValueError, match="in parts"):
-        benchmark_overlap(documents_of(spark, []), spark.createDataFrame([("q", prose(0, 9))], ITEMS))
+def test_a_benchmark_searched_in_parts_gives_the_same_results(spark, monkeypatch):
+    words = prose(0, 90).split()
+    overlapping = [(f"q{start}", " ".join(words[start : start + 15 + start // 9])) for start in (0, 9, 25, 60)]
+    items = spark.createDataFrame([*overlapping, (None, words[-1])], ITEMS)
+    rows = [(1, prose(0, 900)), (1, prose(0, 900)), (None, prose(0, 20)), (2, prose(0, 9000)), (3, None)]
+    documents = documents_of(spark, rows).select("doc_id", "text", "key").coalesce(1)
+
+    def results():
+        return [tuples_of(job(documents, items)) for job in (benchmark_overlap, decontaminate, longest_matches)]
+
+    at_once = results()
+    monkeypatch.setattr(decontamination, "PART_BYTES", 200)
+    assert results() == at_once

@@ -14,7 +14,7 @@ from loopledger.workspace import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier of the folder's labels rejects. If it could learn nothing, every row stays."""
-    return jobs.toxicity_model(docs, read_corpus(spark, sf_dir, "labels")).drop_toxic(docs)
+    return jobs.toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -86,15 +86,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A classifier trained on four fifths of the labels."""
-    return ToxicityModel.fit(documents, labels.where(~held_out(5)))
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A classifier trained on a folder's documents and four fifths of its labels."""
+    return ToxicityModel.fit(read_corpus(spark, folder), read_corpus(spark, folder, "labels").where(~held_out(5)))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every text's probability of being toxic, and the label that this predicts."""
-    documents = read_corpus(spark, folder)
-    scores = toxicity_model(documents, read_corpus(spark, folder, "labels")).score(documents)
+    scores = toxicity_model(spark, folder).score(read_corpus(spark, folder))
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return scores.select("doc_id", held_out(5).alias("held_out"), "score", predicted.alias("predicted"))
 

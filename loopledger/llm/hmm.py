@@ -28,7 +28,8 @@ class HiddenMarkovModel:
     def initial(cls, symbol_counts: np.ndarray, states: int, seed: int) -> HiddenMarkovModel:
         """States that tend to persist, each emitting by randomly distorted frequencies so that they can diverge."""
         noise = np.random.default_rng(seed).lognormal(size=(states, len(symbol_counts)))
-        return cls.from_counts(np.hstack([np.ones((states, 1)), 1 + 4 * states * np.eye(states), symbol_counts * noise]))
+        moves = 1 + 4 * states * np.eye(states)
+        return cls.from_counts(np.hstack([np.ones((states, 1)), moves, symbol_counts * noise]))
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> HiddenMarkovModel:

@@ -175,7 +175,8 @@ class JaccardJoin:
             )
             .where((F.col("members") > 1) & (F.col("outer") > 0))
         )
-        in_core, inner, outer, lot = F.col("clique") == F.col("core"), F.col("inner"), F.col("outer"), F.xxhash64("node")
+        inner, outer = F.col("inner"), F.col("outer")
+        in_core, lot = F.col("clique") == F.col("core"), F.xxhash64("node")
         return salted_join(members, groups, "leader", ["node"], counted_in="members").select(
             "node",
             "leaders",
@@ -218,7 +219,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Per node with a link here, the number of documents that it ``links`` to, and a ``root`` it is connected with."""
-    node, copies, size, clique, block = (tile[name].to_numpy() for name in ("node", "copies", "size", "clique", "block"))
+    node, copies, size, clique, block = map(np.asarray, tile.select(["node", "copies", "size", "clique", "block"]))
     shingles, leaders = (tile[name].combine_chunks().flatten().to_numpy() for name in ("shingles", "leaders"))
     leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)

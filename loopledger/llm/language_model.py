@@ -34,6 +34,7 @@ MIN_SYMBOL_COUNT = 5
 _END = CLASSES
 _SYMBOL = np.dtype("<u2")
 _LARGE_CHUNK = 4 * CHUNK_BYTES
+_SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double, unlisted array<binary>"
 
 
 @dataclass(frozen=True)
@@ -151,8 +152,7 @@ class LanguageModel:
                 "unlisted": lists(strings.take(unlisted), row_of(words.bounds, unlisted), len(chunk)),
             }
 
-        result = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double, unlisted array<binary>"
-        return map_chunks(ids_and_texts(documents), score, result, _LARGE_CHUNK)
+        return map_chunks(ids_and_texts(documents), score, _SCORED, _LARGE_CHUNK)
 
 
 def _classes(words: Words) -> np.ndarray:

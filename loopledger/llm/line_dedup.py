@@ -120,7 +120,8 @@ def remove_repeats(documents: DataFrame, repeats: Repeats = Repeats(), rank: Col
     """
     key = document_key()
     if rank is not None:
-        key = F.struct(rank.isNull().alias("unranked"), rank.alias("rank"), key.alias("order"), key.doc_id.alias("doc_id"))
+        ranked = F.struct(rank.isNull().alias("unranked"), rank.alias("rank"), key.alias("order"))
+        key = ranked.withField("doc_id", key.doc_id)
     texts = documents.select(key.alias("key"), document_text().alias("text"))
     units = f"key {texts.schema['key'].dataType.simpleString()}, place int, digest bigint"
     firsts = (

@@ -16,7 +16,7 @@ from loopledger.filesystem import Location
 from loopledger.llm.chunks import Columns, map_chunks
 from loopledger.llm.corpus import document_text
 from loopledger.operators.skew import salted_join
-from loopledger.workspace import materialize
+from loopledger.workspace import materialize, read_parquet
 
 _LEDGER = "blob binary, scanned array<string>, found array<struct<rule: string, start: bigint, end: bigint>>"
 
@@ -76,9 +76,7 @@ class BlobLedger:
 
     def read(self) -> DataFrame:
         """Per ``blob``, the rule versions that have ``scanned`` it and what they ``found``."""
-        if not Location(self.spark, self.path).exists():
-            return self.spark.read.schema(_LEDGER).parquet()
-        entries = self.spark.read.schema(_LEDGER).parquet(self.path)
+        entries = read_parquet(self.spark, _LEDGER, [self.path] if Location(self.spark, self.path).exists() else [])
         return entries.groupBy("blob").agg(
             *[F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in ("scanned", "found")]
         )

@@ -99,8 +99,8 @@ class ToxicityModel:
         rows, features = hashed_features(texts)
         likely = np.flatnonzero(self._sieve.take(features >> (32 - _SIEVE_BITS)))
         rows, features = _distinct(rows[likely], features[likely])
-        places = np.searchsorted(self.features, features)
-        weights = np.where(self.features.take(places, mode="clip") == features, self.weights.take(places, mode="clip"), 0)
+        places = np.searchsorted(self.features[:-1], features)
+        weights = np.where(self.features[places] == features, self.weights[places], 0)
         return sigmoid(self.bias + np.bincount(rows, weights, len(texts)))
 
     @cached_property

@@ -50,7 +50,8 @@ def test_a_page_is_found_inside_a_book(spark):
 
 def test_a_sketch_keeps_its_share_and_can_be_scaled_down_later(spark):
     fine, coarse = fingerprint(F.col("text"), 8), fingerprint(F.col("text"), 64)
-    row = documents_of(spark, [(1, BOOK)]).select(F.size(fine.hashes), as_text(downscale(fine, 64)), as_text(coarse)).first()
+    book = documents_of(spark, [(1, BOOK)])
+    row = book.select(F.size(fine.hashes), as_text(downscale(fine, 64)), as_text(coarse)).first()
     assert row[0] == pytest.approx(40_000 / 8, rel=0.05)
     assert row[1] == row[2]
 

@@ -63,7 +63,7 @@ def test_the_report_equals_a_plain_search_and_shuffles_nothing(spark, corpus, do
 
 def test_edited_notices_are_recognised_but_fragments_are_not(spark, tmp_path):
     edited = GRANT.replace("this software", "the Made Up Widget Kit").replace("sublicense", "sub-license")
-    texts = [f"{prose(1, 50)}\n# {edited.upper()}", GRANT[:120], "Released under the MIT License.", "under the MIT roof"]
+    texts = [f"{prose(1, 50)}\n# {edited.upper()}", GRANT[:120], "Under the MIT License.", "under the MIT roof"]
     rows = tuples_of(license_report(spark, write_corpus(tmp_path, enumerate(texts))), "doc_id", "labels", "score")
     assert [labels for _, labels, _ in rows] == ["mit", "", "mit", ""]
     assert [score for *_, score in rows] == pytest.approx([0.97, 0.2, 1, 0], abs=0.03)

@@ -44,7 +44,10 @@ def test_the_result_equals_one_pass_in_rank_order(spark, corpus):
 
 
 def test_later_lines_go_whatever_their_spelling_and_offsets_are_the_originals(spark):
-    rows = [(2, "😀 first\nÜber  ALLES, hinweg!\nyes\nlast words here"), (1, "yes\nüber alles hinweg\nüber alles hinweg")]
+    rows = [
+        (2, "😀 first\nÜber  ALLES, hinweg!\nyes\nlast words here"),
+        (1, "yes\nüber alles hinweg\nüber alles hinweg"),
+    ]
     assert tuples_of(remove_repeats(documents_of(spark, rows))) == [
         (1, "yes\nüber alles hinweg\n", 17, [(22, 39)]),
         (2, "😀 first\nyes\nlast words here", 21, [(8, 29)]),

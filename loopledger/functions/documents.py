@@ -49,12 +49,17 @@ def only_years(members: Column) -> Column:
     return F.map_filter(members, lambda key, value: value.isNotNull() & key.rlike(r"\A[0-9]{4}\z"))
 
 
-def year_objects(doc: Column, year_type: str = J.OBJECT) -> Column:
+def open_document(doc: Column, as_type: str = J.OBJECT, exact: bool = False) -> Column:
+    """``json_values.parse`` for a text whose row has its ``doc_id``, by which a failure names it."""
+    return J.parse(doc, as_type, F.concat(F.lit("document "), F.col("doc_id")), exact)
+
+
+def year_objects(doc: Column, year_type: str = J.OBJECT, exact: bool = False) -> Column:
     """A map from each year that holds an object to its members; null if ``doc`` is no JSON object.
 
     A struct as ``year_type`` picks out just the members it names.
     """
-    return only_years(J.parse(doc, f"map<string,{year_type}>"))
+    return only_years(open_document(doc, f"map<string,{year_type}>", exact))
 
 
 def holds_verbatim(doc: Column, year: Column, properties: Column) -> Column:

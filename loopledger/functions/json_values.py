@@ -6,6 +6,8 @@ values freely, so each accessor here gives null unless the value is of the kind
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,28 +18,42 @@ ARRAY = "array<variant>"
 # Reading an object as this type shows that it is one, and copies nothing of it.
 EMPTY_SHELL = "struct<unused:int>"
 
-_END_MARK = "loopledger: end of text"
-_NUMBER_MARK = "loopledger: number "
+# Marks that are put into a text while it is parsed. They are drawn afresh in every process and never
+# stored, so no document can contain one.
+_MARK = f"mark-{uuid.uuid4().hex}"
+_END_MARK, _NUMBER_MARK, _ESCAPE_MARK = f"{_MARK}-end", f"{_MARK}-number:", f"{_MARK}-u"
+
+# The parser refuses valid JSON from about these sizes on.
+MAX_BYTES, MAX_DEPTH, MAX_NUMBER_LENGTH, MAX_NAME_LENGTH = 16 * 2**20, 999, 1000, 50_000
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # JSON text outside numbers; digits within strings are no numbers.
-_NO_NUMBER = r'"(?:[^"\\]++|\\.)*+"|[^-"0-9]++'
+_NO_NUMBER = rf'{_STRING}|[^-"0-9]++'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 # A variant holds up to 38 plain digits exactly, and rounds any other number to a double.
 _EXACT_NUMBER = "-?[.0-9]{1,38}+(?![.0-9eE])"
+# Escaped halves of a surrogate pair. A variant keeps a pair, but turns a lone half into a question mark.
+_HALF, _PAIR = "u[dD][89a-fA-F]\\p{XDigit}{2}", r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
 
 
-def parse(text: Column, as_type: str = "variant") -> Column:
+def parse(text: Column, as_type: str = "variant", name: Column | None = None, exact: bool = False) -> Column:
     """Parse a text that is exactly one JSON value; null if it is not, or where it misfits ``as_type``.
 
+    A text that may be valid but exceeds the parser's limits fails the job, which gives its ``name`` or else
+    its beginning. If ``exact``, values that a variant would change are kept in marked strings; whatever is
+    rendered from the result must then pass through ``restore``.
+
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the
     first element of an array shows whether anything stands between the value and the text's end.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    framed = F.try_parse_json(F.concat(F.lit("["), _protect(text) if exact else text, F.lit(f',"{_END_MARK}"]')))
+    name = text.substr(1, 80) if name is None else name
+    complaint = F.concat_ws(" ", F.lit("beyond the limits of the JSON parser:"), name)
     return bind(
         framed,
         lambda pair: F.when(
             F.try_variant_get(pair, "$[1]", "string") == _END_MARK, F.try_variant_get(pair, "$[0]", as_type)
-        ),
+        ).when(pair.isNull() & _exceeds_limits(text), F.raise_error(complaint)),
     )
 
 
@@ -46,17 +62,10 @@ def render(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def protect_numbers(text: Column) -> Column:
-    """Wrap in marked strings those numbers of a JSON text that a variant would round."""
-    up_to_next = rf"\G((?:{_NO_NUMBER}|{_EXACT_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])"
-    # Telling strings from numbers is slow, and few texts have anything that even looks like such a number.
-    may_have_one = text.rlike(r"[0-9](?:[eE][-+]?[0-9]++\s*+[,\]}]|[.0-9]{38})")
-    return F.when(may_have_one, F.regexp_replace(text, up_to_next, f'$1"{_NUMBER_MARK}$2"')).otherwise(text)
-
-
-def restore_numbers(text: Column) -> Column:
-    """Undo ``protect_numbers`` in rendered JSON."""
-    return F.regexp_replace(text, f'"{_NUMBER_MARK}({_NUMBER})"', "$1")
+def restore(text: Column) -> Column:
+    """Put back into rendered JSON what an ``exact`` parse has set aside."""
+    numbers = F.regexp_replace(text, f'"{_NUMBER_MARK}({_NUMBER})"', "$1")
+    return F.regexp_replace(numbers, _ESCAPE_MARK, r"\\u")
 
 
 def with_members(object_text: Column, members_text: Column) -> Column:
@@ -84,7 +93,7 @@ def kind(value: Column) -> Column:
         F.when(value.try_cast(EMPTY_SHELL).isNotNull(), "object")
         .when(value.try_cast(f"array<{EMPTY_SHELL}>").isNotNull(), "array")
         .when(F.is_variant_null(value), "null")
-        .when(scalar_type == "STRING", "string")
+        .when((scalar_type == "STRING") & ~value.cast("string").startswith(_NUMBER_MARK), "string")
         .when(scalar_type == "BOOLEAN", "boolean")
         .when(value.isNotNull(), "number")
     )
@@ -124,39 +133,60 @@ def as_strings(value: Column) -> Column:
     )
 
 
-def equal(left: Column, right: Column) -> Column:
-    """Whether two variants are the same JSON value, with numbers compared as doubles.
+def digest(value: Column) -> Column:
+    """A hash that is equal for equal JSON values, with numbers compared as doubles; null for an absent one."""
+    return F.when(value.isNotNull(), F.xxhash64(bind(F.to_json(value), _with_canonical_numbers)))
 
-    An absent value equals only another absent one.
-    """
-    return _same_texts(F.array(F.to_json(left)), F.array(F.to_json(right)))
 
+def digest_in_any_order(value: Column) -> Column:
+    """Like ``digest``, except that the order of an array's own elements plays no part."""
+    return bind(
+        value.try_cast(ARRAY),
+        lambda elements: F.when(elements.isNull(), digest(value)).otherwise(
+            F.xxhash64(F.sort_array(F.transform(elements, digest)))
+        ),
+    )
 
-def equal_in_any_order(left: Column, right: Column) -> Column:
-    """Like ``equal``, except that two arrays may hold their elements in different orders."""
-    elements = [F.transform(side.try_cast(ARRAY), lambda element: F.to_json(element)) for side in (left, right)]
-    return F.coalesce(_same_texts(*elements), equal(left, right))
 
+def _protect(text: Column) -> Column:
+    """Mark the numbers that a variant would round and the escapes that it would lose."""
+    up_to_number = rf"\G((?:{_NO_NUMBER}|{_EXACT_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])"
+    up_to_half = rf"\G((?:[^\\]++|{_PAIR}|\\(?!{_HALF}).)*+)\\u"
+    numbers_marked = F.regexp_replace(text, up_to_number, f'$1"{_NUMBER_MARK}$2"')
+    marked = F.regexp_replace(numbers_marked, up_to_half, f"$1{_ESCAPE_MARK}")
+    # Telling strings from numbers is slow, and few texts have anything that even looks like either.
+    may_round = text.rlike(r"[0-9](?:[eE][-+]?[0-9]++\s*+[,\]}]|[.0-9]{38})")
+    return F.when(may_round | text.contains(r"\ud") | text.contains(r"\uD"), marked).otherwise(text)
 
-def _same_texts(left: Column, right: Column) -> Column:
-    """Whether two arrays hold the same rendered variants in any order; null if either array is null.
 
-    Rendering has sorted the members and settled escapes and white space. Only numbers may still be
-    spelt differently, and they are respelt only if the texts differ.
-    """
+def _exceeds_limits(text: Column) -> Column:
+    """Whether a text's size, depth, or the length of a number or a name may be why it did not parse."""
 
-    def compare(sides: Column) -> Column:
-        respelt = [F.sort_array(F.transform(sides[side], _with_numbers_as_doubles)) for side in (0, 1)]
-        return (F.sort_array(sides[0]) == F.sort_array(sides[1])) | (respelt[0] == respelt[1])
+    def deeper(depth: Column, bracket: Column) -> Column:
+        return F.when(depth < MAX_DEPTH, depth + F.when(bracket.isin("[", "{"), 1).otherwise(-1))
 
-    return bind(F.array(left, right), compare)
+    # Strings go, the last one also if it is cut off; a name that is too long leaves its first quote behind.
+    long_name = rf'(?={_STRING}\s*+:)(")(?=(?:[^"\\]|\\.){{{MAX_NAME_LENGTH}}}+)'
+    skeleton = F.regexp_replace(text, rf'(?:{long_name}|")(?:[^"\\]++|\\.)*+"?', "$1")
+    too_deep = F.aggregate(F.regexp_extract_all(skeleton, F.lit(r"[\[\]{}]"), 0), F.lit(0), deeper).isNull()
+    too_long = skeleton.rlike(f'"|[-+.0-9eE]{{{MAX_NUMBER_LENGTH}}}')
+    return text.isNotNull() & ((F.octet_length(text) > MAX_BYTES) | too_long | too_deep)
 
 
-def _with_numbers_as_doubles(text: Column) -> Column:
+def _with_canonical_numbers(text: Column) -> Column:
+    """Rendered JSON in which numbers that are equal as doubles are spelt alike.
+
+    Rendering has sorted the members, settled escapes and white space, and stripped trailing zeros. A plain
+    number of up to 15 digits is then the only such spelling of its double, so only other numbers are respelt.
+    """
+
     def respell(piece: Column) -> Column:
+        number = piece.cast("double")
+        plain = F.format_string("%.14e", number).try_cast("decimal(38,18)")
+        spelling = F.when(plain.cast("string").cast("double") == number, F.to_json(plain.cast("variant")))
         is_number = F.lit("-0123456789").contains(F.substring(piece, 1, 1))
-        # Adding zero turns -0.0 into 0.0.
-        return F.when(is_number, (piece.cast("double") + 0.0).cast("string")).otherwise(piece)
+        return F.when(is_number & piece.rlike(unusual), F.coalesce(spelling, number.cast("string"))).otherwise(piece)
 
+    unusual = r"[0-9](?:E|[.0-9]{15}|\.0(?![0-9]))"
     pieces = F.regexp_extract_all(text, F.lit(f"{_NUMBER}|(?:{_NO_NUMBER})++"), 0)
-    return F.array_join(F.transform(pieces, respell), "")
+    return F.when(text.rlike(unusual), F.array_join(F.transform(pieces, respell), "")).otherwise(text)

@@ -34,9 +34,9 @@ def key_range(documents: DataFrame, start: str, end: str) -> DataFrame:
     return documents.where(F.col("doc_id").between(start, end)).orderBy("doc_id")
 
 
-def explode_years(documents: DataFrame, year_type: str = J.OBJECT) -> DataFrame:
+def explode_years(documents: DataFrame, year_type: str = J.OBJECT, exact: bool = False) -> DataFrame:
     """Replace ``doc`` by one row per ``year`` that holds an object, its ``members`` read as ``year_type``."""
-    years = F.explode(year_objects(F.col("doc"), year_type)).alias("year", "members")
+    years = F.explode(year_objects(F.col("doc"), year_type, exact)).alias("year", "members")
     return documents.select("*", years).drop("doc").withColumn("year", F.col("year").cast("int"))
 
 

@@ -9,7 +9,7 @@ from loopledger.functions import json_values as J
 from loopledger.functions.common import or_zero
 from loopledger.functions.dates import dates_in_list
 from loopledger.functions.geo import read_geojson
-from loopledger.operators.nesting import by_document, updates_from_history
+from loopledger.operators.nesting import by_document, nest_properties, nest_years, pack_records
 
 
 def parse_rows(archive: DataFrame) -> DataFrame:
@@ -36,8 +36,6 @@ def split_by_year(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def archive_updates(dated_rows: DataFrame) -> DataFrame:
     """One update per id, in which every archived row is a record."""
-    return updates_from_history(
-        by_document(dated_rows).withColumns(
-            {"versions": dates_in_list(F.col("versions")), "geojson": J.parse(F.col("geojson"), J.OBJECT)}
-        )
-    )
+    geojson = J.parse(F.col("geojson"), J.OBJECT, F.concat(F.lit("geometry of "), F.col("id")), exact=True)
+    history = by_document(dated_rows).withColumns({"versions": dates_in_list(F.col("versions")), "geojson": geojson})
+    return nest_years(nest_properties(pack_records(history).withColumn("record", J.restore(F.col("record")))))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopledger.functions import json_values as J
-from loopledger.functions.documents import PROPERTIES, without_properties
+from loopledger.functions.documents import PROPERTIES, open_document, without_properties
 from loopledger.operators.nesting import new_document
 
 # What a merge reports beside each document.
@@ -17,7 +17,12 @@ OUTCOME_SCHEMA = (
 
 def merge_documents(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge each update into the stored document of its id; see ``merge_fetched``."""
-    return merge_fetched(updates.join(stored.select("doc_id", "rev", "doc"), "doc_id", "left"))
+    return merge_fetched(fetch_stored(stored, updates))
+
+
+def fetch_stored(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add to each update its stored ``rev`` and ``doc``."""
+    return updates.join(stored.select("doc_id", "rev", "doc"), "doc_id", "left")
 
 
 def merge_fetched(fetched: DataFrame) -> DataFrame:
@@ -33,10 +38,19 @@ def merge_fetched(fetched: DataFrame) -> DataFrame:
     * ``changes`` gives each incoming year's size and ``action``: ``rejected``, ``new_document``,
       ``new_year``, ``filled`` (it had no properties) or ``replaced``.
     """
-    years, members, status = F.col("years"), F.col("members"), F.col("status")
-    opened = fetched.withColumn("members", J.parse(J.protect_numbers(F.col("doc")), J.OBJECT)).withColumn(
-        "stored_years", F.transform_values(years, lambda year, _: members[year].try_cast(J.OBJECT))
+    return merge_opened(open_stored(fetched))
+
+
+def open_stored(fetched: DataFrame) -> DataFrame:
+    """Add the stored document's ``members``, and as ``stored_years`` the members of each incoming year."""
+    return fetched.withColumn("members", open_document(F.col("doc"), exact=True)).withColumn(
+        "stored_years", F.transform_values("years", lambda year, _: F.col("members")[year].try_cast(J.OBJECT))
     )
+
+
+def merge_opened(opened: DataFrame) -> DataFrame:
+    """The second half of ``merge_fetched``, for callers that revise the ``years`` by what is stored."""
+    years, members, status = F.col("years"), F.col("members"), F.col("status")
     has_foreign_year = F.exists(
         F.map_keys(years), lambda year: J.is_given(members[year]) & F.col("stored_years")[year].isNull()
     )
@@ -55,7 +69,7 @@ def merge_fetched(fetched: DataFrame) -> DataFrame:
         .alias("doc"),
         "status",
         _changes(years, F.col("stored_years"), status).alias("changes"),
-        *[name for name in fetched.columns if name not in ("doc_id", "years", "rev", "doc")],
+        *[name for name in opened.columns if name not in ("doc_id", "years", "rev", "doc", "members", "stored_years")],
     )
 
 
@@ -63,13 +77,13 @@ def _merged_text(years: Column, members: Column, stored_years: Column) -> Column
     """The untouched members, then each incoming year: its stored annotations and its new properties."""
 
     def incoming_year(year: Column) -> Column:
-        kept = F.coalesce(J.restore_numbers(J.render(without_properties(stored_years[year["key"]]))), F.lit("{}"))
+        kept = F.coalesce(J.restore(J.render(without_properties(stored_years[year["key"]]))), F.lit("{}"))
         properties = F.concat(F.lit(f'"{PROPERTIES}":'), year["value"][PROPERTIES])
         return F.concat(F.lit('"'), year["key"], F.lit('":'), J.with_members(kept, properties))
 
     untouched = F.map_filter(members, lambda name, _: ~F.array_contains(F.map_keys(years), name))
     incoming = F.array_join(F.transform(F.map_entries(years), incoming_year), ",")
-    return J.with_members(J.restore_numbers(J.render(untouched)), incoming)
+    return J.with_members(J.restore(J.render(untouched)), incoming)
 
 
 def _changes(years: Column, stored_years: Column, status: Column) -> Column:

@@ -13,8 +13,9 @@ from loopledger.functions.dates import exact_date
 from loopledger.functions.documents import (
     PROPERTIES,
     RECORD_SIZES,
-    holds_verbatim,
+    annotation_count,
     only_years,
+    open_document,
     without_properties,
     year_objects,
 )
@@ -38,9 +39,7 @@ def preview_sync(updates: DataFrame, stored: DataFrame) -> DataFrame:
         ),
     )
     new, old, stored_records = F.col("new"), F.col("old"), F.col("stored_records")
-    is_equal = (new["records"] == stored_records) & bind(
-        F.parse_json(new[PROPERTIES]), lambda records: J.equal_in_any_order(records, old)
-    )
+    is_equal = (new["records"] == stored_records) & (_digest_of_sent(new) == J.digest_in_any_order(old))
     status = (
         F.when(stored_records.isNull(), "missing")
         .when(new.isNull(), "orphan")
@@ -61,40 +60,35 @@ def verify_sync(updates: DataFrame, before: DataFrame, after: DataFrame) -> Data
     ``status`` is ``missing`` if the year is gone. An updated year has ``wrong_properties``, has its
     ``annotations_changed`` or is ``synced``. Any other year is ``altered``, or else intact: ``no_source``
     if its document had no update, and ``preserved`` if it had.
+
+    Each side is parsed once, where it is read, and reduced to a few digests per year. Only those are shuffled.
     """
-    opened = (
-        updates.join(before.select("doc_id", F.col("doc").alias("old_doc")), "doc_id", "full")
-        .join(after.select("doc_id", F.col("doc").alias("new_doc")), "doc_id", "left")
-        .withColumn("old_years", only_years(J.parse(F.col("old_doc"), J.OBJECT)))
-        .withColumn("new_years", J.parse(F.col("new_doc"), J.OBJECT))
-    )
+
+    def digests(documents: DataFrame, name: str) -> DataFrame:
+        years = F.transform_values(only_years(open_document(F.col("doc"))), lambda _, year: _digests_of_stored(year))
+        return documents.select("doc_id", years.alias(name))
 
     def sides(year: Column) -> Column:
-        sent_text = F.col("years")[year][PROPERTIES]
-        return F.struct(
-            year.cast("int").alias("year"),
-            F.col("years").isNotNull().alias("has_update"),
-            sent_text.alias("sent"),
-            (sent_text.isNotNull() & holds_verbatim(F.col("new_doc"), year, sent_text)).alias("verbatim"),
-            _taken_apart(F.col("old_years")[year]).alias("old"),
-            _taken_apart(F.col("new_years")[year]).alias("new"),
-        )
+        found = [F.col(side)[year].alias(side) for side in ("sent", "old", "new")]
+        return F.struct(year.cast("int").alias("year"), F.col("sent").isNotNull().alias("has_update"), *found)
 
-    sent, old, new = F.col("sent"), F.col("old"), F.col("new")
-    expected = F.coalesce(F.parse_json(sent), old[PROPERTIES])
-    same_properties = F.col("verbatim") | J.equal_in_any_order(expected, new[PROPERTIES])
-    same_annotations = J.equal(old["annotations"], new["annotations"])
+    is_updated, old, new = F.col("sent").isNotNull(), F.col("old"), F.col("new")
     status = (
-        F.when(~new["present"], "missing")
-        .when(~same_properties, F.when(sent.isNotNull(), "wrong_properties").otherwise("altered"))
-        .when(~same_annotations, F.when(sent.isNotNull(), "annotations_changed").otherwise("altered"))
-        .when(sent.isNotNull(), "synced")
-        .when(~J.equal(old["non_object"], new["non_object"]), "altered")
+        F.when(new.isNull(), "missing")
+        .when(is_updated & ~new[PROPERTIES].eqNullSafe(F.col("sent")), "wrong_properties")
+        .when(is_updated & ~new["annotations"].eqNullSafe(old["annotations"]), "annotations_changed")
+        .when(is_updated, "synced")
+        .when(new != old, "altered")
         .when(F.col("has_update"), "preserved")
         .otherwise("no_source")
     )
-    years = opened.select("doc_id", F.inline(F.transform(_keys_of_either("years", "old_years"), sides)))
-    return years.select("doc_id", "year", status.alias("status"))
+    return (
+        updates.select("doc_id", F.transform_values("years", lambda _, year: _digest_of_sent(year)).alias("sent"))
+        .join(digests(before, "old"), "doc_id", "full")
+        .join(digests(after, "new"), "doc_id", "left")
+        .select("doc_id", F.inline(F.transform(_keys_of_either("sent", "old"), sides)))
+        .select("doc_id", "year", status.alias("status"))
+    )
 
 
 def stale_fields(documents: DataFrame, detectors: DataFrame) -> DataFrame:
@@ -158,15 +152,19 @@ def _keys_of_either(left: str, right: str) -> Column:
     return F.array_union(*[F.coalesce(F.map_keys(side), F.array()) for side in (left, right)])
 
 
-def _taken_apart(year: Column) -> Column:
-    """A year's value as its properties and its annotations, or as ``non_object`` if it has no members."""
-    nothing = F.parse_json(F.lit("{}"))
-    return bind(
-        year.try_cast(J.OBJECT),
-        lambda members: F.struct(
-            year.isNotNull().alias("present"),
-            members[PROPERTIES].alias(PROPERTIES),
-            F.coalesce(F.to_variant_object(without_properties(members)), nothing).alias("annotations"),
-            F.when(members.isNull(), year).alias("non_object"),
-        ),
-    )
+def _digest_of_sent(year: Column) -> Column:
+    return bind(F.parse_json(year[PROPERTIES]), J.digest_in_any_order)
+
+
+def _digests_of_stored(year: Column) -> Column:
+    """Digests of a year's properties and annotations, or of the ``non_object`` it is; null for what it lacks."""
+
+    def of_members(members: Column) -> Column:
+        annotations = bind(F.to_variant_object(without_properties(members)), J.digest)
+        return F.struct(
+            J.digest_in_any_order(members[PROPERTIES]).alias(PROPERTIES),
+            F.when(annotation_count(members) > 0, annotations).alias("annotations"),
+            F.when(members.isNull(), J.digest(year)).alias("non_object"),
+        )
+
+    return bind(year.try_cast(J.OBJECT), of_members)

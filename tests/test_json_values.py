@@ -56,6 +56,11 @@ def test_equality_is_that_of_json_values(spark):
         ('{"a": 1, "b": [2]}', '{"b":[2.0],"a":1e0}', True, True),
         ("90.628000000000000114", "90.628", True, True),
         ("-0e0", "0", True, True),
+        ("[1e15, 1e-14, 1e30]", f"[{10**15}, 0.00000000000001, {10**30 + 1}]", True, True),
+        ("9007199254740993", "9007199254740992", True, True),
+        ("0.30000000000000004", "0.3", False, False),
+        ("1e-30", "0", False, False),
+        ("[]", "{}", False, False),
         ('"\\u00e9"', '"é"', True, True),
         (long_text, long_text.replace("0.0001", "1E-4"), True, True),
         ('"1.0"', '"1"', False, False),
@@ -71,7 +76,7 @@ def test_equality_is_that_of_json_values(spark):
     ]
     left, right = F.parse_json("left"), F.parse_json("right")
     compared = spark.createDataFrame([case[:2] for case in cases], "left string, right string").select(
-        J.equal(left, right), J.equal_in_any_order(left, right)
+        *[digest(left).eqNullSafe(digest(right)) for digest in (J.digest, J.digest_in_any_order)]
     )
     assert [tuple(row) for row in compared.collect()] == [case[2:] for case in cases]
 

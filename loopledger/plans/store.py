@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopledger.operators import contents, puts, reconcile
-from loopledger.sources.tables import read_for_parsing, read_table
+from loopledger.sources.tables import read_table
 
 
 def read_document_range(spark: SparkSession, data_dir: str, start: str = "0", end: str = "a") -> DataFrame:
@@ -64,4 +64,4 @@ def put_data_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "stored_docs")
+    return read_table(spark, data_dir, "stored_docs")

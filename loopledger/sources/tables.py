@@ -2,40 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, fields
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loopledger.filesystem import Location
-from loopledger.sources.publishing import current_folder
-from loopledger.sources.schemas import SCHEMAS, check_schema, column_types
+from loopledger.sources.native_types import conform
+from loopledger.sources.publishing import CommitLog
+from loopledger.sources.schemas import SCHEMAS, column_types
 
-_ONE_SPLIT_BYTES = 128 * 2**20
-# Database column types that widen to a declared type without changing any value.
-_LOSSLESS_WIDENINGS = {("smallint", "int"), ("smallint", "bigint"), ("int", "bigint"), ("float", "double")}
+# Which connection reads a row. The prime keeps ids that rise in even steps from meeting in one connection,
+# and a key that is null or no 64-bit integer goes to the first.
+_CONNECTION = (
+    "CASE WHEN {key} BETWEEN -9223372036854775807 AND 9223372036854775807 "
+    "THEN MOD(ABS(MOD(CAST({key} AS BIGINT), 1009)), {connections}) ELSE 0 END"
+)
+
+Result = TypeVar("Result")
 
 
 def table_path(spark: SparkSession, folder: str, table: str) -> str:
-    """Where a plain folder or a published snapshot keeps a table."""
-    return f"{current_folder(spark, folder)}/{table}.parquet"
+    """Where a plain folder or a published copy keeps a table."""
+    log = CommitLog(spark, folder)
+    holder = log.latest().parts.get(table)
+    return f"{log.folder(holder) if holder else folder.rstrip('/')}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one table of a folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(spark, folder, table))
-
+    """Read one table of a folder with its declared schema. A source table may come in a database's own types."""
+    path = table_path(spark, folder, table)
+    if table in SourceTables.names():
+        return conform(table, spark.read.parquet(path))
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
-def read_for_parsing(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read a table of JSON texts; if its files are too small to split, deal its rows out to all cores.
 
-    JSON compresses so well that a few megabytes of Parquet are a lot of parsing for one task.
-    """
-    rows = read_table(spark, folder, table)
-    if Location(spark, table_path(spark, folder, table)).size() < _ONE_SPLIT_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+def for_each_table(spark: SparkSession, tables: Iterable[str], action: Callable[[str], Result]) -> dict[str, Result]:
+    """Act on tables side by side, so that the small ones need not wait for the large one."""
+    with ThreadPoolExecutor(len(SCHEMAS)) as pool:
+        running = {table: pool.submit(inheritable_thread_target(spark)(action), table) for table in tables}
+    return {table: finished.result() for table, finished in running.items()}
 
 
 @dataclass(frozen=True)
@@ -48,14 +56,15 @@ class FileSource:
         return read_table(spark, self.folder, table)
 
     def check(self, spark: SparkSession, table: str) -> None:
-        """Raise SchemaMismatch if the files differ from the declared schema."""
-        check_schema(table, spark.read.parquet(table_path(spark, self.folder, table)).schema)
+        """Raise SchemaMismatch if the files have other columns than declared, or one in an unfit type."""
+        conform(table, spark.read.parquet(table_path(spark, self.folder, table)), strict=True)
 
 
 @dataclass(frozen=True)
 class DatabaseSource:
-    """A relational database, read over ``connections`` parallel ranges of each table's first column.
+    """A relational database, read over parallel ``connections``.
 
+    Rows are dealt to them by a remainder of each table's first column, which is even however the ids cluster.
     ``relations`` names the relation behind a table where the two differ. It may be a subquery, such as
     ``(SELECT gid, ST_X(geom) AS x, ST_Y(geom) AS y FROM points) AS p``. ``options`` go to Spark's
     JDBC reader and hold the credentials.
@@ -67,25 +76,15 @@ class DatabaseSource:
     connections: int = 16
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        connection = _CONNECTION.format(key=next(iter(column_types(table))), connections=self.connections)
+        shares = [f"{connection} = {number}" for number in range(self.connections)]
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
         relation = self.relations.get(table, table)
-        key = next(iter(column_types(table)))
-        bounds = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {relation}) AS bounds"
-        lowest, highest = self._load(spark, bounds).first()
-        ranges = {
-            "partitionColumn": key,
-            "lowerBound": lowest or 0,
-            "upperBound": highest or 0,
-            "numPartitions": self.connections,
-        }
-        return _conform(table, self._load(spark, relation, **ranges))
+        return conform(table, spark.read.jdbc(self.url, relation, predicates=shares, properties=options))
 
     def check(self, spark: SparkSession, table: str) -> None:
         """Raise SchemaMismatch if the relation lacks a declared column or has it in an unfit type."""
-        _conform(table, self._load(spark, self.relations.get(table, table)))
-
-    def _load(self, spark: SparkSession, relation: str, **ranges: object) -> DataFrame:
-        options = {"fetchsize": 10_000, **self.options, **ranges}
-        return spark.read.format("jdbc").options(url=self.url, dbtable=relation, **options).load()
+        self.read(spark, table)
 
 
 Origin = FileSource | DatabaseSource
@@ -118,23 +117,7 @@ class SourceTables:
     def read(cls, spark: SparkSession, origin: Origin | str) -> SourceTables:
         """Read all seven tables with their declared schemas."""
         origin = open_origin(origin)
-        return cls(**{name: origin.read(spark, name) for name in cls.names()})
+        return cls(**for_each_table(spark, cls.names(), lambda table: origin.read(spark, table)))
 
     def by_name(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in self.names()}
-
-
-def _conform(table: str, rows: DataFrame) -> DataFrame:
-    """Give database columns their declared names and widths, and fail on any other difference."""
-    found = {name.lower(): data_type for name, data_type in rows.dtypes}
-    conformed = rows.select(
-        *[
-            (F.col(name).cast(wanted) if (found[name], wanted) in _LOSSLESS_WIDENINGS else F.col(name)).alias(
-                name, metadata={}
-            )
-            for name, wanted in column_types(table).items()
-            if name in found
-        ]
-    )
-    check_schema(table, conformed.schema)
-    return conformed

@@ -18,10 +18,6 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
         return self._system.makeQualified(self._path).toString()
@@ -57,6 +53,12 @@ class Location:
             self._system.delete(draft, False)
             raise FileExistsError(self.uri())
 
+    def rename(self, path: str) -> None:
+        """Give this file or folder a path that is not taken."""
+        target = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise FileExistsError(path)
+
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
 

@@ -16,6 +16,7 @@ from loopledger.functions.common import array_sum, bind, is_finite, unless_null
 from loopledger.functions.documents import (
     PROPERTIES,
     RECORD_MEMBERS,
+    SIZES_ONLY,
     record_count,
     release_date_count,
     year_key,
@@ -24,15 +25,16 @@ from loopledger.functions.documents import (
 from loopledger.operators.history import describe_detectors, group_configurations, project_history
 from loopledger.operators.selection import Selection
 from loopledger.operators.skew import tally
-from loopledger.session import fixed_partitions
+from loopledger.session import partitions_for
 from loopledger.sources.tables import SourceTables
-from loopledger.workspace import materialize
 
 UPDATE_SCHEMA = "doc_id string, years map<string,struct<properties:string,records:bigint,release_dates:bigint>>"
 
 # The most documents that one request to a document database may carry.
 BATCH_SIZE = 500
 BATCHES_PER_BUCKET = 4
+# Release rows grow some forty times as JSON, so a task that builds documents takes few of them.
+RELEASE_BYTES_PER_TASK = 4 * 2**20
 
 
 def pack_records(history: DataFrame) -> DataFrame:
@@ -84,13 +86,13 @@ def updates_from_documents(documents: DataFrame) -> DataFrame:
 
     def described(_: Column, year: Column) -> Column:
         return F.struct(
-            J.restore_numbers(J.render(year[PROPERTIES])).alias(PROPERTIES),
+            J.restore(J.render(year[PROPERTIES])).alias(PROPERTIES),
             record_count(year).alias("records"),
             release_date_count(year).alias("release_dates"),
         )
 
     years = F.map_filter(
-        year_objects(J.protect_numbers(F.col("doc")), f"struct<{PROPERTIES}:variant>"),
+        year_objects(F.col("doc"), f"struct<{PROPERTIES}:variant>", exact=True),
         lambda _, year: J.kind(year[PROPERTIES]) == "array",
     )
     update = bind(years, lambda found: F.when(F.size(found) > 0, F.transform_values(found, described)))
@@ -106,10 +108,11 @@ def by_document(rows: DataFrame) -> DataFrame:
     """Partition rows by their ``id`` as text, while they are still narrow.
 
     Grouping, nesting and the join with the store all reuse this partitioning, so the JSON, many times
-    larger, is never shuffled. For the same reason the number of partitions is fixed: Spark would
-    otherwise size them by the narrow rows.
+    larger, is never shuffled. The number of partitions follows the size of the input and allows for that
+    growth; Spark would size them by the narrow rows.
     """
-    return rows.withColumn("id", F.col("id").cast("string")).repartition(fixed_partitions(rows.sparkSession), "id")
+    partitions = partitions_for(rows, RELEASE_BYTES_PER_TASK)
+    return rows.withColumn("id", F.col("id").cast("string")).repartition(partitions, "id")
 
 
 def history_by_document(described: DataFrame, counted_releases: DataFrame) -> DataFrame:
@@ -126,6 +129,12 @@ def extract_updates(source: SourceTables, selection: Selection = Selection()) ->
     return updates_from_history(history_by_document(describe_detectors(source), tally(source.detector_versions)))
 
 
+def updated_ids(source: SourceTables, selection: Selection = Selection()) -> DataFrame:
+    """The ``doc_id`` of each update of ``extract_updates``, without building any."""
+    source = selection.narrow(source)
+    return document_ids(source.detectors.join(source.detector_versions.select("id").distinct(), "id", "left_semi"))
+
+
 def new_document(doc_id: Column, years: Column) -> Column:
     """The JSON text of a document that holds an update and nothing else."""
     members = F.transform(
@@ -149,29 +158,44 @@ def render_documents(updates: DataFrame) -> DataFrame:
     )
 
 
-def assign_batches(documents: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Add the name of each document's ``batch``; a batch holds at most ``size`` documents.
-
-    Documents are hashed into buckets of a few batches each and numbered there, which needs no
-    global order. Only a bucket's last batch can be short.
-    """
-    if size < 1:
-        raise ValueError("a batch must hold at least one document")
-    documents = materialize(documents)
-    buckets = max(1, math.ceil(documents.count() / (size * BATCHES_PER_BUCKET)))
-    position = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id")) - 1
-    return (
-        documents.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
-        .withColumn("batch", F.concat_ws("-", "bucket", F.floor(position / size)))
-        .drop("bucket")
+def describe_rendered(lines: DataFrame) -> DataFrame:
+    """The columns of ``render_documents`` from nothing but the ``doc`` that it made."""
+    years = F.col("years")
+    named = lines.withColumn("doc_id", F.regexp_extract("doc", r'^\{"_id":"([^"]*)"', 1))
+    return named.withColumn("years", year_objects(F.col("doc"), SIZES_ONLY)).select(
+        "doc_id",
+        F.sort_array(F.map_keys(years)).alias("years"),
+        array_sum(F.transform(F.map_values(years), record_count)).alias("records"),
+        array_sum(F.transform(F.map_values(years), release_date_count)).alias("release_dates"),
+        "doc",
     )
 
 
-def bulk_bodies(documents: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Pack documents into request bodies ``{"docs": [...]}``, one ``body`` per ``batch``."""
+def assign_batches(documents: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Add the name of each document's ``batch``; a batch holds at most ``size`` documents."""
+    numbered = _numbered(documents, documents.count(), size)
+    return numbered.withColumn("batch", F.concat_ws("-", "bucket", "batch")).drop("bucket")
+
+
+def bulk_bodies(documents: DataFrame, count: int, size: int = BATCH_SIZE) -> DataFrame:
+    """Pack about ``count`` documents into request bodies ``{"docs": [...]}`` of at most ``size``, in one shuffle."""
     texts = F.array_join(F.sort_array(F.collect_list("doc")), ",")
     return (
-        assign_batches(documents.select("doc_id", "doc"), size)
-        .groupBy("batch")
+        _numbered(documents.select("doc_id", "doc"), count, size)
+        .groupBy("bucket", "batch")
         .agg(F.concat(F.lit('{"docs":['), texts, F.lit("]}")).alias("body"))
+        .select("body")
     )
+
+
+def _numbered(documents: DataFrame, count: int, size: int) -> DataFrame:
+    """Hash documents into buckets of a few batches each and number the batches there, with no global order.
+
+    Only a ``bucket``'s last ``batch`` can be short.
+    """
+    if size < 1:
+        raise ValueError("a batch must hold at least one document")
+    buckets = max(1, math.ceil(count / (size * BATCHES_PER_BUCKET)))
+    position = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id")) - 1
+    bucketed = documents.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
+    return bucketed.withColumn("batch", F.floor(position / size))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from loopledger.functions import documents as D
 from loopledger.operators import nesting, service
 from loopledger.operators.selection import DetectorId, Selection, Years
+from loopledger.operators.skew import spell_out, tally
 from loopledger.plans.syncs import FIRST_YEAR
 from loopledger.sources.document_files import publish_lines
-from loopledger.sources.snapshot import take_snapshot
+from loopledger.sources.snapshot import copy_source, take_snapshot
 from loopledger.sources.tables import SourceTables
-from loopledger.workspace import materialize, output_folder
+from loopledger.workspace import output_folder
 
 _FEATURE_SCHEMA = (
     "geometry struct<coordinates:array<double>>, "
@@ -27,11 +28,10 @@ def build_documents(
     detector_id: DetectorId = None,
     years: Years = None,
 ) -> DataFrame:
-    """Write each detector's history as one JSON document per line, and return the documents."""
+    """Write each detector's history as one JSON document per line, and return the documents as read back."""
     updates = nesting.extract_updates(SourceTables.read(spark, data_dir), Selection.of(detector_id, years))
-    documents = materialize(nesting.render_documents(updates))
-    publish_lines(documents.select("doc"), output_folder(spark, out_dir, "documents"))
-    return documents
+    lines = nesting.render_documents(updates).select("doc")
+    return nesting.describe_rendered(publish_lines(lines, output_folder(spark, out_dir, "documents")))
 
 
 def export_bulk_requests(
@@ -45,8 +45,9 @@ def export_bulk_requests(
 
     Returns each document as read back, with a digest of its body as the name of its ``batch``.
     """
-    updates = nesting.extract_updates(SourceTables.read(spark, data_dir), Selection.of(detector_id, years))
-    bodies = nesting.bulk_bodies(nesting.render_documents(updates)).select("body")
+    source, selection = SourceTables.read(spark, data_dir), Selection.of(detector_id, years)
+    documents = nesting.render_documents(nesting.extract_updates(source, selection))
+    bodies = nesting.bulk_bodies(documents, nesting.updated_ids(source, selection).count())
     written = publish_lines(bodies, output_folder(spark, out_dir, "bulk-requests")).select(
         F.md5("body").alias("batch"),
         F.variant_get(F.parse_json("body"), "$.docs", "array<variant>").alias("docs"),
@@ -83,3 +84,13 @@ def export_active_features(spark: SparkSession, data_dir: str, out_dir: str | No
 def snapshot_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy the source tables from a folder or a JDBC URL into a checked snapshot, and return its manifest."""
     return take_snapshot(spark, data_dir, output_folder(spark, out_dir, "snapshot"))
+
+
+def load_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load a source that comes in a database's own types into the declared ones, without losing a digit.
+
+    Returns each loaded release row with its detector's position: the columns whose types usually differ.
+    """
+    loaded = copy_source(spark, data_dir, output_folder(spark, out_dir, "loaded-source"))
+    positions = loaded.detectors.select("id", "latitude", "longitude")
+    return spell_out(tally(loaded.detector_versions).join(positions, "id", "left"))

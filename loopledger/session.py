@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# The size that Spark assumes for an input, such as a database, that does not tell its own.
+_UNKNOWN_SIZE = 2**63 - 1
 
 TUNING = {
     # Split a hot key's join partition even where the next step then needs a shuffle of its own.
@@ -37,6 +39,17 @@ def fixed_partitions(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def partitions_for(rows: DataFrame, bytes_each: int) -> int:
+    """``fixed_partitions``, or more if a partition would stand for over ``bytes_each`` of the files behind ``rows``.
+
+    The number is a power of two, so that any two hash partitionings made with it nest in one another.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size())]
+    known = sum(size for size in sizes if size < _UNKNOWN_SIZE)
+    return 1 << (max(fixed_partitions(rows.sparkSession), known // bytes_each) - 1).bit_length()
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
     return spark.sparkContext.master.partition("[")[0] == "local"

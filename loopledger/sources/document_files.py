@@ -5,21 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopledger.filesystem import Location
+from loopledger.filesystem import Location, NewFolder
 from loopledger.functions import json_values as J
 from loopledger.sources.document_store import DocumentStore
-from loopledger.sources.publishing import current_folder, publish_table, replacing
+from loopledger.sources.publishing import publish_table
 from loopledger.workspace import materialize
 
+# The subfolder that holds an export. Its name has the form of a partition, so Spark also finds it from above.
+CURRENT_EDITION = "edition=current"
+
 
 def publish_lines(rows: DataFrame, path: str, folder_per: str | None = None) -> DataFrame:
-    """Replace the content of ``path`` by one line per row, and return the rows as read back.
+    """Export one line per row to ``<path>/edition=current``, and return the rows as read back.
 
-    ``rows`` has one text column, and the column ``folder_per`` if each of its values is to get a folder.
+    ``rows`` has one text column, and the column ``folder_per`` if each of its values is to get a folder. The
+    new edition takes that name only once it is complete. The one before is kept as ``_superseded-...``, which
+    readers of ``path`` skip like every name that begins with an underscore.
     """
-    spark = rows.sparkSession
-    with replacing(spark, path) as folder:
-        rows.write.save(folder, format="text", partitionBy=folder_per)
+    spark, folder = rows.sparkSession, f"{path}/{CURRENT_EDITION}"
+    draft, current = NewFolder(spark, path, "_draft"), Location(spark, folder)
+    rows.write.save(draft.path, format="text", partitionBy=folder_per)
+    if current.exists():
+        current.rename(NewFolder(spark, path, "_superseded").path)
+    draft.rename(folder)
     if folder_per and not Location(spark, folder).names(f"{folder_per}=*"):
         return rows.where(F.lit(False))
     return spark.read.schema(rows.schema).text(folder)
@@ -31,7 +39,7 @@ def read_document_files(spark: SparkSession, path: str, one_per_file: bool = Fal
     ``doc`` is the text unchanged and ``members`` its top-level names. ``status`` is ``unreadable`` if
     it is no JSON object, ``no_id`` if its ``_id`` is not a non-empty string, and else ``loaded``.
     """
-    texts = spark.read.text(current_folder(spark, path), wholetext=one_per_file, recursiveFileLookup=True)
+    texts = spark.read.text(path, wholetext=one_per_file, recursiveFileLookup=True)
     opened = F.col("opened")
     doc_id = J.as_string(opened["_id"])
     status = F.when(opened.isNull(), "unreadable").when(doc_id != "", "loaded").otherwise("no_id")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loopledger.filesystem import Location
+from loopledger.operators.appending import append_records
 from loopledger.operators.contents import lookup
 from loopledger.operators.merge import OUTCOME_SCHEMA, merge_documents
 from loopledger.operators.puts import judge_puts, next_revision
@@ -17,16 +19,18 @@ Among = str | DataFrame | None
 
 
 class DocumentStore:
-    """Writes add only the documents they touch, and a failed write leaves the store as it was."""
+    """Documents in hash buckets. A write rewrites the buckets it touches; a failed one changes nothing."""
 
     def __init__(self, spark: SparkSession, path: str, export: str | None = None):
-        """Open the store at ``path``. A new one starts from the Parquet ``export``, which stays in place."""
+        """Open the store at ``path``. A new one starts as a copy of the Parquet ``export``."""
         if not path:
             raise ValueError("the store is not named")
         self.path = path
         self.table = KeyedTable(spark, path, f"{SCHEMAS['stored_docs']}, {OUTCOME_SCHEMA}", ["doc_id"])
-        if export:
-            self.table.start_from(export)
+        if export and self.table.is_new():
+            if not Location(spark, export).exists():
+                raise FileNotFoundError(export)
+            self.table.replace(spark.read.schema(SCHEMAS["stored_docs"]).parquet(export))
 
     def version(self) -> Commit:
         """The commit now in force, by which this state can be read later on."""
@@ -34,13 +38,12 @@ class DocumentStore:
 
     def read(self, version: Commit | None = None, among: Among = None) -> DataFrame:
         """The documents now or at an earlier version: all of them, or those ``among`` some ids."""
-        documents = self.table.read(version).select("doc_id", "rev", "doc")
-        return documents if among is None else lookup(documents, among)
+        return self._rows(version, among).select("doc_id", "rev", "doc")
 
-    def read_with_status(self, since: Commit) -> DataFrame:
-        """All documents, with the outcome of their last write after a version, or status ``untouched``."""
+    def read_with_status(self, since: Commit, version: Commit | None = None, among: Among = None) -> DataFrame:
+        """Like ``read``, with the outcome of each document's last write after ``since``, or status ``untouched``."""
         is_recent = F.col(COMMIT) > since.number
-        return self.table.read_with_commits().select(
+        return self._rows(version, among).select(
             "doc_id",
             "rev",
             "doc",
@@ -51,11 +54,16 @@ class DocumentStore:
     def merge(self, updates: DataFrame, among: Among = None) -> DataFrame:
         """Merge updates in, and return the outcome of each (see ``merge_fetched``) as read back.
 
-        ``among`` names ids that are known to include those of all updates. If they are few, the other
-        documents are dropped where they are read instead of being shuffled.
+        ``among`` names ids that are known to include those of all updates. Only their buckets are then read.
         """
         before = self.version()
-        return self.table.upsert(merge_documents(self.read(before, among), updates), after=before)
+        return self.table.upsert(merge_documents(self.read(before, among), updates), after=before, by_key=True)
+
+    def append(self, updates: DataFrame, among: Among = None) -> DataFrame:
+        """Like ``merge``, but add to the stored records instead of replacing them; see ``append_records``."""
+        before = self.version()
+        appended = append_records(self.read(before, among), updates)
+        return self.table.upsert(appended, after=before, reported=["fates"], by_key=True)
 
     def load(self, documents: DataFrame) -> DataFrame:
         """Store whole documents, one per ``doc_id``, under the revisions they bring."""
@@ -70,3 +78,9 @@ class DocumentStore:
         accepted = judged.where(is_accepted).withColumn("rev", next_revision(F.col("rev"), F.col("doc")))
         self.table.upsert(accepted, after=before)
         return judged
+
+    def _rows(self, version: Commit | None, among: Among) -> DataFrame:
+        if among is None:
+            return self.table.read_with_commits(version)
+        ids = self.table.spark.range(1).select(F.lit(among).alias("doc_id")) if isinstance(among, str) else among
+        return lookup(self.table.read_with_commits(version, self.table.parts_of(ids)), among)

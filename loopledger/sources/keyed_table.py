@@ -1,107 +1,128 @@
-"""A Parquet table that takes upserts at a cost that follows the change, not the table."""
+"""A Parquet table in parts, of which an upsert rewrites only those that it touches."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loopledger.filesystem import Location, NewFolder
+from loopledger.filesystem import NewFolder
+from loopledger.session import partitions_for
 from loopledger.sources.publishing import Commit, CommitLog
+from loopledger.workspace import read_parquet
 
 COMMIT = "commit"
-MAX_PATCHES = 16
+BUCKET_BYTES = 64 * 2**20
+MAX_BUCKETS = 2**14
+
+_PART = "part"
 
 
 class KeyedTable:
-    """A base of Parquet files plus one patch per upsert; a patch's row replaces all older rows of its key.
+    """Rows are filed by ``section``, a number that follows from their key, and if ``hashed`` by a hash of the key.
 
-    Every written row carries the number of its ``commit``. An upsert is in force whole or not at all.
+    A commit names the folder that holds each part, so a read is a plain scan however often the table was
+    written, and a write is in force whole or not at all. Every row carries the ``commit`` that last set it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        section: Column | None = None,
+        hashed: bool = True,
+    ):
         self.spark = spark
         self.log = CommitLog(spark, path)
         self._schema = StructType.fromDDL(schema).add(COMMIT, "long")
-        self._key = list(key)
+        self._key, self._section, self._hashed = list(key), section, hashed
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
         return self.log.latest().number == 0
 
-    def start_from(self, files: str) -> KeyedTable:
-        """Make existing Parquet files the content of a new table, in place. They are never changed."""
-        if self.is_new():
-            origin = Location(self.spark, files)
-            if not origin.exists():
-                raise FileNotFoundError(files)
-            self.log.add(Commit(1, base=origin.uri()))
-        return self
-
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The rows in force now, or at an earlier commit."""
-        return self.read_with_commits(commit).drop(COMMIT)
-
-    def read_with_commits(self, commit: Commit | None = None) -> DataFrame:
-        """Like ``read``, with the ``commit`` that wrote each row; null for the rows the table began with."""
-        commit = commit or self.log.latest()
-        base = self._scan([commit.base] if commit.base else [])
-        if not commit.patches:
-            return base
-        patched_keys = self._scan(commit.patches).select(*self._key)
-        same_key = [base[name].eqNullSafe(patched_keys[name]) for name in self._key]
-        return base.join(patched_keys, same_key, "left_anti").unionByName(self._newest(commit.patches))
+    def read(self, commit: Commit | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows in force now or at an earlier commit: all of them, or those of some parts."""
+        return self.read_with_commits(commit, parts).drop(COMMIT)
+
+    def read_with_commits(self, commit: Commit | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+        """Like ``read``, with the ``commit`` that last set each row."""
+        folders = (commit or self.log.latest()).parts
+        return self._scan(folders if parts is None else {part: folders[part] for part in parts if part in folders})
+
+    def part(self, buckets: int | None = None) -> Column:
+        """The name of the part to which a row's key belongs."""
+        bucket = F.pmod(F.hash(*self._key), F.lit(buckets or self.log.latest().buckets or 1))
+        return F.concat_ws("_", F.lit(None) if self._section is None else self._section, bucket)
+
+    def parts_of(self, keys: DataFrame) -> set[str]:
+        """The parts to which some keys belong."""
+        return {part for (part,) in keys.select(self.part()).distinct().collect()}
+
+    def parts_in(self, sections: Iterable[int]) -> set[str]:
+        """All parts of some sections."""
+        wanted = set(map(str, sections))
+        return {part for part in self.log.latest().parts if part.rpartition("_")[0] in wanted}
 
     def upsert(
-        self, rows: DataFrame, after: Commit | None = None, marks: Mapping[str, list[int]] | None = None
+        self,
+        rows: DataFrame,
+        after: Commit | None = None,
+        marks: Mapping[str, list[int]] | None = None,
+        reported: Sequence[str] = (),
+        by_key: bool = False,
     ) -> DataFrame:
         """Write ``rows``, one per key, and return them as read back. Without rows the table stays as it is.
 
         If the rows were computed from this table, pass the commit they were read at as ``after``: the
-        write then fails rather than undo what another job wrote meanwhile. ``marks`` record the
-        caller's progress in the same commit as the rows.
+        write then fails rather than undo what another job wrote meanwhile. ``marks`` record the caller's
+        progress in the same commit as the rows. ``reported`` columns are returned but are not the table's.
+        Rows that are already partitioned ``by_key``, by a number from ``partitions_for``, are not shuffled.
         """
         after = after or self.log.latest()
-        number = after.number + 1
-        patch = self._write(rows.withColumn(COMMIT, F.lit(number)), after)
-        written = self._scan([patch.name])
-        if not marks and written.isEmpty():
-            patch.discard()
-            return self._scan([]).drop(COMMIT)
-        patches = [*after.patches, patch.name]
-        if len(patches) > MAX_PATCHES:
-            patches = [self._write(self._newest(patches), after).name]
-        self.log.add(Commit(number, after.base, patches, {**after.marks, **(marks or {})}))
-        return written.drop(COMMIT)
+        number, buckets = after.number + 1, after.buckets or self._buckets_for(rows)
+        schema = StructType([*self._schema, *[rows.schema[name] for name in reported]])
+        folder = self.log.new_folder(after)
+        written = self._write(rows.withColumn(COMMIT, F.lit(number)).to(schema), folder, buckets, gather=not by_key)
+        if not written and not marks:
+            folder.discard()
+            return self._scan({}, schema).drop(COMMIT)
+
+        if written.keys() & after.parts.keys():
+            old, new = self.read_with_commits(after, written), self._scan(written).select(*self._key)
+            others = old.join(new, [old[name].eqNullSafe(new[name]) for name in self._key], "left_anti")
+            self._write(others, folder, buckets, gather=True)
+        self.log.add(Commit(number, None, after.parts | written, buckets, {**after.marks, **(marks or {})}))
+        return self._scan(written, schema).where(F.col(COMMIT) == number).drop(COMMIT)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
         before = self.log.latest()
-        self._rebase(rows.withColumn(COMMIT, F.lit(before.number + 1)), before)
+        self._rewrite(rows.withColumn(COMMIT, F.lit(before.number + 1)).to(self._schema), before)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder of its own, which reads as a plain scan."""
+        """Rewrite the table into one folder, in as many buckets as suit its present size."""
         before = self.log.latest()
-        self._rebase(self.read_with_commits(before), before)
+        self._rewrite(self.read_with_commits(before), before)
 
-    def _rebase(self, rows: DataFrame, after: Commit) -> None:
-        self.log.add(Commit(after.number + 1, self._write(rows, after).name, marks=after.marks))
+    def _rewrite(self, rows: DataFrame, after: Commit) -> None:
+        folder, buckets = self.log.new_folder(after), self._buckets_for(rows)
+        parts = self._write(rows, folder, buckets, gather=True)
+        self.log.add(Commit(after.number + 1, folder.name, parts, buckets, after.marks))
 
-    def _write(self, rows: DataFrame, after: Commit) -> NewFolder:
-        folder = self.log.new_folder(after)
-        rows.to(self._schema).write.parquet(folder.path)
-        return folder
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        if not names:
-            return self.spark.range(0).select().to(self._schema).where(F.lit(False))
-        return self.spark.read.schema(self._schema).parquet(*map(self.log.folder, names))
-
-    def _newest(self, patches: Sequence[str]) -> DataFrame:
-        rows = self._scan(patches)
-        if len(patches) == 1:
-            return rows
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc(COMMIT))
-        return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
+    def _buckets_for(self, rows: DataFrame) -> int:
+        return min(partitions_for(rows, BUCKET_BYTES), MAX_BUCKETS) if self._hashed else 1
+
+    def _write(self, rows: DataFrame, folder: NewFolder, buckets: int, gather: bool) -> dict[str, str]:
+        """Add rows to a folder and list its parts. Gathering keeps every task from making a file in every part."""
+        filed = rows.withColumn(_PART, self.part(buckets))
+        (filed.hint("rebalance", _PART) if gather else filed).write.parquet(folder.path, "append", _PART)
+        return {name.removeprefix(f"{_PART}="): folder.name for name in folder.names(f"{_PART}=*")}
+
+    def _scan(self, parts: Mapping[str, str], schema: StructType | None = None) -> DataFrame:
+        paths = [f"{self.log.folder(folder)}/{_PART}={part}" for part, folder in parts.items()]
+        return read_parquet(self.spark, schema or self._schema, paths)

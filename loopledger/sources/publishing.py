@@ -28,11 +28,15 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
-    """What is in force: a ``base`` folder, later ``patches`` to it, and the writers' progress ``marks``."""
+    """What is in force: the folder of each of some named ``parts``, and ``base`` if one folder has it all.
+
+    ``buckets`` is the number of hash buckets of a keyed table, and ``marks`` are its writers' progress.
+    """
 
     number: int = 0
     base: str | None = None
-    patches: list[str] = field(default_factory=list)
+    parts: dict[str, str] = field(default_factory=dict)
+    buckets: int = 0
     marks: dict[str, list[int]] = field(default_factory=dict)
 
 
@@ -57,8 +61,8 @@ class CommitLog:
         return NewFolder(self._spark, self._path, f"data-{after.number + 1:08d}")
 
     def folder(self, name: str) -> str:
-        """The path of a data folder. A commit may also name files elsewhere, by their full URI."""
-        return name if ":" in name else f"{self._path}/{name}"
+        """The path of a data folder."""
+        return f"{self._path}/{name}"
 
     def add(self, commit: Commit) -> None:
         """Put a commit in force, unless its number is taken."""
@@ -70,11 +74,10 @@ class CommitLog:
     def superseded(self) -> list[str]:
         """The data folders that are not in force and that no write still under way can commit."""
         commit = self.latest()
-        return [
-            self.folder(name)
-            for name in Location(self._spark, self._path).names("data-*-*")
-            if int(name.split("-")[1]) <= commit.number and name not in (commit.base, *commit.patches)
-        ]
+        in_force = {commit.base, *commit.parts.values()}
+        output = Location(self._spark, self._path)
+        settled = [name for name in output.names("data-*-*") if int(name.split("-")[1]) <= commit.number]
+        return [self.folder(name) for name in settled + output.names("_superseded-*") if name not in in_force]
 
     def _file(self, number: int) -> str:
         return f"{self._path}/_commits/{number:08d}.json"
@@ -99,10 +102,17 @@ def is_published(spark: SparkSession, path: str) -> bool:
 
 
 def current_folder(spark: SparkSession, path: str) -> str:
-    """The folder that holds the current content of ``path``; ``path`` itself if it is a plain folder."""
+    """The folder that holds the current content of ``path``; ``path`` itself if it is a plain folder.
+
+    Raises ValueError if the content is spread over several, rather than name one that has only some of it.
+    """
     log = CommitLog(spark, path)
-    base = log.latest().base
-    return log.folder(base) if base else path.rstrip("/")
+    commit = log.latest()
+    folders = set(commit.parts.values()) or {commit.base}
+    if len(folders) > 1:
+        raise ValueError(f"the content of {path} lies in {len(folders)} folders; see its last commit")
+    (name,) = folders
+    return log.folder(name) if name else path.rstrip("/")
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopledger.operators.integrity import column_manifest
-from loopledger.sources.publishing import replacing
-from loopledger.sources.tables import Origin, SourceTables, open_origin, read_table, table_path
+from loopledger.sources.catalog import follow_changes
+from loopledger.sources.publishing import Commit, CommitLog
+from loopledger.sources.tables import Origin, SourceTables, for_each_table, open_origin, read_table, table_path
 
 
 class BadCopy(RuntimeError):
@@ -19,32 +18,41 @@ class BadCopy(RuntimeError):
 
 
 def take_snapshot(spark: SparkSession, origin: Origin | str, path: str) -> DataFrame:
-    """Copy the seven tables to ``path``, a folder each, and return the manifest of the copy.
+    """``copy_source``, returning the manifest of the copy."""
+    return column_manifest(copy_source(spark, origin, path).by_name())
 
-    The copy replaces the previous snapshot only once every table has the declared schema and holds
-    the same rows as its source. ``path`` then serves any job as its source.
+
+def copy_source(spark: SparkSession, origin: Origin | str, path: str) -> SourceTables:
+    """Copy the seven tables to ``path``, a folder each and in their declared types, and read them back.
+
+    The copy replaces the previous one only once every table holds the same rows as its source. ``path``
+    then serves any job as its source.
     """
     origin = open_origin(origin)
-    _for_each_table(spark, lambda table: origin.check(spark, table))
-    with replacing(spark, path) as folder:
-        _for_each_table(spark, lambda table: _copy(spark, origin, table, folder))
-    return column_manifest(SourceTables.read(spark, folder).by_name())
-
-
-def _for_each_table(spark: SparkSession, action: Callable[[str], None]) -> None:
-    """Act on all tables side by side, so that the small ones need not wait for the large one."""
-    tables = SourceTables.names()
-    with ThreadPoolExecutor(len(tables)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), table) for table in tables]
-    for finished in running:
-        finished.result()
-
-
-def _copy(spark: SparkSession, origin: Origin, table: str, folder: str) -> None:
-    rows = origin.read(spark, table)
-    rows.write.parquet(table_path(spark, folder, table))
-    if _fingerprint(rows) != _fingerprint(read_table(spark, folder, table)):
-        raise BadCopy(f"the copy of {table} differs from its source")
+    for_each_table(spark, SourceTables.names(), lambda table: origin.check(spark, table))
+    replace_tables(spark, path, SourceTables.read(spark, origin).by_name(), verify=True)
+    return SourceTables.read(spark, path)
+
+
+def replace_tables(
+    spark: SparkSession, path: str, tables: Mapping[str, DataFrame], after: Commit | None = None, verify: bool = False
+) -> None:
+    """Write some tables of the copy at ``path`` whole. They change together or not at all; the others stay.
+
+    If they were computed from the copy, pass the commit that was read as ``after``.
+    """
+    log = CommitLog(spark, path)
+    after = after or log.latest()
+    folder = log.new_folder(after)
+
+    def write(table: str) -> None:
+        tables[table].write.parquet(table_path(spark, folder.path, table))
+        if verify and _fingerprint(tables[table]) != _fingerprint(read_table(spark, folder.path, table)):
+            raise BadCopy(f"the copy of {table} differs from its source")
+
+    for_each_table(spark, tables, write)
+    log.add(Commit(after.number + 1, parts=after.parts | dict.fromkeys(tables, folder.name)))
+    follow_changes(spark, path, list(tables))
 
 
 def _fingerprint(rows: DataFrame) -> tuple:

@@ -69,9 +69,9 @@ def sync_feed(source: SourceTables, feed: DataFrame, store: Store) -> DataFrame:
 class ResumableSync:
     """A sync in several commits that can stop between any two and be taken up again.
 
-    The first run stages the updates beside the store, so that all runs write the same extract. A batch
-    is recorded as finished in the very commit that stores it. Runs with the same ``name`` and settings
-    continue one sync; give the next sync another name.
+    The first run stages the updates beside the store, so that all runs write the same extract. A batch is
+    a set of the store's buckets and reads no others. It is recorded as finished in the very commit that stores
+    it. Runs with the same ``name`` and settings continue one sync; give the next sync another name.
     """
 
     source: SourceTables
@@ -86,15 +86,15 @@ class ResumableSync:
 
     def run(self, max_batches: int | None = None) -> bool:
         """Write the batches that are left, or only so many of them. Returns whether all are finished."""
-        updates = self._staged_updates()
+        table, updates = self.store.table, self._staged_updates()
         attempts = self._attempts()
         attempt = max(attempts, default=0) + 1
         for batch in range(len(attempts), self.batches)[:max_batches]:
             before = self.store.version()
-            stored = self.store.read(before).where(self._batch_of_document() == batch)
+            own = updates.where(F.col("batch") == batch)
             attempts = [*attempts, attempt]
-            merged = merge_documents(stored, updates.where(F.col("batch") == batch))
-            self.store.table.upsert(merged, after=before, marks={self._job: attempts})
+            merged = merge_documents(table.read(before, table.parts_of(own)), own)
+            table.upsert(merged, after=before, marks={self._job: attempts})
         return len(attempts) == self.batches
 
     def outcomes(self) -> DataFrame:
@@ -113,12 +113,14 @@ class ResumableSync:
         return self.store.version().marks.get(self._job, [])
 
     def _batch_of_document(self) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.lit(self.batches))
+        return self.store.table.part().cast("int") % self.batches
 
     def _staged_updates(self) -> DataFrame:
         spark, path = self.store.table.spark, f"{self.store.path}/staged/{self._job}"
         if not is_published(spark, path):
             updates = extract_updates(self.source, self.selection)
+            if self.store.table.is_new():
+                self.store.table.replace(updates.select("doc_id").limit(0))
             with replacing(spark, path) as folder:
                 updates.withColumn("batch", self._batch_of_document()).write.parquet(folder, partitionBy="batch")
         return spark.read.schema(f"{UPDATE_SCHEMA}, batch int").parquet(current_folder(spark, path))

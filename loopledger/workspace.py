@@ -7,13 +7,15 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loopledger.filesystem import Location, NewFolder
 from loopledger.session import is_single_machine
@@ -62,18 +64,26 @@ def short_lived_scratch() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a shared Parquet table and read on from there.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a shared Parquet table and read on from there, in their session or another.
 
     This cuts the lineage, and it tells the planner the true size: the table is broadcast in a
     join only if it is under the session's threshold, and shuffled with skew handling otherwise.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+    """Read some folders, which may be none."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select().to(fields.toNullable()).where(F.lit(False))
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the Python workers, once per application, so that it need not be installed there."""
     if spark.sparkContext in _supplied:

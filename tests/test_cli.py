@@ -44,10 +44,11 @@ def test_a_compacted_store_needs_neither_its_export_nor_its_superseded_folders(s
     main(["compact", out_dir])
     capsys.readouterr()
     main(["superseded", out_dir])
-    (superseded,) = capsys.readouterr().out.split()
+    superseded = capsys.readouterr().out.split()
+    assert len(superseded) == 2
     assert stored_members(spark, out_dir) == before
     in_use = DocumentStore(spark, out_dir).read().inputFiles()
-    assert not any(superseded in file or data in file for file in in_use)
+    assert not any(folder in file for file in in_use for folder in (*superseded, data))
 
 
 def test_run_a_job_and_keep_its_result(spark, data, out_dir):

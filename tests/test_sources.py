@@ -1,6 +1,8 @@
 """Tables, snapshots, published folders and document files. The corrupted texts are made up for the tests."""
 
 import uuid
+from collections import Counter
+from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
@@ -11,19 +13,18 @@ from pyspark.sql import functions as F
 
 from loopledger.filesystem import Location
 from loopledger.operators.integrity import column_manifest
-from loopledger.plans.exports import build_documents
+from loopledger.plans.exports import build_documents, export_active_features, export_bulk_requests
 from loopledger.plans.history import yearly_history
-from loopledger.sources import keyed_table
 from loopledger.sources.document_files import load_document_files, read_document_files
 from loopledger.sources.document_store import DocumentStore
 from loopledger.sources.keyed_table import KeyedTable
-from loopledger.sources.publishing import ConcurrentWrite
+from loopledger.sources.publishing import ConcurrentWrite, current_folder
 from loopledger.sources.schemas import SchemaMismatch
 from loopledger.sources.snapshot import take_snapshot
 from loopledger.sources.tables import DatabaseSource, FileSource, SourceTables, read_table
 from loopledger.workspace import materialize, shared_folder, short_lived_scratch
 from tests import naive
-from tests.support import assert_same, plan_of, rows_of, table_rows, tuples_of
+from tests.support import arrow_table, assert_same, plan_of, rows_of, table_rows, tuples_of
 
 PAIR = "key int, value string"
 
@@ -59,12 +60,23 @@ def test_upserts_replace_all_older_rows_of_their_keys(spark, table):
     assert table.read(original).where("value = 'a'").count() == 2
 
 
-def test_many_patches_are_folded_into_one(spark, table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_PATCHES", 2)
-    for step in range(4):
-        table.upsert(spark.createDataFrame([(step, "own"), (9, f"step {step}")], PAIR))
-    assert len(table.log.latest().patches) == 2
-    assert tuples_of(table.read()) == [(0, "own"), (1, "own"), (2, "own"), (3, "own"), (9, "step 3")]
+def test_an_upsert_rewrites_only_the_parts_that_it_touches(spark, table, out_dir):
+    table.replace(spark.createDataFrame([(key, "old") for key in range(100)], PAIR))
+    before = table.log.latest().parts
+    assert spark.read.parquet(current_folder(spark, out_dir)).count() == 100
+    assert tuples_of(table.upsert(spark.createDataFrame([(9, "new")], PAIR))) == [(9, "new")]
+    assert len(table.log.latest().parts.items() - before.items()) == 1 < len(before)
+    assert tuples_of(table.read()) == [(key, "new" if key == 9 else "old") for key in range(100)]
+    with pytest.raises(ValueError, match="lies in 2 folders"):
+        current_folder(spark, out_dir)
+
+
+def test_a_store_does_not_depend_on_the_export_that_it_started_from(spark, tables, out_dir):
+    documents = [(doc_id, "1-a", "{}") for doc_id in "123"]
+    export = f"{tables(stored_docs=documents)}/stored_docs.parquet"
+    DocumentStore(spark, out_dir, export)
+    pq.write_table(arrow_table("stored_docs", documents[:1]), export)
+    assert tuples_of(DocumentStore(spark, out_dir, export).read()) == documents
 
 
 def test_a_write_based_on_an_outdated_read_is_refused(spark, table):
@@ -121,6 +133,43 @@ def test_a_database_is_read_in_parallel_and_does_the_filtering(spark, database):
     assert "GreaterThanOrEqual(version,2014-01-01)" in plan.replace("VERSION", "version")
 
 
+def test_connections_share_a_table_evenly_although_a_few_ids_are_huge(spark, database):
+    ids = spark.range(0, 48_000, 16).union(spark.range(7 * 10**12, 7 * 10**12 + 5)).union(spark.range(-3, 0))
+    ids.union(spark.sql("SELECT NULL")).selectExpr("id AS VDS_ID", "id AS GID").write.jdbc(database.url, "clustered")
+    rows = DatabaseSource(database.url, relations={"point_links": "clustered"}).read(spark, "point_links")
+    shares = Counter(task for (task,) in rows.select(F.spark_partition_id()).collect())
+    assert shares.total() == 3009
+    assert max(shares.values()) < 1.2 * 3009 / 16
+
+
+def test_a_database_may_have_timestamps_and_wide_numbers(spark, database, configure):
+    configure({"spark.sql.session.timeZone": "Pacific/Kiritimati"})
+    spark.sql(
+        """SELECT 7000000000000::decimal(20,0) AS ID, TIMESTAMP_NTZ '2014-12-31 23:59:59.999999' AS VERSION,
+                  3L AS LANES, 0.7::decimal(30,12) AS SEGMENT_LENGTH"""
+    ).write.jdbc(database.url, "natural_types")
+    source = DatabaseSource(database.url, relations={"detector_versions": "natural_types"})
+    assert tuples_of(source.read(spark, "detector_versions")) == [(7 * 10**12, date(2014, 12, 31), 3, Decimal("0.7"))]
+
+
+@pytest.mark.parametrize(
+    ("column", "value", "complaint"),
+    [
+        ("segment_length", Decimal("0.7001"), "detector_versions.segment_length: 0.7001 does not fit"),
+        ("segment_length", Decimal(10**6), "detector_versions.segment_length: 1000000 does not fit"),
+        ("id", Decimal(2**63), "detector_versions.id: 9223372036854775808 does not fit"),
+        ("id", Decimal("1.5"), "detector_versions.id: 1.5 does not fit"),
+        ("lanes", 2**31, "detector_versions.lanes: 2147483648 does not fit"),
+        ("version", "2014-12-31", "detector_versions: version is string"),
+    ],
+)
+def test_a_value_that_would_change_fails_the_load(spark, tables, out_dir, column, value, complaint):
+    data, row = tables(), {"id": 1, "version": datetime(2014, 12, 31, 23), "lanes": 3, "segment_length": Decimal(1)}
+    pq.write_table(pa.Table.from_pylist([row | {column: value}]), f"{data}/detector_versions.parquet")
+    with pytest.raises(Exception, match=complaint):
+        take_snapshot(spark, data, out_dir)
+
+
 def test_a_database_table_that_lacks_a_column_is_refused(spark, database):
     with pytest.raises(SchemaMismatch, match="type_id is absent"):
         DatabaseSource(database.url, relations={"detector_types": "point_links"}).check(spark, "detector_types")
@@ -154,6 +203,17 @@ def test_a_rerun_replaces_the_published_documents(spark, awkward, out_dir):
     assert tuples_of(read_document_files(spark, out_dir), "doc_id", "doc") == [("0", rerun.first().doc)]
 
 
+@pytest.mark.parametrize(
+    "job", [build_documents, export_bulk_requests, export_active_features], ids=lambda job: job.__name__
+)
+def test_a_plain_read_of_an_export_gives_exactly_its_last_run(spark, awkward, tables, out_dir, job):
+    lookups = {"point_links": [(41, 1)], "geo_points": [(1, 8, 50)], "detector_districts": [(41, 99)]}
+    job(spark, awkward, out_dir)
+    job(spark, tables(detectors=[(41, "Only")], detector_versions=[(41, "2014-05-01")], **lookups), out_dir)
+    for lines in (spark.read.text(out_dir), spark.read.text(out_dir, recursiveFileLookup=True)):
+        assert ['"Only"' in row.value for row in lines.collect()] == [True]
+
+
 def test_intermediate_data_goes_to_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     files = materialize(spark.range(3)).inputFiles()

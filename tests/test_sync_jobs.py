@@ -11,6 +11,7 @@ from loopledger.plans import exports, stages, streams, syncs
 from loopledger.plans.history_sql import LAST_LINES, ROUNDED_POINTS, YEARLY_HISTORY
 from loopledger.plans.service_sql import ACTIVE_DETECTORS
 from loopledger.sources.document_store import DocumentStore
+from loopledger.sources.document_files import CURRENT_EDITION
 from loopledger.sources.publishing import current_folder
 from loopledger.sources.tables import SourceTables
 from tests import naive
@@ -45,7 +46,7 @@ def new_documents(updates):
 
 
 def published_lines(spark, path, pattern="part-*"):
-    files = Path(current_folder(spark, path)).glob(pattern)
+    files = Path(path, CURRENT_EDITION).glob(pattern)
     return [line.decode() for file in files for line in file.read_bytes().splitlines()]
 
 

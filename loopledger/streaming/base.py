@@ -1,15 +1,15 @@
 """What all streaming jobs share: starting, saving progress and catching up.
 
 Corrections arrive years late and must still count, so no job sets a watermark. State therefore
-grows with the data and is kept in RocksDB. Every write is safe to repeat, so a batch that is run
-again after a stop counts nothing twice.
+grows with the data and is kept in RocksDB or in Parquet. Every write is safe to repeat, so a batch
+that is run again after a stop counts nothing twice.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loopledger.session import SHUFFLE_PARTITIONS, default_settings, fixed_partitions
@@ -60,6 +60,8 @@ class StreamingJob(ABC):
                 query.stop()
         return self.read()
 
-    def open_table(self, name: str, schema: str, key: list[str]) -> KeyedTable:
-        """One of the job's tables."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def open_table(
+        self, name: str, schema: str, key: list[str], section: Column | None = None, hashed: bool = True
+    ) -> KeyedTable:
+        """One of the job's tables; see ``KeyedTable`` for its layout."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, section, hashed)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -88,6 +88,7 @@ class ServiceStatus(StreamingJob):
     """Per district and id, whether the id ``was_active`` by the loaded releases and ``is_active`` now.
 
     Only latest dates are kept, and taking a maximum twice changes nothing, so the table is its own state.
+    A batch reads the buckets of its own ids, and a whole district only if it brings that district a newer release.
     """
 
     KEY = ["district", "id"]
@@ -95,10 +96,12 @@ class ServiceStatus(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, versions: DataFrame, districts: DataFrame):
         super().__init__(spark, folder)
-        self.table = self.open_table("status", self.SCHEMA, self.KEY)
-        if self.table.is_new():
-            loaded = self._judged(district_spans(versions, districts).drop("deployed"))
-            self.table.replace(loaded.withColumn("was_active", F.col("is_active")))
+        self.table = self.open_table("status", self.SCHEMA, self.KEY, section=F.col("district"))
+        self.updates = self.open_table("updates", "district bigint, latest_update date", ["district"], hashed=False)
+        if self.updates.is_new():
+            loaded, is_active = with_latest_update(district_spans(versions, districts)), self._is_active()
+            self.table.replace(loaded.withColumns({"was_active": is_active, "is_active": is_active}))
+            self.updates.replace(self.table.read().select("district", "latest_update").distinct())
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         listings = feed.select("district_id", "id", "version").toDF(*self.KEY, "latest").dropna()
@@ -109,23 +112,29 @@ class ServiceStatus(StreamingJob):
 
     @short_lived_scratch()
     def _apply(self, listings: DataFrame, _: int) -> None:
-        """Assess the touched districts afresh and write the rows that came out different."""
-        touched = materialize(listings.select("district").distinct())
-        held = self.table.read().join(touched, "district", "left_semi")
-        combined = (
-            held.withColumn("held_latest", F.col("latest"))
-            .unionByName(listings, allowMissingColumns=True)
-            .groupBy(*self.KEY)
-            .agg(
-                F.max("latest").alias("latest"),
-                F.max("held_latest").alias("held_latest"),
-                F.max("latest_update").alias("held_update"),
-                (F.count_if("was_active") > 0).alias("was_active"),
-            )
+        arrived = materialize(listings.groupBy(*self.KEY).agg(F.max("latest").alias("arrived")), self.spark)
+        held_update, newest = F.col("latest_update"), F.greatest("arrived", "latest_update")
+        districts = materialize(
+            arrived.groupBy("district")
+            .agg(F.max("arrived").alias("arrived"))
+            .join(self.updates.read(), "district", "left")
+            .select("district", newest.alias("latest_update"), (~newest.eqNullSafe(held_update)).alias("moved"))
+        )
+        moved = districts.where("moved")
+        parts = self.table.parts_of(arrived) | self.table.parts_in(row.district for row in moved.collect())
+        changed = (
+            self.table.read(parts=parts)
+            .drop("latest_update")
+            .join(arrived, self.KEY, "full")
+            .join(districts, "district")
+            .where("moved or latest is null or arrived > latest")
+            .withColumn("latest", F.greatest("latest", "arrived"))
+            .fillna({"was_active": False})
         )
-        changed = "not (latest <=> held_latest and latest_update <=> held_update)"
-        self.table.upsert(self._judged(combined).where(changed))
+        self.table.upsert(changed.withColumn("is_active", self._is_active()))
+        # Written last, so that a batch that is run again still finds the districts that it moves.
+        self.updates.upsert(moved)
 
     @staticmethod
-    def _judged(listings: DataFrame) -> DataFrame:
-        return with_latest_update(listings).withColumn("is_active", F.col("latest") == F.col("latest_update"))
+    def _is_active() -> Column:
+        return F.col("latest") == F.col("latest_update")

@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loopledger.filesystem import Location
-from loopledger.operators.history import describe_detectors
-from loopledger.operators.merge import merge_documents
+from loopledger.functions.dates import spell_out_dates
+from loopledger.operators.history import describe_detectors, group_configurations
+from loopledger.operators.merge import merge_fetched
 from loopledger.operators.nesting import document_ids, history_by_document, updates_from_history
-from loopledger.operators.releases import CONFIGURATION, RELEASE_KEY
+from loopledger.operators.releases import CONFIGURATION
 from loopledger.operators.selection import Selection
 from loopledger.operators.skew import tally
 from loopledger.sources.document_store import DocumentStore
 from loopledger.sources.publishing import Commit
-from loopledger.sources.schemas import SCHEMAS
 from loopledger.sources.tables import SourceTables
 from loopledger.streaming.base import StreamingJob
-from loopledger.workspace import materialize
+from loopledger.streaming.journal import ReleaseLedger
+from loopledger.workspace import materialize, short_lived_scratch
 
 
 class YearlyConfigurations(StreamingJob):
     """From a stream of release rows, each registered detector's configurations per year and their dates.
 
-    A group's state is its own row of the table, so a batch touches only the groups it adds to.
+    Rows are kept as counts in a ledger, from which a batch rebuilds the detector-years that it touches.
     """
 
     KEY = ["id", "year", *CONFIGURATION]
@@ -36,30 +37,29 @@ class YearlyConfigurations(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, detectors: DataFrame):
         super().__init__(spark, folder)
         self.detectors = detectors.select("id", "name", "abs_pm")
-        self.table = self.open_table("configurations", self.SCHEMA, self.KEY)
+        self.ledger = ReleaseLedger(spark, f"{folder}/ledger")
+        self.table = self.open_table("configurations", self.SCHEMA, self.KEY, section=F.col("year"))
 
     def writers(self, releases: DataFrame) -> dict[str, DataStreamWriter]:
-        changed = releases.withColumn("year", F.year("version")).groupBy(*self.KEY).agg(
-            F.sort_array(F.collect_list("version")).cast("array<string>").alias("versions")
-        )
-        return {"configurations": changed.writeStream.outputMode("update").foreachBatch(self._apply)}
+        return {"configurations": releases.writeStream.foreachBatch(self._apply)}
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _apply(self, changed: DataFrame, _: int) -> None:
-        self.table.upsert(changed.join(self.detectors, "id"))
+    @short_lived_scratch()
+    def _apply(self, releases: DataFrame, batch: int) -> None:
+        so_far = self.ledger.enter(tally(releases).join(self.detectors, "id", "left_semi"), batch)
+        groups = group_configurations(so_far).join(self.detectors, "id")
+        self.table.upsert(groups.withColumn("versions", spell_out_dates(F.col("dates"), F.lit(1))))
 
 
 class ContinuousSync(StreamingJob):
     """Merges each batch of a stream of release rows into the documents it touches.
 
-    Each batch is tallied into a ledger under its own number, and the touched detectors' updates are
-    rebuilt from the whole ledger. So the store ends as one sync of all the rows would leave it.
+    Each batch is tallied into a ledger under its own number, and the detector-years that it touches are
+    rebuilt from there. So the store ends as one sync of all the rows would leave it.
     """
 
-    RELEASE = [*RELEASE_KEY, *CONFIGURATION]
-
     def __init__(
         self,
         spark: SparkSession,
@@ -72,8 +72,7 @@ class ContinuousSync(StreamingJob):
         super().__init__(spark, folder)
         self.store, self.selection = store, selection
         self.described = materialize(describe_detectors(selection.narrow(source)))
-        ledger_schema = f"{SCHEMAS['detector_versions']}, copies bigint, batch bigint"
-        self.ledger = self.open_table("ledger", ledger_schema, [*self.RELEASE, "batch"])
+        self.ledger = ReleaseLedger(spark, f"{folder}/ledger")
         self.starting_version = self._starting_version()
 
     def writers(self, releases: DataFrame) -> dict[str, DataStreamWriter]:
@@ -83,37 +82,36 @@ class ContinuousSync(StreamingJob):
         """The documents that had an update, with their ``status`` against the store at the start."""
         return self.store.read_with_status(self.starting_version).where("status != 'untouched'")
 
+    @short_lived_scratch()
     def _apply(self, releases: DataFrame, batch: int) -> None:
-        arrived = self.ledger.upsert(tally(releases).withColumn("batch", F.lit(batch)))
-        if arrived.isEmpty():
+        so_far = self.ledger.enter(tally(releases), batch)
+        if so_far.isEmpty():
             return
-        so_far = (
-            self.ledger.read()
-            .join(arrived.select("id").distinct(), "id", "left_semi")
-            .groupBy(*self.RELEASE)
-            .agg(F.sum("copies").alias("copies"))
-        )
         updates = updates_from_history(history_by_document(self.described, so_far))
-        before, touched = self.store.version(), document_ids(arrived)
-        merged = merge_documents(self.store.read(before, touched), updates)
-        judged = self._judged_against(self.store.read(self.starting_version, touched), merged)
-        self.store.table.upsert(judged, after=before)
+        before = self.store.version()
+        stored = self.store.read_with_status(self.starting_version, before, among=document_ids(so_far))
+        fetched = updates.join(stored.drop("changes").withColumnRenamed("status", "earlier"), "doc_id", "left")
+        self._undo_merges(self.store.table.upsert(self._merged(fetched), before, reported=["undo"], by_key=True))
 
     @staticmethod
-    def _judged_against(originals: DataFrame, merged: DataFrame) -> DataFrame:
-        """Report against the store at the start, and undo earlier batches' merges of a rejected document.
+    def _merged(fetched: DataFrame) -> DataFrame:
+        """Merge, reporting against the store at the start: what was inserted or rejected ``earlier`` stays so."""
+        earlier, status = F.col("earlier"), F.col("status")
+        merged = merge_fetched(fetched.withColumn("kept", F.when(earlier == "rejected", F.col("doc"))))
+        settled = F.when(earlier.isin("inserted", "rejected"), earlier).otherwise(status)
+        undo = (settled == "rejected") & earlier.isin("merged", "rejected")
+        return merged.withColumns({"doc": F.coalesce("kept", "doc"), "status": settled, "undo": undo})
+
+    def _undo_merges(self, written: DataFrame) -> None:
+        """Give a rejected document its text from the start, in case earlier batches had merged into it.
 
         A document that another job has written since, and so has a new revision, is left as it is.
         """
-        original = originals.toDF("doc_id", "original_rev", "original_doc")
-        is_rejected, is_new = F.col("status") == "rejected", F.col("original_doc").isNull()
-        restore = is_rejected & ~is_new & F.col("rev").eqNullSafe(F.col("original_rev"))
-        return merged.join(original, "doc_id", "left").withColumns(
-            {
-                "doc": F.when(restore, F.col("original_doc")).otherwise(F.col("doc")),
-                "status": F.when(is_new & ~is_rejected, "inserted").otherwise(F.col("status")),
-            }
-        )
+        rejected, before = written.where("undo").withColumnRenamed("doc", "merged_doc"), self.store.version()
+        if not rejected.isEmpty():
+            originals = self.store.read(self.starting_version, among=rejected).withColumnRenamed("rev", "first_rev")
+            restored = rejected.join(originals, "doc_id").where("rev <=> first_rev and doc != merged_doc")
+            self.store.table.upsert(restored, before)
 
     def _starting_version(self) -> Commit:
         """The store's version when this job first ran."""

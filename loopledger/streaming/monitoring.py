@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loopledger.functions.common import or_zero
-from loopledger.functions.dates import time_slot, utc_day
+from loopledger.functions.dates import SECONDS_PER_DAY, time_slot, utc_day
 from loopledger.streaming.base import StreamingJob
+from loopledger.streaming.journal import Journal
 from loopledger.workspace import materialize, short_lived_scratch
 
 OVERDUE_DAYS = 30
@@ -29,7 +30,7 @@ class DailyArrivals(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = self.open_table("daily_arrivals", self.SCHEMA, self.KEY)
+        self.table = self.open_table("daily_arrivals", self.SCHEMA, self.KEY, section=F.year("day"), hashed=False)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         day = utc_day(F.col("sent_at"))
@@ -77,7 +78,7 @@ class ReleaseDeliveries(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = self.open_table("deliveries", self.SCHEMA, [*self.RELEASE, "started_at"])
+        self.table = self.open_table("deliveries", self.SCHEMA, [*self.RELEASE, "started_at"], hashed=False)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         slots = (
@@ -119,7 +120,7 @@ class RacingPuts(StreamingJob):
 
     Joining the streams would pair every put of a busy detector with every one of its lines. Instead
     both are filed as events by document and hour, and a put's lines are counted as the difference of
-    two running totals. A batch recounts only the hours that it touches.
+    two running totals. A batch reads only the days, and recounts only the hours, that it touches.
     """
 
     EVENT_SCHEMA = "doc_id string, hour bigint, is_put boolean, event_id bigint, sent_at timestamp"
@@ -127,8 +128,10 @@ class RacingPuts(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = self.open_table("events", self.EVENT_SCHEMA, ["doc_id", "hour", "is_put", "event_id"])
-        self.table = self.open_table("racing_puts", self.SCHEMA, ["put_id"])
+        day = F.floor(F.col("hour") * RACE_SECONDS / SECONDS_PER_DAY)
+        self.events = Journal(spark, f"{folder}/events", self.EVENT_SCHEMA, day)
+        week = time_slot(F.col("sent_at"), 7 * SECONDS_PER_DAY)
+        self.table = self.open_table("racing_puts", self.SCHEMA, ["put_id", "sent_at"], section=week, hashed=False)
 
     def writers(self, puts: DataFrame, feed: DataFrame) -> dict[str, DataStreamWriter]:
         sent = puts.select("doc_id", F.lit(True), "put_id", "sent_at")
@@ -142,12 +145,14 @@ class RacingPuts(StreamingJob):
 
     @short_lived_scratch()
     def _apply(self, batch: DataFrame, _: int) -> None:
-        arrived = self.events.upsert(batch.distinct())
+        arrived, hour = materialize(batch.distinct(), self.spark), F.col("hour")
+        self.events.append(arrived)
         touched = arrived.select("doc_id", self._hours_affected().alias("hour")).distinct()
         events = materialize(
-            self.events.read()
+            self.events.read(near=arrived.select(F.explode(F.sequence(hour - 1, hour + 1)).alias("hour")))
             .withColumn("hour", self._hours_affected())
             .join(touched, ["doc_id", "hour"], "left_semi")
+            .distinct()
         )
         puts = events.where("is_put").withColumnRenamed("event_id", "put_id")
         self.table.upsert(puts.join(self._recent_lines(events), ["doc_id", "hour", "sent_at"]))

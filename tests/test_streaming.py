@@ -1,6 +1,7 @@
 """Streams end the same whatever the order and batching, and whatever stops them on the way."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from loopledger.streaming.feed import CurrentAttributes, LineIngest, ServiceStat
 from loopledger.streaming.history import ContinuousSync, YearlyConfigurations
 from loopledger.streaming.monitoring import DailyArrivals, RacingPuts, ReleaseDeliveries
 from loopledger.sync import sync
+from loopledger.workspace import read_parquet
 from tests.support import arrow_table, assert_same, sql_rows, table_rows, tuples_of
 
 # Each job with the static tables it takes, the tables it streams, and what it must end with.
@@ -143,6 +145,71 @@ def test_a_replay_comes_in_several_batches_and_a_rerun_adds_none(spark, awkward,
     assert table.log.latest().number == 3
 
 
+def test_a_table_of_several_files_is_replayed_where_it_is(spark, awkward, tmp_path, out_dir):
+    folder = tmp_path / "release_feed.parquet"
+    folder.mkdir()
+    for number, rows in enumerate(shuffled_parts(awkward, "release_feed", 6)):
+        pq.write_table(arrow_table("release_feed", rows), folder / f"{number}.parquet")
+    result = streams.stream_daily_arrivals(spark, str(tmp_path), out_dir)
+    assert_same(result, sql_rows(awkward, streams_sql.DAILY_ARRIVALS))
+    assert DailyArrivals(spark, out_dir).table.log.latest().number == 3
+    assert not Path(out_dir, "arrivals").exists()
+
+
+@pytest.fixture
+def opened(monkeypatch):
+    """Names the folders of a table that have been read since it was last asked."""
+    paths = []
+
+    def recording(spark, schema, folders):
+        paths.extend(folders)
+        return read_parquet(spark, schema, folders)
+
+    def since_last_asked(*tables):
+        listing = " ".join(paths)
+        paths.clear()
+        return [set(re.findall(rf"/{table}/\S*=(\w+)", listing)) for table in tables]
+
+    for module in ("sources.keyed_table", "streaming.journal"):
+        monkeypatch.setattr(f"loopledger.{module}.read_parquet", recording)
+    return since_last_asked
+
+
+def test_a_continuous_sync_reads_one_year_and_one_bucket_for_one_row(spark, awkward, tmp_path, out_dir, opened):
+    job = ContinuousSync(spark, out_dir, SourceTables.read(spark, awkward), seeded_store(spark, awkward, out_dir))
+    inbox = Inbox(spark, tmp_path, "detector_versions")
+    for rows in (table_rows(awkward, inbox.table), [(0, "2013-05-01")]):
+        opened()
+        inbox.deliver(rows)
+        job.start(inbox.stream)[0].awaitTermination()
+    years, buckets = opened("ledger", "store")
+    assert years == {"2013"} and len(buckets) == 1
+
+
+def test_racing_puts_read_only_the_days_around_a_batch(spark, tmp_path, out_dir, opened):
+    job, puts, feed = RacingPuts(spark, out_dir), *[Inbox(spark, tmp_path, name) for name in JOBS[RacingPuts][1]]
+    feed.deliver([{"line_id": day, "id": 1, "sent_at": f"1970-01-0{day} 23:50:00"} for day in range(1, 9)])
+    job.catch_up(puts.stream, feed.stream)
+    opened()
+    puts.deliver([{"put_id": 1, "doc_id": "1", "sent_at": "1970-01-05 00:10:00"}])
+    assert tuples_of(job.catch_up(puts.stream, feed.stream), "lines", "last_line_id") == [(1, 4)]
+    assert opened("events") == [{"3", "4"}]
+
+
+def test_a_district_is_read_whole_only_for_a_newer_release(spark, tables, tmp_path, out_dir, opened):
+    ids = range(400)
+    data = tables(detector_versions=[(n, "2016-01-01") for n in ids], detector_districts=[(n, n % 2) for n in ids])
+    source, inbox = SourceTables.read(spark, data), Inbox(spark, tmp_path, "release_feed")
+    job, parts = ServiceStatus(spark, out_dir, source.detector_versions, source.detector_districts), []
+    for version in ("2015-01-01", "2017-01-01"):
+        opened()
+        inbox.deliver([{"line_id": 1, "id": 999, "district_id": 1, "version": version}])
+        job.start(inbox.stream)[0].awaitTermination()
+        parts += opened("status")
+    assert len(parts[0]) == 1 and parts[1] == job.table.parts_in([1])
+    assert tuples_of(job.read().where("district = 1 and is_active"), "id") == [(999,)]
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, awkward):
     before = spark.conf.getAll
     streams.stream_ingest_releases(spark, awkward)

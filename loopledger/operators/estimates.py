@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopledger.operators.service import district_members
+from loopledger.operators.skew import salted_join
 from loopledger.operators.stacking import with_blank_row
 
 # 2^14 registers give a standard error of 0.8 %.
@@ -52,8 +53,7 @@ def length_quantiles(versions: DataFrame, types: DataFrame) -> DataFrame:
     thousandths = (F.col("segment_length") * 1000).cast("bigint")
     shares = [percent / 100 for percent in PERCENTS]
     return (
-        versions.where("segment_length > 0")
-        .join(typed, "id")
+        salted_join(versions.where("segment_length > 0"), typed, "id", ["version", "segment_length"])
         .groupBy("type_id", F.year("version").alias("year"))
         .agg(F.count("*").alias("n"), F.percentile_approx(thousandths, shares, QUANTILE_ACCURACY).alias("cuts"))
         .select("*", F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "cuts")).alias("percent", "cut"))

@@ -19,6 +19,11 @@ from loopledger.operators.skew import tally
 from loopledger.operators.stacking import with_blank_row
 from loopledger.sources.tables import SourceTables
 
+# What tells the rows of the history apart.
+GROUP_KEY = (
+    "id name cal_pm abs_pm latitude longitude lanes segment_length freeway_id freeway_dir type_id district_id year gid"
+).split()
+
 
 def attach_point(rows: DataFrame, points: DataFrame, how: str = "left") -> DataFrame:
     """Add the point that ``gid`` leads to. ``gid`` becomes the point's own, so null for a dangling link."""

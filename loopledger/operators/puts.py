@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from loopledger.functions import json_values as J
 from loopledger.functions.common import bind, or_zero, unless_null
-from loopledger.functions.documents import PROPERTIES, year_objects
-from loopledger.operators.skew import with_group_totals
+from loopledger.functions.documents import PROPERTIES, open_document, year_objects
+from loopledger.operators.contents import lookup
+from loopledger.operators.skew import salted_join, with_group_totals
 from loopledger.workspace import materialize
 
 
@@ -19,13 +20,10 @@ def judge_puts(stored: DataFrame, puts: DataFrame) -> DataFrame:
     puts that carry the stored revision, or none for a new document, the first sent is accepted and
     has ``replaced`` or ``created`` the document. That uses the revision up: the rest are a ``conflict``.
     """
-    body_id = bind(J.parse(F.col("doc"), "struct<_id:variant>")["_id"], J.as_string)
+    body_id = bind(open_document(F.col("doc"), "struct<_id:variant>")["_id"], J.as_string)
     revisions = stored.select("doc_id", F.col("rev").alias("stored_rev"), F.lit(True).alias("is_stored"))
-    checked = materialize(
-        puts.dropDuplicates(["put_id"])
-        .withColumn("is_valid", body_id.eqNullSafe(F.col("doc_id")))
-        .join(revisions, "doc_id", "left")
-    )
+    validated = puts.dropDuplicates(["put_id"]).withColumn("is_valid", body_id.eqNullSafe(F.col("doc_id")))
+    checked = materialize(salted_join(validated, revisions, "doc_id", ["put_id"], "left"))
     is_current = F.col("is_valid") & F.col("rev").eqNullSafe(F.col("stored_rev"))
     first_current = F.min(F.when(is_current, F.struct("sent_at", "put_id")))["put_id"]
     status = (
@@ -48,15 +46,14 @@ def next_revision(rev: Column, doc: Column) -> Column:
 def data_loss(stored: DataFrame, puts: DataFrame) -> DataFrame:
     """The ``year.member`` paths that each put would drop from, or add to, its stored document.
 
-    Only puts for which both bodies are JSON objects can be compared, and only they get a row.
+    Only puts for which both bodies are JSON objects can be compared, and only they get a row. Each body is
+    reduced to its paths before the join, so a document is parsed once however many puts it gets.
     """
-    targets = stored.select("doc_id", F.col("rev").alias("stored_rev"), F.col("doc").alias("stored_doc"))
-    compared = (
-        puts.dropDuplicates(["put_id"])
-        .join(targets, "doc_id")
-        .withColumn("sent", unless_null(_paths(F.col("doc"))))
-        .withColumn("held", unless_null(_paths(F.col("stored_doc"))))
-        .withColumn("lost", F.sort_array(F.array_except("held", "sent")))
+    paths = unless_null(_paths(F.col("doc")))
+    sent = materialize(puts.dropDuplicates(["put_id"]).select("put_id", "doc_id", "rev", paths.alias("sent")))
+    held = lookup(stored, sent).select("doc_id", F.col("rev").alias("stored_rev"), paths.alias("held"))
+    compared = salted_join(sent, held, "doc_id", ["put_id"]).withColumn(
+        "lost", F.sort_array(F.array_except("held", "sent"))
     )
     return compared.select(
         "put_id",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopledger.operators.skew import tally
+from loopledger.operators.skew import spell_out, tally
 from loopledger.workspace import materialize
 
 RELEASE_KEY = ["id", "version"]
@@ -92,11 +92,18 @@ def touched_releases(versions: DataFrame, winners: DataFrame) -> DataFrame:
     touched = materialize(winners.groupBy("id", year).agg(F.collect_set("version").alias("replaced")))
     columns = [*RELEASE_KEY, *CONFIGURATION]
     surviving = (
-        versions.select(*columns, year)
+        tally(versions)
+        .select("*", year)
         .join(touched, ["id", "year"])
         .where(~F.array_contains("replaced", F.col("version")))
     )
-    return tally(surviving.select(*columns).unionByName(winners.select(*columns)))
+    return surviving.select(*columns, "copies").unionByName(winners.select(*columns, F.lit(1).alias("copies")))
+
+
+def with_winners(versions: DataFrame, winners: DataFrame) -> DataFrame:
+    """The release table in which each winning line has replaced all rows of its id and version."""
+    surviving = spell_out(tally(versions).join(winners, RELEASE_KEY, "left_anti"))
+    return surviving.unionByName(winners.select(*versions.columns))
 
 
 def load_report(before: DataFrame, after: DataFrame, winners: DataFrame) -> DataFrame:

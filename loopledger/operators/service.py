@@ -5,17 +5,53 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopledger.functions import json_values as J
 from loopledger.functions.geo import geojson_point, published_coordinates
-from loopledger.functions.postmiles import label_number
+from loopledger.functions.postmiles import LABEL_NOISE, label_number
 from loopledger.operators.history import attach_point
-from loopledger.operators.skew import with_group_totals
+from loopledger.operators.skew import spell_out, tally, with_group_totals
 from loopledger.sources.tables import SourceTables
 from loopledger.workspace import materialize
 
+_ENDS = ("deployed", "latest")
+
+# ``active_detectors`` as a catalog keeps it: in SQL, over the tables named in braces, with no stored step.
+ACTIVE_VIEW = f"""
+WITH counted AS (
+    SELECT id, version, struct(lanes, segment_length, count(*) AS copies) AS release_row,
+           min(version) OVER (PARTITION BY id) AS deployed, max(version) OVER (PARTITION BY id) AS latest
+    FROM {{detector_versions}} GROUP BY id, version, lanes, segment_length
+), ends AS (
+    SELECT id, deployed, latest, collect_list(release_row) FILTER (WHERE version = deployed) AS first_rows,
+           collect_list(release_row) FILTER (WHERE version = latest) AS last_rows
+    FROM counted WHERE version IN (deployed, latest) GROUP BY id, deployed, latest
+), spans AS (
+    SELECT * FROM ends
+    JOIN (SELECT DISTINCT vds_id AS id, district_id AS district FROM {{detector_districts}}) USING (id)
+), updates AS (
+    SELECT district, max(latest) AS latest FROM spans GROUP BY district
+)
+SELECT id, name, cal_pm, abs_pm, latitude, longitude, freeway_id, freeway_dir, type_id AS vdstype,
+       deployed, latest AS latest_update, first_row.lanes AS deployed_lanes,
+       first_row.segment_length AS deployed_length, last_row.lanes AS latest_lanes,
+       last_row.segment_length AS latest_length, district, points.gid, x, y,
+       try_cast(regexp_replace(cal_pm, '{LABEL_NOISE}', '') AS decimal(18,6)) AS cal_pm_numeric
+FROM spans
+JOIN updates USING (district, latest)
+JOIN {{detectors}} USING (id)
+LEFT JOIN {{point_links}} links ON links.vds_id = id
+LEFT JOIN {{detector_types}} types ON types.vds_id = links.vds_id
+LEFT JOIN {{detector_freeways}} freeways ON freeways.vds_id = links.vds_id
+LEFT JOIN {{geo_points}} points ON points.gid = links.gid
+LATERAL VIEW inline(first_rows) first_row
+LATERAL VIEW inline(last_rows) last_row
+LATERAL VIEW explode(sequence(1, first_row.copies)) first_copy
+LATERAL VIEW explode(sequence(1, last_row.copies)) last_copy
+"""
+
 
 def district_members(districts: DataFrame) -> DataFrame:
     """Each distinct pair of an ``id`` and a known ``district``."""
@@ -48,7 +84,11 @@ def with_latest_update(spans: DataFrame) -> DataFrame:
 
 def in_service(source: SourceTables, at_latest: Sequence[str] = ()) -> DataFrame:
     """The spans that reach their district's newest release, whether or not the id is registered."""
-    spans = district_spans(source.detector_versions, source.detector_districts, at_latest)
+    return still_listed(district_spans(source.detector_versions, source.detector_districts, at_latest))
+
+
+def still_listed(spans: DataFrame) -> DataFrame:
+    """The spans whose ``latest`` release is their district's ``latest_update``."""
     return with_latest_update(spans).where(F.col("latest") == F.col("latest_update")).drop("latest")
 
 
@@ -62,12 +102,27 @@ def locate(rows: DataFrame, source: SourceTables) -> DataFrame:
     return source.detectors.join(rows, "id").join(links.withColumnRenamed("vds_id", "id"), "id", "left")
 
 
-def with_endpoints(rows: DataFrame, versions: DataFrame, last: str = "latest") -> DataFrame:
-    """Add the lanes and length of every release row at the dates in ``deployed`` and in ``last``."""
-    for date, prefix in (("deployed", "deployed"), (last, "latest")):
-        names = {"version": date, "lanes": f"{prefix}_lanes", "segment_length": f"{prefix}_length"}
-        rows = rows.join(versions.withColumnsRenamed(names), ["id", date])
-    return rows
+def spans_with_end_rows(versions: DataFrame, districts: DataFrame) -> DataFrame:
+    """``district_spans`` with the distinct release rows at either end and their counts, from one scan."""
+    of_id, version = Window.partitionBy("id"), F.col("version")
+    row = F.struct("lanes", "segment_length", "copies")
+    return (
+        tally(versions)
+        .withColumns({"deployed": F.min(version).over(of_id), "latest": F.max(version).over(of_id)})
+        .where(version.isin(*map(F.col, _ENDS)))
+        .groupBy("id", *_ENDS)
+        .agg(*[F.collect_list(F.when(version == F.col(end), row)).alias(f"{end}_rows") for end in _ENDS])
+        .join(district_members(districts), "id")
+    )
+
+
+def pair_end_rows(spans: DataFrame) -> DataFrame:
+    """One row for each pair of a first and a last release row, repeats included, with their lanes and lengths."""
+    for end in _ENDS:
+        names = [f"{end}_{name}" for name in ("lanes", "length", "copies")]
+        spans = spans.select("*", F.inline(f"{end}_rows").alias(*names)).drop(f"{end}_rows")
+    counted = spans.withColumn("copies", F.col("deployed_copies") * F.col("latest_copies"))
+    return spell_out(counted.drop("deployed_copies", "latest_copies"))
 
 
 def active_detectors(
@@ -80,8 +135,8 @@ def active_detectors(
     """
     if latest_lanes_from not in ("latest", "deployed"):
         raise ValueError(f"latest_lanes_from must be 'latest' or 'deployed', not {latest_lanes_from!r}")
-    active = with_endpoints(locate(in_service(source), source), source.detector_versions, "latest_update")
-    return active.orderBy("id").select(
+    active = still_listed(spans_with_end_rows(source.detector_versions, source.detector_districts))
+    return pair_end_rows(locate(active, source).orderBy("id")).select(
         *source.detectors.columns,
         "freeway_id",
         "freeway_dir",

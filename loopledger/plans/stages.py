@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopledger.functions import json_values as J
-from loopledger.functions.common import array_sum
 from loopledger.functions.dates import dates_in_list, spell_out_dates
+from loopledger.functions.documents import open_document
 from loopledger.functions.geo import geojson_point, published_coordinates, read_geojson
-from loopledger.operators import contents, history, nesting, service, timeline
+from loopledger.operators import contents, history, nesting, service
 from loopledger.operators.integrity import column_manifest
 from loopledger.operators.merge import merge_documents
 from loopledger.operators.selection import Selection, Years, busiest_detector
-from loopledger.operators.skew import tally
+from loopledger.operators.skew import spell_out, tally
 from loopledger.plans.service import active_detectors
 from loopledger.plans.syncs import FIRST_YEAR, seeded_store
-from loopledger.sources.tables import SourceTables, read_for_parsing, read_table
+from loopledger.sources.tables import SourceTables, read_table
 from loopledger.sync import sync
 from loopledger.workspace import output_folder
 
@@ -49,7 +49,8 @@ def releases_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def detectors_with_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every detector with each of its release rows, or with nulls if it has none."""
     source = SourceTables.read(spark, data_dir)
-    return source.detectors.join(source.detector_versions, "id", "left")
+    counted = source.detectors.join(tally(source.detector_versions), "id", "left")
+    return spell_out(counted.fillna({"copies": 1}))
 
 
 def detectors_with_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,22 +85,25 @@ def links_with_freeways(spark: SparkSession, data_dir: str) -> DataFrame:
     return _links_with(spark, data_dir, "detector_freeways")
 
 
-def sorted_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every id's distinct release dates, ascending."""
-    return timeline.release_dates(read_table(spark, data_dir, "detector_versions"))
+def configurations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of the history under their 14 keys, each with a date in ``versions`` for every row it joins."""
+    groups = history.described_configurations(SourceTables.read(spark, data_dir))
+    versions = F.coalesce(spell_out_dates(F.col("dates"), F.col("copies")), F.array())
+    return groups.select(*history.GROUP_KEY, versions.cast("array<date>").alias("versions"))
 
 
-def configurations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per id, year, lanes and length, the number of release ``rows`` and their distinct ``dates``."""
-    return _configurations(spark, data_dir).withColumns(
-        {"dates": F.col("dates.version"), "rows": array_sum(F.col("dates.copies"))}
+def sorted_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every group's dates in ascending order, repeats kept, with the first and the last that this order gives."""
+    return configurations(spark, data_dir).withColumns(
+        {"first_version": F.get("versions", 0), "last_version": F.try_element_at("versions", F.lit(-1))}
     )
 
 
 def configurations_with_date_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id, year, lanes and length, the release dates as documents spell them, repeats included."""
     versions = spell_out_dates(F.col("dates"), F.lit(1))
-    return _configurations(spark, data_dir).withColumn("versions", versions).drop("dates")
+    groups = history.group_configurations(tally(read_table(spark, data_dir, "detector_versions")))
+    return groups.withColumn("versions", versions).drop("dates")
 
 
 def points_as_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +137,7 @@ def busiest_detector_recent_history(spark: SparkSession, data_dir: str) -> DataF
 def releases_with_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every release row under each district of its id."""
     members = service.district_members(read_table(spark, data_dir, "detector_districts"))
-    return read_table(spark, data_dir, "detector_versions").join(members, "id")
+    return spell_out(tally(read_table(spark, data_dir, "detector_versions")).join(members, "id"))
 
 
 def district_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +154,8 @@ def district_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spans_with_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every span with the lanes and length at its first and at its last release."""
-    versions = read_table(spark, data_dir, "detector_versions")
-    return service.with_endpoints(district_spans(spark, data_dir), versions)
+    tables = [read_table(spark, data_dir, name) for name in ("detector_versions", "detector_districts")]
+    return service.pair_end_rows(service.spans_with_end_rows(*tables))
 
 
 def spans_with_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,22 +211,26 @@ def update_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch of at most 500 in which each update of a routine sync would be sent."""
-    return nesting.assign_batches(_routine_updates(spark, data_dir).select("doc_id"))
+    return nesting.assign_batches(_routine_ids(spark, data_dir))
 
 
 def documents_to_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored documents for which a routine sync has an update."""
-    return contents.lookup(read_table(spark, data_dir, "stored_docs"), _routine_updates(spark, data_dir))
+    return contents.lookup(read_table(spark, data_dir, "stored_docs"), _routine_ids(spark, data_dir))
 
 
 def document_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level member of the stored documents, with its JSON type and its value."""
-    members = F.explode(J.parse(F.col("doc"), J.OBJECT)).alias("member", "content")
-    content = F.col("content")
+    members = F.explode(open_document(F.col("doc"), exact=True)).alias("member", "content")
     return (
-        read_for_parsing(spark, data_dir, "stored_docs")
+        read_table(spark, data_dir, "stored_docs")
         .select("doc_id", members)
-        .select("doc_id", "member", J.kind(content).alias("json_type"), J.render(content).alias("value"))
+        .select(
+            "doc_id",
+            J.restore(F.col("member")).alias("member"),
+            J.kind(F.col("content")).alias("json_type"),
+            J.restore(J.render(F.col("content"))).alias("value"),
+        )
     )
 
 
@@ -266,8 +274,8 @@ def _links_with(spark: SparkSession, data_dir: str, lookup: str) -> DataFrame:
     return history.attach_lookup(links, read_table(spark, data_dir, lookup))
 
 
-def _configurations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.group_configurations(tally(read_table(spark, data_dir, "detector_versions")))
+def _routine_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nesting.updated_ids(SourceTables.read(spark, data_dir), Selection.of(years=FIRST_YEAR))
 
 
 def _routine_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,21 @@ LINKS_WITH_TYPES = _LINKS_WITH.format("detector_types")
 LINKS_WITH_DISTRICTS = _LINKS_WITH.format("detector_districts")
 LINKS_WITH_FREEWAYS = _LINKS_WITH.format("detector_freeways")
 
-SORTED_RELEASE_DATES = "SELECT id, list_sort(list(DISTINCT version)) AS dates FROM detector_versions GROUP BY id"
-
 CONFIGURATIONS = """
-SELECT id, year(version)::INT AS year, lanes, segment_length, list_sort(list(DISTINCT version)) AS dates,
-       count(*) AS "rows"
-FROM detector_versions GROUP BY ALL
+SELECT d.*, lanes, segment_length, freeway_id, freeway_dir, type_id, district_id, year(version)::INT AS year, p.gid,
+       coalesce(list(version ORDER BY version) FILTER (version IS NOT NULL), []) AS versions
+FROM detectors d
+LEFT JOIN detector_versions v ON v.id = d.id
+LEFT JOIN point_links l ON l.vds_id = d.id
+LEFT JOIN detector_types t ON t.vds_id = l.vds_id
+LEFT JOIN detector_districts s ON s.vds_id = l.vds_id
+LEFT JOIN detector_freeways f ON f.vds_id = l.vds_id
+LEFT JOIN geo_points p ON p.gid = l.gid
+GROUP BY ALL
+"""
+
+SORTED_RELEASE_DATES = f"""
+SELECT *, list_min(versions) AS first_version, list_max(versions) AS last_version FROM ({CONFIGURATIONS})
 """
 
 CONFIGURATIONS_WITH_DATE_TEXTS = """

@@ -116,7 +116,7 @@ def test_similar_names_in_a_crowd(spark, tables, crowded_block):
 def test_names_that_share_an_ending_or_a_beginning_do_not_all_meet(spark, tables, monkeypatch):
     random_, ids, met = random.Random(9), range(6000), []
     forms = ["{} Memorial Parkway Avenue", "North of the crossing with {}"]
-    names = [forms[id_ % 2].format("".join(random_.choices(string.ascii_lowercase, k=7))) for id_ in ids]
+    names = [forms[id_ % 2].format("".join(random_.choices(string.ascii_lowercase, k=10))) for id_ in ids]
     names[2:4] = f"x{names[0][:-1]}", names[1][2:]
     data = tables(
         detectors=[(id_, names[id_], None, 1.0) for id_ in ids],

@@ -4,8 +4,13 @@ import re
 
 import pytest
 
+from loopledger.operators.nesting import extract_updates
+from loopledger.operators.reconcile import verify_sync
 from loopledger.plans import history, network, service, stages, store, syncs
-from loopledger.sync import sync
+from loopledger.session import partitions_for
+from loopledger.sources.tables import SourceTables, read_table
+from loopledger.sync import ResumableSync, sync
+from loopledger.workspace import materialize
 from tests.support import plan_of
 
 
@@ -25,6 +30,10 @@ def shuffled_columns(frame):
     return names
 
 
+def parts_read(frame):
+    return set(re.findall(r"/part=(\w+)/", " ".join(frame.inputFiles())))
+
+
 def test_a_selection_reaches_every_scan(spark, awkward):
     plan = plan_of(history.yearly_history(spark, awkward, detector_id=7, years=[2012, 2014]))
     assert "GreaterThanOrEqual(version,2012-01-01), LessThan(version,2015-01-01)" in plan
@@ -33,8 +42,60 @@ def test_a_selection_reaches_every_scan(spark, awkward):
 
 def test_syncing_one_detector_reads_only_its_document(spark, awkward, out_dir, monkeypatch):
     target = syncs.seeded_store(spark, awkward, out_dir)
-    monkeypatch.setattr(target.table, "upsert", lambda rows, after: rows)
-    assert "EqualTo(doc_id,7)" in plan_of(sync(spark, awkward, target, detector_id=7))
+    monkeypatch.setattr(target.table, "upsert", lambda rows, **_: rows)
+    merged = sync(spark, awkward, target, detector_id=7)
+    assert "EqualTo(doc_id,7)" in plan_of(merged)
+    assert len(parts_read(merged)) == 1
+
+
+def test_after_many_syncs_the_store_is_still_a_plain_scan(spark, awkward, out_dir):
+    target = syncs.seeded_store(spark, awkward, out_dir)
+    for year in range(2012, 2017):
+        sync(spark, awkward, target, years=[year])
+    assert not re.search("Window|Join|Exchange|Union", plan_of(target.read()))
+    assert len(target.read().inputFiles()) <= 2 * target.version().buckets
+
+
+def test_the_batches_of_a_resumable_sync_read_separate_buckets(spark, awkward, out_dir, monkeypatch):
+    target, read = syncs.seeded_store(spark, awkward, out_dir), []
+    monkeypatch.setattr(target.table, "upsert", lambda rows, **_: read.extend(parts_read(rows)))
+    ResumableSync(SourceTables.read(spark, awkward), target, "nightly", batches=3).run()
+    assert len(read) == len(set(read)) > 3
+
+
+def test_verification_parses_each_side_once_and_shuffles_no_json(spark, awkward):
+    stored = read_table(spark, awkward, "stored_docs")
+    after = read_table(spark, awkward, "doc_puts")
+    verified = verify_sync(extract_updates(SourceTables.read(spark, awkward)), stored, after)
+    assert verified._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 3
+    assert "get_json_object" not in plan_of(verified)
+    assert not shuffled_columns(verified) & {"doc", "years"}
+
+
+def test_a_stored_document_is_reduced_before_it_meets_its_puts(spark, awkward):
+    assert "held" in shuffled_columns(store.put_data_loss(spark, awkward))
+
+
+def test_finding_the_documents_to_update_scans_three_tables(spark, awkward):
+    assert plan_of(stages.documents_to_update(spark, awkward)).count("FileScan") == 3
+
+
+def test_the_active_set_scans_the_releases_once(spark, awkward, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("loopledger.operators.service.materialize", recording)
+    plans.append(plan_of(service.active_detectors(spark, awkward)))
+    assert "".join(plans).count("detector_versions.parquet") == 1
+
+
+def test_the_tasks_that_build_documents_grow_with_the_input(spark, samples):
+    releases = read_table(spark, str(samples / "sf0.1"), "detector_versions")
+    size = (samples / "sf0.1" / "detector_versions.parquet").stat().st_size
+    assert partitions_for(releases.distinct(), size // 1000) == 1024
 
 
 @pytest.mark.parametrize("job", [stages.merged_documents, syncs.sync_dry_run], ids=lambda job: job.__name__)
@@ -58,7 +119,7 @@ def test_new_json_is_never_shuffled(spark, awkward, job):
 )
 def test_a_stored_document_is_parsed_once_and_without_python(spark, awkward, job):
     plan = plan_of(job(spark, awkward))
-    assert len(re.findall(r"concat\(\[, (?:CASE WHEN RLIKE\()?doc,", plan)) == 1
+    assert len(re.findall(r"concat\(\[, (?:CASE WHEN \(*RLIKE\()?doc,", plan)) == 1
     assert "Python" not in plan
 
 

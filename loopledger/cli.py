@@ -96,7 +96,7 @@ def _prepare_sync(options: argparse.Namespace) -> Callable[[], None]:
 
 def _prepare_job(options: argparse.Namespace) -> Callable[[], None]:
     job = jobs()[options.job]
-    given = _given(options, "out_dir", "detector_id", "years", "start", "end", "strict")
+    given = _given(options, "out_dir", "detector_id", "years", "start", "end", "strict", "view")
     if unknown := sorted(given.keys() - inspect.signature(job).parameters.keys()):
         raise ValueError(f"{options.job} takes no {' or '.join(unknown)}")
     Selection.of(options.detector_id, options.years)
@@ -154,11 +154,12 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--result", help="a new folder for the returned rows; otherwise the first are shown")
     running.add_argument("--start", help="the first key of a document range")
     running.add_argument("--end", help="the last key of a document range")
+    running.add_argument("--view", help="the name under which a view is published")
     running.add_argument("--strict", action="store_true", default=None, help="fail on an unreadable postmile")
     running.set_defaults(prepare=_prepare_job)
 
     for name, prepare, purpose in (
-        ("compact", _prepare_compaction, "rewrite a folder store as one table of its own"),
+        ("compact", _prepare_compaction, "rewrite a folder store into one folder, in buckets that suit its size"),
         ("superseded", _prepare_superseded, "list the data folders of an output that are no longer in force"),
     ):
         upkeep = commands.add_parser(name, parents=[cluster], help=purpose)

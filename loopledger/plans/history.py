@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loopledger.operators import history, legacy, releases
+from loopledger.operators import history, legacy, registration, releases
 from loopledger.operators.selection import DetectorId, Selection, Years
-from loopledger.sources.keyed_table import KeyedTable
-from loopledger.sources.publishing import publish_table
-from loopledger.sources.schemas import SCHEMAS
-from loopledger.sources.tables import SourceTables, read_table, table_path
+from loopledger.sources.publishing import CommitLog, publish_table
+from loopledger.sources.snapshot import replace_tables
+from loopledger.sources.tables import SourceTables, for_each_table, read_table
 from loopledger.workspace import materialize, output_folder
 
 
@@ -53,14 +52,33 @@ def parse_legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the feed into the release table, the last line per detector and release winning.
 
-    Lines that lack an id or a version go to a quarantine. Returns what happened to each id and version.
+    The whole table is written to ``out_dir``, which may be a copy of the source that other jobs read. If it
+    already has a release table, that one is loaded into. Lines that lack an id or a version go to a
+    quarantine. Returns what happened to each id and version.
     """
     out_dir = output_folder(spark, out_dir, "releases")
-    feed = read_table(spark, data_dir, "release_feed")
+    feed, copy = read_table(spark, data_dir, "release_feed"), CommitLog(spark, out_dir).latest()
     _, incomplete = releases.split_by_key(feed)
     publish_table(incomplete, f"{out_dir}/quarantine")
-    table = KeyedTable(spark, f"{out_dir}/detector_versions", SCHEMAS["detector_versions"], releases.RELEASE_KEY)
-    before = table.start_from(table_path(spark, data_dir, "detector_versions")).read()
+    table = "detector_versions"
+    before = read_table(spark, out_dir if table in copy.parts else data_dir, table)
     winners = materialize(releases.last_lines(feed))
-    table.upsert(winners)
-    return releases.load_report(before, table.read(), winners)
+    replace_tables(spark, out_dir, {table: releases.with_winners(before, winners)}, after=copy)
+    return releases.load_report(before, read_table(spark, out_dir, table), winners)
+
+
+def register_new_detectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Enter the detectors that only the feed knows into the source tables, so that the next sync describes them.
+
+    ``out_dir`` becomes a copy of the source with the new rows; tables that it already has are added to.
+    Returns each new detector with the values that its lookups gained.
+    """
+    out_dir = output_folder(spark, out_dir, "registered")
+    copy = CommitLog(spark, out_dir).latest()
+    tables = for_each_table(
+        spark, SourceTables.names(), lambda name: read_table(spark, out_dir if name in copy.parts else data_dir, name)
+    )
+    source, uncopied = SourceTables(**tables), {name: tables[name] for name in tables.keys() - copy.parts.keys()}
+    new = materialize(registration.newcomers(source, read_table(spark, data_dir, "release_feed")))
+    replace_tables(spark, out_dir, uncopied | registration.with_newcomers(source, new), after=copy)
+    return registration.registered_values(SourceTables.read(spark, out_dir), new)

@@ -84,3 +84,8 @@ SELECT id, version,
 FROM detector_versions o FULL JOIN ({LAST_LINES}) w USING (id, version)
 GROUP BY 1, 2, line_id, w.lanes, w.segment_length
 """
+
+LOADED_RELEASES = f"""
+SELECT * FROM detector_versions ANTI JOIN ({LAST_LINES}) USING (id, version)
+UNION ALL SELECT id, version, lanes, segment_length FROM ({LAST_LINES})
+"""

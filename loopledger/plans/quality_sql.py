@@ -104,3 +104,21 @@ SELECT *, EXISTS (
 ) AS listed_together
 FROM pairs WHERE name_edits <= 2
 """
+
+NEW_DETECTORS = f"""
+WITH winners AS (
+    SELECT *,
+           type_id IS NOT NULL AND id NOT IN (SELECT vds_id FROM detector_types) AS typed,
+           district_id IS NOT NULL AND id NOT IN (SELECT vds_id FROM detector_districts) AS placed,
+           freeway_id IS NOT NULL AND id NOT IN (SELECT vds_id FROM detector_freeways) AS routed,
+           id NOT IN (SELECT vds_id FROM point_links) AS linked
+    FROM release_feed WHERE id IS NOT NULL AND version IS NOT NULL AND id NOT IN (SELECT id FROM detectors)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, sent_at DESC, line_id DESC) = 1
+)
+SELECT id, line_id, name, cal_pm, abs_pm, latitude, longitude, if(typed, type_id, NULL) AS type_id,
+       if(placed, district_id, NULL) AS district_id, if(routed, freeway_id, NULL) AS freeway_id,
+       if(routed, freeway_dir, NULL) AS freeway_dir, if(linked, gid, NULL) AS gid,
+       list_where(['detector_districts', 'detector_freeways', 'detector_types', 'point_links'],
+                  [placed, routed, typed, linked]) AS added_to
+FROM winners LEFT JOIN ({POINT_LINK_SUGGESTIONS.replace("FROM detectors", "FROM winners")}) USING (id)
+"""

@@ -5,15 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loopledger.operators import lineage, service, timeline
+from loopledger.plans.history import upsert_releases
+from loopledger.sources.catalog import register_tables
+from loopledger.sources.snapshot import replace_tables
 from loopledger.sources.tables import SourceTables, read_table
+from loopledger.workspace import materialize, output_folder
+
+_VIEW_SUMMARY = """
+SELECT :stage AS stage, district, id, deployed, latest_update, count(*) AS view_rows,
+       max(latest_lanes) AS latest_lanes, max(latest_length) AS latest_length
+FROM IDENTIFIER(:view) GROUP BY district, id, deployed, latest_update
+"""
 
 
 def active_detectors(spark: SparkSession, data_dir: str, view: str = "active_detectors") -> DataFrame:
-    """Publish the detectors of each district's newest release as a view for SQL, and return it."""
+    """Publish the detectors of each district's newest release as a view for this session's SQL, and return it."""
     service.active_detectors(SourceTables.read(spark, data_dir)).createOrReplaceTempView(view)
     return spark.table(view)
 
 
+def create_active_view(spark: SparkSession, source: str, out_dir: str, view: str) -> None:
+    """Copy the source to ``out_dir`` and create or replace, in the catalog, a view of its active detectors.
+
+    The view lasts as long as the catalog, and shows the copy as later loads and registrations leave it.
+    """
+    replace_tables(spark, out_dir, SourceTables.read(spark, source).by_name())
+    tables = register_tables(spark, out_dir, view)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {service.ACTIVE_VIEW.format(**tables)}")
+
+
+def publish_active_view(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, view: str = "detectors_in_service"
+) -> DataFrame:
+    """Publish the active detectors as a lasting view over a copy of the source, then load the feed into that copy.
+
+    Returns what a new session finds in the view per district and id, at stage ``published`` and once ``loaded``.
+    """
+    out_dir = output_folder(spark, out_dir, "published-source")
+
+    def as_others_see_it(stage: str) -> DataFrame:
+        return materialize(spark.newSession().sql(_VIEW_SUMMARY, {"stage": stage, "view": view}), spark)
+
+    create_active_view(spark, data_dir, out_dir, view)
+    published = as_others_see_it("published")
+    upsert_releases(spark, data_dir, out_dir)
+    return published.unionByName(as_others_see_it("loaded"))
+
+
 def service_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every detector's first and last release, and the release that first left it out."""
     return timeline.service_spans(

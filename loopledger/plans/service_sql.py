@@ -1,6 +1,6 @@
 """The service jobs in DuckDB's SQL, over views named after the tables."""
 
-from loopledger.plans.history_sql import ONE_PER_RELEASE
+from loopledger.plans.history_sql import LOADED_RELEASES, ONE_PER_RELEASE
 
 LABEL_NUMBER = r"""CASE
     WHEN regexp_full_match(regexp_replace(cal_pm, '[^0-9.^]', '', 'g'), '[0-9]+\.?[0-9]*|\.[0-9]+')
@@ -127,3 +127,15 @@ WITH RECURSIVE spans AS (
 SELECT id, deployed, latest, predecessor_id, root_id, generation
 FROM spans JOIN descent USING (id) LEFT JOIN parents USING (id)
 """
+
+_ACTIVE_PER_ID = f"""
+SELECT district, id, deployed, latest_update, count(*) AS view_rows, max(latest_lanes) AS latest_lanes,
+       max(latest_length) AS latest_length
+FROM ({ACTIVE_DETECTORS}) GROUP BY ALL
+"""
+
+ACTIVE_BEFORE_AND_AFTER_LOAD = f"""
+WITH loaded_releases AS ({LOADED_RELEASES})
+SELECT 'published' AS stage, * FROM ({_ACTIVE_PER_ID})
+UNION ALL SELECT 'loaded', * FROM ({_ACTIVE_PER_ID.replace("detector_versions", "loaded_releases")})
+"""

@@ -1,6 +1,6 @@
 """Jobs that write to the document store.
 
-The store is ``<out_dir>/store``. When new, it starts from the export ``stored_docs``, which is never changed.
+The store is ``<out_dir>/store``. When new, it starts as a copy of the export ``stored_docs``.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from loopledger.functions import documents as D
 from loopledger.functions import json_values as J
 from loopledger.functions.common import array_sum
-from loopledger.operators import legacy, reconcile
+from loopledger.operators import appending, legacy, reconcile
 from loopledger.operators.contents import explode_years
-from loopledger.operators.nesting import extract_updates
+from loopledger.operators.nesting import document_ids, extract_updates
 from loopledger.operators.selection import DetectorId, Selection, Years, busiest_detector
 from loopledger.sources.document_store import DocumentStore
 from loopledger.sources.publishing import publish_table
@@ -102,13 +102,13 @@ def sync_one_detector(
         stored = source.detectors.join(store.read(), F.col("id").cast("string") == F.col("doc_id"), "left_semi")
         detector_id = busiest_detector(stored, Selection.of(years=years).releases(source.detector_versions))
     outcomes = sync(spark, source, store, detector_id, [] if detector_id is None else years)
-    return explode_years(outcomes).select(
+    return explode_years(outcomes, exact=True).select(
         "doc_id",
         "year",
         _was_written().alias("written"),
         D.record_count(F.col("members")).alias("records"),
-        D.annotation_names(F.col("members")).alias("annotations"),
-        J.render(F.col("members")).alias("body"),
+        F.transform(D.annotation_names(F.col("members")), J.restore).alias("annotations"),
+        J.restore(J.render(F.col("members"))).alias("body"),
     )
 
 
@@ -144,6 +144,30 @@ def sync_changed_years(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def append_versioned_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the feed's releases to the store as each reported itself, leaving earlier releases' records alone.
+
+    Returns per incoming detector-year how many records were ``added``, how many stored ones were ``kept``,
+    ``trimmed`` of a superseded date or ``dropped``, and the ``properties`` as written.
+    """
+    feed = read_table(spark, data_dir, "release_feed")
+    outcomes = seeded_store(spark, data_dir, out_dir).append(appending.feed_updates(feed), among=document_ids(feed))
+    accepted = F.col("status") != "rejected"
+
+    def described(change: Column) -> Column:
+        year = D.year_key(change["year"])
+        return F.struct(
+            change["year"].alias("year"),
+            "status",
+            change["records"].alias("added"),
+            *[F.when(accepted, F.col("fates")[year][fate]).cast("bigint").alias(fate) for fate in appending.FATES],
+            J.restore(J.render(F.col("written")[year][D.PROPERTIES])).alias(D.PROPERTIES),
+        )
+
+    written = F.when(accepted, D.year_objects(F.col("doc"), f"struct<{D.PROPERTIES}:variant>", exact=True))
+    return outcomes.withColumn("written", written).select("doc_id", F.inline(F.transform("changes", described)))
+
+
 def sync_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored years a full sync would add, rewrite or leave behind. Nothing is written."""
     updates = extract_updates(SourceTables.read(spark, data_dir))

@@ -31,9 +31,11 @@ STATEMENTS = {
     history.fully_versioned_history: history_sql.FULLY_VERSIONED_HISTORY,
     history.configuration_periods: history_sql.CONFIGURATION_PERIODS,
     history.upsert_releases: history_sql.RELEASE_UPSERTS,
+    history.register_new_detectors: quality_sql.NEW_DETECTORS,
     exports.snapshot_source_tables: exports_sql.SOURCE_MANIFEST,
     store.read_document_range: store_sql.DOCUMENT_RANGE,
     service.active_detectors: service_sql.ACTIVE_DETECTORS,
+    service.publish_active_view: service_sql.ACTIVE_BEFORE_AND_AFTER_LOAD,
     service.service_spans: service_sql.SERVICE_SPANS,
     service.district_release_log: service_sql.DISTRICT_RELEASE_LOG,
     service.reporting_gaps: service_sql.REPORTING_GAPS,

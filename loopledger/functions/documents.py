@@ -16,22 +16,23 @@ from loopledger.functions.common import array_sum, bind, or_zero
 
 PROPERTIES = "properties"
 
-# The members of a record, in the order in which they are written.
-RECORD_MEMBERS = (
-    "name",
-    "cal_pm",
-    "abs_pm",
-    "latitude_4269",
-    "longitude_4269",
-    "lanes",
-    "segment_length",
-    "freeway",
-    "direction",
-    "vdstype",
-    "district",
-    "versions",
-    "geojson",
-)
+# The members of a record, in the order in which they are written, and their types.
+RECORD_MEMBERS = {
+    "name": "string",
+    "cal_pm": "string",
+    "abs_pm": "double",
+    "latitude_4269": "string",
+    "longitude_4269": "string",
+    "lanes": "int",
+    "segment_length": "string",
+    "freeway": "bigint",
+    "direction": "string",
+    "vdstype": "string",
+    "district": "bigint",
+    "versions": "array<string>",
+    "geojson": "struct<type:string,crs:struct<type:string,properties:struct<name:string>>,coordinates:array<double>>",
+}
+RECORD = f"struct<{','.join(f'{name}:{kind}' for name, kind in RECORD_MEMBERS.items())}>"
 
 # Types for reading properties, and a whole year, only to count: they keep the names of a year's
 # members and the lengths of the record and date arrays, and copy none of the content.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loopledger.filesystem import Location
+from loopledger.functions import json_values as J
 from loopledger.functions.dates import spell_out_dates
+from loopledger.functions.documents import PROPERTIES, RECORD, year_key, year_objects
 from loopledger.operators.history import describe_detectors, group_configurations
 from loopledger.operators.merge import merge_fetched
 from loopledger.operators.nesting import document_ids, history_by_document, updates_from_history
@@ -90,8 +92,28 @@ class ContinuousSync(StreamingJob):
         updates = updates_from_history(history_by_document(self.described, so_far))
         before = self.store.version()
         stored = self.store.read_with_status(self.starting_version, before, among=document_ids(so_far))
-        fetched = updates.join(stored.drop("changes").withColumnRenamed("status", "earlier"), "doc_id", "left")
-        self._undo_merges(self.store.table.upsert(self._merged(fetched), before, reported=["undo"], by_key=True))
+        fetched = updates.join(stored.withColumnRenamed("status", "earlier"), "doc_id", "left")
+        merged = self._merged(self._with_earlier_years(fetched))
+        self._undo_merges(self.store.table.upsert(merged, before, reported=["undo"], by_key=True))
+
+    @staticmethod
+    def _with_earlier_years(fetched: DataFrame) -> DataFrame:
+        """Add to each update the years that earlier batches wrote, as they stand in the document.
+
+        They then keep their spelling and stay among its ``changes``, without being built again.
+        """
+
+        def as_written(change: Column) -> Column:
+            year = year_key(change["year"])
+            properties = J.render(F.col("held")[year][PROPERTIES]).alias(PROPERTIES)
+            return F.struct(year, F.struct(properties, *[change[n].alias(n) for n in ("records", "release_dates")]))
+
+        has_others = F.exists("changes", lambda change: ~F.map_contains_key("years", year_key(change["year"])))
+        held = F.when(has_others, year_objects(F.col("doc"), f"struct<{PROPERTIES}:array<{RECORD}>>"))
+        earlier = F.map_from_entries(F.transform("changes", as_written))
+        both = F.coalesce(F.map_zip_with("years", earlier, lambda _, new, old: F.coalesce(new, old)), "years")
+        in_order = F.map_from_entries(F.sort_array(F.map_entries(both)))
+        return fetched.withColumn("held", held).withColumn("years", in_order).drop("held", "changes")
 
     @staticmethod
     def _merged(fetched: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loopledger.functions.common import ascii_upper
 from loopledger.functions.postmiles import exact_postmile
-from loopledger.operators.skew import salted_join, with_group_totals
+from loopledger.operators.skew import salted_join
 from loopledger.operators.stacking import stack
 from loopledger.operators.timeline import release_dates
 from loopledger.sources.tables import SourceTables
@@ -27,7 +27,7 @@ MAX_MILES_APART = Decimal("0.050")
 MAX_NAME_EDITS = 2
 CROWDED_BLOCK = 64
 WINDOW = 10
-# Names that their block's window cannot tell apart get another, so many times at most.
+# Names that still share a remainder with a crowd get a window of their own, so many times at most.
 MAX_WINDOWS = 4
 
 
@@ -89,12 +89,12 @@ def _with_windows(entries: DataFrame, crowded_block: int) -> DataFrame:
     """Add the ``start`` of the window by which each entry is signed; null where its block is not crowded."""
     settled = []
     for _ in range(MAX_WINDOWS):
-        placed = salted_join(entries, _best_windows(entries, crowded_block), "block", ["id"], "left")
-        placed = materialize(placed.withColumn("window", F.substring("name", F.col("start"), WINDOW)))
-        counted = with_group_totals(placed, ["block", "window"], ["id"], alike=F.count("*"))
-        is_heavy = (F.col("alike") > crowded_block).eqNullSafe(True)
-        heavy = materialize(counted.where(is_heavy))
-        settled.append(counted.where(~is_heavy))
+        placed = materialize(salted_join(entries, _best_windows(entries, crowded_block), "block", ["id"], "left"))
+        signed = _signed(placed.where("start is not null"), "own")
+        common = signed.groupBy("signature").count().where(F.col("count") > crowded_block)
+        sharing = salted_join(signed, common, "signature", ["own.id"], counted_in="count")
+        heavy = materialize(sharing.select("own.*").distinct())
+        settled.append(placed.join(heavy, ["block", "id"], "left_anti"))
         if heavy.isEmpty():
             break
         entries = heavy.select(*entries.columns)
@@ -133,6 +133,6 @@ def _signed(entries: DataFrame, name: str) -> DataFrame:
         .withColumn("remainder", F.explode_outer(F.when(F.col("start") > 0, F.array_distinct(F.array(*remainders)))))
         .select(
             F.xxhash64("block", "start", "remainder").alias("signature"),
-            F.struct("block", "id", "name", "postmile").alias(name),
+            F.struct("block", "id", "name", "postmile", "start").alias(name),
         )
     )

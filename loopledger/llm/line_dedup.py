@@ -5,7 +5,8 @@ occurrence of each; it combines before the shuffle, so a line that every documen
 Each document is then told which of its units came first, and loses the others.
 
 A copied passage often begins and ends inside a line, where no line's digest can see it. So sentences
-are units too, and go when enough repeated ones stand in a row.
+are units too, and go when enough repeated ones stand in a row. Long sentences are cut further, at words
+that depend only on their neighbours, so that at most ``PIECE_WORDS`` at either end of a passage are missed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from loopledger.llm.chunks import Columns, lists, map_chunks, pack, spans, unpac
 from loopledger.llm.corpus import document_key, document_text
 from loopledger.llm.words import Words
 
+PIECE_WORDS = 15
+
 _RESULT = "doc_id bigint, text string, removed_chars bigint, removed array<struct<start: bigint, end: bigint>>"
 _BLOCK, _SENTENCE = 0, 1
 
@@ -94,7 +98,8 @@ class Repeats:
             blocks = Units.cut(content, bounds, blocks.cuts[1:][blocks.words.counts == 0], _BLOCK)
         after_stops = np.flatnonzero(np.logical_or.reduce([values[:-1] == stop for stop in b".!?"])) + 1
         gaps = np.setdiff1d(after_stops[values[after_stops] == ord(" ")], bounds)
-        return blocks, Units.cut(content, bounds, np.concatenate([gaps + 1, breaks, breaks + 1]), _SENTENCE)
+        ends = sorted_set(np.concatenate([bounds, gaps + 1, breaks, breaks + 1]))
+        return blocks, Units.cut(content, bounds, np.append(ends, _inner_cuts(content, ends)), _SENTENCE)
 
     def _repeated_bytes(self, content: bytes, bounds: np.ndarray, firsts: pa.Array) -> np.ndarray:
         blocks, sentences = self._split(content, bounds)
@@ -108,6 +113,14 @@ class Repeats:
         return goes
 
 
+def _inner_cuts(content: bytes, sentence_bounds: np.ndarray) -> np.ndarray:
+    """Of any ``PIECE_WORDS`` in a row in one sentence, the first with the lowest hash begins a piece (winnowing)."""
+    words = Words.of(pack(content, sentence_bounds))
+    windows = ranges(words.bounds[:-1], np.maximum(words.counts - PIECE_WORDS + 1, 0))
+    hashes = np.pad(words.hashes().astype(np.uint16), (0, PIECE_WORDS))
+    return words.starts[windows + sliding_window_view(hashes, PIECE_WORDS)[windows].argmin(axis=1)]
+
+
 def remove_repeats(documents: DataFrame, repeats: Repeats = Repeats(), rank: Column | None = None) -> DataFrame:
     """Keep the earliest occurrence of every unit and remove the others, also within one document.
 

@@ -3,17 +3,31 @@
 import re
 from itertools import groupby, pairwise
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from loopledger.llm.corpus import keys_and_texts, read_corpus
 from loopledger.llm.jobs import texts_without_repeats
 from loopledger.llm.line_dedup import Repeats, remove_repeats
+from loopledger.llm.words import Words
 from tests.llm.corpora import alphanumeric_words, documents_of, prose
 from tests.support import assert_same, tuples_of
 
 
-def units_of(text, ends, seen):
-    cuts = sorted({0, len(text), *[match.end() for pattern in ends for match in re.finditer(pattern, text)]})
+def cuts_at(text, *ends):
+    return sorted({0, len(text), *[match.end() for pattern in ends for match in re.finditer(pattern, text)]})
+
+
+def piece_cuts(text):
+    cuts = set(sentences := cuts_at(text, "[.!?] ", "\n", "(?=\n)"))
+    for start, end in pairwise(sentences):
+        places = [start + word.start() for word in re.finditer(r"[^\x00-/:-@\[-`{-\x7F]+", text[start:end])]
+        hashed = list(zip(Words.of(pa.array([text[start:end]])).hashes() % 2**16, places))
+        cuts |= {min(hashed[at : at + 15])[1] for at in range(len(hashed) - 14)}
+    return sorted(cuts)
+
+
+def units_of(text, cuts, seen):
     for start, end in pairwise(cuts):
         if words := tuple(alphanumeric_words(text[start:end].lower())):
             yield start, end, len(words), words in seen
@@ -21,8 +35,9 @@ def units_of(text, ends, seen):
 
 
 def brute_force(text, seen_lines, seen_sentences):
-    gone = [(start, end) for start, end, n, again in units_of(text, ["\n"], seen_lines) if again and n >= 3]
-    for again, run in groupby(units_of(text, ["[.!?] ", "\n", "(?=\n)"], seen_sentences), key=lambda unit: unit[3]):
+    lines = units_of(text, cuts_at(text, "\n"), seen_lines)
+    gone = [(start, end) for start, end, words, again in lines if again and words >= 3]
+    for again, run in groupby(units_of(text, piece_cuts(text), seen_sentences), key=lambda unit: unit[3]):
         run = list(run)
         if again and sum(unit[2] for unit in run) >= 20:
             gone.append((run[0][0], run[-1][1]))
@@ -64,6 +79,17 @@ def test_a_passage_inside_a_line_goes_but_a_single_sentence_stays(spark):
     ]
 
 
+def test_fifty_repeated_words_are_found_without_any_punctuation(spark):
+    def unbroken(*seeds):
+        return " ".join(prose(seed, 50) for seed in seeds).replace(".", "")
+
+    rows = [(number, unbroken(1000 + number, number % 100, 2000 + number)) for number in range(200)]
+    results = tuples_of(remove_repeats(documents_of(spark, rows)), "doc_id", "text", "removed")
+    for number, text, removed in results:
+        assert len(removed) == (number >= 100)
+        assert text.startswith(unbroken(1000 + number)) and text.endswith(unbroken(2000 + number))
+
+
 def test_paragraphs_are_compared_whole_and_the_best_rank_keeps_them(spark):
     rows = [(1, "a b\nc d\n\nown text here", None), (2, "a b c\nd\n\nmore", "2"), (3, "a b c d\ne", "1")]
     result = remove_repeats(documents_of(spark, rows), Repeats(paragraphs=True), rank=F.col("source"))

@@ -159,7 +159,8 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, rule: Contaminatio
 
     Words are alphanumeric runs with A-Z in lower case. Null and empty texts have none and match nothing.
     Every row gives one row, with a null or repeated id too; other columns are ignored. Items that share an id
-    are listed once, and one without an id hits words but is not listed. An empty benchmark hits nothing.
+    are listed once, and one without an id hits words but is not listed. An empty benchmark hits nothing, an
+    empty corpus gives no rows, and a very long text is indexed whole, in a shard that is longer by as much.
     """
     return (
         _overlap(documents, _parts(items), rule)

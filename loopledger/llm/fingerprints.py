@@ -65,7 +65,8 @@ def as_text(sketch: Column) -> Column:
 def fingerprint_documents(documents: DataFrame, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Per row, ``doc_id`` and the ``fingerprint`` of its whole text. Nothing is shuffled.
 
-    Every row gives one row, with a null or repeated id too; other columns are ignored.
+    Null and empty texts have no hashes, and a long text has as many as it takes. Every row gives one row, with a
+    null or repeated id too, so an empty table gives none. Other columns are ignored.
     """
     sketch = fingerprint(document_text(), scale, shingle_words)
     return documents.select(document_id().alias("doc_id"), sketch.alias("fingerprint"))

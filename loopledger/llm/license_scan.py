@@ -129,8 +129,9 @@ def scan_licenses(documents: DataFrame, matcher: LicenseMatcher | None = None) -
     Returns ``doc_id``, ``n_words``, every place of the ``phrases``, and in ``notices`` the best chain of each
     notice that has a long match: its words in the text, the ``covered`` spans of the template, their share
     as ``coverage``, and whether it is ``accepted``. Words count from 0 and ends are exclusive. Of equally
-    good chains the first is given. Null and empty texts have no words and no findings. Every row gives one
-    row, with a null or repeated id too; other columns are ignored.
+    good chains the first is given. Null and empty texts have no words and no findings; long ones are read
+    whole. Every row gives one row, with a null or repeated id too, so an empty table gives none. Other columns
+    are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(matcher or LicenseMatcher())
     return map_chunks(

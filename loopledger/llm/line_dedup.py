@@ -128,8 +128,9 @@ def remove_repeats(documents: DataFrame, repeats: Repeats = Repeats(), rank: Col
     ``rank`` if given, then by ``doc_id`` (nulls last in both), by a hash of the text, and by position.
 
     Returns ``doc_id``, the remaining ``text``, ``removed_chars``, and as ``removed`` the spans in the original
-    text, in code points with exclusive ends. Null and empty texts come back empty. Every row gives one row;
-    rows equal in rank, id and text are one document and get the same result. Other columns are ignored.
+    text, in code points with exclusive ends. Null and empty texts come back empty, and long ones are read whole.
+    Every row gives one row, so an empty table gives none; rows equal in rank, id and text are one document and
+    get the same result. Other columns are ignored.
     """
     key = document_key()
     if rank is not None:

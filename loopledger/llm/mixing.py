@@ -41,7 +41,7 @@ class Mixture:
 
         Words are runs between ASCII white space; null and empty texts have none. Null is a source of its own
         and sorts last. Every row counts, and rows equal in id, text and source are taken or left together. An
-        empty table gives an empty recipe. Other columns are ignored.
+        empty table gives an empty recipe. No text is cut, however long. Other columns are ignored.
         """
         values = list(weights.values() if isinstance(weights, Mapping) else weights)
         if not values or min(*values, budget, max_epochs) < 0:

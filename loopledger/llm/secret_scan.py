@@ -95,7 +95,8 @@ def scan_secrets(
 
     Returns the keys, ``blob`` (hexadecimal) and ``findings``: ``kind``, ``start`` and exclusive ``end`` in
     code points, ordered by start and then as the rules are. A null text is empty and has no findings.
-    Every row gives one row, with null or repeated keys too; other columns are ignored.
+    Texts of any length are read whole. Every row gives one row, with null or repeated keys too, so an empty
+    table gives none. Other columns are ignored.
     """
     addressed = versions.select(
         F.struct(*keys).alias("place"),

@@ -180,13 +180,15 @@ def _with_canonical_numbers(text: Column) -> Column:
     number of up to 15 digits is then the only such spelling of its double, so only other numbers are respelt.
     """
 
+    def is_unusual(spelt: Column) -> Column:
+        return spelt.rlike(r"\.(?:0(?![0-9])|[0-9]++E)") | spelt.rlike("[.-9]{16}")
+
     def respell(piece: Column) -> Column:
         number = piece.cast("double")
         plain = F.format_string("%.14e", number).try_cast("decimal(38,18)")
         spelling = F.when(plain.cast("string").cast("double") == number, F.to_json(plain.cast("variant")))
         is_number = F.lit("-0123456789").contains(F.substring(piece, 1, 1))
-        return F.when(is_number & piece.rlike(unusual), F.coalesce(spelling, number.cast("string"))).otherwise(piece)
+        return F.when(is_number & is_unusual(piece), F.coalesce(spelling, number.cast("string"))).otherwise(piece)
 
-    unusual = r"[0-9](?:E|[.0-9]{15}|\.0(?![0-9]))"
     pieces = F.regexp_extract_all(text, F.lit(f"{_NUMBER}|(?:{_NO_NUMBER})++"), 0)
-    return F.when(text.rlike(unusual), F.array_join(F.transform(pieces, respell), "")).otherwise(text)
+    return F.when(is_unusual(text), F.array_join(F.transform(pieces, respell), "")).otherwise(text)

@@ -33,8 +33,9 @@ UPDATE_SCHEMA = "doc_id string, years map<string,struct<properties:string,record
 # The most documents that one request to a document database may carry.
 BATCH_SIZE = 500
 BATCHES_PER_BUCKET = 4
+JSON_BYTES_PER_TASK = 160 * 2**20
 # Release rows grow some forty times as JSON, so a task that builds documents takes few of them.
-RELEASE_BYTES_PER_TASK = 4 * 2**20
+RELEASE_BYTES_PER_TASK = JSON_BYTES_PER_TASK // 40
 
 
 def pack_records(history: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def updates_from_history(history: DataFrame) -> DataFrame:
 def updates_from_documents(documents: DataFrame) -> DataFrame:
     """The updates that JSON documents hold, such as exported ones, for merging or for verifying against.
 
-    Only years with a properties array count, and a document without any is no update.
+    Only years with a properties array count, and a document without any is no update. Like all updates
+    they are partitioned by document, as a store wants them.
     """
 
     def described(_: Column, year: Column) -> Column:
@@ -96,7 +98,8 @@ def updates_from_documents(documents: DataFrame) -> DataFrame:
         lambda _, year: J.kind(year[PROPERTIES]) == "array",
     )
     update = bind(years, lambda found: F.when(F.size(found) > 0, F.transform_values(found, described)))
-    return documents.select("doc_id", unless_null(update).alias("years"))
+    updates = documents.select("doc_id", unless_null(update).alias("years"))
+    return updates.repartition(partitions_for(documents, JSON_BYTES_PER_TASK), "doc_id")
 
 
 def document_ids(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # The size that Spark assumes for an input, such as a database, that does not tell its own.
 _UNKNOWN_SIZE = 2**63 - 1
+_MOST_PARTITIONS = 2**18
 
 TUNING = {
     # Split a hot key's join partition even where the next step then needs a shuffle of its own.
@@ -45,9 +46,15 @@ def partitions_for(rows: DataFrame, bytes_each: int) -> int:
     The number is a power of two, so that any two hash partitionings made with it nest in one another.
     """
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size())]
-    known = sum(size for size in sizes if size < _UNKNOWN_SIZE)
-    return 1 << (max(fixed_partitions(rows.sparkSession), known // bytes_each) - 1).bit_length()
+    sizes = [_bytes_of(inputs.apply(index)) for index in range(inputs.size())]
+    needed = min(sum(size for size in sizes if size < _UNKNOWN_SIZE) // bytes_each, _MOST_PARTITIONS)
+    return 1 << (max(fixed_partitions(rows.sparkSession), needed) - 1).bit_length()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is within the session's threshold for a broadcast."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _bytes_of(rows._jdf.queryExecution().optimizedPlan()) <= threshold
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -71,3 +78,7 @@ def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     for name in missing:
         spark.conf.set(name, settings[name])
     return missing
+
+
+def _bytes_of(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

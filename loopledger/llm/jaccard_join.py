@@ -5,8 +5,9 @@ No step lists pairs, so the work on a large group of copies stays in proportion:
 1. Documents with equal n-gram sets collapse into one node with a count.
 2. Nodes are shuffled on their band hashes. Each bucket of several elects a leader, and the buckets of one
    leader form a group. A pair belongs to the group of the first band that it shares.
-3. Nodes within half the allowed distance of one anchor form a clique. Jaccard distance is a metric, so they
-   are all linked, and their links are counted without comparing them.
+3. Nodes with the same first leader have a centre: the n-grams that most of them share. Those within half the
+   allowed distance of it form a clique. Jaccard distance is a metric, so they are all linked, and their
+   links are counted without comparing them with one another.
 4. What is left of a group is cut into blocks of bounded size, and two blocks at a time are compared on their
    full sets. A tile returns a link count and one spanning edge per node.
 """
@@ -30,6 +31,8 @@ from loopledger.workspace import materialize
 
 # A text of fewer n-grams still takes this much room in a block, which bounds the pairs of a tile.
 _LEAST_WEIGHT = 512
+# About so many nodes vote on a centre. A poor centre makes a clique smaller, never wrong.
+_VOTERS = 16
 
 
 @dataclass(frozen=True)
@@ -130,23 +133,18 @@ class JaccardJoin:
         return entries.join(loners.select("loner"), (F.col("node") == F.col("loner")) & crowded, "left_anti")
 
     def _form_cliques(self, entries: DataFrame, sets: DataFrame) -> DataFrame:
-        """Per node, its ``leaders`` by band (-1 for none), and as ``clique`` its first-ranked one if that is close."""
+        """Per node, its ``leaders`` by band (-1 for none), and its ``clique``, or -1 if it is in none."""
         by_band = [
             F.max(F.when(F.col("band") == band, F.col("leader")).otherwise(-1)) for band in range(self.banding.bands)
         ]
         led = materialize(
             entries.groupBy("node").agg(F.array(*by_band).alias("leaders"), F.min_by("leader", "rank").alias("anchor"))
         )
-        anchors = (
-            led.groupBy("anchor")
-            .count()
-            .join(sets.select(F.col("node").alias("anchor"), F.col("shingles").alias("anchor_shingles")), "anchor")
-        )
-        common = F.col("common")
-        close = common / (F.col("size") + F.size("anchor_shingles") - common) >= (1 + self.threshold) / 2
+        centres, common = materialize(_centres(led.select("node", "anchor"), sets)), F.col("common")
+        close = common / (F.col("size") + F.array_size("centre") - common) >= (1 + self.threshold) / 2
         return (
-            salted_join(led.join(sets, "node"), anchors, "anchor", ["node"], counted_in="count")
-            .withColumn("common", F.size(F.array_intersect("shingles", "anchor_shingles")))
+            salted_join(led.join(sets, "node"), centres, "anchor", ["node"], counted_in="count")
+            .withColumn("common", F.array_size(F.array_intersect("shingles", "centre")))
             .select("node", "copies", "size", "leaders", F.when(close, F.col("anchor")).otherwise(-1).alias("clique"))
         )
 
@@ -217,6 +215,22 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return salted_join(entries.drop("rank"), buckets, "bucket", ["node"], counted_in="members").drop("bucket")
 
 
+def _centres(anchored: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per ``anchor``, the ``count`` of its nodes and as ``centre`` the n-grams that over half of its voters have."""
+    followers = anchored.groupBy("anchor").count()
+    votes, half = F.col("votes"), F.expr("voters div 2").cast("int")
+    elected = F.array_distinct(F.filter(votes, lambda vote, place: F.get(votes, place + half) == vote))
+    centres = (
+        salted_join(anchored, followers, "anchor", ["node"], counted_in="count")
+        .join(sets, "node")
+        .where(F.pmod(F.xxhash64("shingles"), "count") < _VOTERS)
+        .groupBy("anchor")
+        .agg(F.sort_array(F.flatten(F.collect_list("shingles"))).alias("votes"), F.count("*").alias("voters"))
+        .select("anchor", elected.alias("centre"))
+    )
+    return followers.join(centres, "anchor", "left")
+
+
 def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Per node with a link here, the number of documents that it ``links`` to, and a ``root`` it is connected with."""
     node, copies, size, clique, block = map(np.asarray, tile.select(["node", "copies", "size", "clique", "block"]))
@@ -245,9 +259,11 @@ def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _clique_links(candidates: DataFrame) -> DataFrame:
-    members = candidates.where("clique >= 0").select("node", "copies", F.col("clique").alias("root"))
-    cliques = members.groupBy("root").agg(F.sum("copies").alias("documents"), F.count("*").alias("members"))
-    return salted_join(members, cliques, "root", ["node"], counted_in="members").select(
+    members = candidates.where("clique >= 0").select("node", "copies", "clique")
+    cliques = members.groupBy("clique").agg(
+        F.sum("copies").alias("documents"), F.count("*").alias("members"), F.min("node").alias("root")
+    )
+    return salted_join(members, cliques, "clique", ["node"], counted_in="members").select(
         "node", (F.col("documents") - F.col("copies")).alias("links"), "root"
     )
 

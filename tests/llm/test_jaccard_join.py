@@ -80,7 +80,10 @@ def test_a_large_group_of_close_copies_is_counted_without_comparing_pairs(spark,
         return verify(self, placed, sets)
 
     monkeypatch.setattr(JaccardJoin, "_verify", counting)
-    documents = spark.range(9000).selectExpr("id AS doc_id", f"'{prose(0, 60)} ' || greatest(id, 3000) AS text")
+    # Each copy has one word of its own somewhere, so two differ twice as much as either does from the original.
+    words = prose(0, 110).split()
+    copies = [" ".join([*words[: n % 110], f"own{n}", *words[n % 110 + 1 :]]) for n in range(6000)]
+    documents = documents_of(spark, enumerate(copies + copies[:1] * 3000))
     classes = JaccardJoin().classes(documents).groupBy("class_id", "n_links", "class_size").count()
     assert tuples_of(classes) == [(0, 8999, 9000, 9000)]
     assert tiled == [0]

@@ -13,27 +13,21 @@ import numpy as np
 class Ftrl:
     """The optimiser's settings. Its state per feature is the adjusted gradient sum ``z`` and squared sum ``n``.
 
-    A feature learns at its own rate ``alpha / (beta + sqrt(n))``, and its weight is exactly 0 while
-    ``|z| <= l1 + l1_growth * sqrt(n)``. The gradients of an irrelevant feature add up like a random walk,
-    to about ``sqrt(n)``, so the growing part keeps frequent words out of the model as ``l1`` does rare ones.
+    A feature learns at its own rate ``alpha / (beta + sqrt(n))``, and its weight is exactly 0 while ``|z| <= l1``.
     """
 
-    alpha: float = 4.0
+    alpha: float = 6.0
     beta: float = 1.0
-    l1: float = 4.0
-    l1_growth: float = 1.0
+    l1: float = 1.0
     l2: float = 0.01
     epochs: int = 3
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        spread = np.sqrt(n)
-        excess = np.maximum(np.abs(z) - self.l1 - self.l1_growth * spread, 0)
-        return np.copysign(excess, -z) / ((self.beta + spread) / self.alpha + self.l2)
-
-    def fit(
-        self, examples: Sequence[np.ndarray], labels: np.ndarray, n_features: int
-    ) -> tuple[np.ndarray, np.ndarray, float]:
-        """Learn online from examples that list their distinct features. Returns ``z``, ``n`` and the bias."""
+        excess = np.maximum(np.abs(z) - self.l1, 0)
+        return np.copysign(excess, -z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
+
+    def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray, n_features: int) -> tuple[np.ndarray, float]:
+        """Learn online from examples that list their distinct features. Returns the weights and the bias."""
         z, n = np.zeros(n_features), np.zeros(n_features)
         bias, bias_n = math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)), 0.0
         for _ in range(self.epochs):
@@ -47,7 +41,7 @@ class Ftrl:
                 # The bias is not regularised, which makes its update a plain adaptive gradient step.
                 bias_n += gradient**2
                 bias -= gradient / (self.beta + math.sqrt(bias_n))
-        return z, n, bias
+        return self.weights(z, n), float(bias)
 
 
 def sigmoid(margin):

@@ -1,85 +1,100 @@
-"""A toxicity classifier: sparse logistic regression on hashed word n-grams and skip-grams."""
+"""A toxicity classifier: sparse logistic regression on hashed word n-grams and skip-grams.
+
+Spark counts the millions of features of the labelled texts and screens out those that say nothing about the
+label. What is left of the examples is small, so FTRL can see them all in one sequence. Averaging models of
+separate shards instead loses rare insults, of which each shard keeps different ones.
+"""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loopledger.functions.common import or_zero
 from loopledger.llm.arrays import GOLDEN, opens_run, owners, scramble, sorted_set
-from loopledger.llm.chunks import Columns, filter_texts, in_chunks, map_chunks
+from loopledger.llm.chunks import Columns, filter_texts, lists, map_chunks
 from loopledger.llm.corpus import document_id, ids_and_texts
 from loopledger.llm.ftrl import Ftrl, sigmoid
 from loopledger.llm.words import Words
-from loopledger.workspace import materialize, ship_library
+from loopledger.workspace import materialize
 
 THRESHOLD = 0.5
 # Pairs of words are features if at most so many words stand between them.
 MAX_SKIP = 2
-# Features are 32-bit hashes; the bias travels under a number that is none.
-_BIAS = -1
-_STATE = "feature bigint, z double, n double"
-_SIEVE_BITS = 20
+# A word also counts as its first bytes, so that inflected forms learn from one another.
+STEM_BYTES = (4, 6)
+# A feature must be in so many toxic examples, and depend on the label with this G statistic (p = 0.0001).
+MIN_TOXIC_EXAMPLES = 3
+MIN_SIGNIFICANCE = 15
+# Bounds on what is collected while fitting: features to screen, and their occurrences in the examples.
+MAX_CANDIDATES = 2**20
+MAX_OCCURRENCES = 2**25
+
+_SIEVE_BITS = 22
+
+
+@dataclass(frozen=True)
+class FeatureSet:
+    """Some feature ``hashes`` in ascending order."""
+
+    hashes: np.ndarray
+
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a row and the place of a feature that its text has, each once and ordered by row."""
+        rows, features = hashed_features(texts)
+        likely = np.flatnonzero(self._sieve.take(features >> (32 - _SIEVE_BITS)))
+        rows, features = _distinct(rows[likely], features[likely])
+        places = np.searchsorted(self.hashes[:-1], features)
+        found = self.hashes[places] == features
+        return rows[found], places[found]
+
+    @cached_property
+    def _sieve(self) -> np.ndarray:
+        """Whether any of the hashes begins with the given bits. It spares most features the search."""
+        sieve = np.zeros(2**_SIEVE_BITS, bool)
+        sieve[self.hashes >> (32 - _SIEVE_BITS)] = True
+        return sieve
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed ``features`` that L1 regularisation has left, in order, with their ``weights``."""
+    """The ``features`` that L1 regularisation has left, with their ``weights``."""
 
-    features: np.ndarray
+    features: FeatureSet
     weights: np.ndarray
     bias: float
 
     @classmethod
     def fit(
-        cls,
-        documents: DataFrame,
-        labels: DataFrame,
-        max_examples: int = 50_000,
-        max_weights: int = 2**18,
-        shard_bytes: int = 8 * 2**20,
-        optimiser: Ftrl = Ftrl(),
+        cls, documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, optimiser: Ftrl = Ftrl()
     ) -> ToxicityModel:
-        """Train on the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) names.
-
-        At most ``max_examples`` ids are used, chosen by a hash. Their texts are dealt into shards of about
-        ``shard_bytes``. Each shard runs FTRL, and their states are averaged, which cancels what only one of them
-        memorised. At most ``max_weights`` features are collected.
+        """Train on at most ``max_examples`` documents, chosen by a hash, that ``labels`` marks ``toxic`` 0 or 1.
 
         Labels with a null in them are ignored. Copies of a text are one example, with the mean of their labels,
         and so are repeated labels of an id. A null text is empty. Without examples every text scores 0.5.
         """
         examples = materialize(_examples(documents, labels, max_examples))
-        (size,) = examples.agg(F.sum(F.octet_length("text"))).first()
-        shards = max(1, math.ceil((size or 0) / shard_bytes))
-        ship_library(documents.sparkSession)
-        state = (
-            examples.withColumn("order", F.xxhash64("text"))
-            .groupBy(F.pmod("order", F.lit(shards)))
-            .applyInArrow(lambda shard: _train(shard, optimiser), _STATE)
-            .groupBy("feature")
-            .agg(*[(F.sum(name) / shards).alias(name) for name in ("z", "n")])
-            .where((F.abs("z") > optimiser.l1) | (F.col("feature") == _BIAS))
-            .orderBy(F.col("feature") != _BIAS, -F.abs("z"), "feature")
-            .limit(max_weights + 1)
-            .toArrow()
-            .sort_by("feature")
-        )
-        features, z, n = (column.to_numpy() for column in state.columns)
-        weights = optimiser.weights(z, n)
-        kept = (weights != 0) & (features != _BIAS)
-        return cls(features[kept].astype(np.uint32), weights[kept], float(z[features == _BIAS].sum()))
+        screened = examples.sparkSession.sparkContext.broadcast(_screen(examples, _candidates(examples)))
+
+        def encode(chunk: pa.RecordBatch) -> Columns:
+            rows, places = screened.value.find(chunk["text"])
+            return {"order": chunk["order"], "toxic": chunk["toxic"], "features": lists(places, rows, len(chunk))}
+
+        table = map_chunks(examples, encode, "order bigint, toxic double, features array<int>").toArrow()
+        _, toxic, features = (column.to_numpy() for column in table.sort_by("order").columns)
+        weights, bias = optimiser.fit(features, toxic, len(screened.value.hashes))
+        return cls(FeatureSet(screened.value.hashes[weights != 0]), weights[weights != 0], bias)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row, ``doc_id`` and as ``score`` the probability that its whole text is toxic. Nothing is shuffled.
 
         Null and empty texts get the score of the bias. Every row gives one row, with a null or repeated id
-        too; other columns are ignored.
+        too, so an empty table gives none. Other columns are ignored.
         """
         model = documents.sparkSession.sparkContext.broadcast(self)
 
@@ -96,24 +111,19 @@ class ToxicityModel:
         return filter_texts(documents, lambda texts: model.value.probabilities(texts) < threshold)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        rows, features = hashed_features(texts)
-        likely = np.flatnonzero(self._sieve.take(features >> (32 - _SIEVE_BITS)))
-        rows, features = _distinct(rows[likely], features[likely])
-        places = np.searchsorted(self.features[:-1], features)
-        weights = np.where(self.features[places] == features, self.weights[places], 0)
-        return sigmoid(self.bias + np.bincount(rows, weights, len(texts)))
-
-    @cached_property
-    def _sieve(self) -> np.ndarray:
-        """Whether any weighted feature begins with the given bits. It spares most features the search."""
-        return np.bincount(self.features >> (32 - _SIEVE_BITS), minlength=2**_SIEVE_BITS) > 0
+        rows, places = self.features.find(texts)
+        return sigmoid(self.bias + np.bincount(rows, self.weights[places], len(texts)))
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the 32-bit hash of every word, bigram and skip-gram."""
+    """The row and the 32-bit hash of every word, stem, bigram and skip-gram."""
     words = Words.caseless(texts)
     hashes, row = words.hashes(), owners(words.counts).astype(np.int32)
     rows, features = [row], [hashes.astype(np.uint32)]
+    for size in STEM_BYTES:
+        long_enough = words.ends - words.starts >= size
+        rows.append(row[long_enough])
+        features.append(scramble(words.beginnings(size)[long_enough]).astype(np.uint32))
     for distance in range(1, MAX_SKIP + 2):
         same_text = row[distance:] == row[:-distance]
         pairs = scramble(hashes[:-distance] * GOLDEN + hashes[distance:] + np.uint64(distance > 1))
@@ -129,29 +139,60 @@ def _distinct(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    sample = (
+    known = (
         labels.select(document_id().alias("doc_id"), F.col("toxic").cast("double").alias("toxic"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.avg("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(limit)
     )
+    # The task that takes the lowest draws is sent about twice the limit, however many labels there are.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63 * known.count()
+    sample = known.where(draw < 2 * limit).orderBy(draw, "doc_id").limit(limit)
     labelled = ids_and_texts(documents).join(F.broadcast(sample), "doc_id")
-    return labelled.groupBy("text").agg(F.avg("toxic").alias("toxic"))
-
-
-def _train(shard: pa.Table, optimiser: Ftrl) -> pa.Table:
-    """One shard's state. A feature that a single example has could only memorise it, and is left out."""
-    shard = shard.sort_by("order")
-    examples = []
-    for chunk in in_chunks(shard.to_batches()):
-        rows, features = _distinct(*hashed_features(chunk["text"]))
-        examples += np.split(features, np.searchsorted(rows, np.arange(1, len(chunk))))
-    seen = np.sort(np.concatenate(examples))
-    shared = sorted_set(seen[~opens_run(seen)])
-    for number, features in enumerate(examples):
-        places = np.searchsorted(shared, features)
-        examples[number] = places[places < np.searchsorted(shared, features, side="right")].astype(np.int32)
-    z, n, bias = optimiser.fit(examples, shard["toxic"].to_numpy(), len(shared))
-    return pa.table({"feature": np.append(shared, _BIAS), "z": np.append(z, bias), "n": np.append(n, 0)})
+    return labelled.groupBy("text").agg(F.avg("toxic").alias("toxic")).withColumn("order", F.xxhash64("text"))
+
+
+def _candidates(examples: DataFrame) -> FeatureSet:
+    """The features that several toxic examples have."""
+
+    def count(chunk: pa.RecordBatch) -> Columns:
+        features = np.sort(_distinct(*hashed_features(chunk["text"]))[1])
+        firsts = np.flatnonzero(opens_run(features))
+        return {"feature": features[firsts], "texts": np.diff(firsts, append=len(features))}
+
+    frequent = (
+        map_chunks(examples.where("toxic > 0"), count, "feature bigint, texts bigint")
+        .groupBy("feature")
+        .agg(F.sum("texts").alias("texts"))
+        .where(F.col("texts") >= MIN_TOXIC_EXAMPLES)
+        .orderBy(F.desc("texts"), "feature")
+        .limit(MAX_CANDIDATES)
+    )
+    return FeatureSet(np.sort(frequent.toArrow()["feature"].to_numpy()).astype(np.uint32))
+
+
+def _screen(examples: DataFrame, candidates: FeatureSet) -> FeatureSet:
+    """The candidates among whose examples toxic ones are significantly more or less common than among all."""
+    shared = examples.sparkSession.sparkContext.broadcast(candidates)
+
+    def count(chunk: pa.RecordBatch) -> Columns:
+        rows, places = shared.value.find(chunk["text"])
+        texts, toxic = np.bincount(places), np.bincount(places, chunk["toxic"].to_numpy()[rows])
+        seen = np.flatnonzero(texts)
+        return {"feature": shared.value.hashes[seen], "texts": texts[seen], "toxic": toxic[seen]}
+
+    def surprise(observed: Column, share: float) -> Column:
+        return or_zero(2 * observed * F.log(F.try_divide(observed, F.col("texts") * share)))
+
+    (rate,) = examples.agg(or_zero(F.avg("toxic"))).first()
+    significant = (
+        map_chunks(examples, count, "feature bigint, texts bigint, toxic double")
+        .groupBy("feature")
+        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        .withColumn("g", surprise(F.col("toxic"), rate) + surprise(F.col("texts") - F.col("toxic"), 1 - rate))
+        .where(F.col("g") >= MIN_SIGNIFICANCE)
+        .toArrow()
+        .sort_by([("g", "descending"), ("feature", "ascending")])
+    )
+    affordable = np.cumsum(significant["texts"].to_numpy()) <= MAX_OCCURRENCES
+    return FeatureSet(np.sort(significant["feature"].to_numpy()[affordable]).astype(np.uint32))

@@ -73,6 +73,10 @@ class Words:
         hashes[long] += row_sums(scramble(scramble(rest) + skipped.view(np.uint64)), bounds_of(loads))
         return hashes
 
+    def beginnings(self, length: int) -> np.ndarray:
+        """The first bytes of each word, at most eight, as a number."""
+        return self._load(self.starts, np.minimum(self.ends - self.starts, length))
+
     def endings(self, length: int) -> np.ndarray:
         """The last bytes of each word, at most eight, as a number."""
         starts = np.maximum(self.starts, self.ends - length)

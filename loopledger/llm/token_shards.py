@@ -23,7 +23,7 @@ from loopledger.llm.corpus import keys_and_texts
 from loopledger.llm.repair import Grammar
 from loopledger.llm.tokenizing import ID, Encoder
 
-SHARD_BYTES = 2 * CHUNK_BYTES
+SHARD_BYTES = 4 * CHUNK_BYTES
 
 _SHARDS = """part int, offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_lengths array<bigint>,
     alphabet binary, rules binary, lengths binary, sequence binary"""

@@ -17,19 +17,21 @@ from loopledger.llm.chunks import unpack
 from loopledger.llm.words import VERBATIM, Words
 
 ID = np.dtype("<u4")
-# Each worker remembers the ids of so many words, in some 70 MB.
-REMEMBERED_WORDS = 500_000
+# Each worker remembers the ids of so many words, in some 170 MB.
+REMEMBERED_WORDS = 1_200_000
 _WORDS_PER_CALL = 256
 _DIVIDER = "`"
 _PROBE = " It's  two\twords,\r\n\n12 Étés: naïve. "
+_IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 
 
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer's definition and the id that ends each document.
 
-    ``by_word`` declares that the tokenizer drops white space and that no token reaches across it. A text's
-    ids are then those of its words, so each distinct word is encoded once, which is several times faster.
+    ``by_word`` declares that the tokenizer drops white space, and that no token reaches across it or from a letter
+    to a full stop or comma. A text's ids are then those of its words and stops, so each distinct one is encoded
+    once, which is several times faster.
     """
 
     definition: str = field(repr=False)
@@ -40,15 +42,15 @@ class Encoder:
     def from_file(cls, path: str, end_id: int, by_word: bool = False) -> Encoder:
         """Load a tokenizer file. Raises ValueError if a trial shows that ``by_word`` does not hold for it."""
         definition = Path(path).read_text(encoding="utf-8")
-        trial = cls(definition, end_id)
-        if by_word and trial._ids(_PROBE) != b"".join(map(trial._ids, _PROBE.split())):
-            raise ValueError(f"the tokens of {path} depend on white space, so it cannot encode word by word")
+        trial, words = cls(definition, end_id), _words_and_stops(pa.array([_PROBE])).strings().to_pylist()
+        if by_word and trial._ids(_PROBE) != b"".join(trial._ids(word.decode()) for word in words):
+            raise ValueError(f"the tokens of {path} reach across words, so it cannot encode word by word")
         return cls(definition, end_id, by_word)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each closed by the end id, and the number of ids per text."""
         if self.by_word:
-            words = Words.of(texts, VERBATIM)
+            words = _words_and_stops(texts)
             distinct = words.strings().dictionary_encode()
             spellings = self._recall(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
             pieces, text_bounds = distinct.indices.to_numpy().astype(np.intp), words.bounds
@@ -100,3 +102,15 @@ class Encoder:
                 starts, ends = [0, *(cuts + ID.itemsize).tolist()], [*cuts.tolist(), len(ids)]
                 return [ids[start:end] for start, end in zip(starts, ends)]
         return [self._ids(word.decode()) for word in words]
+
+
+def _words_and_stops(texts: pa.Array) -> Words:
+    """What stands between white space, with a closing full stop or comma cut off from the letter before it."""
+    words = Words.of(texts, VERBATIM)
+    last = words.content.take(words.ends - 1)
+    stopped = np.flatnonzero((last == ord(".")) | (last == ord(",")))
+    cuts = words.ends[stopped] - 1
+    follows_letter = _IS_LETTER[words.content[cuts - 1]] & (cuts > words.starts[stopped])
+    stopped, cuts = stopped[follows_letter], cuts[follows_letter]
+    starts, ends = np.insert(words.starts, stopped + 1, cuts), np.insert(words.ends, stopped, cuts)
+    return Words(words.content, starts, ends, words.bounds + np.searchsorted(stopped, words.bounds))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loopledger.functions.common import or_zero
+from loopledger.session import fits_broadcast
 from loopledger.workspace import materialize
 
 SALTS = 1024
@@ -61,7 +62,10 @@ def salted_join(
     The ``HOT_KEYS`` largest keys are broadcast. Their rows are salted by ``spread_by`` and their
     ``lookup`` rows repeated per salt; any other key holds at most 1 / ``HOT_KEYS`` of the rows and is
     joined as it is. ``counted_in`` names a lookup column that already holds each key's number of rows.
+    A lookup that is known to be under the session's broadcast threshold needs none of this.
     """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
     counts = lookup.select(key, F.col(counted_in).alias("count")) if counted_in else rows.groupBy(key).count()
     hot = F.broadcast(
         counts.where(F.col("count") > ROWS_PER_SALT)

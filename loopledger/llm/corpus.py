@@ -25,13 +25,14 @@ def document_text() -> Column:
 def document_key() -> Column:
     """Identifies and ranks a document: by id, null ids last, and among rows of one id by a hash of the text.
 
-    It is never null, so rows without an id survive a join on it. Rows equal in id and text share it.
+    It is never null, so rows without an id survive a join on it. Rows equal in id and text share it. Its type is
+    the one that it has when read back from Parquet, so that such a join needs no cast and its partitioning lasts.
     """
     return F.struct(
         document_id().isNull().alias("unnamed"),
         document_id().alias("doc_id"),
         F.xxhash64(document_text()).alias("text_hash"),
-    )
+    ).cast(KEY_TYPE)
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:

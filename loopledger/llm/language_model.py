@@ -79,16 +79,18 @@ class LanguageModel:
 
         Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text; a null
         or empty text is just its end. Texts are trained on in pieces of ``window`` tokens, which bounds the
-        memory of the backward pass. ``listed_words`` counts are broadcast and the others joined, which does
-        not change a score. Without rows, all symbols are equally likely.
+        memory of the backward pass. At most ``listed_words`` counts are broadcast and the others joined, which
+        does not change a score. Without rows, all symbols are equally likely.
         """
         if symbol_words > min(listed_words, np.iinfo(_SYMBOL).max - _END):
             raise ValueError("symbol_words must fit both listed_words and 16 bits")
         texts = ids_and_texts(documents).select("text")
         vocabulary, n_texts = materialize(_count_words(texts)), texts.count()
-        listed = vocabulary.orderBy(F.desc("count"), "word").limit(listed_words).toArrow()
+        least_listed, least_own = _least_counts(vocabulary, listed_words, symbol_words)
+        listed = vocabulary.where(F.col("count") >= least_listed).toArrow()
+        listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
         counts = listed["count"].to_numpy()
-        own = min(symbol_words, int((counts >= MIN_SYMBOL_COUNT).sum()))
+        own = int((counts >= max(least_own, MIN_SYMBOL_COUNT)).sum())
         words = listed["word"].combine_chunks().cast(pa.large_binary())
         lexicon = texts.sparkSession.sparkContext.broadcast(Lexicon(words, counts, own))
 
@@ -168,6 +170,15 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word", "word_class").agg(F.sum("count").alias("count"))
 
 
+def _least_counts(vocabulary: DataFrame, *limits: int) -> list[int]:
+    """For each limit, a count that no more than so many words reach. Only a histogram is collected."""
+    histogram = vocabulary.groupBy(F.floor(16 * F.log2("count"))).agg(F.max("count"), F.count("*"))
+    steps = sorted((row[1:] for row in histogram.collect()), reverse=True)
+    reached = np.cumsum([words for _, words in steps])
+    too_common = [count for count, _ in steps] + [0]
+    return [too_common[np.searchsorted(reached, limit, side="right")] + 1 for limit in limits]
+
+
 def _encode(texts: DataFrame, lexicon: Broadcast[Lexicon], window: int) -> DataFrame:
     """A row of packed ``symbols`` for each piece of a text, so that the iterations need not read words again."""
 

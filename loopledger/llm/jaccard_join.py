@@ -45,7 +45,8 @@ class JaccardJoin:
 
     Words are alphanumeric runs in lower case, and a text of fewer than ``ngram`` is one n-gram. Texts without
     words, null and empty ones among them, are linked to nothing. Every row is a document, so repeated rows are
-    linked to one another. Null ids rank last. An empty table gives an empty result.
+    linked to one another. Null ids rank last. Texts of any length are compared whole, and an empty table gives
+    an empty result.
     """
 
     threshold: float = 0.8

@@ -17,8 +17,8 @@ from loopledger.llm.chunks import unpack
 from loopledger.llm.words import VERBATIM, Words
 
 ID = np.dtype("<u4")
-# Each worker remembers the ids of so many words, in some 170 MB.
-REMEMBERED_WORDS = 1_200_000
+# Each worker remembers the ids of so many words, in some 100 MB.
+REMEMBERED_WORDS = 690_000
 _WORDS_PER_CALL = 256
 _DIVIDER = "`"
 _PROBE = " It's  two\twords,\r\n\n12 Étés: naïve. "

@@ -3,27 +3,32 @@
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
-from itertools import islice
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
-from loopledger.llm.arrays import bounds_of, ranges
-from loopledger.llm.chunks import unpack
+from loopledger.llm.arrays import bounds_of, row_sums
+from loopledger.llm.word_memory import Spellings, WordMemory
 from loopledger.llm.words import VERBATIM, Words
 
 ID = np.dtype("<u4")
-# Each worker remembers the ids of so many words, in some 100 MB.
-REMEMBERED_WORDS = 690_000
 _WORDS_PER_CALL = 256
 _DIVIDER = "`"
 _PROBE = " It's  two\twords,\r\n\n12 Étés: naïve. "
+# A word of nothing but the letters of ASCII and Latin-1.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_LATIN_1 = bytes(range(256)).decode("latin-1")
 _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 
+TextToIds = Callable[[str], list[int]]
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -42,8 +47,8 @@ class Encoder:
     def from_file(cls, path: str, end_id: int, by_word: bool = False) -> Encoder:
         """Load a tokenizer file. Raises ValueError if a trial shows that ``by_word`` does not hold for it."""
         definition = Path(path).read_text(encoding="utf-8")
-        trial, words = cls(definition, end_id), _words_and_stops(pa.array([_PROBE])).strings().to_pylist()
-        if by_word and trial._ids(_PROBE) != b"".join(trial._ids(word.decode()) for word in words):
+        trial, words = cls(definition, end_id)._tokenizer, _words_and_stops(pa.array([_PROBE])).strings().to_pylist()
+        if by_word and _ids(trial, _PROBE) != [token for word in words for token in _ids(trial, word.decode())]:
             raise ValueError(f"the tokens of {path} reach across words, so it cannot encode word by word")
         return cls(definition, end_id, by_word)
 
@@ -51,18 +56,11 @@ class Encoder:
         """The ids of all texts end to end, each closed by the end id, and the number of ids per text."""
         if self.by_word:
             words = _words_and_stops(texts)
-            distinct = words.strings().dictionary_encode()
-            spellings = self._recall(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-            pieces, text_bounds = distinct.indices.to_numpy().astype(np.intp), words.bounds
+            ids, sizes = self._memory.spell(words, self._spell_new)
+            sizes = row_sums(sizes, words.bounds)
         else:
-            spellings = [self._ids(text) for text in texts.to_pylist()]
-            pieces, text_bounds = np.arange(len(texts)), np.arange(len(texts) + 1)
-        pieces = np.insert(pieces, text_bounds[1:], len(spellings))
-        content, bounds = unpack(pa.array([*spellings, ID.type(self.end_id).tobytes()], pa.large_binary()))
-        bounds //= ID.itemsize
-        sizes = np.diff(bounds).take(pieces)
-        ids = np.frombuffer(content, ID).take(ranges(bounds.take(pieces), sizes))
-        return ids, np.add.reduceat(sizes, bounds_of(np.diff(text_bounds) + 1)[:-1])
+            ids, sizes = _one_by_one(partial(_ids, self._tokenizer), texts.to_pylist())
+        return np.insert(ids, bounds_of(sizes)[1:], self.end_id), sizes + 1
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -74,34 +72,71 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _memory(self) -> dict[bytes, bytes]:
-        return {}
-
-    def _ids(self, text: str) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID).tobytes()
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        """The ids of distinct words. The words met first stay in memory; the frequent ones are among them."""
-        spellings = list(map(self._memory.get, words))
-        missing = [place for place, spelling in enumerate(spellings) if spelling is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            for place, spelling in zip(places, self._spell([words[place] for place in places])):
-                spellings[place] = spelling
-        room = REMEMBERED_WORDS - len(self._memory)
-        self._memory.update((words[place], spellings[place]) for place in islice(missing, room))
-        return spellings
-
-    def _spell(self, words: list[bytes]) -> list[bytes]:
-        """Encode words in one call with a divider between them, or singly if its id is not its own."""
-        ids, divider = self._ids(f" {_DIVIDER} ".encode().join(words).decode()), self._ids(_DIVIDER)
-        if len(divider) == ID.itemsize:
-            cuts = np.flatnonzero(np.frombuffer(ids, ID) == np.frombuffer(divider, ID)) * ID.itemsize
-            if len(cuts) == len(words) - 1:
-                starts, ends = [0, *(cuts + ID.itemsize).tolist()], [*cuts.tolist(), len(ids)]
-                return [ids[start:end] for start, end in zip(starts, ends)]
-        return [self._ids(word.decode()) for word in words]
+    def _plain_ids(self) -> TextToIds | None:
+        return _shortcut_for_plain_words(self._tokenizer)
+
+    @cached_property
+    def _memory(self) -> WordMemory:
+        return WordMemory(max(self._tokenizer.get_vocab().values()))
+
+    def _spell_new(self, words: pa.Array) -> Spellings:
+        words, any_ids = words.cast(pa.large_string()), partial(_ids, self._tokenizer)
+        is_plain = np.asarray(pc.match_substring_regex(words, f"^{_PLAIN_WORD.pattern}$"))
+        texts = np.asarray(words)
+        lots = [_together(any_ids, texts[~is_plain]), _together(self._plain_ids or any_ids, texts[is_plain])]
+        return _joined(lots).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return encoding.ids
+
+
+def _shortcut_for_plain_words(tokenizer: Tokenizer) -> TextToIds | None:
+    """Hand plain words straight to the model, past the normaliser and the patterns that cost more than it does.
+
+    What those steps make of each letter is asked once. None if an added token or a trial rules the shortcut out.
+    """
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if None in (tokenizer.normalizer, tokenizer.pre_tokenizer) or any(map(_PLAIN_WORD.fullmatch, added)):
+        return None
+
+    def prepared(letter: str) -> str:
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+        return "".join(piece for piece, _ in pieces)
+
+    def shortcut(text: str) -> list[int]:
+        return _ids(bare, text.translate(table))
+
+    letters = "".join(_PLAIN_WORD.findall(_LATIN_1))
+    table = [prepared(character) if character in letters else character for character in _LATIN_1]
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    probe = " ".join([letters, letters[::-1], *letters])
+    return shortcut if shortcut(probe) == _ids(tokenizer, probe) else None
+
+
+def _one_by_one(ids_of: TextToIds, texts: Sequence[str]) -> Spellings:
+    encoded = (np.array(ids_of(text), ID) for text in texts)
+    return _joined([Spellings(ids, np.array([len(ids)])) for ids in encoded])
+
+
+def _together(ids_of: TextToIds, words: Sequence[str]) -> Spellings:
+    """Encode many words per call with a divider between them, or singly if its id is not its own."""
+    divider, lots = ids_of(_DIVIDER), []
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words[first : first + _WORDS_PER_CALL]
+        ids = np.array(ids_of(f" {_DIVIDER} ".join(["", *some, ""])), ID)
+        if len(divider) == 1 and len(cuts := np.flatnonzero(ids == divider[0])) == len(some) + 1:
+            lots.append(Spellings(ids[ids != divider[0]], cuts[1:] - cuts[:-1] - 1))
+        else:
+            lots.append(_one_by_one(ids_of, some))
+    return _joined(lots)
+
+
+def _joined(lots: list[Spellings]) -> Spellings:
+    nothing = Spellings(np.empty(0, ID), np.empty(0, np.int64))
+    return Spellings(*map(np.concatenate, zip(nothing, *lots)))
 
 
 def _words_and_stops(texts: pa.Array) -> Words:

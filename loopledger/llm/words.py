@@ -56,6 +56,10 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def only(self, places: np.ndarray) -> Words:
+        """The words at some ascending places."""
+        return Words(self.content, self.starts[places], self.ends[places], np.searchsorted(places, self.bounds))
+
     def strings(self) -> pa.Array:
         """The words themselves, as binaries."""
         edges = np.zeros(2 * len(self) + 1, np.int64)
@@ -82,6 +86,16 @@ class Words:
         starts = np.maximum(self.starts, self.ends - length)
         return self._load(starts, self.ends - starts)
 
+    def packed(self, length: int) -> np.ndarray:
+        """A row of numbers per word, with its first bytes and its size, that tells apart words of up to ``length``."""
+        sizes, rows = self.ends - self.starts, np.zeros((len(self), length // 8 + 1), np.uint64)
+        rows[:, 0] = self.beginnings(min(length, 8))
+        for skipped in range(8, length, 8):
+            long = np.flatnonzero(sizes > skipped)
+            rows[long, skipped // 8] = self._load(self.starts[long] + skipped, sizes[long].clip(max=length) - skipped)
+        rows[:, -1] |= np.minimum(sizes, length + 1).view(np.uint64) << 56
+        return rows
+
     def digests(self) -> np.ndarray:
         """A 64-bit hash of each text's sequence of words."""
         places = ranges(np.ones_like(self.counts), self.counts).view(np.uint64)

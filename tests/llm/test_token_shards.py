@@ -10,12 +10,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from loopledger.llm.jobs import TOKENIZER_FILE, token_index
 from loopledger.llm.repair import Grammar
 from loopledger.llm.token_shards import TokenShards
 from loopledger.llm.tokenizing import Encoder
+from loopledger.llm.word_memory import Spellings, WordMemory
+from loopledger.llm.words import VERBATIM, Words
 from tests.llm.corpora import documents_of, prose
 from tests.support import assert_same, rows_of, tuples_of
 
@@ -65,6 +67,56 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, ids_of, text
     assert lengths.tolist() == [len(ids_of(text)) for text in texts]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(st.characters(max_codepoint=255, categories=["L"]), min_size=1), min_size=1).map(" ".join))
+def test_words_of_latin_letters_get_the_ids_of_the_whole_tokenizer(encoder, ids_of, text):
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
+@pytest.mark.parametrize("change", ["keeps case", "strips accents", "splits at capitals", "has an added word"])
+def test_plain_words_follow_whatever_their_tokenizer_does(change):
+    tokenizer, text = Tokenizer.from_file(tokenizer_file()), "Éloge of unloopable eBooks Straße"
+    if change == "keeps case":
+        tokenizer.normalizer = normalizers.NFC()
+    elif change == "strips accents":
+        tokenizer.normalizer = normalizers.BertNormalizer()
+    elif change == "splits at capitals":
+        tokenizer.normalizer = normalizers.NFC()
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"\p{Lu}?\p{Ll}+|\S"), "removed", invert=True)
+    else:
+        tokenizer.add_tokens(["loopab"])
+    ids, _ = Encoder(tokenizer.to_str(), 2, by_word=True).encode(pa.array([text]))
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
+def bytes_as_ids(words):
+    """Spell each word by its last bytes, of which some words have none and some too many for a slot."""
+    spelt = [word[::-1][: len(word) % 14] for word in words.to_pylist()]
+    return Spellings(np.array(list(b"".join(spelt)), np.uint32), np.array(list(map(len, spelt)), np.int64))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.tuples(st.sampled_from([1, 7, 13, 15, 22]), st.text("ab\0", max_size=3)))))
+def test_a_crowded_memory_never_takes_one_word_for_another(chunks):
+    memory = WordMemory(255, slot_bits=1)
+    for chunk in chunks:
+        words = Words.of(pa.array([" ".join("x" * size + ending for size, ending in chunk)]), VERBATIM)
+        for found, expected in zip(memory.spell(words, bytes_as_ids), bytes_as_ids(words.strings())):
+            assert found.tolist() == expected.tolist()
+
+
+def test_a_remembered_word_is_not_encoded_again():
+    memory, asked = WordMemory(255), []
+
+    def encode(words):
+        asked.append(words.to_pylist())
+        return bytes_as_ids(words)
+
+    for text in ("one two one", "two three one"):
+        memory.spell(Words.of(pa.array([text])), encode)
+    assert asked == [[b"one", b"two"], [b"three"]]
+
+
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
     path, text = tokenizer_file("byte_bpe_50k.json"), "Two  words\n"
     with pytest.raises(ValueError, match="word by word"):

@@ -7,10 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from loopledger.llm.arrays import bounds_of
+from loopledger.llm.arrays import bounds_of, owners, ranges
 
 # Added to every expected count, so that no sequence is impossible.
 PSEUDO_COUNT = 0.01
+# Beyond its first symbols, a sequence is scored in pieces that advance side by side.
+HEAD_SYMBOLS, PIECE_SYMBOLS = 2048, 128
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class HiddenMarkovModel:
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The expectation step of Baum-Welch, for non-empty sequences that lie end to end."""
         states, n_symbols = self.emissions.shape
-        steps = list(self._forward(symbols, lengths, np.float32))
+        steps = list(self._forward(symbols, bounds_of(lengths), lengths, self.start[:, None], np.float32))
         moves, moved = self.moves.astype(np.float32), np.zeros((states, states))
         ahead = np.empty((states, 0), np.float32)
         for _, emitted, belief, scale in reversed(steps):
@@ -59,21 +61,48 @@ class HiddenMarkovModel:
         return np.hstack([posteriors[0].sum(axis=1, keepdims=True), moved * self.moves, emissions])
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The exact log probability of each whole sequence: the sum of the logarithms of its scales."""
-        totals = np.zeros(len(lengths))
-        for *_, scale in self._forward(symbols, lengths, np.float64):
-            totals[: len(scale)] += np.log10(scale)
-        return totals[np.argsort(_longest_first(lengths))]
+        """The exact log probability of each whole sequence: the sum of the logarithms of its scales.
 
-    def _forward(self, symbols: np.ndarray, lengths: np.ndarray, precision: type) -> Iterator[tuple[np.ndarray, ...]]:
+        A long sequence would take a step per symbol all alone. But the recursion is linear, so each piece after its
+        head is run from every state at once, and the outcomes are then weighed by the belief that reaches the piece.
+        """
+        states, firsts = len(self.start), bounds_of(lengths)[:-1]
+        totals, beliefs = self._outcomes(symbols, firsts, np.minimum(lengths, HEAD_SYMBOLS), self.start[:, None])
+
+        pieces = -(-np.maximum(lengths - HEAD_SYMBOLS, 0) // PIECE_SYMBOLS)
+        rows, skipped = owners(pieces), HEAD_SYMBOLS + PIECE_SYMBOLS * ranges(np.zeros_like(pieces), pieces)
+        sizes = np.minimum(lengths[rows] - skipped, PIECE_SYMBOLS)
+        logs, ends = self._outcomes(
+            symbols, (firsts[rows] + skipped).repeat(states), sizes.repeat(states), np.tile(np.eye(states), len(rows))
+        )
+        for row, log, end in zip(rows, logs.reshape(-1, states), ends.reshape(-1, states, states)):
+            weights = beliefs[row] @ self.moves * 10 ** (log - log.max())
+            totals[row] += log.max() + np.log10(weights.sum())
+            beliefs[row] = weights @ end / weights.sum()
+        return totals
+
+    def _outcomes(
+        self, symbols: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, priors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per stretch of symbols, its log probability and the belief over states at its last symbol."""
+        logs, beliefs = np.zeros(len(lengths)), np.zeros((len(self.start), len(lengths)))
+        for _, _, belief, scale in self._forward(symbols, firsts, lengths, priors, np.float64):
+            logs[: len(scale)] += np.log10(scale)
+            beliefs[:, : len(scale)] = belief
+        places = np.argsort(_longest_first(lengths))
+        return logs[places], beliefs.T[places]
+
+    def _forward(
+        self, symbols: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, priors: np.ndarray, precision: type
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """Per step: symbols, their emission probabilities, the belief over states, and its scale before normalising.
 
-        Columns are the sequences that are still running, longest first.
+        Columns are the stretches that are still running, longest first. ``priors`` has a column for each, or for all.
         """
         emissions, moves_into = self.emissions.astype(precision), self.moves.T.astype(precision)
-        firsts = bounds_of(lengths)[_longest_first(lengths)]
-        running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        prior = self.start.astype(precision)[:, None]
+        order = _longest_first(lengths)
+        firsts, running = firsts[order], len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+        prior = np.broadcast_to(priors.astype(precision), (len(priors), len(order))).take(order, axis=1)
         for step, count in enumerate(running.tolist()):
             seen = symbols[step:].take(firsts[:count]).astype(np.intp)
             emitted = emissions.take(seen, axis=1)

@@ -8,7 +8,7 @@ is of bounded size, while every distinct word keeps its own count in a table tha
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,10 @@ class Lexicon:
         symbols = np.where((0 <= ranks) & (ranks < self.own), _END + 1 + ranks, _classes(words))
         return ranks, np.insert(symbols.astype(_SYMBOL), words.bounds[1:], _END)
 
+    def symbols(self, words: Words) -> np.ndarray:
+        """The symbols of the texts, for which only the first ``own`` words need be searched."""
+        return replace(self, words=self.words[: self.own]).look_up(words, words.strings())[1]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -184,7 +188,7 @@ def _encode(texts: DataFrame, lexicon: Broadcast[Lexicon], window: int) -> DataF
 
     def encode(chunk: pa.RecordBatch) -> Columns:
         words = Words.of(chunk["text"], SPACED)
-        _, symbols = lexicon.value.look_up(words, words.strings())
+        symbols = lexicon.value.symbols(words)
         cuts = np.flatnonzero(ranges(np.zeros_like(words.counts), words.counts + 1) % window == 0)
         return {"symbols": pack(symbols, np.append(cuts, len(symbols)) * _SYMBOL.itemsize)}
 

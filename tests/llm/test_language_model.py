@@ -7,7 +7,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from loopledger.llm.hmm import HiddenMarkovModel
+from loopledger.llm.hmm import HEAD_SYMBOLS, PIECE_SYMBOLS, HiddenMarkovModel
 from loopledger.llm.jobs import language_model_scores
 from loopledger.llm.language_model import LanguageModel
 from tests.llm.corpora import documents_of, is_held_out, prose, spaced_words
@@ -35,6 +35,23 @@ def test_scaling_keeps_a_long_sequence_from_underflowing():
     assert even.log10_likelihoods(np.arange(5000) % 10, np.array([5000])) == pytest.approx([-5000])
 
 
+def test_a_long_sequence_scored_in_pieces_equals_one_unbroken_recursion():
+    # States that persist, so that what a piece inherits from the one before it matters.
+    chain = HiddenMarkovModel(CHAIN.start, 0.97 * np.eye(3) + 0.03 * CHAIN.moves, CHAIN.emissions)
+
+    def unbroken(symbols):
+        total, prior = 0.0, chain.start
+        for symbol in symbols:
+            belief = prior * chain.emissions[:, symbol]
+            total, prior = total + math.log10(belief.sum()), belief / belief.sum() @ chain.moves
+        return total
+
+    lengths = HEAD_SYMBOLS + np.array([1, -1, 7 * PIECE_SYMBOLS + 5, 0, PIECE_SYMBOLS, 1 - HEAD_SYMBOLS])
+    sequences = [np.random.default_rng(length).integers(4, size=length) for length in lengths]
+    scores = chain.log10_likelihoods(np.concatenate(sequences), lengths)
+    assert scores == pytest.approx(list(map(unbroken, sequences)), rel=1e-12)
+
+
 def test_expected_counts_weigh_every_path_by_its_posterior():
     expected = np.zeros((3, 1 + 3 + 4))
     for symbols in SEQUENCES:

@@ -35,8 +35,8 @@ class Encoder:
     """A tokenizer's definition and the id that ends each document.
 
     ``by_word`` declares that the tokenizer drops white space, and that no token reaches across it or from a letter
-    to a full stop or comma. A text's ids are then those of its words and stops, so each distinct one is encoded
-    once, which is several times faster.
+    to a full stop or comma. A text's ids are then those of its words and stops, so a worker can remember them
+    and encode only the new ones, which is several times faster.
     """
 
     definition: str = field(repr=False)

@@ -22,6 +22,8 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Some tests lose a stage's input far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
         # The tables are tiny, so nearly all time goes into planning and compiling.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

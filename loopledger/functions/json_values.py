@@ -181,7 +181,8 @@ def _with_canonical_numbers(text: Column) -> Column:
     """
 
     def is_unusual(spelt: Column) -> Column:
-        return spelt.rlike(r"\.(?:0(?![0-9])|[0-9]++E)") | spelt.rlike("[.-9]{16}")
+        has_many_digits = spelt.rlike("[.-9]{16}(?:[0-9]|(?<=[0-9]{16}))")
+        return spelt.rlike(r"\.(?:0(?![0-9])|[0-9]++E)") | has_many_digits
 
     def respell(piece: Column) -> Column:
         number = piece.cast("double")

@@ -55,6 +55,10 @@ def test_equality_is_that_of_json_values(spark):
     cases = [
         ('{"a": 1, "b": [2]}', '{"b":[2.0],"a":1e0}', True, True),
         ("90.628000000000000114", "90.628", True, True),
+        ("-123.594493275427", "-123.5944932754270000001", True, True),
+        ("-123.594493275427", "-1.23594493275427e2", True, True),
+        ("-123.594493275427", "-123.5944932754271", False, False),
+        ("900719925474099.2", "900719925474099.3", True, True),
         ("-0e0", "0", True, True),
         ("[1e15, 1e-14, 1e30]", f"[{10**15}, 0.00000000000001, {10**30 + 1}]", True, True),
         ("9007199254740993", "9007199254740992", True, True),

@@ -1,10 +1,14 @@
-"""Chains and connected groups, in a number of passes that grows with the logarithm of their size."""
+"""Chains and connected groups, in a number of passes that grows with the logarithm of their size.
+
+All members of a group come to point at one root, so every join here is salted.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loopledger.operators.skew import salted_join
 from loopledger.workspace import materialize
 
 
@@ -25,17 +29,10 @@ def follow_to_roots(forest: DataFrame) -> DataFrame:
     )
     arrived = moved.where("arrived")
     while not (under_way := moved.where("not arrived")).isEmpty():
-        ancestors = arrived.unionByName(under_way).alias("ancestor")
-        moved = materialize(
-            under_way.alias("own")
-            .join(ancestors, F.col("own.root") == F.col("ancestor.id"))
-            .select(
-                "own.id",
-                "ancestor.root",
-                (F.col("own.steps") + F.col("ancestor.steps")).alias("steps"),
-                "ancestor.arrived",
-            )
-        )
+        ancestors = arrived.unionByName(under_way).withColumnRenamed("id", "ancestor")
+        own = under_way.select("id", F.col("root").alias("ancestor"), F.col("steps").alias("taken"))
+        jumped = salted_join(own, ancestors, "ancestor", ["id"])
+        moved = materialize(jumped.select("id", "root", (F.col("taken") + F.col("steps")).alias("steps"), "arrived"))
         arrived = arrived.unionByName(moved.where("arrived"))
     return arrived.drop("arrived")
 
@@ -56,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     labels = contractions.pop().withColumnRenamed("root", "component")
     for roots in reversed(contractions):
-        labels = roots.join(labels.withColumnRenamed("id", "root"), "root", "left").select(
+        labels = salted_join(roots, labels.withColumnRenamed("id", "root"), "root", ["id"], "left").select(
             "id", F.coalesce("component", "root").alias("component")
         )
     return labels
@@ -69,7 +66,7 @@ def _hook_to_lowest(edges: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        edges = edges.join(roots.withColumnsRenamed({"id": end, "root": f"root_{end}"}), end)
+        edges = salted_join(edges, roots.withColumnsRenamed({"id": end, "root": f"root_{end}"}), end, ["a", "b"])
     return (
         edges.where("root_a != root_b")
         .select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))

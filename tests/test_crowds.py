@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loopledger.functions.common import or_zero
 from loopledger.operators import duplicates, proximity
 from loopledger.operators.duplicates import duplicate_candidates
 from loopledger.operators.graph import connected_components
@@ -20,6 +21,7 @@ from loopledger.plans import quality_sql
 from loopledger.plans.network import detector_sites
 from loopledger.plans.service import replacement_lineage
 from loopledger.sources.tables import SourceTables
+from loopledger.workspace import materialize
 from tests.support import assert_same, rows_of, sql_rows, table_rows, tuples_of
 
 DEGREES_PER_METRE = 1 / 111_195
@@ -136,6 +138,19 @@ def test_components_of_a_random_graph(spark):
     assert dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect()) == expected
 
 
+def test_no_task_gathers_a_component_around_one_hub(spark, as_if_large, monkeypatch):
+    largest_tasks = []
+
+    def measured(rows):
+        largest_tasks.extend(rows.groupBy(F.spark_partition_id()).count().agg(or_zero(F.max("count"))).first())
+        return materialize(rows)
+
+    monkeypatch.setattr("loopledger.operators.graph.materialize", measured)
+    labels = measured(connected_components(spark.range(1, 100_000).selectExpr("id AS a", "0L AS b")))
+    assert tuples_of(labels.groupBy("component").count()) == [(0, 100_000)]
+    assert max(largest_tasks) < 60_000
+
+
 def test_a_lineage_of_many_generations(spark, tables):
     ids = random.Random(7).sample(range(300), 300)
     data = tables(

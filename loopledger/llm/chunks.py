@@ -46,6 +46,8 @@ def map_batches(
     def typed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(dict(columns), schema=fields)
+        # A worker outlives its task, and what it hoards is missing from the executor's later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 

@@ -27,12 +27,12 @@ class Spellings(NamedTuple):
 
 
 class WordMemory:
-    """A table of fixed size with one word per slot, some 100 MB by default. A new word displaces the one in its slot.
+    """A table of fixed size with one word per slot, some 50 MB by default. A new word displaces the one in its slot.
 
     A slot holds the word itself and not just its hash, so no word is ever taken for another.
     """
 
-    def __init__(self, highest_id: int, slot_bits: int = 21):
+    def __init__(self, highest_id: int, slot_bits: int = 20):
         self._shift = 64 - slot_bits
         self._keys = np.zeros((2**slot_bits, (MAX_BYTES + 1) // 8), np.uint64)
         self._sizes = np.zeros(2**slot_bits, np.uint8)

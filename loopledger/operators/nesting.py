@@ -107,20 +107,20 @@ def document_ids(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("id").cast("string").alias("doc_id"))
 
 
-def by_document(rows: DataFrame) -> DataFrame:
+def by_document(rows: DataFrame, min_partitions: int = 1) -> DataFrame:
     """Partition rows by their ``id`` as text, while they are still narrow.
 
     Grouping, nesting and the join with the store all reuse this partitioning, so the JSON, many times
     larger, is never shuffled. The number of partitions follows the size of the input and allows for that
-    growth; Spark would size them by the narrow rows.
+    growth; Spark would size them by the narrow rows. Rows that are already partitioned so stay where they are.
     """
-    partitions = partitions_for(rows, RELEASE_BYTES_PER_TASK)
+    partitions = max(partitions_for(rows, RELEASE_BYTES_PER_TASK), min_partitions)
     return rows.withColumn("id", F.col("id").cast("string")).repartition(partitions, "id")
 
 
-def history_by_document(described: DataFrame, counted_releases: DataFrame) -> DataFrame:
+def history_by_document(described: DataFrame, counted_releases: DataFrame, min_partitions: int = 1) -> DataFrame:
     """The history rows of described detectors and tallied release rows, partitioned by document."""
-    configurations = group_configurations(by_document(counted_releases))
+    configurations = group_configurations(by_document(counted_releases, min_partitions))
     detectors = described.withColumn("id", F.col("id").cast("string"))
     # Broadcasting the configurations, were they few, would throw their partitioning away.
     return project_history(configurations.hint("merge").join(detectors, "id"))

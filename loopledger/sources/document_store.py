@@ -18,6 +18,17 @@ from loopledger.sources.schemas import SCHEMAS
 Among = str | DataFrame | None
 
 
+def with_status(rows: DataFrame, since: Commit) -> DataFrame:
+    """Rows of a store in which those last written up to ``since`` are ``untouched`` and have no ``changes``."""
+    is_recent = F.col(COMMIT) > since.number
+    return rows.withColumns(
+        {
+            "status": F.when(is_recent, F.col("status")).otherwise("untouched"),
+            "changes": F.when(is_recent, F.col("changes")),
+        }
+    )
+
+
 class DocumentStore:
     """Documents in hash buckets. A write rewrites the buckets it touches; a failed one changes nothing."""
 
@@ -42,14 +53,7 @@ class DocumentStore:
 
     def read_with_status(self, since: Commit, version: Commit | None = None, among: Among = None) -> DataFrame:
         """Like ``read``, with the outcome of each document's last write after ``since``, or status ``untouched``."""
-        is_recent = F.col(COMMIT) > since.number
-        return self._rows(version, among).select(
-            "doc_id",
-            "rev",
-            "doc",
-            F.when(is_recent, F.col("status")).otherwise("untouched").alias("status"),
-            F.when(is_recent, F.col("changes")).alias("changes"),
-        )
+        return with_status(self._rows(version, among), since).drop(COMMIT)
 
     def merge(self, updates: DataFrame, among: Among = None) -> DataFrame:
         """Merge updates in, and return the outcome of each (see ``merge_fetched``) as read back.

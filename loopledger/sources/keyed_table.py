@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from loopledger.sources.publishing import Commit, CommitLog
 from loopledger.workspace import read_parquet
 
 COMMIT = "commit"
+PENDING = "pending"
 BUCKET_BYTES = 64 * 2**20
 MAX_BUCKETS = 2**14
 
@@ -75,6 +76,8 @@ class KeyedTable:
         marks: Mapping[str, list[int]] | None = None,
         reported: Sequence[str] = (),
         by_key: bool = False,
+        whole_parts: bool = False,
+        settle: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Write ``rows``, one per key, and return them as read back. Without rows the table stays as it is.
 
@@ -82,20 +85,28 @@ class KeyedTable:
         write then fails rather than undo what another job wrote meanwhile. ``marks`` record the caller's
         progress in the same commit as the rows. ``reported`` columns are returned but are not the table's.
         Rows that are already partitioned ``by_key``, by a number from ``partitions_for``, are not shuffled.
+
+        With ``whole_parts`` the rows bring along the unchanged ones of every part that they touch, which alone
+        have a ``commit``, so those parts are not read again. With ``settle``, the rows whose column ``pending``
+        is true pass through that function before the commit, and the others need not.
         """
         after = after or self.log.latest()
         number, buckets = after.number + 1, after.buckets or self._buckets_for(rows)
         schema = StructType([*self._schema, *[rows.schema[name] for name in reported]])
         folder = self.log.new_folder(after)
-        written = self._write(rows.withColumn(COMMIT, F.lit(number)).to(schema), folder, buckets, gather=not by_key)
+        stamped = rows.withColumn(COMMIT, F.coalesce(COMMIT, F.lit(number)) if whole_parts else F.lit(number))
+        if settle:
+            written = self._write_settled(stamped, schema, folder, buckets, not by_key, settle)
+        else:
+            written = self._write(stamped.to(schema), folder, self.part(buckets), gather=not by_key)
         if not written and not marks:
             folder.discard()
             return self._scan({}, schema).drop(COMMIT)
 
-        if written.keys() & after.parts.keys():
+        if not whole_parts and written.keys() & after.parts.keys():
             old, new = self.read_with_commits(after, written), self._scan(written).select(*self._key)
             others = old.join(new, [old[name].eqNullSafe(new[name]) for name in self._key], "left_anti")
-            self._write(others, folder, buckets, gather=True)
+            self._write(others, folder, self.part(buckets), gather=True)
         self.log.add(Commit(number, None, after.parts | written, buckets, {**after.marks, **(marks or {})}))
         return self._scan(written, schema).where(F.col(COMMIT) == number).drop(COMMIT)
 
@@ -111,18 +122,37 @@ class KeyedTable:
 
     def _rewrite(self, rows: DataFrame, after: Commit) -> None:
         folder, buckets = self.log.new_folder(after), self._buckets_for(rows)
-        parts = self._write(rows, folder, buckets, gather=True)
+        parts = self._write(rows, folder, self.part(buckets), gather=True)
         self.log.add(Commit(after.number + 1, folder.name, parts, buckets, after.marks))
 
     def _buckets_for(self, rows: DataFrame) -> int:
         return min(partitions_for(rows, BUCKET_BYTES), MAX_BUCKETS) if self._hashed else 1
 
-    def _write(self, rows: DataFrame, folder: NewFolder, buckets: int, gather: bool) -> dict[str, str]:
+    def _write(self, rows: DataFrame, folder: NewFolder, part: Column, gather: bool) -> dict[str, str]:
         """Add rows to a folder and list its parts. Gathering keeps every task from making a file in every part."""
-        filed = rows.withColumn(_PART, self.part(buckets))
-        (filed.hint("rebalance", _PART) if gather else filed).write.parquet(folder.path, "append", _PART)
+        filed = rows.withColumn(_PART, part)
+        (filed.hint("rebalance", _PART) if gather else filed).write.parquet(folder.path, "append", _PART, "zstd")
         return {name.removeprefix(f"{_PART}="): folder.name for name in folder.names(f"{_PART}=*")}
 
+    def _write_settled(
+        self,
+        rows: DataFrame,
+        schema: StructType,
+        folder: NewFolder,
+        buckets: int,
+        gather: bool,
+        settle: Callable[[DataFrame], DataFrame],
+    ) -> dict[str, str]:
+        """Like ``_write``, but pending rows wait in a part of their own and are filed once they are settled."""
+        part = F.when(F.col(PENDING), PENDING).otherwise(self.part(buckets))
+        written = self._write(rows.to(StructType([*schema, rows.schema[PENDING]])), folder, part, gather)
+        if PENDING in written:
+            settled = settle(self._scan({PENDING: folder.name}, schema))
+            written = self._write(settled.to(schema), folder, self.part(buckets), gather=True)
+            folder.discard_entry(f"{_PART}={PENDING}")
+            del written[PENDING]
+        return written
+
     def _scan(self, parts: Mapping[str, str], schema: StructType | None = None) -> DataFrame:
         paths = [f"{self.log.folder(folder)}/{_PART}={part}" for part, folder in parts.items()]
         return read_parquet(self.spark, schema or self._schema, paths)

@@ -12,17 +12,23 @@ from loopledger.functions.dates import spell_out_dates
 from loopledger.functions.documents import PROPERTIES, RECORD, year_key, year_objects
 from loopledger.operators.history import describe_detectors, group_configurations
 from loopledger.operators.merge import merge_fetched
-from loopledger.operators.nesting import document_ids, history_by_document, updates_from_history
+from loopledger.operators.nesting import by_document, document_ids, history_by_document, updates_from_history
 from loopledger.operators.releases import CONFIGURATION
 from loopledger.operators.selection import Selection
 from loopledger.operators.skew import tally
-from loopledger.sources.document_store import DocumentStore
+from loopledger.session import partitions_for
+from loopledger.sources.document_store import DocumentStore, with_status
+from loopledger.sources.keyed_table import COMMIT, PENDING
 from loopledger.sources.publishing import Commit
 from loopledger.sources.tables import SourceTables
 from loopledger.streaming.base import StreamingJob
 from loopledger.streaming.journal import ReleaseLedger
 from loopledger.workspace import materialize, short_lived_scratch
 
+# How much of the compressed files one task takes on; both grow many times over in memory.
+LEDGER_BYTES_PER_TASK = 4 * 2**20
+STORE_BYTES_PER_TASK = 4 * 2**20
+
 
 class YearlyConfigurations(StreamingJob):
     """From a stream of release rows, each registered detector's configurations per year and their dates.
@@ -50,7 +56,10 @@ class YearlyConfigurations(StreamingJob):
 
     @short_lived_scratch()
     def _apply(self, releases: DataFrame, batch: int) -> None:
-        so_far = self.ledger.enter(tally(releases).join(self.detectors, "id", "left_semi"), batch)
+        arrived = self.ledger.enter(tally(releases).join(self.detectors, "id", "left_semi"), batch)
+        so_far = self.ledger.so_far(
+            arrived, batch, lambda rows: rows.repartition(partitions_for(rows, LEDGER_BYTES_PER_TASK), "id")
+        )
         groups = group_configurations(so_far).join(self.detectors, "id")
         self.table.upsert(groups.withColumn("versions", spell_out_dates(F.col("dates"), F.lit(1))))
 
@@ -59,7 +68,8 @@ class ContinuousSync(StreamingJob):
     """Merges each batch of a stream of release rows into the documents it touches.
 
     Each batch is tallied into a ledger under its own number, and the detector-years that it touches are
-    rebuilt from there. So the store ends as one sync of all the rows would leave it.
+    rebuilt from there. So the store ends as one sync of all the rows would leave it. A batch shuffles and
+    writes the buckets that it touches once, in one commit.
     """
 
     def __init__(
@@ -86,15 +96,33 @@ class ContinuousSync(StreamingJob):
 
     @short_lived_scratch()
     def _apply(self, releases: DataFrame, batch: int) -> None:
-        so_far = self.ledger.enter(tally(releases), batch)
-        if so_far.isEmpty():
+        arrived = self.ledger.enter(tally(releases), batch)
+        if arrived.isEmpty():
             return
-        updates = updates_from_history(history_by_document(self.described, so_far))
-        before = self.store.version()
-        stored = self.store.read_with_status(self.starting_version, before, among=document_ids(so_far))
-        fetched = updates.join(stored.withColumnRenamed("status", "earlier"), "doc_id", "left")
-        merged = self._merged(self._with_earlier_years(fetched))
-        self._undo_merges(self.store.table.upsert(merged, before, reported=["undo"], by_key=True))
+        table, before = self.store.table, self.store.version()
+        stored = table.read_with_commits(before, table.parts_of(document_ids(arrived)))
+        partitions = partitions_for(stored, STORE_BYTES_PER_TASK)
+        so_far = self.ledger.so_far(arrived, batch, lambda rows: by_document(rows, partitions))
+        updates = updates_from_history(history_by_document(self.described, so_far, partitions))
+        table.upsert(self._updated(stored, updates), before, by_key=True, whole_parts=True, settle=self._undo_merges)
+
+    def _updated(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        """The rows of some buckets after a merge. Those without an update pass unparsed, with their ``commit``."""
+        has_update, outcome = F.col("years").isNotNull(), ["doc", "status", "changes"]
+        both = updates.join(stored, "doc_id", "full").withColumns(
+            {
+                "unchanged": F.when(~has_update, F.struct(*outcome, COMMIT)),
+                **{name: F.when(has_update, F.col(name)) for name in outcome},
+            }
+        )
+        fetched = with_status(both, self.starting_version).withColumnRenamed("status", "earlier")
+        unchanged = F.col("unchanged")
+        return self._merged(self._with_earlier_years(fetched)).withColumns(
+            {
+                COMMIT: unchanged[COMMIT],
+                **{name: F.when(unchanged.isNull(), F.col(name)).otherwise(unchanged[name]) for name in outcome},
+            }
+        )
 
     @staticmethod
     def _with_earlier_years(fetched: DataFrame) -> DataFrame:
@@ -122,18 +150,16 @@ class ContinuousSync(StreamingJob):
         merged = merge_fetched(fetched.withColumn("kept", F.when(earlier == "rejected", F.col("doc"))))
         settled = F.when(earlier.isin("inserted", "rejected"), earlier).otherwise(status)
         undo = (settled == "rejected") & earlier.isin("merged", "rejected")
-        return merged.withColumns({"doc": F.coalesce("kept", "doc"), "status": settled, "undo": undo})
+        return merged.withColumns({"doc": F.coalesce("kept", "doc"), "status": settled, PENDING: undo})
 
-    def _undo_merges(self, written: DataFrame) -> None:
+    def _undo_merges(self, rejected: DataFrame) -> DataFrame:
         """Give a rejected document its text from the start, in case earlier batches had merged into it.
 
         A document that another job has written since, and so has a new revision, is left as it is.
         """
-        rejected, before = written.where("undo").withColumnRenamed("doc", "merged_doc"), self.store.version()
-        if not rejected.isEmpty():
-            originals = self.store.read(self.starting_version, among=rejected).withColumnRenamed("rev", "first_rev")
-            restored = rejected.join(originals, "doc_id").where("rev <=> first_rev and doc != merged_doc")
-            self.store.table.upsert(restored, before)
+        originals = self.store.read(self.starting_version, among=rejected).toDF("doc_id", "first_rev", "first_doc")
+        restored = F.when(F.col("rev").eqNullSafe(F.col("first_rev")), F.col("first_doc"))
+        return rejected.join(originals, "doc_id", "left").withColumn("doc", F.coalesce(restored, "doc"))
 
     def _starting_version(self) -> Commit:
         """The store's version when this job first ran."""

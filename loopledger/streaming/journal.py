@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loopledger.filesystem import Location
@@ -12,6 +13,9 @@ from loopledger.operators.releases import CONFIGURATION, RELEASE_KEY
 from loopledger.sources.schemas import SCHEMAS
 from loopledger.workspace import materialize, read_parquet
 
+# A batch of up to so many rows is cheap to join with the ledger before that is shuffled.
+SMALL_BATCH = 100_000
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -25,9 +29,10 @@ class Journal:
     schema: str
     period: Column
 
-    def append(self, rows: DataFrame) -> None:
-        filed = rows.withColumn("period", self.period).hint("rebalance", "period")
-        filed.write.parquet(self.path, "append", "period")
+    def append(self, rows: DataFrame, gather: bool = True) -> None:
+        """Add rows. Gathering costs a shuffle, and keeps every task from making a file in every period."""
+        filed = rows.withColumn("period", self.period)
+        (filed.hint("rebalance", "period") if gather else filed).write.parquet(self.path, "append", "period")
 
     def read(self, near: DataFrame) -> DataFrame:
         """The rows of the periods that ``near`` has rows in. No other folder is listed or opened."""
@@ -44,15 +49,32 @@ class ReleaseLedger:
         self.journal = Journal(spark, path, schema, F.year("version"))
 
     def enter(self, counted: DataFrame, batch: int) -> DataFrame:
-        """Record a batch's tallied rows, and return those so far of the detector-years that it touches."""
+        """Record a batch's tallied rows, and return them as read back."""
         arrived = materialize(counted.withColumn("batch", F.lit(batch).cast("bigint")), self.journal.spark)
-        self.journal.append(arrived)
+        self.journal.append(arrived, gather=False)
+        return arrived
+
+    def so_far(self, arrived: DataFrame, batch: int, by_id: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The tallied rows so far of the detector-years that an entered batch touches.
+
+        They are shuffled once, by the function ``by_id``, and keep that partitioning for the caller's next steps.
+        """
         year = F.year("version").alias("year")
-        return materialize(
-            self.journal.read(near=arrived)
-            .select("*", year)
-            .join(arrived.select("id", year).distinct(), ["id", "year"], "left_semi")
-            .distinct()
+        entries = self.journal.read(near=arrived)
+        if arrived.count() <= SMALL_BATCH:
+            touched = arrived.select("id", year).distinct()
+            entries = entries.select("*", year).join(touched, ["id", "year"], "left_semi").drop("year")
+        in_order = Window.partitionBy("id", "year").orderBy("version", *CONFIGURATION, "batch", "copies")
+        whole_year = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (
+            by_id(entries)
+            .select("*", year, F.struct("version", *CONFIGURATION, "batch", "copies").alias("entry"))
+            .select(
+                "*",
+                F.bool_or(F.col("batch") == batch).over(whole_year).alias("touched"),
+                F.col("entry").eqNullSafe(F.lag("entry").over(in_order)).alias("entered_before"),
+            )
+            .where("touched and not entered_before")
             .groupBy(*RELEASE_KEY, *CONFIGURATION)
             .agg(F.sum("copies").alias("copies"))
         )

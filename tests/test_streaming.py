@@ -112,6 +112,28 @@ def test_a_document_rejected_by_a_later_batch_gets_its_text_back(spark, tables,
     assert seen == [("merged", False), ("rejected", True), ("rejected", True)]
 
 
+@pytest.mark.parametrize("small_batch", [0, 100])
+def test_a_batch_reads_and_writes_its_buckets_once(spark, tables, tmp_path, out_dir, monkeypatch, small_batch):
+    monkeypatch.setattr("loopledger.streaming.journal.SMALL_BATCH", small_batch)
+    # The documents are made up for the test.
+    texts = {"0": '{"2015":  "withdrawn"}'} | {str(number): '{"note": 1}' for number in range(1, 30)}
+    data = tables(detectors=[(n,) for n in range(40)], stored_docs=[(key, "1-a", doc) for key, doc in texts.items()])
+    store = seeded_store(spark, data, out_dir)
+    job = ContinuousSync(spark, out_dir, SourceTables.read(spark, data), store)
+    inbox, reads, read = Inbox(spark, tmp_path, "detector_versions"), [], store.table.read_with_commits
+    inbox.deliver([(number, "2014-05-01") for number in range(20)])
+    job.catch_up(inbox.stream)
+    inbox.deliver([(number, "2015-05-01") for number in (0, *range(30, 40))])
+    with monkeypatch.context() as patched:
+        patched.setattr(store.table, "read_with_commits", lambda at, parts: reads.append(at.number) or read(at, parts))
+        job.start(inbox.stream)[0].awaitTermination()
+    assert (reads, store.version().number) == ([2, 1], 3)
+    assert tuples_of(job.read().groupBy("status").count()) == [("inserted", 10), ("merged", 19), ("rejected", 1)]
+    assert tuples_of(store.table.read_with_commits().groupBy("commit").count()) == [(1, 10), (2, 19), (3, 11)]
+    assert tuples_of(store.read().where("doc_id in ('0', '25')"), "doc") == [(texts["0"],), (texts["25"],)]
+    assert not list(Path(out_dir).glob("store/*/part=pending"))
+
+
 def test_a_late_line_joins_two_deliveries(spark, tmp_path, out_dir):
     def line(number, time):
         return {"line_id": number, "district_id": 4, "version": "2016-07-01", "sent_at": f"2016-07-01 {time}"}

@@ -13,6 +13,7 @@ from loopledger.functions.common import or_zero
 from loopledger.functions.documents import PROPERTIES, RECORD_MEMBERS, year_objects
 from loopledger.operators.service import district_members
 from loopledger.operators.skew import OrderedGroups, Running, with_group_totals
+from loopledger.session import NARROW_BYTES_PER_TASK, partitions_for, small_tasks
 from loopledger.workspace import materialize
 
 # Annotations written by the jobs that check and impute traffic counts.
@@ -109,15 +110,16 @@ def imputation_progress(versions: DataFrame, districts: DataFrame, documents: Da
         _is_set(members[RAW_CHECK]).alias("usable"),
         _is_set(members[IMPUTED]).alias("is_imputed"),
     )
-    listed = (
-        versions.select("id", F.year("version").alias("year"))
-        .distinct()
-        .join(district_members(districts), "id")
-        .withColumn("doc_id", F.col("id").cast("string"))
-    )
+    years = versions.select("id", F.year("version").alias("year")).distinct()
+    with small_tasks(versions, districts):
+        listed = materialize(years.join(district_members(districts), "id"))
+    key = ["doc_id", "year"]
+    partitions = max(partitions_for(side, NARROW_BYTES_PER_TASK // 4) for side in (listed, noted))
+    listed = listed.select(F.col("id").cast("string").alias("doc_id"), "year", "district")
     checked, usable, is_imputed = F.col("checked"), F.col("usable"), F.col("is_imputed")
     return (
-        listed.join(noted, ["doc_id", "year"], "left")
+        listed.repartition(partitions, *key)
+        .join(noted.repartition(partitions, *key).hint("merge"), key, "left")
         .groupBy("district", "year")
         .agg(
             F.count("*").alias("listed"),

@@ -11,7 +11,9 @@ from loopledger.functions.geo import distance_m, is_usable, whole_metres
 from loopledger.functions.postmiles import LABEL_NOISE, label_number
 from loopledger.operators.skew import tally
 from loopledger.operators.stacking import stack
+from loopledger.session import small_tasks
 from loopledger.sources.tables import SourceTables
+from loopledger.workspace import materialize
 
 FAR_METRES = 500
 LOOKUPS = ("point_links", "detector_types", "detector_districts", "detector_freeways")
@@ -67,13 +69,15 @@ def integrity_report(source: SourceTables) -> DataFrame:
         "null_value": F.sum(F.when(F.col("has_null"), F.col("rows"))),
         "dangling": F.sum(F.when(F.col("dangles"), F.col("rows"))),
     }
-    return (
+    report = (
         stack([releases, expected, *[_lookup_facts(source, name) for name in LOOKUPS]])
         .groupBy("table_name", "id")
         .agg(*[amount.alias(problem) for problem, amount in amounts.items()])
         .unpivot(["table_name", "id"], list(amounts), "problem", "amount")
         .where("amount > 0")
     )
+    with small_tasks(report):
+        return materialize(report)
 
 
 def hidden_lookups(source: SourceTables) -> DataFrame:

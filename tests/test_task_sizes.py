@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from loopledger import session
-from loopledger.plans import store
+from loopledger.plans import quality, store
 
 
 @pytest.fixture
@@ -41,3 +41,7 @@ def test_small_tasks_keep_smaller_sizes_and_restore_the_settings(spark, configur
 
 def test_the_tasks_of_the_imputation_progress_grow_with_the_releases(most_tasks):
     assert most_tasks(store.imputation_progress, 20_000) >= 2 * most_tasks(store.imputation_progress, 2000)
+
+
+def test_the_tasks_of_the_integrity_report_grow_with_the_releases(most_tasks):
+    assert most_tasks(quality.source_integrity_report, 20_000) >= 2 * most_tasks(quality.source_integrity_report, 2000)

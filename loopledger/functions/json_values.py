@@ -7,6 +7,7 @@ values freely, so each accessor here gives null unless the value is of the kind
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # JSON text outside numbers; digits within strings are no numbers.
 _NO_NUMBER = rf'{_STRING}|[^-"0-9]++'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+# A string, number or null that ``digest`` spells just as it stands: no escape, no idle zero, at most 15 digits.
+CANONICAL_SCALAR = (
+    r'(?:"[^"\\\x00-\x1f]*+"|null|-?(?![.0-9]{17})(?:0|[1-9][0-9]*+)\.[0-9]++(?<!0)|-?[1-9][0-9]{0,14}+|0)'
+)
 # A variant holds up to 38 plain digits exactly, and rounds any other number to a double.
 _EXACT_NUMBER = "-?[.0-9]{1,38}+(?![.0-9eE])"
 # Escaped halves of a surrogate pair. A variant keeps a pair, but turns a lone half into a question mark.
@@ -133,17 +138,20 @@ def as_strings(value: Column) -> Column:
     )
 
 
-def digest(value: Column) -> Column:
-    """A hash that is equal for equal JSON values, with numbers compared as doubles; null for an absent one."""
-    return F.when(value.isNotNull(), F.xxhash64(bind(F.to_json(value), _with_canonical_numbers)))
+def digest(value: Column, respell: Callable[[Column], Column] = lambda text: text) -> Column:
+    """A hash that is equal for equal JSON values, with numbers compared as doubles; null for an absent one.
+
+    It is that of the compact text with sorted members, or of what ``respell`` makes of that text.
+    """
+    return F.when(value.isNotNull(), F.xxhash64(respell(bind(F.to_json(value), _with_canonical_numbers))))
 
 
-def digest_in_any_order(value: Column) -> Column:
+def digest_in_any_order(value: Column, respell: Callable[[Column], Column] = lambda text: text) -> Column:
     """Like ``digest``, except that the order of an array's own elements plays no part."""
     return bind(
         value.try_cast(ARRAY),
-        lambda elements: F.when(elements.isNull(), digest(value)).otherwise(
-            F.xxhash64(F.sort_array(F.transform(elements, digest)))
+        lambda elements: F.when(elements.isNull(), digest(value, respell)).otherwise(
+            F.xxhash64(F.sort_array(F.transform(elements, lambda element: digest(element, respell))))
         ),
     )
 

@@ -8,17 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopledger.functions import json_values as J
-from loopledger.functions.common import bind
 from loopledger.functions.dates import exact_date
-from loopledger.functions.documents import (
-    PROPERTIES,
-    RECORD_SIZES,
-    annotation_count,
-    only_years,
-    open_document,
-    without_properties,
-    year_objects,
-)
+from loopledger.functions.digests import properties_digest, properties_text_digest, year_digests
+from loopledger.functions.documents import PROPERTIES, RECORD_SIZES, year_objects
 from loopledger.operators.contents import explode_years, records_type
 
 
@@ -39,7 +31,7 @@ def preview_sync(updates: DataFrame, stored: DataFrame) -> DataFrame:
         ),
     )
     new, old, stored_records = F.col("new"), F.col("old"), F.col("stored_records")
-    is_equal = (new["records"] == stored_records) & (_digest_of_sent(new) == J.digest_in_any_order(old))
+    is_equal = (new["records"] == stored_records) & (_digest_of_sent(new) == properties_digest(old))
     status = (
         F.when(stored_records.isNull(), "missing")
         .when(new.isNull(), "orphan")
@@ -65,8 +57,7 @@ def verify_sync(updates: DataFrame, before: DataFrame, after: DataFrame) -> Data
     """
 
     def digests(documents: DataFrame, name: str) -> DataFrame:
-        years = F.transform_values(only_years(open_document(F.col("doc"))), lambda _, year: _digests_of_stored(year))
-        return documents.select("doc_id", years.alias(name))
+        return documents.select("doc_id", year_digests(F.col("doc")).alias(name))
 
     def sides(year: Column) -> Column:
         found = [F.col(side)[year].alias(side) for side in ("sent", "old", "new")]
@@ -153,18 +144,4 @@ def _keys_of_either(left: str, right: str) -> Column:
 
 
 def _digest_of_sent(year: Column) -> Column:
-    return bind(F.parse_json(year[PROPERTIES]), J.digest_in_any_order)
-
-
-def _digests_of_stored(year: Column) -> Column:
-    """Digests of a year's properties and annotations, or of the ``non_object`` it is; null for what it lacks."""
-
-    def of_members(members: Column) -> Column:
-        annotations = bind(F.to_variant_object(without_properties(members)), J.digest)
-        return F.struct(
-            J.digest_in_any_order(members[PROPERTIES]).alias(PROPERTIES),
-            F.when(annotation_count(members) > 0, annotations).alias("annotations"),
-            F.when(members.isNull(), J.digest(year)).alias("non_object"),
-        )
-
-    return bind(year.try_cast(J.OBJECT), of_members)
+    return properties_text_digest(year[PROPERTIES])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,8 @@ COMMIT = "commit"
 PENDING = "pending"
 BUCKET_BYTES = 64 * 2**20
 MAX_BUCKETS = 2**14
+# How much of the compressed files one task sorts when it carries rows over into a new commit.
+CARRIED_BYTES_PER_TASK = 8 * 2**20
 
 _PART = "part"
 
@@ -104,9 +106,7 @@ class KeyedTable:
             return self._scan({}, schema).drop(COMMIT)
 
         if not whole_parts and written.keys() & after.parts.keys():
-            old, new = self.read_with_commits(after, written), self._scan(written).select(*self._key)
-            others = old.join(new, [old[name].eqNullSafe(new[name]) for name in self._key], "left_anti")
-            self._write(others, folder, self.part(buckets), gather=True)
+            self._write(self._carried_over(after, written), folder, self.part(buckets), gather=False)
         self.log.add(Commit(number, None, after.parts | written, buckets, {**after.marks, **(marks or {})}))
         return self._scan(written, schema).where(F.col(COMMIT) == number).drop(COMMIT)
 
@@ -120,6 +120,20 @@ class KeyedTable:
         before = self.log.latest()
         self._rewrite(self.read_with_commits(before), before)
 
+    def _carried_over(self, before: Commit, written: Mapping[str, str]) -> DataFrame:
+        """The old rows of the ``written`` parts that no new row replaces, partitioned as the buckets are.
+
+        A join that lets null keys match would partition them otherwise, and they would need a second shuffle.
+        """
+        keys = self._scan(written).select(*self._key, COMMIT)
+        both = self.read_with_commits(before, written).unionByName(keys, allowMissingColumns=True)
+        return (
+            both.repartition(partitions_for(both, CARRIED_BYTES_PER_TASK), *self._key)
+            .withColumn("last_commit", F.max(COMMIT).over(Window.partitionBy(*self._key)))
+            .where(F.col("last_commit") <= before.number)
+            .drop("last_commit")
+        )
+
     def _rewrite(self, rows: DataFrame, after: Commit) -> None:
         folder, buckets = self.log.new_folder(after), self._buckets_for(rows)
         parts = self._write(rows, folder, self.part(buckets), gather=True)

@@ -8,6 +8,7 @@ from loopledger.operators.nesting import extract_updates
 from loopledger.operators.reconcile import verify_sync
 from loopledger.plans import history, network, service, stages, store, syncs
 from loopledger.session import partitions_for
+from loopledger.sources.keyed_table import KeyedTable
 from loopledger.sources.tables import SourceTables, read_table
 from loopledger.sync import ResumableSync, sync
 from loopledger.workspace import materialize
@@ -140,3 +141,14 @@ def test_the_release_table_is_scanned_once(spark, awkward, job):
 def test_no_window_sorts_a_whole_corridor(spark, awkward, job):
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan_of(job(spark, awkward)))
     assert windows and all("block" in window for window in windows)
+
+
+def test_an_upsert_shuffles_the_rows_that_it_carries_over_once(spark, out_dir, monkeypatch):
+    schema, plans = "key int, value string", []
+    table, writer = KeyedTable(spark, out_dir, schema, ["key"]), type(spark.range(1).write)
+    table.replace(spark.createDataFrame([(key, "old") for key in (None, *range(40))], schema))
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda self, *how: plans.append(plan_of(self._df)) or write(self, *how))
+    table.upsert(spark.createDataFrame([(key, "new") for key in (None, *range(30, 50))], schema))
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+    assert dict(table.read().groupBy("value").count().collect()) == {"old": 30, "new": 21}

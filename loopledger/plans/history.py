@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loopledger.operators import history, legacy, registration, releases
 from loopledger.operators.selection import DetectorId, Selection, Years
+from loopledger.session import small_tasks
 from loopledger.sources.publishing import CommitLog, publish_table
 from loopledger.sources.snapshot import replace_tables
 from loopledger.sources.tables import SourceTables, for_each_table, read_table
@@ -62,9 +63,10 @@ def upsert_releases(spark: SparkSession, data_dir: str, out_dir: str | None = No
     publish_table(incomplete, f"{out_dir}/quarantine")
     table = "detector_versions"
     before = read_table(spark, out_dir if table in copy.parts else data_dir, table)
-    winners = materialize(releases.last_lines(feed))
-    replace_tables(spark, out_dir, {table: releases.with_winners(before, winners)}, after=copy)
-    return releases.load_report(before, read_table(spark, out_dir, table), winners)
+    with small_tasks(before, feed):
+        winners = materialize(releases.last_lines(feed))
+        replace_tables(spark, out_dir, {table: releases.with_winners(before, winners)}, after=copy)
+        return materialize(releases.load_report(before, read_table(spark, out_dir, table), winners))
 
 
 def register_new_detectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

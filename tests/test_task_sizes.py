@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from loopledger import session
-from loopledger.plans import quality, store
+from loopledger.plans import history, quality, store
 
 
 @pytest.fixture
@@ -45,3 +45,7 @@ def test_the_tasks_of_the_imputation_progress_grow_with_the_releases(most_tasks)
 
 def test_the_tasks_of_the_integrity_report_grow_with_the_releases(most_tasks):
     assert most_tasks(quality.source_integrity_report, 20_000) >= 2 * most_tasks(quality.source_integrity_report, 2000)
+
+
+def test_the_tasks_of_a_load_of_releases_grow_with_the_releases(most_tasks):
+    assert most_tasks(history.upsert_releases, 20_000) >= 2 * most_tasks(history.upsert_releases, 2000)

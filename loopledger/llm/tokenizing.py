@@ -52,6 +52,10 @@ class Encoder:
             raise ValueError(f"the tokens of {path} reach across words, so it cannot encode word by word")
         return cls(definition, end_id, by_word)
 
+    def __reduce__(self) -> tuple:
+        """An encoder travels as its definition; each process builds its own tokenizer and memory of words."""
+        return type(self), (self.definition, self.end_id, self.by_word)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each closed by the end id, and the number of ids per text."""
         if self.by_word:

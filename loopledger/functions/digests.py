@@ -1,60 +1,50 @@
 """Digests of a document's years that are equal where their JSON values are.
 
 Most of a document is records, and parsing and respelling them is the main cost of comparing it. So the
-spelling in which a sync writes a record counts as the canonical one: such records are hashed as they stand,
-and only those spelt in any other way are parsed and brought into it.
+spelling in which a sync writes a record counts as the canonical one: such records are hashed as they stand.
+Sorted members and other digits are brought into it as text, and only records spelt in yet other ways are parsed.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import partial
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loopledger.functions import json_values as J
+from loopledger.functions import record_texts as R
 from loopledger.functions.common import bind
-from loopledger.functions.documents import (
-    PROPERTIES,
-    RECORD_MEMBERS,
-    annotation_count,
-    only_years,
-    open_document,
-    without_properties,
-)
-
-# Stands in for an array of records while the rest of a text is parsed. It is drawn afresh and never stored.
-_MARK = f"records-{uuid.uuid4().hex}:"
-# No valid JSON text holds this character unescaped.
-_CUT = "\x01"
-
-_LIST = rf"\[(?:{J.CANONICAL_SCALAR}(?:,{J.CANONICAL_SCALAR})*+)?\]"
-_POINT = '{"type":"Point","crs":{"type":"name","properties":{"name":"EPSG:4326"}},"coordinates":'
-_SORTED_POINT = ',"crs":{"properties":{"name":"EPSG:4326"},"type":"name"},"type":"Point"}'
-_VALUES = dict.fromkeys(RECORD_MEMBERS, J.CANONICAL_SCALAR) | {
-    "versions": _LIST,
-    "geojson": rf"(?:\Q{_POINT}\E{_LIST}\}}|null)",
-}
-# A merge leaves the years that it does not touch with their members sorted.
-_SORTED_VALUES = dict(sorted(_VALUES.items())) | {"geojson": rf'(?:\{{"coordinates":{_LIST}\Q{_SORTED_POINT}\E|null)'}
-_RECORD, _SORTED_RECORD = (
-    r"\{" + ",".join(f'"{name}":{value}' for name, value in values.items()) + r"\}"
-    for values in (_VALUES, _SORTED_VALUES)
-)
-_RECORDS, _SORTED_RECORDS = (rf"\[{record}(?:,{record})*+\]" for record in (_RECORD, _SORTED_RECORD))
-_RECORD_START = f'{{"{next(iter(RECORD_MEMBERS))}":'
+from loopledger.functions.documents import PROPERTIES, annotation_count, only_years, open_document, without_properties
+
+# The records that are cut out of a document: those whose numbers are canonical, and those with any plain numbers.
+_KINDS = tuple(map(R.written_or_sorted_records, (J.CANONICAL_SCALAR, J.PLAIN_SCALAR)))
+
+# With its records cut out, a document is flat if it is compact, its years are objects, and all else in it is a
+# canonical scalar or a list of such.
+_NAME = r'"\w{1,100}+":'
+_FLAT_MEMBER = rf"{_NAME}(?:{J.CANONICAL_SCALAR}|\[(?:{J.CANONICAL_SCALAR}(?:,{J.CANONICAL_SCALAR})*+)?\])"
+_IN_YEAR = f'(?:"{PROPERTIES}":"{R.MARK}[0-9]++"|(?!"{PROPERTIES}"){_FLAT_MEMBER})'
+_IN_DOCUMENT = rf'(?:"[0-9]{{4}}":\{{(?:{_IN_YEAR}(?:,{_IN_YEAR})*+)?\}}|(?!"[0-9]{{4}}"){_FLAT_MEMBER})'
+_FLAT_DOCUMENT = rf"\A\{{{_IN_DOCUMENT}(?:,{_IN_DOCUMENT})*+\}}\z"
+# These find the parts of a document that is known to be flat.
+_YEAR_OR_NAME = rf'{_NAME}(?:\{{(?:[^"}}]++|"[^"]*+")*+\}})?+'
+_YEAR_MEMBER = rf'{_NAME}(?:"[^"]*+"|[-.\w]++|\[(?:[^"\]]++|"[^"]*+")*+\])'
 
 
 def properties_digest(properties: Column) -> Column:
     """The digest of parsed properties, in which the order of the records plays no part."""
-    return J.digest_in_any_order(properties, _in_written_order)
+    return J.digest_in_any_order(properties, R.in_written_order)
 
 
 def properties_text_digest(properties: Column) -> Column:
     """``properties_digest`` of a JSON text."""
-    return F.when(properties.rlike(rf"\A{_RECORDS}\z"), _verbatim_digest(properties)).otherwise(
-        bind(F.parse_json(properties), properties_digest)
+
+    def has_only(scalar: str) -> Column:
+        return properties.rlike(rf"\A{R.written_records(scalar)}\z")
+
+    return (
+        F.when(has_only(J.CANONICAL_SCALAR), _verbatim_digest(properties))
+        .when(has_only(J.PLAIN_SCALAR), _verbatim_digest(J.respell_numbers(properties)))
+        .otherwise(bind(F.parse_json(properties), properties_digest))
     )
 
 
@@ -64,29 +54,73 @@ def year_digests(doc: Column) -> Column:
     A digest is null for what the year lacks, and the map is null if ``doc`` is no JSON object.
     """
 
-    def as_written(piece: Column, at: Column) -> Column:
-        return F.when((at % 2 == 0) | piece.startswith(f"[{_RECORD_START}"), piece).otherwise(_in_written_order(piece))
+    def canonical(piece: Column, at: Column) -> Column:
+        kind = at % (len(_KINDS) + 1)
+        ordered = F.when(piece.startswith(f"[{R.SORTED_START}"), R.in_written_order(piece)).otherwise(piece)
+        return F.when((kind == 0) | (piece == ""), piece).when(kind == 1, ordered).otherwise(J.respell_numbers(ordered))
+
+    def of_parts(parts: Column) -> Column:
+        rest, pieces = parts["rest"], parts["pieces"]
+        parsed = F.transform_values(only_years(open_document(rest)), lambda _, year: _digests_of_year(year, pieces))
+        return F.coalesce(F.when(rest.rlike(_FLAT_DOCUMENT), _digests_of_flat_years(rest, pieces)), parsed)
+
+    def parts_of(pieces: Column) -> Column:
+        return F.struct(R.with_marks(pieces, len(_KINDS)).alias("rest"), F.transform(pieces, canonical).alias("pieces"))
 
-    def of_pieces(pieces: Column) -> Column:
-        rest = F.array_join(F.transform(pieces, lambda piece, at: F.when(at % 2 == 0, piece).otherwise(_mark(at))), "")
-        years = only_years(bind(rest, open_document))
-        return F.transform_values(years, lambda _, year: _digests_of_year(year, pieces))
+    return bind(bind(R.cut(doc, *_KINDS), parts_of), of_parts)
 
-    # Every second piece is an array of records.
-    cut = F.regexp_replace(doc, f'"{PROPERTIES}":({_RECORDS}|{_SORTED_RECORDS})', f'"{PROPERTIES}":{_CUT}$1{_CUT}')
-    pieces = F.transform(F.split(cut, _CUT), as_written)
-    return bind(F.when(doc.contains(_CUT), F.array(doc)).otherwise(pieces), of_pieces)
+
+def _digests_of_flat_years(rest: Column, pieces: Column) -> Column:
+    """``year_digests`` of a flat document, which needs no parser; null if a name repeats within an object."""
+    lacking = F.lit(None).cast("bigint")
+
+    def names_differ(members: Column) -> Column:
+        names = F.transform(members, lambda member: F.substring_index(member, ":", 1))
+        return F.array_size(F.array_distinct(names)) == F.array_size(members)
+
+    def of_year(year: Column) -> Column:
+        position = F.substring_index(F.substring_index(year, R.MARK, -1), '"', 1).cast("int")
+        properties = F.when(year.contains(R.MARK), _verbatim_digest(pieces[position]))
+
+        def entry(annotations: Column) -> Column:
+            found = properties.alias(PROPERTIES), annotations.alias("annotations"), lacking.alias("non_object")
+            return F.struct(F.substring(year, 2, 4), F.struct(*found))
+
+        def of_members(members: Column) -> Column:
+            listed = F.array_join(F.filter(members, lambda member: ~member.startswith(f'"{PROPERTIES}":')), ",")
+            annotations = F.when(F.array_size(members) > 0, F.xxhash64(F.concat(F.lit("{"), listed, F.lit("}"))))
+            return F.when(names_differ(members), entry(annotations))
+
+        has_only_records = ~year.contains(",") & year.contains(R.MARK)
+        return F.when(has_only_records, entry(lacking)).otherwise(
+            bind(F.sort_array(F.regexp_extract_all(year, F.lit(_YEAR_MEMBER), 0)), of_members)
+        )
+
+    def of_document(members: Column) -> Column:
+        years = F.filter(members, lambda member: member.endswith("}"))
+        # A null entry makes the whole map null.
+        return F.when(names_differ(members), F.map_from_entries(F.transform(years, of_year)))
+
+    return bind(F.sort_array(F.regexp_extract_all(rest, F.lit(_YEAR_OR_NAME), 0)), of_document)
 
 
 def _digests_of_year(year: Column, pieces: Column) -> Column:
-    respell = partial(_with_records, pieces=pieces)
+    def respell(rendered: Column) -> Column:
+        """Put back records that stood elsewhere than in a year's properties, such as in an annotation."""
+        return bind(
+            rendered,
+            lambda text: F.when(
+                text.contains(R.MARK) | text.contains(R.SORTED_START),
+                R.put_back(R.in_written_order(text), lambda at: pieces[at]),
+            ).otherwise(text),
+        )
 
     def of_properties(properties: Column) -> Column:
         is_array = properties.try_cast(f"array<{J.EMPTY_SHELL}>").isNotNull()
         return bind(
             F.when(~is_array, properties.try_cast("string")),
             lambda text: F.when(
-                text.startswith(_MARK), _verbatim_digest(pieces[F.substring_index(text, ":", -1).cast("int")])
+                text.startswith(R.MARK), _verbatim_digest(pieces[F.substring_index(text, ":", -1).cast("int")])
             ).otherwise(J.digest_in_any_order(properties, respell)),
         )
 
@@ -102,31 +136,5 @@ def _digests_of_year(year: Column, pieces: Column) -> Column:
 
 
 def _verbatim_digest(records: Column) -> Column:
-    """``properties_digest`` of a text that matches ``_RECORDS``."""
-    listed = F.substring(records.cast("binary"), F.lit(2), F.octet_length(records) - 2).cast("string")
-    cut = F.replace(listed, F.lit(f",{_RECORD_START}"), F.lit(_CUT + _RECORD_START))
-    return F.xxhash64(F.sort_array(F.transform(F.split(cut, _CUT), lambda record: F.xxhash64(record))))
-
-
-def _mark(position: Column) -> Column:
-    return F.concat(F.lit(f'"{_MARK}'), position.cast("string"), F.lit('"'))
-
-
-def _with_records(rendered: Column, pieces: Column) -> Column:
-    """Put back records that stood elsewhere than in a year's properties, such as in an annotation."""
-
-    def unmarked(text: Column) -> Column:
-        marked = F.sequence(F.lit(1), F.array_size(pieces) - 1, F.lit(2))
-        whole = F.aggregate(marked, text, lambda so_far, at: F.replace(so_far, _mark(at), pieces[at]))
-        return F.when(text.contains(_MARK), whole).otherwise(text)
-
-    return bind(_in_written_order(rendered), unmarked)
-
-
-def _in_written_order(rendered: Column) -> Column:
-    """JSON text with sorted members, but for those of its records, which are as a sync writes them."""
-    names = sorted(_VALUES)
-    points = F.regexp_replace(rendered, rf'\{{"coordinates":({_LIST})\Q{_SORTED_POINT}\E', f"{_POINT}$1}}")
-    found = ",".join(f'"{name}":({_VALUES[name]})' for name in names)
-    written = ",".join(f'"{name}":${names.index(name) + 1}' for name in _VALUES)
-    return F.regexp_replace(points, rf"\{{{found}\}}", f"{{{written}}}")
+    """``properties_digest`` of an array of records in the canonical spelling."""
+    return F.xxhash64(F.sort_array(F.transform(R.each_record(records), lambda record: F.xxhash64(record))))

@@ -31,10 +31,14 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # JSON text outside numbers; digits within strings are no numbers.
 _NO_NUMBER = rf'{_STRING}|[^-"0-9]++'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
-# A string, number or null that ``digest`` spells just as it stands: no escape, no idle zero, at most 15 digits.
-CANONICAL_SCALAR = (
-    r'(?:"[^"\\\x00-\x1f]*+"|null|-?(?![.0-9]{17})(?:0|[1-9][0-9]*+)\.[0-9]++(?<!0)|-?[1-9][0-9]{0,14}+|0)'
-)
+_UNESCAPED = r'"[^"\\\x00-\x1f]*+"'
+_CANONICAL_NUMBER = r"-?(?![.0-9]{17})(?:0|[1-9][0-9]*+)\.[0-9]++(?<!0)|-?[1-9][0-9]{0,14}+|0"
+# A string, number or null with no escape, no exponent and at most 38 digits.
+PLAIN_SCALAR = rf"(?:{_UNESCAPED}|null|-?(?![.0-9]{{39}})(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+)"
+# One that ``render`` spells just as it stands: it has no idle zero either.
+RENDERED_SCALAR = rf"(?:{_UNESCAPED}|null|-?(?![.0-9]{{39}})(?:[1-9][0-9]*+|0(?=\.))(?:\.[0-9]++(?<!0))?+|0)"
+# One that ``digest`` spells just as it stands: it has no idle zero and at most 15 digits.
+CANONICAL_SCALAR = f"(?:{_UNESCAPED}|null|{_CANONICAL_NUMBER})"
 # A variant holds up to 38 plain digits exactly, and rounds any other number to a double.
 _EXACT_NUMBER = "-?[.0-9]{1,38}+(?![.0-9eE])"
 # Escaped halves of a surrogate pair. A variant keeps a pair, but turns a lone half into a question mark.
@@ -156,6 +160,17 @@ def digest_in_any_order(value: Column, respell: Callable[[Column], Column] = lam
     )
 
 
+def respell_numbers(text: Column) -> Column:
+    """Valid JSON text with its numbers as ``digest`` spells them."""
+
+    def respell(piece: Column) -> Column:
+        is_number = F.lit("-0123456789").contains(F.substring(piece, 1, 1))
+        return F.when(is_number, bind(piece.cast("double"), _canonical_spelling)).otherwise(piece)
+
+    settled = rf"(?:{_NO_NUMBER}|(?:{_CANONICAL_NUMBER})(?![.0-9eE]))++"
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(f"{settled}|{_NUMBER}"), 0), respell), "")
+
+
 def _protect(text: Column) -> Column:
     """Mark the numbers that a variant would round and the escapes that it would lose."""
     up_to_number = rf"\G((?:{_NO_NUMBER}|{_EXACT_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])"
@@ -187,17 +202,20 @@ def _with_canonical_numbers(text: Column) -> Column:
     Rendering has sorted the members, settled escapes and white space, and stripped trailing zeros. A plain
     number of up to 15 digits is then the only such spelling of its double, so only other numbers are respelt.
     """
+    is_unusual = text.rlike(r"\.(?:0(?![0-9])|[0-9]++E)") | text.rlike("[.-9]{16}(?:[0-9]|(?<=[0-9]{16}))")
+    return F.when(is_unusual, respell_numbers(text)).otherwise(text)
 
-    def is_unusual(spelt: Column) -> Column:
-        has_many_digits = spelt.rlike("[.-9]{16}(?:[0-9]|(?<=[0-9]{16}))")
-        return spelt.rlike(r"\.(?:0(?![0-9])|[0-9]++E)") | has_many_digits
 
-    def respell(piece: Column) -> Column:
-        number = piece.cast("double")
-        plain = F.format_string("%.14e", number).try_cast("decimal(38,18)")
-        spelling = F.when(plain.cast("string").cast("double") == number, F.to_json(plain.cast("variant")))
-        is_number = F.lit("-0123456789").contains(F.substring(piece, 1, 1))
-        return F.when(is_number & is_unusual(piece), F.coalesce(spelling, number.cast("string"))).otherwise(piece)
-
-    pieces = F.regexp_extract_all(text, F.lit(f"{_NUMBER}|(?:{_NO_NUMBER})++"), 0)
-    return F.when(is_unusual(text), F.array_join(F.transform(pieces, respell), "")).otherwise(text)
+def _canonical_spelling(number: Column) -> Column:
+    """A double as a plain number of up to 15 digits if it is one, and else as a cast prints it."""
+    plain = F.format_string("%.14e", number).try_cast("decimal(38,18)")
+    rounded = F.when(plain.cast("string").cast("double") == number, F.to_json(plain.cast("variant")))
+    # Formatting is slow, and needless if the cast is short already or arithmetic shows that 15 digits are too few.
+    scale = F.pow(10, 15 - F.length(F.floor(F.abs(number)).cast("string")))
+    is_long = F.when(F.abs(number).between(1, 1e14), F.rint(number * scale) / scale != number)
+    return bind(
+        number.cast("string"),
+        lambda printed: F.when(is_long | printed.rlike(rf"\A(?:{_CANONICAL_NUMBER})\z"), printed).otherwise(
+            F.coalesce(rounded, printed)
+        ),
+    )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopledger.functions import json_values as J
+from loopledger.functions import record_texts as R
 from loopledger.functions.documents import PROPERTIES, open_document, without_properties
 from loopledger.operators.nesting import new_document
 
@@ -38,7 +41,14 @@ def merge_fetched(fetched: DataFrame) -> DataFrame:
     * ``changes`` gives each incoming year's size and ``action``: ``rejected``, ``new_document``,
       ``new_year``, ``filled`` (it had no properties) or ``replaced``.
     """
-    return merge_opened(open_stored(fetched))
+
+    def restore(rendered: Column) -> Column:
+        return R.put_back(J.restore(rendered), lambda at: R.in_sorted_order(F.col("pieces")[at]))
+
+    # Stored records are only dropped or passed on, so those whose rendering is known go around the parser.
+    cut = fetched.withColumn("pieces", R.cut(F.col("doc"), R.written_or_sorted_records(J.RENDERED_SCALAR)))
+    opened = open_stored(cut.withColumns({"uncut": F.col("doc"), "doc": R.with_marks(F.col("pieces"))}))
+    return merge_opened(opened.withColumn("doc", F.col("uncut")), restore).drop("pieces", "uncut")
 
 
 def open_stored(fetched: DataFrame) -> DataFrame:
@@ -48,8 +58,11 @@ def open_stored(fetched: DataFrame) -> DataFrame:
     )
 
 
-def merge_opened(opened: DataFrame) -> DataFrame:
-    """The second half of ``merge_fetched``, for callers that revise the ``years`` by what is stored."""
+def merge_opened(opened: DataFrame, restore: Callable[[Column], Column] = J.restore) -> DataFrame:
+    """The second half of ``merge_fetched``, for callers that revise the ``years`` by what is stored.
+
+    ``restore`` puts back into rendered members whatever was set aside before they were parsed.
+    """
     years, members, status = F.col("years"), F.col("members"), F.col("status")
     has_foreign_year = F.exists(
         F.map_keys(years), lambda year: J.is_given(members[year]) & F.col("stored_years")[year].isNull()
@@ -64,7 +77,7 @@ def merge_opened(opened: DataFrame) -> DataFrame:
         "doc_id",
         "rev",
         F.when(status == "inserted", new_document(F.col("doc_id"), years))
-        .when(status == "merged", _merged_text(years, members, F.col("stored_years")))
+        .when(status == "merged", _merged_text(years, members, F.col("stored_years"), restore))
         .otherwise(F.col("doc"))
         .alias("doc"),
         "status",
@@ -73,17 +86,17 @@ def merge_opened(opened: DataFrame) -> DataFrame:
     )
 
 
-def _merged_text(years: Column, members: Column, stored_years: Column) -> Column:
+def _merged_text(years: Column, members: Column, stored_years: Column, restore: Callable[[Column], Column]) -> Column:
     """The untouched members, then each incoming year: its stored annotations and its new properties."""
 
     def incoming_year(year: Column) -> Column:
-        kept = F.coalesce(J.restore(J.render(without_properties(stored_years[year["key"]]))), F.lit("{}"))
+        kept = F.coalesce(restore(J.render(without_properties(stored_years[year["key"]]))), F.lit("{}"))
         properties = F.concat(F.lit(f'"{PROPERTIES}":'), year["value"][PROPERTIES])
         return F.concat(F.lit('"'), year["key"], F.lit('":'), J.with_members(kept, properties))
 
     untouched = F.map_filter(members, lambda name, _: ~F.array_contains(F.map_keys(years), name))
     incoming = F.array_join(F.transform(F.map_entries(years), incoming_year), ",")
-    return J.with_members(J.restore(J.render(untouched)), incoming)
+    return J.with_members(restore(J.render(untouched)), incoming)
 
 
 def _changes(years: Column, stored_years: Column, status: Column) -> Column:

@@ -84,3 +84,26 @@ def test_records_that_a_sync_wrote_are_verified_without_being_respelt(spark, tab
     after = render_documents(updates)
     monkeypatch.setattr(J, "_with_canonical_numbers", lambda text: F.raise_error(text).cast("string"))
     assert tuples_of(verify_sync(updates, after, after)) == [("1", 2014, "synced"), ("2", 2015, "synced")]
+
+
+def test_flat_documents_have_the_digests_of_parsed_ones_without_the_parser(spark, monkeypatch):
+    def digests_of(texts):
+        documents = spark.createDataFrame([(str(n), text) for n, text in enumerate(texts)], "doc_id string, doc string")
+        return dict(documents.withColumn("doc", digests.year_digests(F.col("doc"))).collect())
+
+    notes = {"row": 1, "chains": [3, None, "]"], "raw": "a,b:}", "raw_2": "1", "2013": 0.5}
+    years = [{"properties": [RECORD | {"abs_pm": number}, RECORD]} for number in NUMBERS if number != 1e-9]
+    years += [{}, {"row": 1}, notes, notes | years[0]]
+    bodies = [{"_id": "}", "2015": year, "2014": {"properties": [RECORD]}} for year in years] + [{"_id": "1"}]
+    parsed = digests_of(map(json.dumps, bodies))
+    monkeypatch.setattr(F, "try_parse_json", lambda text: F.raise_error(text).cast("variant"))
+    assert digests_of(compact(body).replace(":1.25,", ":1.2500000000000000010,") for body in bodies) == parsed
+    assert digests_of(spellings(body)[2] for body in bodies) == parsed
+
+
+def test_a_repeated_name_makes_a_flat_document_unreadable(spark):
+    held = f'"properties":{compact([RECORD])}'
+    texts = ['{"2014":{},"2014":{}}', '{"a":1,"2014":{},"a":2}', '{"2014":{"a":1,"b":1,"a":1},"2015":{}}']
+    texts.append(f'{{"2014":{{{held},{held}}}}}')
+    documents = spark.createDataFrame([("1", doc) for doc in texts], "doc_id string, doc string")
+    assert documents.where(digests.year_digests(F.col("doc")).isNotNull()).isEmpty()

stream_current_attributes: merge each batch into the table once

Symptom: Keeping five attributes current took 25 to 27 CPU seconds for 44 MB of input, and even a one-line batch shuffled the whole detectors table.
Evidence: Each batch aggregated through RocksDB (a third of its CPU), joined all original detectors again, wrote the winners, then read, shuffled and wrote the other rows of their buckets in a second pass.
Fix: Rows keep the winning line's sent_at and, once updated, their original attributes, so a batch is one join with its own buckets and one write, in partitions that grow with the data. Progress saved with a state store cannot be resumed; start such a job in a new folder.
Effect: at 1 GB of input CPU 1472 -> 638 s, shuffle 2.19 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.15 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2326 -> 1372 s, shuffle 12.32 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 6.58 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 503 MB; with hot keys, at 1 GB of input CPU 1374 -> 598 s, shuffle 2.08 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.14 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loopledger.operators.releases import DETECTOR_ATTRIBUTES, split_by_key
 from loopledger.operators.service import district_spans, with_latest_update
-from loopledger.sources.schemas import SCHEMAS
+from loopledger.session import NARROW_BYTES_PER_TASK, partitions_for, small_tasks
+from loopledger.sources.keyed_table import COMMIT
+from loopledger.sources.schemas import SCHEMAS, column_types
 from loopledger.streaming.base import StreamingJob
 from loopledger.workspace import materialize, short_lived_scratch
 
@@ -55,33 +57,57 @@ class CurrentAttributes(StreamingJob):
     """A copy of the detectors in which the line of the newest release, sent last, sets the attributes.
 
     ``action`` says how a row relates to the original: ``kept``, ``inserted``, ``unchanged`` or ``updated``.
+
+    A row holds the line that has won so far, and an updated one also its ``original`` attributes. So a batch needs
+    only the buckets of its own ids, which it shuffles and writes once, and running it again changes nothing.
     """
 
     SCHEMA = f"{SCHEMAS['detectors']}, version date, line_id bigint, action string"
+    # Lines are compared by these columns, in this order.
+    LINE = ["version", "sent_at", "line_id", *DETECTOR_ATTRIBUTES]
 
     def __init__(self, spark: SparkSession, folder: str, detectors: DataFrame):
         super().__init__(spark, folder)
-        self.originals = detectors.select("id", F.struct(*DETECTOR_ATTRIBUTES).alias("original"))
-        self.table = self.open_table("detectors", self.SCHEMA, ["id"])
+        original = ", ".join(f"{name} {column_types('detectors')[name]}" for name in DETECTOR_ATTRIBUTES)
+        schema = f"{self.SCHEMA}, sent_at timestamp, original struct<{original}>"
+        self.table = self.open_table("detectors", schema, ["id"])
         if self.table.is_new():
             self.table.replace(detectors.withColumn("action", F.lit("kept")))
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         keyed, _ = split_by_key(feed)
-        winner = F.max(F.struct("version", "sent_at", "line_id", *DETECTOR_ATTRIBUTES))
-        winners = keyed.groupBy("id").agg(winner.alias("line")).select("id", "line.*")
-        return {"detectors": winners.writeStream.outputMode("update").foreachBatch(self._apply)}
+        return {"detectors": keyed.select("id", *self.LINE).writeStream.foreachBatch(self._apply)}
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _apply(self, winners: DataFrame, _: int) -> None:
+        return self.table.read().drop("sent_at", "original")
+
+    def _apply(self, lines: DataFrame, _: int) -> None:
+        before = self.table.log.latest()
+        held = self.table.read_with_commits(before, self.table.parts_of(lines))
+        with small_tasks(lines, held):
+            newest = lines.groupBy("id").agg(F.max(F.struct(*self.LINE)).alias("line"))
+            # The aggregation already has this many partitions. Naming the number keeps them in step with the buckets.
+            partitions = partitions_for(lines, NARROW_BYTES_PER_TASK)
+            rows = self._updated(held.repartition(partitions, "id"), newest.repartition(partitions, "id"))
+            self.table.upsert(rows, before, by_key=True, whole_parts=True)
+
+    def _updated(self, held: DataFrame, newest: DataFrame) -> DataFrame:
+        """The rows of some buckets once each id's newest ``line`` has replaced an older one, or none."""
+        line, attributes = F.col("line"), F.struct(*DETECTOR_ATTRIBUTES)
+        original = F.when(F.col("action").isin("kept", "unchanged"), attributes).otherwise(F.col("original"))
         action = (
             F.when(F.col("original").isNull(), "inserted")
-            .when(F.col("original") == F.struct(*DETECTOR_ATTRIBUTES), "unchanged")
+            .when(F.col("original") == attributes, "unchanged")
             .otherwise("updated")
         )
-        self.table.upsert(winners.join(self.originals, "id", "left").withColumn("action", action))
+        return (
+            newest.join(held, "id", "full")
+            .withColumns({"wins": line > F.struct(*self.LINE), "original": original})
+            .withColumns({name: F.when(F.col("wins"), line[name]).otherwise(F.col(name)) for name in self.LINE})
+            .withColumn("action", F.when(F.col("wins"), action).otherwise(F.col("action")))
+            .withColumn("original", F.when(F.col("action") == "updated", F.col("original")))
+            .withColumn(COMMIT, F.when(F.col("wins"), None).otherwise(F.col(COMMIT)))
+        )
 
 
 class ServiceStatus(StreamingJob):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from loopledger.plans import streams, streams_sql
 from loopledger.plans.syncs import seeded_store
@@ -134,6 +135,30 @@ def test_a_batch_reads_and_writes_its_buckets_once(spark, tables, tmp_path, out_
     assert not list(Path(out_dir).glob("store/*/part=pending"))
 
 
+def test_attributes_are_judged_against_the_original_across_batches(spark, tables, tmp_path, out_dir):
+    def line(number, detector, name, version="2016-07-01", time="10:00:00"):
+        sent_at = time and f"2016-07-01 {time}"
+        return {"line_id": number, "id": detector, "name": name, "version": version, "sent_at": sent_at}
+
+    detectors = [(1, "Elm"), (2, "Oak"), (2, "Ash"), (3,), (4, "Fir"), (4, "Fir"), (None, "Yew"), (None, "Yew")]
+    source, inbox = SourceTables.read(spark, tables(detectors=detectors)), Inbox(spark, tmp_path, "release_feed")
+    inbox.deliver([line(5, 1, "Bay"), line(6, 2, "Oak"), line(7, 3, None, time=None), line(8, 9, "Box")])
+    inbox.deliver([line(9, None, "Gum"), line(10, 4, "Gum", version=None)])
+    inbox.deliver([line(1, 1, "Elm", time="10:00:00.000001"), line(11, 2, "Ash"), line(12, 9, None)])
+    inbox.deliver([line(13, 1, "Gum", time="09:00:00"), line(14, 3, "Gum", "2015-07-01"), line(6, 2, "Oak")])
+    result = CurrentAttributes(spark, out_dir, source.detectors).catch_up(inbox.stream)
+    assert result.columns == [*source.detectors.columns, "version", "line_id", "action"]
+    assert tuples_of(result, "id", "name", "line_id", "action") == [
+        *[(None, "Yew", None, "kept")] * 2,
+        (1, "Elm", 1, "unchanged"),
+        (2, "Ash", 11, "unchanged"),
+        (2, "Ash", 11, "updated"),
+        (3, None, 7, "unchanged"),
+        *[(4, "Fir", None, "kept")] * 2,
+        (9, None, 12, "inserted"),
+    ]
+
+
 def test_a_late_line_joins_two_deliveries(spark, tmp_path, out_dir):
     def line(number, time):
         return {"line_id": number, "district_id": 4, "version": "2016-07-01", "sent_at": f"2016-07-01 {time}"}
@@ -208,6 +233,20 @@ def test_a_continuous_sync_reads_one_year_and_one_bucket_for_one_row(spark, awkw
     assert years == {"2013"} and len(buckets) == 1
 
 
+def test_a_line_of_attributes_needs_one_bucket_and_nothing_else(spark, tables, tmp_path, out_dir, opened):
+    detectors = SourceTables.read(spark, tables(detectors=[(n, "Elm") for n in range(40)])).detectors
+    CurrentAttributes(spark, out_dir, detectors)
+    job = CurrentAttributes(spark, out_dir, detectors.withColumn("name", F.raise_error("read again").cast("string")))
+    inbox = Inbox(spark, tmp_path, "release_feed")
+    inbox.deliver([{"line_id": 1, "id": 7, "name": "Oak", "version": "2016-07-01"}])
+    (query,) = job.start(inbox.stream)
+    query.awaitTermination()
+    (buckets,) = opened("detectors")
+    assert len(buckets) == 1 and not query.lastProgress.stateOperators
+    rows = job.table.read_with_commits().groupBy("action", "commit").count()
+    assert tuples_of(rows) == [("kept", 1, 39), ("updated", 2, 1)]
+
+
 def test_racing_puts_read_only_the_days_around_a_batch(spark, tmp_path, out_dir, opened):
     job, puts, feed = RacingPuts(spark, out_dir), *[Inbox(spark, tmp_path, name) for name in JOBS[RacingPuts][1]]
     feed.deliver([{"line_id": day, "id": 1, "sent_at": f"1970-01-0{day} 23:50:00"} for day in range(1, 9)])

@@ -58,7 +58,7 @@ class YearlyConfigurations(StreamingJob):
     def _apply(self, releases: DataFrame, batch: int) -> None:
         arrived = self.ledger.enter(tally(releases), batch)
         so_far = self.ledger.so_far(
-            arrived, batch, lambda rows: rows.repartition(partitions_for(rows, LEDGER_BYTES_PER_TASK), "id")
+            arrived, lambda rows: rows.repartition(partitions_for(rows, LEDGER_BYTES_PER_TASK), "id")
         )
         groups = group_configurations(so_far).join(self.detectors, "id")
         self.table.upsert(groups.withColumn("versions", spell_out_dates(F.col("dates"), F.lit(1))))
@@ -97,12 +97,12 @@ class ContinuousSync(StreamingJob):
     @short_lived_scratch()
     def _apply(self, releases: DataFrame, batch: int) -> None:
         arrived = self.ledger.enter(tally(releases), batch)
-        if arrived.isEmpty():
+        if not arrived.size:
             return
         table, before = self.store.table, self.store.version()
-        stored = table.read_with_commits(before, table.parts_of(document_ids(arrived)))
+        stored = table.read_with_commits(before, table.parts_of(document_ids(arrived.rows())))
         partitions = partitions_for(stored, STORE_BYTES_PER_TASK)
-        so_far = self.ledger.so_far(arrived, batch, lambda rows: by_document(rows, partitions))
+        so_far = self.ledger.so_far(arrived, lambda rows: by_document(rows, partitions))
         updates = updates_from_history(history_by_document(self.described, so_far, partitions))
         table.upsert(self._updated(stored, updates), before, by_key=True, whole_parts=True, settle=self._undo_merges)
 

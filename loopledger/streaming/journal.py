@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loopledger.filesystem import Location
@@ -34,13 +34,28 @@ class Journal:
         filed = rows.withColumn("period", self.period)
         (filed.hint("rebalance", "period") if gather else filed).write.parquet(self.path, "append", "period")
 
-    def read(self, near: DataFrame) -> DataFrame:
-        """The rows of the periods that ``near`` has rows in. No other folder is listed or opened."""
-        wanted = {f"period={period}" for (period,) in near.select(self.period).distinct().collect()}
+    def read(self, near: DataFrame | Iterable[int]) -> DataFrame:
+        """The rows of the periods that ``near`` lists or has rows in. No other folder is listed or opened."""
+        if isinstance(near, DataFrame):
+            near = [period for (period,) in near.select(self.period).distinct().collect()]
+        wanted = {f"period={period}" for period in near}
         names = wanted.intersection(Location(self.spark, self.path).names("period=*"))
         return read_parquet(self.spark, self.schema, [f"{self.path}/{name}" for name in sorted(names)])
 
 
+@dataclass(frozen=True)
+class EnteredBatch:
+    """A batch's ``number``, its ``size`` in tallied rows, and all ``entries`` of the years that it has rows in."""
+
+    number: int
+    size: int
+    entries: DataFrame
+
+    def rows(self) -> DataFrame:
+        """Its own entries that have a date. The files of other batches are skipped by their statistics."""
+        return self.entries.where(F.col("batch") == self.number)
+
+
 class ReleaseLedger:
     """The counts of all release rows that have arrived, by batch."""
 
@@ -48,21 +63,22 @@ class ReleaseLedger:
         schema = f"{SCHEMAS['detector_versions']}, copies bigint, batch bigint"
         self.journal = Journal(spark, path, schema, F.year("version"))
 
-    def enter(self, counted: DataFrame, batch: int) -> DataFrame:
-        """Record a batch's tallied rows, and return them as read back."""
-        arrived = materialize(counted.withColumn("batch", F.lit(batch).cast("bigint")), self.journal.spark)
-        self.journal.append(arrived, gather=False)
-        return arrived
+    def enter(self, counted: DataFrame, batch: int) -> EnteredBatch:
+        """Record a batch's tallied rows. Their number and years are noted as they are written, which saves scans."""
+        seen = Observation()
+        rows = counted.observe(seen, F.count("*").alias("size"), F.collect_set(self.journal.period).alias("years"))
+        self.journal.append(rows.withColumn("batch", F.lit(batch).cast("bigint")), gather=False)
+        return EnteredBatch(batch, seen.get["size"], self.journal.read(near=seen.get["years"]))
 
-    def so_far(self, arrived: DataFrame, batch: int, by_id: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def so_far(self, arrived: EnteredBatch, by_id: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The tallied rows so far of the detector-years that an entered batch touches.
 
         They are shuffled once, by the function ``by_id``, and keep that partitioning for the caller's next steps.
         """
-        year = F.year("version").alias("year")
-        entries = self.journal.read(near=arrived)
-        if arrived.count() <= SMALL_BATCH:
-            touched = arrived.select("id", year).distinct()
+        year, entries = F.year("version").alias("year"), arrived.entries
+        if arrived.size <= SMALL_BATCH:
+            # Stored, so that the planner sees their own size and not the ledger's.
+            touched = materialize(arrived.rows().select("id", year).distinct())
             entries = entries.select("*", year).join(touched, ["id", "year"], "left_semi").drop("year")
         in_order = Window.partitionBy("id", "year").orderBy("version", *CONFIGURATION, "batch", "copies")
         whole_year = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -71,7 +87,7 @@ class ReleaseLedger:
             .select("*", year, F.struct("version", *CONFIGURATION, "batch", "copies").alias("entry"))
             .select(
                 "*",
-                F.bool_or(F.col("batch") == batch).over(whole_year).alias("touched"),
+                F.bool_or(F.col("batch") == arrived.number).over(whole_year).alias("touched"),
                 F.col("entry").eqNullSafe(F.lag("entry").over(in_order)).alias("entered_before"),
             )
             .where("touched and not entered_before")

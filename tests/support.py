@@ -14,7 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loopledger.sources.schemas import SCHEMAS
 
@@ -123,6 +123,14 @@ def plan_of(frame: DataFrame) -> str:
     return re.sub(r"#\d+L?", "", frame._jdf.queryExecution().executedPlan().toString())
 
 
+def rows_read(spark: SparkSession, group: str) -> int:
+    """How many rows the jobs of a job group have read from files."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _typed(value: object, kind: pa.DataType) -> object:
     if value is not None and pa.types.is_decimal(kind):
         return round(Decimal(str(value)), kind.scale)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,17 +10,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from loopledger.operators.skew import tally
 from loopledger.plans import streams, streams_sql
 from loopledger.plans.syncs import seeded_store
 from loopledger.sources.keyed_table import KeyedTable
-from loopledger.sources.tables import SourceTables
+from loopledger.sources.tables import SourceTables, read_table
 from loopledger.streaming.arrivals import arriving_files
 from loopledger.streaming.feed import CurrentAttributes, LineIngest, ServiceStatus
 from loopledger.streaming.history import ContinuousSync, YearlyConfigurations
+from loopledger.streaming.journal import ReleaseLedger
 from loopledger.streaming.monitoring import DailyArrivals, RacingPuts, ReleaseDeliveries
 from loopledger.sync import sync
 from loopledger.workspace import read_parquet
-from tests.support import arrow_table, assert_same, sql_rows, table_rows, tuples_of
+from tests.support import arrow_table, assert_same, rows_read, sql_rows, table_rows, tuples_of
 
 # Each job with the static tables it takes, the tables it streams, and what it must end with.
 JOBS = {
@@ -135,6 +138,38 @@ def test_a_batch_reads_and_writes_its_buckets_once(spark, tables, tmp_path, out_
     assert not list(Path(out_dir).glob("store/*/part=pending"))
 
 
+def test_a_large_batch_is_read_back_only_for_its_buckets_and_its_years(spark, tables, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr("loopledger.streaming.journal.SMALL_BATCH", 0)
+    data = tables(detectors=[(1,)])
+    job = ContinuousSync(spark, out_dir, SourceTables.read(spark, data), seeded_store(spark, data, out_dir))
+    inbox, rows = Inbox(spark, tmp_path, "detector_versions"), 300
+    inbox.deliver([(1, date(2014, 9, 1) + timedelta(day)) for day in range(rows)])
+    (query,) = job.start(inbox.stream)
+    query.awaitTermination()
+    assert 3 * rows <= rows_read(spark, str(query.runId)) < 4 * rows
+    assert tuples_of(job.read().select(F.inline("changes")), "year", "release_dates") == [(2014, 122), (2015, 178)]
+
+
+@pytest.mark.parametrize("small_batch", [0, 100])
+def test_a_ledger_takes_empty_undated_and_repeated_batches(spark, tables, out_dir, monkeypatch, small_batch):
+    monkeypatch.setattr("loopledger.streaming.journal.SMALL_BATCH", small_batch)
+    ledger = ReleaseLedger(spark, out_dir)
+
+    def so_far(batch, *rows):
+        counted = tally(read_table(spark, tables(detector_versions=rows), "detector_versions"))
+        found = ledger.so_far(ledger.enter(counted, batch), lambda entries: entries.repartition("id"))
+        return tuples_of(found, "id", "copies")
+
+    assert so_far(0) == so_far(1, (1, None)) == []
+    assert so_far(2, (1, "2014-05-01"), (1, "2014-05-01"), (2, "2014-05-01"), (1, "2015-05-01")) == [
+        (1, 1),
+        (1, 2),
+        (2, 1),
+    ]
+    for _ in range(2):
+        assert so_far(3, (1, "2014-05-01"), (2, None)) == [(1, 3)]
+
+
 def test_attributes_are_judged_against_the_original_across_batches(spark, tables, tmp_path, out_dir):
     def line(number, detector, name, version="2016-07-01", time="10:00:00"):
         sent_at = time and f"2016-07-01 {time}"

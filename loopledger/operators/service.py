publish_active_view: read the releases once for each step

Symptom: Publishing, loading and querying the view twice read the release table eight times, 42.9 million rows for 72 MB of input.
Evidence: The load stored a report over the table before and after, which this job never reads (9.2 million rows). Each query of the view scanned and shuffled the releases twice, because the search for a district's newest release was pruned to other columns than the rest.
Fix: upsert_releases takes lazy_report, so the unused report is not computed here; the load and its quarantine are written as before. Both uses of the view's spans now need the same columns, so Spark reuses one scan and its shuffles.
Effect: at 1 GB of input CPU 1678 -> 1045 s, shuffle 8.81 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.92 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 1174 -> 736 MB; at 6 GB of input CPU 7397 -> 5128 s, shuffle 58.92 -> 36.91 GB, spill 15.87 -> 3.58 GB, read 18.78 -> 11.67 GB, longest task 50 -> 52 s, peak JVM execution memory of a task 1745 -> 1242 MB; with hot keys, at 1 GB of input CPU 1327 -> 1012 s, shuffle 7.85 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 1.86 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 973 -> 736 MB.

@@ -19,6 +19,8 @@ from loopledger.workspace import materialize
 _ENDS = ("deployed", "latest")
 
 # ``active_detectors`` as a catalog keeps it: in SQL, over the tables named in braces, with no stored step.
+# Both uses of ``spans`` look at ``last_rows``, so they need the same release columns and share one scan and its
+# shuffles. Every span has a last row.
 ACTIVE_VIEW = f"""
 WITH counted AS (
     SELECT id, version, struct(lanes, segment_length, count(*) AS copies) AS release_row,
@@ -32,7 +34,7 @@ WITH counted AS (
     SELECT * FROM ends
     JOIN (SELECT DISTINCT vds_id AS id, district_id AS district FROM {{detector_districts}}) USING (id)
 ), updates AS (
-    SELECT district, max(latest) AS latest FROM spans GROUP BY district
+    SELECT district, max(latest) AS latest FROM spans WHERE size(last_rows) > 0 GROUP BY district
 )
 SELECT id, name, cal_pm, abs_pm, latitude, longitude, freeway_id, freeway_dir, type_id AS vdstype,
        deployed, latest AS latest_update, first_row.lanes AS deployed_lanes,

@@ -50,12 +50,15 @@ def parse_legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy.parse_rows(read_table(spark, data_dir, "legacy_rows"))
 
 
-def upsert_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_releases(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lazy_report: bool = False
+) -> DataFrame:
     """Load the feed into the release table, the last line per detector and release winning.
 
     The whole table is written to ``out_dir``, which may be a copy of the source that other jobs read. If it
     already has a release table, that one is loaded into. Lines that lack an id or a version go to a
-    quarantine. Returns what happened to each id and version.
+    quarantine. Returns what happened to each id and version. That report reads the table before and after
+    the load; with ``lazy_report`` it does so only if the caller uses it, and in tasks of the session's own size.
     """
     out_dir = output_folder(spark, out_dir, "releases")
     feed, copy = read_table(spark, data_dir, "release_feed"), CommitLog(spark, out_dir).latest()
@@ -66,7 +69,8 @@ def upsert_releases(spark: SparkSession, data_dir: str, out_dir: str | None = No
     with small_tasks(before, feed):
         winners = materialize(releases.last_lines(feed))
         replace_tables(spark, out_dir, {table: releases.with_winners(before, winners)}, after=copy)
-        return materialize(releases.load_report(before, read_table(spark, out_dir, table), winners))
+        report = releases.load_report(before, read_table(spark, out_dir, table), winners)
+        return report if lazy_report else materialize(report)
 
 
 def register_new_detectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -48,7 +48,7 @@ def publish_active_view(
 
     create_active_view(spark, data_dir, out_dir, view)
     published = as_others_see_it("published")
-    upsert_releases(spark, data_dir, out_dir)
+    upsert_releases(spark, data_dir, out_dir, lazy_report=True)
     return published.unionByName(as_others_see_it("loaded"))
 
 
